@@ -1,0 +1,45 @@
+"""Who uses which builtins, and what that costs."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tollbook.functions.addresses import canonical_address
+from tollbook.functions.amounts import builtin_cost
+from tollbook.functions.dates import utc_month
+from tollbook.operators.calltree import with_own_usage
+from tollbook.operators.charges import flatten_builtins
+from tollbook.pricing import BUILTIN_GAS
+from tollbook.sources.feeds import distinct_calls
+from tollbook.sources.schemas import CALL_KEY
+
+
+def own_builtin_gas(traces: DataFrame) -> DataFrame:
+    """Uses and gas of each priced builtin that a contract's calls caused without their callees.
+
+    Attribution spreads builtin gas by steps; this shows who really incurred it.
+    """
+    priced = list(BUILTIN_GAS)
+    counts = [F.zeroifnull(F.col("builtins")[name]).alias(name) for name in priced]
+    calls = distinct_calls(traces.select(*CALL_KEY, "contract", *counts))
+    return (
+        with_own_usage(calls, {name: name for name in priced})
+        .groupBy(canonical_address("contract").alias("contract"))
+        .agg(*(F.sum(name).alias(name) for name in priced))
+        .unpivot("contract", priced, "builtin", "own_uses")
+        .where("own_uses != 0")
+        .withColumn("builtin_gas", builtin_cost(F.col("builtin"), F.col("own_uses")))
+    )
+
+
+def monthly_builtin_mix(transactions: DataFrame) -> DataFrame:
+    """Use, gas and gas share of each builtin per UTC month. Unpriced ones have null gas."""
+    monthly = (
+        flatten_builtins(transactions)
+        .where("uses > 0")
+        .groupBy(utc_month("block_time").alias("usage_month"), "builtin")
+        .agg(F.count("*").alias("n_transactions"), F.sum("uses").alias("n_uses"))
+        .withColumn("builtin_gas", builtin_cost(F.col("builtin"), F.col("n_uses")))
+    )
+    month_gas = F.sum("builtin_gas").over(Window.partitionBy("usage_month"))
+    share = F.try_divide(F.col("builtin_gas").cast("double"), month_gas.cast("double"))
+    return monthly.withColumn("gas_share", share)

@@ -1,0 +1,27 @@
+"""Joins and group totals that hold up when one key has a large part of all rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROUTE = "_route"
+
+
+def join_skewed(
+    rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which adaptive execution is always free to split a hot key of ``rows``.
+
+    Spark splits an oversized join partition only if both inputs come straight from a shuffle
+    and no later operator counts on the join's partitioning. An aggregate on the same key, just
+    before or after, silently rules that out. Joining on a hash of the keys as well gives the
+    join a partitioning that it shares with nothing. A side that is small is still broadcast.
+    """
+    types = dict(rows.dtypes)
+    route = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    routed, other_routed = rows.withColumn(ROUTE, route), other.withColumn(ROUTE, route)
+    return routed.join(other_routed, [ROUTE, *keys], how).drop(ROUTE)
+
+
+def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
+    """Put aggregates of its group beside each row, without gathering a group in one task."""
+    return join_skewed(rows, rows.groupBy(*keys).agg(*totals), keys)

@@ -1,0 +1,83 @@
+"""Land JSON-lines exports of transactions, whose resources are JSON text, as a typed table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tollbook.functions.json_text import MISFIT, is_json_object, parse_object
+from tollbook.session import in_parallel
+from tollbook.sources.schemas import RESOURCE_FIELDS
+from tollbook.sources.scratch import materialize
+from tollbook.sources.tables import BlockTable, Table
+from tollbook.sources.warehouse import Warehouse
+
+PLAIN_FIELDS = """tx_hash string, chain_id string, tx_index int, block_time timestamp,
+    tx_type string, sender string, tx_status string, actual_fee decimal(38,0),
+    indexed_at timestamp"""
+LINE_SCHEMA = f"block_number bigint, {PLAIN_FIELDS}, execution_resources string"
+
+
+def loaded_transactions(warehouse: Warehouse) -> BlockTable:
+    """The typed table, which has the columns of the transaction feed."""
+    return warehouse.block_table(
+        "transactions", f"{PLAIN_FIELDS}, execution_resources struct<{RESOURCE_FIELDS}>"
+    )
+
+
+def rejected_lines(warehouse: Warehouse) -> Table:
+    """The lines that could not be read, each with its ``problem``."""
+    return warehouse.table("transactions_rejected", "line string, problem string")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Turn each ``line`` into typed columns. An unreadable one is kept, with its ``problem``."""
+    fields = lines.withColumn("fields", parse_object("line", LINE_SCHEMA)).select("line", "fields.*")
+    parsed = fields.withColumn("resources", parse_object("execution_resources", RESOURCE_FIELDS))
+    problem = (
+        F.when(F.col(MISFIT).isNotNull() | ~is_json_object("line"), "malformed")
+        .when(F.expr("tx_hash IS NULL OR chain_id IS NULL OR block_number IS NULL"), "no_key")
+        .when(F.col("resources")[MISFIT].isNotNull(), "bad_resources")
+    )
+    judged = parsed.withColumn("problem", problem)
+    return judged.withColumns(
+        {
+            "line": F.when(F.col("problem").isNotNull(), F.col("line")),
+            "execution_resources": F.col("resources").dropFields(MISFIT),
+        }
+    ).drop("resources", MISFIT)
+
+
+def load_transaction_export(warehouse: Warehouse, folder: str, chain: str = "mainnet") -> None:
+    """Add one chain's transactions from ``folder``, setting unreadable lines aside.
+
+    Transactions and lines that are already stored are skipped, so files can be loaded again.
+    """
+    lines = warehouse.spark.read.text(folder).toDF("line").where("trim(line) != ''")
+    # Stored once, because each of the two filters would otherwise parse every line again.
+    parsed = materialize(parse_lines(lines))
+    readable = parsed.where(F.col("problem").isNull() & (F.col("chain_id") == chain))
+    unreadable = parsed.where("problem IS NOT NULL")
+    in_parallel(
+        warehouse.spark,
+        lambda: loaded_transactions(warehouse).append_unseen(readable, ["tx_hash"]),
+        lambda: rejected_lines(warehouse).append_unseen(unreadable, ["line"]),
+    )
+
+
+def resource_summary(transactions: DataFrame) -> DataFrame:
+    """Each transaction with its steps, its number of builtins and their total uses."""
+    counter = F.col("execution_resources.builtin_instance_counter")
+    uses = F.aggregate(
+        F.map_values(counter),
+        F.lit(None).cast("long"),
+        lambda total, count: F.coalesce(total + count, total, count),
+    )
+    return transactions.select(
+        "tx_hash",
+        "block_number",
+        "block_time",
+        "sender",
+        "actual_fee",
+        "execution_resources.n_steps",
+        F.array_size(F.map_keys(counter)).alias("n_builtins"),
+        uses.alias("builtin_uses"),
+    )
