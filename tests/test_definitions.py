@@ -14,3 +14,9 @@ DEFINED = sorted(QUERIES.keys() & defined_results().keys())
 def test_query_matches_its_definition(spark, request, name, chain):
     data_dir = request.getfixturevalue(chain)
     assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_copes_with_empty_feeds(spark, empty_dir, name):
+    fixed_rows = {"stage_tables_audit": 3, "reconcile_fees": 1, "gas_weight_calibration": 1}
+    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

@@ -16,7 +16,7 @@ from tollbook.operators.skew import join_skewed, with_group_totals
 from tollbook.sources.scratch import materialize, materialize_measured
 
 SETTLING_SWEEPS = 2
-# In each settling sweep one node in five sits out, so that neighbours don't swap for ever.
+# A different fifth of the nodes sits out each sweep, so that neighbours don't swap for ever.
 RESTING_ONE_IN = 5
 # Levels go on while their first sweep moves this part of the graph's weight.
 MIN_MOVED_SHARE = 0.05
@@ -93,7 +93,7 @@ def _settle(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
     for sweep in range(SETTLING_SWEEPS):
         sized = with_group_totals(members, ["community"], F.sum("degree").alias("volume"))
         places = sized.selectExpr("node AS dst", "community", "volume")
-        awake = F.pmod(F.xxhash64("src", "degree", F.lit(sweep)), RESTING_ONE_IN) != 0
+        awake = F.pmod(F.xxhash64("src", "degree"), RESTING_ONE_IN) != sweep % RESTING_ONE_IN
         members = materialize(_sweep(links, places, total, awake))
     return members
 
