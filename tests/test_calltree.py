@@ -70,5 +70,6 @@ def test_ancestry_equals_a_walk_up_the_parents(spark, forest):
         parent = parent_in(forest, call)
         return [parent, *walk(parent)] if parent else []
 
-    ancestry = by_id(with_ancestry(calls_of(spark, forest), F.col("trace_id")), "ancestry")
+    calls = calls_of(spark, forest)
+    ancestry = by_id(with_ancestry(calls, calls, F.col("trace_id")), "ancestry")
     assert ancestry == {call: walk(call) for call in forest}

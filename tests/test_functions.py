@@ -3,7 +3,6 @@
 import math
 import random
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,22 +70,6 @@ def test_calendar_fields_are_utc(check):
     check(on_micros(dates.utc_month), {at: day.replace(day=1) for at, day in days.items()}, "long")
 
 
-@pytest.mark.parametrize(
-    ("counter", "gas"),
-    [
-        ({"pedersen_builtin": 1000, "range_check_builtin": 3300, "other": 5}, Decimal(848)),
-        ({"keccak_builtin": 2**62}, Decimal("20.48") * 2**62),
-        ({"ecdsa_builtin": 0}, Decimal(0)),
-        ({"ecdsa_builtin": None, "other": 1}, None),
-        ({}, None),
-        (None, None),
-    ],
-)
-def test_counter_gas(spark, counter, gas):
-    counters = spark.createDataFrame([(counter,)], "counter map<string, bigint>")
-    assert counters.select(amounts.counter_gas("counter")).first()[0] == gas
-
-
 def test_stable_sum_is_exact_in_any_order(spark):
     rng = random.Random(1)
     fees = [rng.lognormvariate(36, 3) for _ in range(20_000)]

@@ -5,6 +5,7 @@ contracts, so 6,144 storage gas. A quarter of its 2.4 ETH thus pays for compute.
 nothing, and its 0.5 ETH is all compute.
 """
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -101,6 +102,22 @@ def test_a_version_cannot_leave_the_output_folder(publish):
         publish(version="/../x")
 
 
+@pytest.mark.parametrize(
+    ("counter", "gas"),
+    [
+        ({"pedersen_builtin": 1000, "range_check_builtin": 3300, "other": 5}, Decimal(848)),
+        ({"keccak_builtin": 2**62}, Decimal("20.48") * 2**62),
+        ({"ecdsa_builtin": 0}, Decimal(0)),
+        ({"ecdsa_builtin": None, "other": 1}, None),
+        ({}, None),
+        (None, None),
+    ],
+)
+def test_builtin_gas_is_exact(feeds_of, counter, gas):
+    feeds = feeds_of(chain_transactions=[transaction(1, builtins=counter)])
+    assert block_charges(feeds.transaction_rows()).first().builtin_gas == gas
+
+
 def test_attributed_fees_equal_collected_fees(feeds):
     collected = block_charges(feeds.transaction_rows())
     balance = fee_balance(Attribution.of(feeds).contract_fees(), collected).first()

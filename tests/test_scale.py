@@ -6,9 +6,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import rows_of
+from tests.support.awkward import awkward_feeds
+from tests.support.compare import assert_as_defined, rows_of
+from tests.support.rows import call, land, transaction
 from tollbook import BlockRange, Feeds
-from tollbook.analytics import queries
+from tollbook.catalog import QUERIES
 from tollbook.operators.attribution import Attribution
 from tollbook.operators.ordering import with_position
 from tollbook.operators.skew import with_group_totals
@@ -16,6 +18,16 @@ from tollbook.operators.skew import with_group_totals
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory):
+    """The awkward chain, plus one block with a very wide tree and a call delivered very often."""
+    feeds = awkward_feeds()
+    wide = [call(f"13_0_{n}", n % 50, hex(n % 3000), caller="0xa") for n in range(12_000)]
+    feeds["traces"] += wide + [call("13_0", 10**6)] * 12_000
+    feeds["chain_transactions"].append(transaction(13))
+    return land(tmp_path_factory.mktemp("crowded"), **feeds)
+
+
 @pytest.fixture
 def final_plan(capsys):
     """The plan of a DataFrame as adaptive execution really ran it."""
@@ -40,7 +52,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, final_
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) % 1000000 AS amount"
     )
-    with_totals = with_group_totals(rows, ["key"], F.sum("amount").alias("total"))
+    with_totals = with_group_totals(rows, ["key"], {"total": F.sum("amount")})
     assert "skew=true" in final_plan(with_totals.groupBy("key").agg(F.max("amount"), F.max("total")))
 
 
@@ -56,19 +68,44 @@ def test_positions_continue_across_slices(spark, configure):
     assert rows_of(placed, "team", "position", "so_far") == expected
 
 
-def test_attribution_stays_in_the_jvm_and_prunes_its_scans(spark, sample_dir, configure, final_plan):
+def test_attribution_reads_and_shuffles_the_calls_once(spark, sample_dir, configure, final_plan):
     configure({**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "2000"})
     feeds = Feeds(spark, sample_dir).within(BlockRange(10, 90))
     plan = final_plan(Attribution.of(feeds).contract_fees())
 
-    assert not re.search("Python|Window|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan)
+    assert len(shuffle_keys) == plan.count("Exchange")
+    assert sorted(shuffle_keys) == [*["block_number"] * 3, "contract", "tx_hash"]
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert all("LessThanOrEqual(block_number,90)" in scan for scan in scans)
-    trace_scans = [scan for scan in scans if "traces.parquet" in scan]
-    assert 1 <= len(trace_scans) <= 2
-    assert not any(re.search("builtin_instance_counter|tx_hash|caller", s) for s in trace_scans)
+    [trace_scan] = [scan for scan in scans if "traces.parquet" in scan]
+    assert not re.search("builtin_instance_counter|tx_hash|caller", trace_scan)
+
+
+def test_a_crowded_block_is_never_gathered(spark, crowded_dir, final_plan):
+    plan = final_plan(Attribution.of(Feeds(spark, crowded_dir)).contract_fees())
+    assert not re.search("Window|REPARTITION", plan)
+    assert re.search(r"hashpartitioning\(block_number#\w+, trace_id", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "exclusive_steps_load",
+        "steps_per_contract_per_block",
+        "block_usage",
+        "fee_shares",
+        "gas_price_scenarios",
+        "transaction_level_attribution",
+        "call_subtree_rollup",
+        "stream_contract_fees",
+    ],
+)
+def test_a_crowded_block_gives_the_same_results(spark, crowded_dir, name):
+    assert_as_defined(QUERIES[name](spark, crowded_dir), name, crowded_dir)
 
 
 def test_top_senders_are_cut_down_before_the_shuffle(spark, sample_dir, final_plan):
-    plan = final_plan(queries.sender_concentration(spark, sample_dir))
+    plan = final_plan(QUERIES["sender_concentration"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -1,7 +1,4 @@
-"""The shape of the call trees, and where in them the steps are spent.
-
-``calls`` stands for one row per call, and ``steps`` for the same with ``individual_steps``.
-"""
+"""The shape of the call trees, and where in them the steps are spent. ``calls`` has no copies."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +7,7 @@ from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import utc_date
 from tollbook.functions.paths import (
     call_phase,
+    expects_parent,
     last_segment,
     path_prefix,
     segment_count,
@@ -18,13 +16,14 @@ from tollbook.functions.paths import (
 )
 from tollbook.operators.calltree import (
     climb,
+    exclusive_steps,
     execution_calls,
     with_ancestry,
     with_child_count,
     with_parent,
 )
 from tollbook.operators.ordering import with_position
-from tollbook.operators.skew import join_skewed
+from tollbook.operators.skew import join_skewed, large
 from tollbook.sources.schemas import CALL_KEY
 
 ENTRY_SEGMENTS = 3
@@ -32,7 +31,7 @@ ENTRY_SEGMENTS = 3
 
 def tree_links(calls: DataFrame) -> DataFrame:
     """Each call with its ``parent_id`` (null for a root) and its number of children."""
-    linked = with_parent(with_child_count(calls.select(*CALL_KEY)))
+    linked = with_parent(with_child_count(calls.select(*CALL_KEY)), calls)
     last = last_segment("trace_id").alias("last_segment")
     return linked.select(*CALL_KEY, last, "parent_id", "n_children")
 
@@ -47,9 +46,9 @@ def path_positions(calls: DataFrame) -> DataFrame:
     )
 
 
-def steps_by_phase(steps: DataFrame) -> DataFrame:
+def steps_by_phase(calls: DataFrame) -> DataFrame:
     """Each UTC day's calls and own steps in validation, execution and fee payment."""
-    daily = steps.groupBy(
+    daily = exclusive_steps(calls).groupBy(
         utc_date("block_time").alias("call_date"), call_phase("trace_id").alias("phase")
     ).agg(
         F.count("*").alias("n_calls"),
@@ -60,20 +59,20 @@ def steps_by_phase(steps: DataFrame) -> DataFrame:
     return daily.withColumn("step_share", F.try_divide("own_steps", day_steps))
 
 
-def steps_by_entry_contract(steps: DataFrame) -> DataFrame:
+def steps_by_entry_contract(calls: DataFrame) -> DataFrame:
     """Credit each execution call to the contract that the account called first on its path."""
-    executed = execution_calls(steps).withColumn("contract", canonical_address("contract"))
-    entries = executed.where(segment_count("trace_id") == ENTRY_SEGMENTS).selectExpr(
-        "block_number", "trace_id AS entry_id", "contract AS entry_contract"
-    )
+    calls = calls.withColumn("contract", canonical_address("contract"))
+    entries = calls.where(expects_parent("trace_id") & (segment_count("trace_id") == ENTRY_SEGMENTS))
+    entries = entries.selectExpr("block_number", "trace_id AS entry_id", "contract AS entry_contract")
     entry_id = path_prefix("trace_id", ENTRY_SEGMENTS).alias("entry_id")
     per_entry = (
-        executed.where(segment_count("trace_id") >= ENTRY_SEGMENTS)
+        execution_calls(exclusive_steps(calls))
+        .where(segment_count("trace_id") >= ENTRY_SEGMENTS)
         .groupBy("block_number", entry_id, "contract")
         .agg(F.count("*").alias("n_calls"), F.sum("individual_steps").alias("own_steps"))
     )
     return (
-        join_skewed(per_entry, entries, ["block_number", "entry_id"])
+        join_skewed(per_entry, large(entries), ["block_number", "entry_id"])
         .groupBy("entry_contract", "contract")
         .agg(
             F.sum("n_calls").alias("n_calls"),
@@ -83,12 +82,12 @@ def steps_by_entry_contract(steps: DataFrame) -> DataFrame:
     )
 
 
-def folded_stacks(steps: DataFrame) -> DataFrame:
+def folded_stacks(calls: DataFrame) -> DataFrame:
     """Calls and steps per chain of functions from the root down, as flame graphs read them."""
     frame = F.coalesce("function", F.lit("?"))
     stack = F.concat_ws(";", F.reverse("ancestry"), frame)
     return (
-        with_ancestry(steps, frame)
+        with_ancestry(exclusive_steps(calls), calls, frame)
         .groupBy(stack.alias("call_stack"))
         .agg(
             F.count("*").alias("n_calls"),
@@ -101,7 +100,7 @@ def folded_stacks(steps: DataFrame) -> DataFrame:
 def reentries(calls: DataFrame) -> DataFrame:
     """Calls into a contract that is still running above their parent, with its nearest call."""
     contract = canonical_address("contract")
-    nearest = with_ancestry(calls, contract).select(
+    nearest = with_ancestry(calls, calls, contract).select(
         *CALL_KEY,
         contract.alias("contract"),
         F.array_position("ancestry", contract).cast("int").alias("distance"),
@@ -118,7 +117,7 @@ def subtree_sizes(calls: DataFrame) -> DataFrame:
     Every call reports to itself and to each ancestor. The reports are summed per contract before
     they are summed per ancestor, so the root of a huge tree receives only partial totals.
     """
-    placed = with_ancestry(calls, F.lit(True)).select(
+    placed = with_ancestry(calls, calls, F.lit(True)).select(
         *CALL_KEY,
         canonical_address("contract").alias("contract"),
         F.size("ancestry").alias("depth"),
@@ -136,7 +135,7 @@ def subtree_sizes(calls: DataFrame) -> DataFrame:
     )
     nodes = calls.select(*CALL_KEY, short_path("trace_id").alias("node"))
     root = path_prefix("trace_id", segment_count("trace_id") - F.col("call_depth"))
-    return nodes.join(subtrees, ["block_number", "node"]).select(
+    return nodes.join(large(subtrees), ["block_number", "node"]).select(
         *CALL_KEY,
         root.alias("root_id"),
         "call_depth",

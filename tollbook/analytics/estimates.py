@@ -9,7 +9,7 @@ from tollbook.operators.attribution import Attribution, stage_usage
 from tollbook.operators.calltree import exclusive_steps
 from tollbook.operators.ordering import top_rows
 from tollbook.operators.storage import storage_diff_counts, usable_updates
-from tollbook.sources.feeds import Feeds, distinct_calls
+from tollbook.sources.feeds import Feeds
 from tollbook.sources.tables import Table
 from tollbook.sources.warehouse import Warehouse
 
@@ -68,16 +68,17 @@ def estimate_fees(feeds: Feeds, sample: DataFrame) -> DataFrame:
     numbers = ", ".join(str(number) for (number,) in sample.select("block_number").collect())
     chosen = f"block_number IN ({numbers or 'NULL'})"
     usage = stage_usage(
-        exclusive_steps(distinct_calls(feeds.traces().where(chosen))),
-        storage_diff_counts(usable_updates(feeds.state_updates().where(chosen))),
+        exclusive_steps(feeds.calls().where(chosen)),
+        storage_diff_counts(usable_updates(feeds.update_outlines().where(chosen))),
     )
     scaled = (F.zeroifnull("l1_fee") + F.zeroifnull("l2_fee")) * F.col("weight")
     return (
-        Attribution(usage, sample)
+        Attribution(usage, sample, blocks_fit=feeds.blocks_fit)
         .shares()
+        .withColumn("scaled", scaled)
         .groupBy("contract")
         .agg(
             F.count("*").alias("n_sampled_blocks"),
-            wei_to_eth(stable_sum(scaled)).alias("estimated_fee_eth"),
+            wei_to_eth(stable_sum("scaled")).alias("estimated_fee_eth"),
         )
     )

@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.amounts import WEI, stable_sum, wei_to_eth
 from tollbook.functions.dates import utc_date
-from tollbook.operators.attribution import (
-    Attribution,
-    block_gas,
-    block_shares,
-    contract_shares,
-    total_fee,
-)
+from tollbook.operators.attribution import Attribution, FeeFormulas, total_fee
 from tollbook.operators.charges import metered_blocks
 from tollbook.operators.names import UNNAMED, first_names, is_usable_name
 from tollbook.operators.ordering import with_position
-from tollbook.operators.skew import join_skewed
+from tollbook.operators.skew import join_skewed, large, with_group_totals
 from tollbook.operators.usage import diff_usage, merge_usage
 from tollbook.pricing import GasPrices
 from tollbook.sources.scratch import materialize, materialize_measured
@@ -40,38 +34,30 @@ def fees_by_scenario(
     Usage does not depend on prices, so the scenarios ride through one join and one aggregate as
     columns, and become rows only at the end.
     """
-    block_columns, sums, rows = {}, [], []
+    sums, rows = [], []
     for n, prices in enumerate(scenarios):
-        block_columns[f"storage_{n}"], block_columns[f"compute_{n}"] = block_shares(prices)
-        storage, compute = contract_shares(F.col(f"storage_{n}"), F.col(f"compute_{n}"))
-        sums.append(F.sum(storage * F.col("block_fee")).alias(f"l1_{n}"))
-        sums.append(F.sum(compute * F.col("block_fee")).alias(f"l2_{n}"))
+        formulas = FeeFormulas(prices)
+        sums += [f"sum({formulas.l1_fee}) AS l1_{n}", f"sum({formulas.l2_fee}) AS l2_{n}"]
         rows.append(
-            F.struct(
-                F.lit(prices.gas_per_step).alias("gas_per_step"),
-                F.lit(prices.gas_per_diff).alias("gas_per_diff"),
-                "contract",
-                F.col(f"l1_{n}").alias("l1_fee"),
-                F.col(f"l2_{n}").alias("l2_fee"),
-            )
+            f"""struct({prices.gas_per_step}BD AS gas_per_step, {prices.gas_per_diff}BD AS gas_per_diff,
+                contract, l1_{n} AS l1_fee, l2_{n} AS l2_fee)"""
         )
-    blocks = attribution.blocks().withColumns(block_columns)
-    totals = join_skewed(attribution.usage, blocks, ["block_number"]).groupBy("contract").agg(*sums)
-    return totals.select(F.inline(F.array(*rows)))
+    totals = attribution.charged_usage().groupBy("contract").agg(*map(F.expr, sums))
+    return totals.select(F.inline(F.array(*map(F.expr, rows))))
 
 
-def fees_by_day(usage: DataFrame, charges: DataFrame, headers: DataFrame) -> DataFrame:
+def fees_by_day(attribution: Attribution, block_fees: DataFrame, headers: DataFrame) -> DataFrame:
     """Per UTC day: fees collected, their storage and compute parts, and the trailing week."""
     calendar = headers.select("block_number", utc_date("block_time").alias("fee_date"))
     collected = (
-        calendar.join(charges, "block_number", "left")
+        calendar.join(block_fees, "block_number", "left")
         .groupBy("fee_date")
         .agg(
             F.count("*").alias("n_blocks"),
             F.zeroifnull(F.sum("block_fee")).cast(WEI).alias("collected_wei"),
         )
     )
-    shares = Attribution(usage, metered_blocks(charges)).only(calendar).shares()
+    shares = attribution.only(calendar).shares()
     attributed = shares.groupBy("fee_date").agg(
         F.count_distinct("contract").alias("n_contracts"),
         stable_sum("l1_fee").alias("l1_fee"),
@@ -130,21 +116,23 @@ def fees_by_function(steps: DataFrame, diffs: DataFrame, charges: DataFrame) ->
         )
     )
     usage = merge_usage(per_block, diff_usage(diffs))
-    blocks = Attribution(usage, metered_blocks(charges)).blocks()
-    compute_fee = F.expr("block_fee * fee_proportion_per_block_steps * steps_per_contract")
+    attribution = Attribution(usage, metered_blocks(charges))
     return (
-        join_skewed(per_block, blocks, ["block_number"], "left")
+        join_skewed(per_block, attribution.blocks(), ["block_number"], "left")
+        .withColumn("l2_fee", F.expr(FeeFormulas(attribution.prices).l2_fee))
         .groupBy("contract", "function")
         .agg(
             F.sum("n_calls").alias("n_calls"),
             F.sum("steps_per_contract").alias("own_steps"),
             F.max("max_own_steps").alias("max_own_steps"),
-            stable_sum(F.try_divide(compute_fee, "steps_per_block")).alias("l2_fee"),
+            stable_sum("l2_fee").alias("l2_fee"),
         )
     )
 
 
-def fees_by_transaction_steps(steps: DataFrame, transactions: DataFrame) -> DataFrame:
+def fees_by_transaction_steps(
+    steps: DataFrame, transactions: DataFrame, blocks_fit: bool = False
+) -> DataFrame:
     """Split each transaction's own fee among its contracts by their positive own steps."""
     key = ["block_number", "tx_hash"]
     weights = (
@@ -153,19 +141,18 @@ def fees_by_transaction_steps(steps: DataFrame, transactions: DataFrame) -> Data
         .agg(F.sum("individual_steps").alias("weight"))
     )
     paid = transactions.where("actual_fee IS NOT NULL").select(*key, "actual_fee")
-    totals = weights.groupBy(*key).agg(F.sum("weight").alias("total_weight")).join(paid, key)
-    amount = F.col("actual_fee").cast("double") * (F.col("weight") / F.col("total_weight"))
+    totalled = with_group_totals(weights, key, {"total_weight": F.sum("weight")}, blocks_fit)
     return (
-        join_skewed(weights, totals, key)
+        join_skewed(totalled, large(paid), key)
+        .withColumn("amount", F.expr("double(actual_fee) * (weight / total_weight)"))
         .groupBy("contract")
-        .agg(F.count("*").alias("n_transactions"), stable_sum(amount).alias("fee_wei"))
+        .agg(F.count("*").alias("n_transactions"), stable_sum("amount").alias("fee_wei"))
     )
 
 
 def implied_prices(attribution: Attribution, headers: DataFrame) -> DataFrame:
     """Each block's fee per unit of modelled gas, against the gas price in its header."""
-    storage_gas, compute_gas = block_gas(attribution.prices)
-    gas, quoted = (storage_gas + compute_gas).cast("double"), F.col("gas_price")
+    gas, quoted = F.expr(FeeFormulas(attribution.prices).block_gas), F.col("gas_price")
     implied = F.when(gas > 0, F.try_divide("block_fee", gas))
     ratio = F.when(quoted > 0, F.try_divide(implied, quoted))
     return (

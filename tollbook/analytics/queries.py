@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.analytics import builtins, calls, estimates, fees, storage, users
 from tollbook.analytics.baskets import frequent_contract_sets
 from tollbook.analytics.similarity import similar_user_sets
-from tollbook.operators.attribution import Attribution, feed_diffs, feed_usage
+from tollbook.operators.attribution import Attribution, feed_diffs
 from tollbook.operators.calltree import exclusive_steps
 from tollbook.operators.charges import block_charges, metered_blocks
 from tollbook.operators.storage import usable_updates
@@ -29,7 +29,7 @@ def daily_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees collected per day, their storage and compute parts, and the trailing week's total."""
     feeds = Feeds(spark, data_dir)
     charges = block_charges(feeds.transaction_rows())
-    return fees.fees_by_day(feed_usage(feeds), charges, feeds.headers())
+    return fees.fees_by_day(Attribution.of(feeds), charges, feeds.headers())
 
 
 def fee_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def function_fee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_level_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's fees if every transaction's own fee were split by steps alone."""
     feeds = Feeds(spark, data_dir)
-    return fees.fees_by_transaction_steps(exclusive_steps(feeds.calls()), feeds.transactions())
+    steps = exclusive_steps(feeds.calls())
+    return fees.fees_by_transaction_steps(steps, feeds.transactions(), feeds.blocks_fit)
 
 
 def implied_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +85,17 @@ def trace_path_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's compute goes to validation and fee payment."""
-    return calls.steps_by_phase(exclusive_steps(Feeds(spark, data_dir).calls()))
+    return calls.steps_by_phase(Feeds(spark, data_dir).calls())
 
 
 def entry_contract_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which applications cause each contract's work."""
-    return calls.steps_by_entry_contract(exclusive_steps(Feeds(spark, data_dir).calls()))
+    return calls.steps_by_entry_contract(Feeds(spark, data_dir).calls())
 
 
 def call_stack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All call trees folded into steps per chain of functions, for a flame graph."""
-    return calls.folded_stacks(exclusive_steps(Feeds(spark, data_dir).calls()))
+    return calls.folded_stacks(Feeds(spark, data_dir).calls())
 
 
 def reentrant_calls(spark: SparkSession, data_dir: str) -> DataFrame:

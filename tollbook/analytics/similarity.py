@@ -28,7 +28,7 @@ def similar_user_sets(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not {threshold}")
     pairs = visits.select("contract", "user").distinct()
-    sized = with_group_totals(pairs, ["contract"], F.count("*").alias("size"))
+    sized = with_group_totals(pairs, ["contract"], {"size": F.count("*")})
     members = materialize(sized.where(F.col("size") >= min_users))
 
     candidates = _candidates(_prefixes(members, threshold), threshold)
@@ -63,7 +63,7 @@ def _prefix_length(size: Column, overlap: Column) -> Column:
 
 def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
     """Each contract's least active users, as many as its smallest possible partner calls for."""
-    weighted = with_group_totals(members, ["user"], F.count("*").alias("activity"))
+    weighted = with_group_totals(members, ["user"], {"activity": F.count("*")})
     ordered = with_position(weighted, ["activity", "user"], ["contract"])
     size = F.col("size")
     longest = _prefix_length(size, _at_least(size * threshold))

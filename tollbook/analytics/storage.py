@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import utc_month
-from tollbook.operators.storage import SLOT, listed_entries, slot_writes
+from tollbook.operators.storage import SLOT, distinct_updates, listed_entries, slot_writes
 
 HISTORY_CHUNK_BLOCKS = 4096
 HEAVY_ONE_IN = 1000
@@ -37,7 +37,7 @@ def slot_versions(updates: DataFrame, chunk_blocks: int = HISTORY_CHUNK_BLOCKS)
 def monthly_growth(updates: DataFrame, headers: DataFrame) -> DataFrame:
     """Per contract and UTC month: entries written, slots touched, and slots that are new."""
     calendar = headers.select("block_number", utc_month("block_time").alias("write_month"))
-    dated = updates.dropDuplicates(["block_number"]).join(calendar, "block_number")
+    dated = distinct_updates(updates).join(calendar, "block_number")
     first_month = F.min("write_month").over(Window.partitionBy(*SLOT))
     monthly = (
         listed_entries(dated, "write_month")
@@ -68,10 +68,10 @@ def heavy_slots(updates: DataFrame, one_in: int = HEAVY_ONE_IN) -> DataFrame:
         keys = F.coalesce(diff["storage_entries"]["key"], F.array())
         return F.transform(keys, lambda key: _cell(contract, key))
 
+    cells = F.array_compact(F.flatten(F.transform("storage_diffs", cells_of)))
     cell_counts = (
-        updates.select("block_number", F.flatten(F.transform("storage_diffs", cells_of)).alias("all"))
-        .dropDuplicates(["block_number"])
-        .select(F.explode(F.array_compact("all")).alias("cell"))
+        distinct_updates(updates.select("block_number", cells.alias("cells")))
+        .select(F.explode("cells").alias("cell"))
         .groupBy("cell")
         .count()
         .collect()

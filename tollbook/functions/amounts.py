@@ -8,7 +8,7 @@ from tollbook.pricing import BUILTIN_GAS
 WEI = "decimal(38,0)"
 GAS = "decimal(38,2)"
 WEI_PER_ETH = 1e18
-COARSE_UNIT = float(2**32)
+COARSE_UNIT = 2**32
 
 
 def wei_to_eth(wei: Column | str) -> Column:
@@ -16,15 +16,14 @@ def wei_to_eth(wei: Column | str) -> Column:
     return (F.col(wei) if isinstance(wei, str) else wei).cast("double") / WEI_PER_ETH
 
 
-def stable_sum(wei: Column | str) -> Column:
-    """Sum wei amounts held as doubles without the drift that depends on row order.
+def stable_sum(wei: str) -> Column:
+    """Sum a column of wei held as doubles without the drift that depends on row order.
 
     Each amount is split into a multiple of 2**32 and a remainder. The multiples add up exactly
     to tens of millions of ETH, and the remainders are too small for their rounding to matter.
     """
-    amount = F.col(wei) if isinstance(wei, str) else wei
-    coarse = F.rint(amount / COARSE_UNIT) * COARSE_UNIT
-    return F.sum(coarse) + F.sum(amount - coarse)
+    coarse = f"rint({wei} / {COARSE_UNIT}) * {COARSE_UNIT}"
+    return F.expr(f"sum({coarse}) + sum({wei} - {coarse})")
 
 
 def fixed_point(amount: str) -> Column:
@@ -36,11 +35,3 @@ def builtin_cost(builtin: Column, uses: Column) -> Column:
     """The exact gas of using a builtin so many times; null for a builtin without a price."""
     pairs = ", ".join(f"'{name}', {price}" for name, price in BUILTIN_GAS.items())
     return (F.try_element_at(F.expr(f"map({pairs})"), builtin) * uses).cast(GAS)
-
-
-def counter_gas(counter: Column | str) -> Column:
-    """The exact gas of a whole builtin counter; null if none of its entries has a cost."""
-    costs = F.map_values(F.transform_values(counter, builtin_cost))
-    return F.aggregate(
-        costs, F.lit(None).cast(GAS), lambda total, cost: F.coalesce(total + cost, total, cost)
-    )

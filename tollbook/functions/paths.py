@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 DIGEST_LENGTH = 64
 
 
-def segments(path: Column | str) -> Column:
+def segments(path: str) -> Column:
     """The pieces of a path, as text."""
     return F.split(path, "_")
 
@@ -21,7 +21,7 @@ def segment_count(path: Column | str) -> Column:
     return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("_"))) + 1
 
 
-def last_segment(path: Column | str) -> Column:
+def last_segment(path: str) -> Column:
     """The final piece of a path."""
     return F.substring_index(path, "_", -1)
 
@@ -33,14 +33,13 @@ def path_prefix(path: str, n_segments: Column | int) -> Column:
 
 def expects_parent(path: str) -> Column:
     """Whether the call's resources are included in those of the call one level up."""
-    text = F.col(path)
-    return text.contains("_") & ~text.endswith("_v") & ~text.endswith("_f")
+    return F.expr(f"contains({path}, '_') AND NOT (endswith({path}, '_v') OR endswith({path}, '_f'))")
 
 
 def parent_path(path: str) -> Column:
     """The id that the call's parent has if it was traced; null where none is expected."""
-    length = F.length(path) - F.length(last_segment(path)) - 1
-    return F.when(expects_parent(path), F.left(path, length))
+    above = f"substr({path}, 1, length({path}) - length(substring_index({path}, '_', -1)) - 1)"
+    return F.when(expects_parent(path), F.expr(above))
 
 
 def links_to_top(path: str) -> Column:
@@ -50,15 +49,14 @@ def links_to_top(path: str) -> Column:
     return F.least(*map(segment_count, (path, below_fee, below_validation))) - 1
 
 
-def short_path(path: Column | str) -> Column:
+def short_path(path: str) -> Column:
     """A join key of bounded size: the path itself, or its SHA-256 digest if it is long."""
-    text = F.col(path) if isinstance(path, str) else path
-    return F.when(F.octet_length(text) < DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+    return F.expr(f"IF(octet_length({path}) < {DIGEST_LENGTH}, {path}, sha2({path}, 256))")
 
 
 def is_execution(path: str) -> Column:
     """Whether the call lies outside every validation and fee-payment subtree."""
-    return ~F.col(path).contains("v") & ~F.col(path).contains("f")
+    return F.expr(f"NOT contains({path}, 'v') AND NOT contains({path}, 'f')")
 
 
 def call_phase(path: str) -> Column:

@@ -42,12 +42,9 @@ def communities(edges: DataFrame) -> DataFrame:
     contracts = placed.groupBy("contract", "src_in").agg(
         F.sum("weight").alias("n_calls"), (inside / F.sum("weight")).alias("inside_share")
     )
-    named = with_group_totals(
-        contracts,
-        ["src_in"],
-        F.min_by("contract", F.struct(-F.col("n_calls"), "contract")).alias("community"),
-        F.count("*").alias("community_size"),
-    )
+    busiest = F.min_by("contract", F.struct(-F.col("n_calls"), "contract"))
+    totals = {"community": busiest, "community_size": F.count("*")}
+    named = with_group_totals(contracts, ["src_in"], totals)
     return named.select("contract", "community", "community_size", "n_calls", "inside_share")
 
 
@@ -72,7 +69,7 @@ def _partition(links: DataFrame, total: float) -> DataFrame:
 def _links(ties: DataFrame) -> DataFrame:
     with_loops = ties.selectExpr("src", "stack(2, dst, weight, src, 0L) AS (dst, weight)")
     summed = with_loops.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    return materialize(with_group_totals(summed, ["src"], F.sum("weight").alias("degree")))
+    return materialize(with_group_totals(summed, ["src"], {"degree": F.sum("weight")}))
 
 
 def _ends_placed(ties: DataFrame, members: DataFrame) -> DataFrame:
@@ -91,7 +88,7 @@ def _gather(links: DataFrame, total: float) -> tuple[DataFrame, float]:
 
 def _settle(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
     for sweep in range(SETTLING_SWEEPS):
-        sized = with_group_totals(members, ["community"], F.sum("degree").alias("volume"))
+        sized = with_group_totals(members, ["community"], {"volume": F.sum("degree")})
         places = sized.selectExpr("node AS dst", "community", "volume")
         awake = F.pmod(F.xxhash64("src", "degree"), RESTING_ONE_IN) != sweep % RESTING_ONE_IN
         members = materialize(_sweep(links, places, total, awake))

@@ -70,5 +70,5 @@ class NumberedGraph:
     def name_groups(self, groups: DataFrame, name: str, size: str) -> DataFrame:
         """Turn (``node``, ``group``) into contracts, their group's smallest address and its size."""
         members = self.nodes.join(groups, "node").select("contract", "group")
-        totals = F.min("contract").alias(name), F.count("*").alias(size)
-        return with_group_totals(members, ["group"], *totals).drop("group")
+        totals = {name: F.min("contract"), size: F.count("*")}
+        return with_group_totals(members, ["group"], totals).drop("group")

@@ -23,7 +23,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
     graph = NumberedGraph.of(edges)
-    weighted = with_group_totals(graph.arcs, ["src"], F.sum("n_calls").alias("n_out"))
+    weighted = with_group_totals(graph.arcs, ["src"], {"n_out": F.sum("n_calls")})
     arcs = weighted.select("src", "dst", (damping * F.col("n_calls") / F.col("n_out")).alias("p"))
 
     # Most nodes are accounts that nobody calls, and they play no part after the first hop.

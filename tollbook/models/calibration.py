@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.attribution import Attribution, billed_diffs
+from tollbook.operators.attribution import BILLED_DIFFS, Attribution
 from tollbook.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def calibrate_weights(attribution: Attribution, headers: DataFrame) -> DataFrame
         """block_fee > 0 AND gas_price > 0 AND steps_per_block > 0 AND diffs_per_block > 0
         AND builtin_gas IS NOT NULL"""
     )
-    usage = F.array(F.col("steps_per_block"), F.col("builtin_gas").cast("double"), billed_diffs())
+    usage = F.array("steps_per_block", "builtin_gas", F.expr(BILLED_DIFFS))
     charged_gas = F.col("block_fee") / F.col("gas_price")
     points = usable.select(F.transform(usage, lambda used: used / charged_gas).alias("x"))
     points, n_blocks = materialize_measured(points, F.count("*"))

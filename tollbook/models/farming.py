@@ -30,9 +30,9 @@ def farming_scores(
     """Each used contract's marks, ``farming_score``, ``needs_review`` and the reward at stake."""
     pairs = visits.groupBy("contract", "user").agg(F.count("*").alias("sent"))
     pairs, widest = materialize_measured(
-        with_group_totals(pairs, ["contract"], F.count("*").alias("audience")), F.max("audience")
+        with_group_totals(pairs, ["contract"], {"audience": F.count("*")}), F.max("audience")
     )
-    travelled = with_group_totals(pairs, ["user"], F.max("audience").alias("widest_seen"))
+    travelled = with_group_totals(pairs, ["user"], {"widest_seen": F.max("audience")})
     seclusion = 1 - F.zeroifnull(F.try_divide(F.log("widest_seen"), F.log(F.lit(widest))))
 
     n_users, n_sent = F.count("*"), F.sum("sent")

@@ -28,7 +28,7 @@ def impute_steps(traces: DataFrame) -> DataFrame:
         F.sum("log_own").alias("total"), F.count("log_own").alias("n")
     )
     pooled = with_group_totals(
-        by_routine, ["kind"], F.sum("total").alias("kind_total"), F.sum("n").alias("kind_n")
+        by_routine, ["kind"], {"kind_total": F.sum("total"), "kind_n": F.sum("n")}
     )
     log_typical = _shrunk_mean("total", "n", _shrunk_mean("kind_total", "kind_n", F.lit(overall)))
     typical = pooled.select("kind", "routine", F.expm1(log_typical).alias("typical"))

@@ -18,38 +18,42 @@ from tollbook.functions.amounts import stable_sum, wei_to_eth
 from tollbook.operators.calltree import exclusive_steps
 from tollbook.operators.charges import block_charges, metered_blocks
 from tollbook.operators.ordering import top_rows
-from tollbook.operators.skew import join_skewed
 from tollbook.operators.storage import storage_diff_counts, usable_updates
-from tollbook.operators.usage import block_totals, diff_usage, merge_usage, step_usage
+from tollbook.operators.usage import (
+    block_totals,
+    diff_usage,
+    merge_usage,
+    step_usage,
+    usage_with_totals,
+)
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
 from tollbook.sources.feeds import Feeds
 
+BILLED_DIFFS = "(diffs_per_block + contracts_per_block)"
 
-def billed_diffs() -> Column:
-    """The diffs that a block pays for: its entries, and one for each contract that wrote."""
-    return F.expr("diffs_per_block + contracts_per_block")
 
+class FeeFormulas:
+    """The attribution rule under given prices, as SQL expressions over usage with its totals.
 
-def block_gas(prices: GasPrices) -> tuple[Column, Column]:
-    """A block's exact storage gas and compute gas."""
-    storage = billed_diffs() * F.lit(prices.gas_per_diff)
-    compute = F.col("builtin_gas") + F.col("steps_per_block") * F.lit(prices.gas_per_step)
-    return storage, compute
-
-
-def block_shares(prices: GasPrices) -> tuple[Column, Column]:
-    """The parts of a block's fee that pay for storage and for compute."""
-    storage, compute = block_gas(prices)
-    total = (storage + compute).cast("double")
-    return F.try_divide(storage.cast("double"), total), F.try_divide(compute.cast("double"), total)
-
+    Gas is added up in whole ticks, so that a total of zero comes out as exactly zero.
+    """
 
-def contract_shares(storage_share: Column, compute_share: Column) -> tuple[Column, Column]:
-    """A contract's parts of its block's fee, given the block's two shares."""
-    entries = F.col("diffs_per_contract")
-    storage = F.try_divide(storage_share * (entries + 1), billed_diffs())
-    compute = F.try_divide(compute_share * F.col("steps_per_contract"), "steps_per_block")
-    return F.when(entries == 0, 0.0).otherwise(storage), compute
+    def __init__(self, prices: GasPrices) -> None:
+        ticks = prices.ticks_per_gas
+        per_diff, per_step = int(prices.gas_per_diff * ticks), int(prices.gas_per_step * ticks)
+        storage = f"{BILLED_DIFFS} * {per_diff}D"
+        compute = f"rint(double(builtin_gas) * {ticks}D) + steps_per_block * {per_step}D"
+
+        self.block_gas = f"({storage} + {compute}) / {ticks}D"
+        self.block_storage_share = f"try_divide({storage}, {storage} + {compute})"
+        self.block_compute_share = f"try_divide({compute}, {storage} + {compute})"
+        self.storage_share = f"""IF(diffs_per_contract = 0, 0D,
+            try_divide({self.block_storage_share} * (diffs_per_contract + 1), {BILLED_DIFFS}))"""
+        self.compute_share = (
+            f"try_divide({self.block_compute_share} * steps_per_contract, steps_per_block)"
+        )
+        self.l1_fee = f"{self.storage_share} * double(block_fee)"
+        self.l2_fee = f"{self.compute_share} * double(block_fee)"
 
 
 def total_fee() -> Column:
@@ -59,7 +63,7 @@ def total_fee() -> Column:
 
 def feed_diffs(feeds: Feeds) -> DataFrame:
     """Storage entries per block and contract, straight from the feed."""
-    return storage_diff_counts(usable_updates(feeds.state_updates()))
+    return storage_diff_counts(usable_updates(feeds.update_outlines()))
 
 
 def stage_usage(steps: DataFrame, diffs: DataFrame) -> DataFrame:
@@ -77,53 +81,55 @@ class Attribution:
     """The attribution of ``charges`` to ``usage``, as lazy DataFrames at three grains.
 
     ``usage`` comes from ``merge_usage``. ``charges`` has ``block_fee`` and ``builtin_gas`` for
-    each block to split, and its other columns pass through. A block must be in both.
+    each block to split, and its other columns pass through. A block must be in both. With
+    ``blocks_fit``, each block is split inside one task.
     """
 
     usage: DataFrame
     charges: DataFrame
     prices: GasPrices = DEFAULT_PRICES
+    blocks_fit: bool = False
 
     @classmethod
     def of(cls, feeds: Feeds, prices: GasPrices = DEFAULT_PRICES) -> Attribution:
         """Attribute straight from the raw feeds, storing nothing."""
         charges = metered_blocks(block_charges(feeds.transaction_rows()))
-        return cls(feed_usage(feeds), charges, prices)
+        return cls(feed_usage(feeds), charges, prices, feeds.blocks_fit)
 
     def only(self, blocks: DataFrame) -> Attribution:
         """Split just the listed blocks, carrying the list's other columns along."""
         return replace(self, charges=self.charges.join(blocks, "block_number"))
 
     def blocks(self) -> DataFrame:
-        """One row per block: its totals, its fee as a double, and its two shares."""
-        storage, compute = block_shares(self.prices)
-        charged = block_totals(self.usage).join(self.charges, "block_number")
-        return charged.withColumns(
-            {
-                "block_fee": F.col("block_fee").cast("double"),
-                "fee_proportion_per_block_diffs": storage,
-                "fee_proportion_per_block_steps": compute,
-            }
-        )
+        """One row per block: its totals, and its charges as doubles."""
+        return block_totals(self.usage).join(self._as_doubles(), "block_number")
+
+    def charged_usage(self) -> DataFrame:
+        """One row per block and contract: its usage beside the columns of ``blocks``."""
+        return usage_with_totals(self.usage, self._as_doubles(), self.blocks_fit)
 
     def shares(self) -> DataFrame:
-        """One row per block and contract: its shares, and ``l1_fee`` and ``l2_fee`` in wei."""
-        storage, compute = contract_shares(
-            F.col("fee_proportion_per_block_diffs"), F.col("fee_proportion_per_block_steps")
-        )
-        return join_skewed(self.usage, self.blocks(), ["block_number"]).withColumns(
-            {
-                "fee_proportion_per_contract_diffs": storage,
-                "fee_proportion_per_contract_steps": compute,
-                "l1_fee": storage * F.col("block_fee"),
-                "l2_fee": compute * F.col("block_fee"),
-            }
+        """``charged_usage`` with all four shares, and ``l1_fee`` and ``l2_fee`` in wei."""
+        formulas = FeeFormulas(self.prices)
+        return self.charged_usage().selectExpr(
+            "*",
+            f"{formulas.block_compute_share} AS fee_proportion_per_block_steps",
+            f"{formulas.block_storage_share} AS fee_proportion_per_block_diffs",
+            f"{formulas.storage_share} AS fee_proportion_per_contract_diffs",
+            f"{formulas.compute_share} AS fee_proportion_per_contract_steps",
+            f"{formulas.l1_fee} AS l1_fee",
+            f"{formulas.l2_fee} AS l2_fee",
         )
 
     def contract_fees(self) -> DataFrame:
         """One row per contract: its L1 and L2 amounts over all blocks."""
         return fees_per_contract(self.shares())
 
+    def _as_doubles(self) -> DataFrame:
+        """Convert the charges once per block, rather than once per contract."""
+        amounts = ("block_fee", "builtin_gas")
+        return self.charges.withColumns({name: F.expr(f"double({name})") for name in amounts})
+
 
 def fees_per_contract(shares: DataFrame, *also_by: Column | str) -> DataFrame:
     """Sum ``l1_fee`` and ``l2_fee`` by contract. A busy contract is summed before the shuffle."""

@@ -1,7 +1,7 @@
 """The call forest as a table.
 
-All functions take one row per call, keyed by ``block_number`` and ``trace_id``. They shuffle by
-call, never by block or transaction, so a block or a tree of any size is spread over the cluster.
+All functions take one row per call, keyed by ``block_number`` and ``trace_id``. They group and
+join by call, never by block or transaction, so a block or tree of any size can be spread out.
 """
 
 from collections.abc import Mapping
@@ -18,9 +18,11 @@ from tollbook.functions.paths import (
     segment_count,
     short_path,
 )
-from tollbook.operators.skew import join_skewed
+from tollbook.operators.skew import join_skewed, large
 from tollbook.sources.schemas import CALL_KEY
 
+PARENT_KEY = ["block_number", "_parent"]
+
 
 def execution_calls(calls: DataFrame) -> DataFrame:
     """Drop the validation and fee-payment subtrees."""
@@ -30,19 +32,26 @@ def execution_calls(calls: DataFrame) -> DataFrame:
 def child_totals(calls: DataFrame, *totals: Column) -> DataFrame:
     """Aggregate calls under the key of their parent, whether or not that call is present."""
     children = calls.where(expects_parent("trace_id"))
-    return children.groupBy("block_number", parent_path("trace_id").alias("trace_id")).agg(*totals)
+    families = children.groupBy("block_number", parent_path("trace_id").alias("trace_id"))
+    return large(families.agg(*totals))
 
 
 def with_own_usage(calls: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """Turn measures that include a call's callees into what the call used itself.
 
     ``measures`` maps each result column to its inclusive column. A child's measure already
-    covers everything below it, so one aggregate and one join serve trees of any depth.
+    covers everything below it, so depth plays no part: every call is credited to itself and
+    debited to its parent, and the postings are summed. Debits to a lost parent are dropped.
     """
-    below = child_totals(calls, *(F.sum(m).alias(f"_below_{m}") for m in measures.values()))
-    own = {name: F.col(m) - F.zeroifnull(f"_below_{m}") for name, m in measures.items()}
-    joined = calls.join(below, CALL_KEY, "left")
-    return joined.withColumns(own).drop(*(f"_below_{m}" for m in measures.values()))
+    carried = [name for name in calls.columns if name not in CALL_KEY and name not in measures]
+    accounts = F.posexplode(F.array("trace_id", parent_path("trace_id"))).alias("_debit", "_account")
+    postings = calls.select("*", accounts).where("_account IS NOT NULL")
+    balances = postings.groupBy("block_number", F.col("_account").alias("trace_id")).agg(
+        F.expr("min(_debit) = 0 AS _traced"),
+        *(F.expr(f"first(`{name}`) FILTER (WHERE _debit = 0) AS `{name}`") for name in carried),
+        *(F.expr(f"sum(IF(_debit = 0, {m}, -{m})) AS {name}") for name, m in measures.items()),
+    )
+    return balances.where("_traced").drop("_traced")
 
 
 def exclusive_steps(calls: DataFrame) -> DataFrame:
@@ -52,12 +61,12 @@ def exclusive_steps(calls: DataFrame) -> DataFrame:
 
 def with_child_count(calls: DataFrame) -> DataFrame:
     """Add ``n_children``, which is 0 for a leaf."""
-    counts = child_totals(calls, F.count("*").alias("n_children"))
-    return calls.join(counts, CALL_KEY, "left").fillna(0, ["n_children"])
+    balanced = with_own_usage(calls.withColumn("_one", F.lit(1)), {"_one": "_one"})
+    return balanced.withColumn("n_children", 1 - F.col("_one")).drop("_one")
 
 
-def with_parent(calls: DataFrame, *columns: str) -> DataFrame:
-    """Add ``parent_id``, and ``parent_<column>`` for each of ``columns``.
+def with_parent(rows: DataFrame, calls: DataFrame, *columns: str) -> DataFrame:
+    """Give ``rows`` the ``parent_id`` found in ``calls``, and a ``parent_<column>`` per column.
 
     They are null for roots: top calls, validation and fee calls, and calls whose parent was lost.
     """
@@ -67,8 +76,8 @@ def with_parent(calls: DataFrame, *columns: str) -> DataFrame:
         F.col("trace_id").alias("parent_id"),
         *(F.col(column).alias(f"parent_{column}") for column in columns),
     )
-    children = calls.withColumn("_parent", parent_path("trace_id"))
-    return join_skewed(children, parents, ["block_number", "_parent"], "left").drop("_parent")
+    children = rows.withColumn("_parent", parent_path("trace_id"))
+    return join_skewed(children, large(parents), PARENT_KEY, "left").drop("_parent")
 
 
 def climb(rows: DataFrame, path: str, max_links: Column) -> DataFrame:
@@ -84,8 +93,8 @@ def climb(rows: DataFrame, path: str, max_links: Column) -> DataFrame:
     return above.withColumn("node", short_path("node")).drop("_segments", path)
 
 
-def with_ancestry(calls: DataFrame, value: Column) -> DataFrame:
-    """Add ``ancestry``: the ``value`` of every call above, from the parent up to the root.
+def with_ancestry(rows: DataFrame, calls: DataFrame, value: Column) -> DataFrame:
+    """Give ``rows`` their ``ancestry``: the ``value`` of all ``calls`` above, parent first.
 
     The list is empty for a root and stops where a call was lost. A path names all its ancestors,
     so they are fetched in one join, once per parent, and no list is longer than its path.
@@ -100,12 +109,12 @@ def with_ancestry(calls: DataFrame, value: Column) -> DataFrame:
     found = F.sort_array(F.collect_list(F.struct("links", "value")))
     unbroken = F.filter(found, lambda ancestor, index: ancestor["links"] == index)
     chains = (
-        join_skewed(wanted, nodes, ["block_number", "node"])
-        .groupBy("block_number", "_parent")
+        join_skewed(wanted, large(nodes), ["block_number", "node"])
+        .groupBy(*PARENT_KEY)
         .agg(unbroken["value"].alias("ancestry"))
     )
 
-    children = calls.withColumn("_parent", parent_path("trace_id"))
+    children = rows.withColumn("_parent", parent_path("trace_id"))
     children = children.withColumn("_parent", short_path("_parent"))
-    traced = join_skewed(children, chains, ["block_number", "_parent"], "left").drop("_parent")
+    traced = join_skewed(children, large(chains), PARENT_KEY, "left").drop("_parent")
     return traced.withColumn("ancestry", F.coalesce("ancestry", F.array()))

@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.functions.amounts import counter_gas
+from tollbook.functions.amounts import GAS
+from tollbook.pricing import BUILTIN_GAS
 from tollbook.sources.feeds import distinct_transactions
 
+TRANSACTION_CHARGES = f"""tx_hash string, indexed_at timestamp, actual_fee decimal(38,0),
+    has_builtins boolean, {", ".join(f"{name} bigint" for name in BUILTIN_GAS)}"""
+
 
 def flatten_builtins(transactions: DataFrame) -> DataFrame:
     """One row (``builtin``, ``uses``) per entry of each transaction's builtin counter."""
@@ -13,24 +17,26 @@ def flatten_builtins(transactions: DataFrame) -> DataFrame:
     return transactions.select("*", entries).drop("builtins")
 
 
-def priced_transactions(transaction_rows: DataFrame) -> DataFrame:
-    """Narrow each row to its fee and its ``builtin_gas``, so that counters are never shuffled."""
-    return transaction_rows.select(
+def transaction_charges(transaction_rows: DataFrame) -> DataFrame:
+    """Narrow each row to its block and ``TRANSACTION_CHARGES``, so that no map is shuffled."""
+    return transaction_rows.selectExpr(
         "block_number",
         "tx_hash",
         "indexed_at",
         "actual_fee",
-        counter_gas("builtins").alias("builtin_gas"),
-        F.coalesce(F.size("builtins") > 0, F.lit(False)).alias("has_builtins"),
+        "coalesce(size(builtins) > 0, false) AS has_builtins",
+        *(f"builtins['{name}'] AS {name}" for name in BUILTIN_GAS),
     )
 
 
-def sum_charges(priced: DataFrame, *extras: Column) -> DataFrame:
-    """Total distinct ``priced_transactions`` by block. A sum of only nulls is null."""
-    return priced.groupBy("block_number").agg(
-        F.sum("actual_fee").alias("block_fee"),
-        F.sum("builtin_gas").alias("builtin_gas"),
-        F.bool_or("has_builtins").alias("has_builtins"),
+def sum_charges(charges: DataFrame, *extras: Column) -> DataFrame:
+    """Total distinct ``transaction_charges`` by block. A sum of only nulls is null."""
+    any_uses = ", ".join(f"sum({name})" for name in BUILTIN_GAS)
+    gas = " + ".join(f"coalesce(sum({name}), 0) * {price}" for name, price in BUILTIN_GAS.items())
+    return charges.groupBy("block_number").agg(
+        F.expr("sum(actual_fee) AS block_fee"),
+        F.expr(f"IF(coalesce({any_uses}) IS NULL, NULL, CAST({gas} AS {GAS})) AS builtin_gas"),
+        F.expr("bool_or(has_builtins) AS has_builtins"),
         *extras,
     )
 
@@ -40,7 +46,7 @@ def block_charges(transaction_rows: DataFrame) -> DataFrame:
 
     ``has_builtins`` tells whether any counter of the block has an entry, priced or not.
     """
-    return sum_charges(distinct_transactions(priced_transactions(transaction_rows)))
+    return sum_charges(distinct_transactions(transaction_charges(transaction_rows)))
 
 
 def metered_blocks(charges: DataFrame) -> DataFrame:

@@ -1,9 +1,43 @@
-"""Joins and group totals that hold up when one key has a large part of all rows."""
+"""Deduplication, joins and group totals that hold up when one key has a large part of all rows."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUTE = "_route"
+# A group of this many rows is never worth splitting.
+SMALL_GROUP_ROWS = 20_000
+
+
+def groups_fit_tasks(rows: DataFrame, key: str) -> bool:
+    """Measure whether no value of ``key`` has more rows than one task's fair share of a shuffle.
+
+    This scans the key column only, and shuffles nothing but counts.
+    """
+    sizes = rows.groupBy(key).count()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return largest <= max(SMALL_GROUP_ROWS, total / n_tasks)
+
+
+def drop_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies. They merge before the shuffle.
+
+    ``dropDuplicates`` would do the same, but it is planned anew for every use of its result, and
+    Spark then repeats all later shuffles instead of sharing them.
+    """
+    columns = rows.columns
+    others = [F.expr(f"first(`{name}`) AS `{name}`") for name in columns if name not in keys]
+    return rows.groupBy(*keys).agg(*others).select(*columns) if others else rows.distinct()
+
+
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the feeds, so that the join never broadcasts.
+
+    Spark judges a side by its compressed files, which can be a small part of its size in memory.
+    """
+    return rows.hint("merge")
 
 
 def join_skewed(
@@ -16,12 +50,23 @@ def join_skewed(
     before or after, silently rules that out. Joining on a hash of the keys as well gives the
     join a partitioning that it shares with nothing. A side that is small is still broadcast.
     """
-    types = dict(rows.dtypes)
-    route = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    schema = rows.schema
+    typed = ", ".join(f"CAST(`{key}` AS {schema[key].dataType.simpleString()})" for key in keys)
+    route = F.expr(f"xxhash64({typed})")
     routed, other_routed = rows.withColumn(ROUTE, route), other.withColumn(ROUTE, route)
     return routed.join(other_routed, [ROUTE, *keys], how).drop(ROUTE)
 
 
-def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
-    """Put aggregates of its group beside each row, without gathering a group in one task."""
-    return join_skewed(rows, rows.groupBy(*keys).agg(*totals), keys)
+def with_group_totals(
+    rows: DataFrame, keys: list[str], totals: Mapping[str, Column], groups_fit: bool = False
+) -> DataFrame:
+    """Put named aggregates of its group beside each row.
+
+    A group is gathered in one task only if ``groups_fit`` says that its size is known to allow
+    it. Otherwise the totals are aggregated apart and joined back.
+    """
+    if groups_fit:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return join_skewed(rows, per_group, keys)

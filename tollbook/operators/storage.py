@@ -7,10 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
+from tollbook.operators.skew import drop_copies
 
 SLOT = ["contract", "storage_key"]
 
 
+def distinct_updates(updates: DataFrame) -> DataFrame:
+    """One row per block."""
+    return drop_copies(updates, ["block_number"])
+
+
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The answers that carry a list of diffs, even an empty one, and no error."""
     return updates.where("error IS NULL AND storage_diffs IS NOT NULL")
@@ -35,8 +41,7 @@ def storage_diff_counts(updates: DataFrame) -> DataFrame:
         ),
     )
     return (
-        updates.select("block_number", sizes.alias("sizes"))
-        .dropDuplicates(["block_number"])
+        distinct_updates(updates.select("block_number", sizes.alias("sizes")))
         .select("block_number", F.inline("sizes"))
         .where("address IS NOT NULL AND entries > 0")
         .groupBy("block_number", canonical_address("address").alias("contract"))
@@ -64,6 +69,6 @@ def listed_entries(updates: DataFrame, *carried: str) -> DataFrame:
 
 def slot_writes(updates: DataFrame) -> DataFrame:
     """The ``storage_value`` that each block left in each slot it wrote: the last one listed."""
-    entries = listed_entries(updates.dropDuplicates(["block_number"]))
+    entries = listed_entries(distinct_updates(updates))
     last_listed = F.max_by("storage_value", "listed_at").alias("storage_value")
     return entries.groupBy("block_number", *SLOT).agg(last_listed)

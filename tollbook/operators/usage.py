@@ -1,13 +1,14 @@
 """Compute and storage use per block and contract.
 
 ``steps`` stands for calls with ``individual_steps``, and ``diffs`` for ``storage_diff_counts``.
+``blocks_fit`` says that every block was measured to be small enough for one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
-from tollbook.operators.skew import join_skewed, with_group_totals
+from tollbook.operators.skew import join_skewed, large, with_group_totals
 
 USAGE_KEY = ["block_number", "contract"]
 
@@ -26,17 +27,18 @@ def diff_usage(diffs: DataFrame) -> DataFrame:
     return diffs.select(*USAGE_KEY, F.col("updates_per_block").alias("diffs_per_contract"))
 
 
-def contract_steps(steps: DataFrame) -> DataFrame:
+def contract_steps(steps: DataFrame, blocks_fit: bool = False) -> DataFrame:
     """Own steps per block and contract, with ``steps_per_block`` beside them."""
     total = F.sum("steps_per_contract")
     by_contract = step_usage(steps).groupBy(*USAGE_KEY).agg(total.alias("steps_per_contract"))
-    return with_group_totals(by_contract, ["block_number"], total.alias("steps_per_block"))
+    return with_group_totals(by_contract, ["block_number"], {"steps_per_block": total}, blocks_fit)
 
 
 def contract_diffs(diffs: DataFrame) -> DataFrame:
     """Storage entries per block and contract, with ``diffs_per_block`` beside them."""
-    total = F.sum("diffs_per_contract").alias("diffs_per_block")
-    return with_group_totals(diff_usage(diffs), ["block_number"], total)
+    totals = {"diffs_per_block": F.sum("diffs_per_contract")}
+    # A block's diffs arrived in a single row, so they fit a task.
+    return with_group_totals(diff_usage(diffs), ["block_number"], totals, groups_fit=True)
 
 
 def merge_usage(compute: DataFrame, storage: DataFrame) -> DataFrame:
@@ -53,14 +55,21 @@ def merge_usage(compute: DataFrame, storage: DataFrame) -> DataFrame:
 
 def block_totals(usage: DataFrame) -> DataFrame:
     """Steps and diffs per block. ``contracts_per_block`` counts only contracts that wrote."""
-    return usage.groupBy("block_number").agg(
-        F.sum("steps_per_contract").alias("steps_per_block"),
-        F.sum("diffs_per_contract").alias("diffs_per_block"),
-        F.count_if(F.col("diffs_per_contract") > 0).alias("contracts_per_block"),
-    )
+    totals = [total.alias(name) for name, total in _totals().items()]
+    return usage.groupBy("block_number").agg(*totals)
+
+
+def usage_with_totals(usage: DataFrame, charges: DataFrame, blocks_fit: bool = False) -> DataFrame:
+    """Put the block's totals and charges beside each row. Blocks without charges drop out."""
+    if blocks_fit:
+        totalled = with_group_totals(usage, ["block_number"], _totals(), groups_fit=True)
+        return totalled.join(large(charges), "block_number")
+    return join_skewed(usage, block_totals(usage).join(charges, "block_number"), ["block_number"])
 
 
-def usage_with_totals(usage: DataFrame, block_fees: DataFrame) -> DataFrame:
-    """Put the block's totals and fee beside each row. Blocks without a transaction drop out."""
-    paid = block_totals(usage).join(block_fees, "block_number")
-    return join_skewed(usage, paid, ["block_number"])
+def _totals() -> dict[str, Column]:
+    return {
+        "steps_per_block": F.expr("sum(steps_per_contract)"),
+        "diffs_per_block": F.expr("sum(diffs_per_contract)"),
+        "contracts_per_block": F.expr("count_if(diffs_per_contract > 0)"),
+    }

@@ -73,8 +73,9 @@ def builtin_gas_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def steps_per_contract_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store own steps per block and contract, beside the block's total."""
-    steps = exclusive_steps(Feeds(spark, data_dir).calls())
-    return _stored(Warehouse.fresh(spark).contract_steps, contract_steps(steps))
+    feeds = Feeds(spark, data_dir)
+    steps = contract_steps(exclusive_steps(feeds.calls()), feeds.blocks_fit)
+    return _stored(Warehouse.fresh(spark).contract_steps, steps)
 
 
 def diffs_per_contract_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def merged_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each contract's compute and storage use beside its block's totals and fee."""
     feeds = Feeds(spark, data_dir)
-    usage = usage_with_totals(feed_usage(feeds), block_charges(feeds.transaction_rows()))
+    charges = block_charges(feeds.transaction_rows())
+    usage = usage_with_totals(feed_usage(feeds), charges, feeds.blocks_fit)
     return _stored(Warehouse.fresh(spark).block_usage, usage)
 
 

@@ -17,11 +17,7 @@ BUILTIN_GAS = {
 
 @dataclass(frozen=True)
 class GasPrices:
-    """Gas per compute step and per storage diff.
-
-    Prices are held as decimals, so that a block's gas is exact and a total of zero is
-    recognised as zero.
-    """
+    """Gas per compute step and per storage diff."""
 
     gas_per_step: Decimal = Decimal("0.01")
     gas_per_diff: Decimal = Decimal(1024)
@@ -33,5 +29,11 @@ class GasPrices:
                 raise ValueError(f"{name} must be finite and not negative, not {price}")
             object.__setattr__(self, name, price)
 
+    @property
+    def ticks_per_gas(self) -> int:
+        """The power of ten that makes these prices and those of the builtins whole numbers."""
+        prices = (self.gas_per_step, self.gas_per_diff, *BUILTIN_GAS.values())
+        return 10 ** max(-price.as_tuple().exponent for price in prices)
+
 
 DEFAULT_PRICES = GasPrices()

@@ -40,7 +40,7 @@ def feed_gaps(feeds: Feeds, expected: BlockRange) -> DataFrame:
     delivered = {
         "traces": feeds.traces(),
         "chain_transactions": feeds.transaction_rows(),
-        "state_updates": usable_updates(feeds.state_updates()),
+        "state_updates": usable_updates(feeds.update_outlines()),
     }
     gaps = (
         absent_ranges(rows, expected).select(F.lit(feed).alias("feed"), "*")
@@ -55,7 +55,7 @@ def undelivered_blocks(feeds: Feeds) -> DataFrame:
     A block whose header counts no transactions rightly has no calls.
     """
     headers = feeds.headers()
-    answers = feeds.state_updates().select(
+    answers = feeds.update_outlines().select(
         "block_number",
         F.coalesce(failure_reason(), F.lit("none")).alias("reason"),
         F.col("error").alias("detail"),
@@ -84,7 +84,7 @@ def dead_letter_table(warehouse: Warehouse) -> Table:
 def tree_defects(calls: DataFrame) -> DataFrame:
     """One row per call and ``defect`` that distorts attribution."""
     canonical = calls.withColumns({c: canonical_address(c) for c in ("caller", "contract")})
-    linked = with_parent(exclusive_steps(canonical), "contract")
+    linked = with_parent(exclusive_steps(canonical), canonical, "contract")
     has_parent = F.col("parent_id").isNotNull()
     defects = {
         "null_steps": F.col("n_steps").isNull(),
@@ -99,7 +99,7 @@ def tree_defects(calls: DataFrame) -> DataFrame:
 
 def address_directory(feeds: Feeds) -> DataFrame:
     """Every address in the feeds: its two standard forms, its spellings and where it was seen."""
-    answered = feeds.state_updates().where("error IS NULL")
+    answered = feeds.update_outlines().where("error IS NULL")
     sightings = {
         "in_traces": feeds.traces().select(F.explode(F.array("contract", "caller"))),
         "in_transactions": feeds.transaction_rows().select("sender"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import WEI, stable_sum
 from tollbook.functions.paths import is_execution
-from tollbook.operators.attribution import block_gas, block_shares, total_fee
+from tollbook.operators.attribution import FeeFormulas, total_fee
 from tollbook.operators.calltree import execution_calls
 from tollbook.operators.usage import block_totals
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
@@ -70,16 +70,15 @@ def lost_fees(
 
     With ``zero_steps`` only the compute part is lost; with any other reason, all of it.
     """
-    storage_gas, compute_gas = block_gas(prices)
-    _, compute_share = block_shares(prices)
+    formulas = FeeFormulas(prices)
     reason = (
         F.when(F.col("steps_per_block").isNull(), "no_usage")
         .when(~F.col("has_builtins"), "no_builtins")
         .when(F.col("builtin_gas").isNull(), "unpriced_builtins")
-        .when(storage_gas + compute_gas == 0, "zero_gas")
+        .when(F.expr(formulas.block_gas) == 0, "zero_gas")
         .when(F.col("steps_per_block") == 0, "zero_steps")
     )
-    lost_share = F.when(F.col("reason") == "zero_steps", compute_share).otherwise(1.0)
+    lost_share = F.expr(f"IF(reason = 'zero_steps', {formulas.block_compute_share}, 1)")
     lost = (F.col("block_fee").cast("double") * lost_share).alias("lost_wei")
     return (
         charges.where("block_fee != 0")

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.blocks import NO_BLOCKS, BlockRange
-from tollbook.sources.schemas import CALL_KEY, FEED_SCHEMAS
+from tollbook.operators.skew import drop_copies, groups_fit_tasks
+from tollbook.sources.schemas import CALL_KEY, FEED_SCHEMAS, UPDATE_OUTLINES
 
 FLAT_RESOURCES = (
     "execution_resources.n_steps AS n_steps",
     "execution_resources.builtin_instance_counter AS builtins",
 )
+FLAT_UPDATE = ("block_number", "fetched_at", "state_diff.storage_diffs", "error")
 
 
 def distinct_calls(traces: DataFrame) -> DataFrame:
-    """One row per call. Copies are merged before the shuffle, however many there are."""
-    return traces.dropDuplicates(CALL_KEY)
+    """One row per call."""
+    return drop_copies(traces, CALL_KEY)
 
 
 def distinct_transactions(rows: DataFrame) -> DataFrame:
-    """One row per transaction. Copies are merged before the shuffle, however many there are."""
-    return rows.dropDuplicates(["tx_hash"])
+    """One row per transaction."""
+    return drop_copies(rows, ["tx_hash"])
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,14 @@ class Feeds:
         """The same feeds, with every scan limited to ``blocks``."""
         return replace(self, blocks=blocks)
 
-    def raw(self, feed: str) -> DataFrame:
+    def raw(self, feed: str, schema: str | None = None) -> DataFrame:
         """A feed as delivered: all chains, all blocks, all copies."""
-        return self.spark.read.schema(FEED_SCHEMAS[feed]).parquet(f"{self.root}/{feed}.parquet")
+        reader = self.spark.read.schema(schema or FEED_SCHEMAS[feed])
+        return reader.parquet(f"{self.root}/{feed}.parquet")
 
-    def read(self, feed: str) -> DataFrame:
+    def read(self, feed: str, schema: str | None = None) -> DataFrame:
         """A feed's rows of the chosen chain and blocks, as far as it has such columns."""
-        rows = self.raw(feed)
+        rows = self.raw(feed, schema)
         columns = rows.columns
         if "chain_id" in columns:
             rows = rows.where(F.col("chain_id") == self.chain)
@@ -65,9 +68,19 @@ class Feeds:
         flat = self.read("traces").selectExpr("*", *FLAT_RESOURCES, steps)
         return flat.drop("chain_id", "execution_resources")
 
+    @cached_property
+    def blocks_fit(self) -> bool:
+        """Whether every block has few enough trace rows, copies included, for a single task."""
+        return groups_fit_tasks(self.read("traces"), "block_number")
+
     def calls(self) -> DataFrame:
-        """``traces`` without copies."""
-        return distinct_calls(self.traces())
+        """``traces`` without copies.
+
+        If the blocks fit, rows are shuffled by block, and all later work within a block needs no
+        further shuffle. If one is too large, the same work is spread by call instead.
+        """
+        traces = self.traces()
+        return distinct_calls(traces.repartition("block_number") if self.blocks_fit else traces)
 
     def transaction_rows(self) -> DataFrame:
         """Transaction rows with flat resources: ``n_steps`` and ``builtins``."""
@@ -80,9 +93,11 @@ class Feeds:
 
     def state_updates(self) -> DataFrame:
         """The node's answers, failed ones included, with ``storage_diffs`` at the top level."""
-        return self.read("state_updates").select(
-            "block_number", "fetched_at", "state_diff.storage_diffs", "error"
-        )
+        return self.read("state_updates").selectExpr(*FLAT_UPDATE)
+
+    def update_outlines(self) -> DataFrame:
+        """``state_updates`` without the storage keys, for jobs that only count entries."""
+        return self.read("state_updates", UPDATE_OUTLINES).selectExpr(*FLAT_UPDATE)
 
     def headers(self) -> DataFrame:
         """One row per block that the chain made."""
@@ -106,9 +121,9 @@ class FeedStreams(Feeds):
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def raw(self, feed: str) -> DataFrame:
+    def raw(self, feed: str, schema: str | None = None) -> DataFrame:
         """A feed's files as they land."""
-        reader = self.spark.readStream.schema(FEED_SCHEMAS[feed])
+        reader = self.spark.readStream.schema(schema or FEED_SCHEMAS[feed])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream takes a plain path only if it is a folder; a pattern matches one file as well.

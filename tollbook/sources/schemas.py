@@ -26,4 +26,8 @@ FEED_SCHEMAS = {
     "contract_names": "row_id bigint, contract string, names string",
 }
 
+# State updates without the storage keys, which are most of their bytes. Spark cannot prune a
+# field two lists deep by itself.
+UPDATE_OUTLINES = FEED_SCHEMAS["state_updates"].replace("key string, ", "")
+
 CALL_KEY = ["block_number", "trace_id"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.blocks import BlockRange
-from tollbook.operators.skew import join_skewed
+from tollbook.operators.skew import drop_copies, join_skewed
 from tollbook.sources.files import Files
 
 PARTITION = "part"
@@ -106,9 +106,17 @@ class Table:
             raise ValueError(f"{self.path} was rewritten after version {version}")
         return self._scan(sorted(now - before))
 
-    def append(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
-        """Add rows. ``audit`` sees them as written, and keeps them out by raising."""
-        current, written = self.version(), self._write(rows)
+    def append(
+        self,
+        rows: DataFrame,
+        audit: Callable[[DataFrame], None] | None = None,
+        ranged: bool = False,
+    ) -> None:
+        """Add rows. ``audit`` sees them as written, and keeps them out by raising.
+
+        Rows that are ``ranged`` already lie in ranges of the table's order, and are not shuffled.
+        """
+        current, written = self.version(), self._write(rows, ranged)
         if audit:
             audit(self._scan(list(written.values())))
         if written or current.number == 0:
@@ -117,7 +125,7 @@ class Table:
 
     def append_unseen(self, rows: DataFrame, keys: list[str]) -> None:
         """Add one row for each key that the table lacks, so that repeating a load is harmless."""
-        unseen = rows.dropDuplicates(keys)
+        unseen = drop_copies(rows, keys)
         if self.version().folders:
             unseen = unseen.join(self.read(self.partitions_of(rows)), keys, "left_anti")
         self.append(unseen)
@@ -158,7 +166,7 @@ class Table:
             return self._conform(self.spark.range(0).selectExpr(*nulls)).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
+    def _write(self, rows: DataFrame, ranged: bool = False) -> dict[int, str]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
         layout, folder = self.layout, f"write-{uuid4().hex}"
         rows, target = self._conform(rows), f"{self.path}/{folder}"
@@ -169,7 +177,7 @@ class Table:
         # Both arrangements split a large partition over many tasks and merge small ones.
         if layout.total_order:
             rows = rows.repartitionByRange(*layout.order_by)
-        else:
+        elif not ranged:
             rows = rows.hint("rebalance", PARTITION)
         arranged = rows.sortWithinPartitions(PARTITION, *layout.order_by)
         arranged.write.partitionBy(PARTITION).parquet(target)

@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.operators.attribution import Attribution, fees_per_contract, stage_usage
-from tollbook.operators.charges import metered_blocks, priced_transactions, sum_charges
-from tollbook.plans.late_calls import merge_calls, stage_columns
-from tollbook.plans.stage_loads import append_updates
+from tollbook.operators.charges import (
+    TRANSACTION_CHARGES,
+    metered_blocks,
+    sum_charges,
+    transaction_charges,
+)
+from tollbook.plans.late_calls import merge_calls
+from tollbook.plans.stage_loads import append_updates, stage_columns
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
 from tollbook.session import in_parallel
 from tollbook.sources.feeds import FeedStreams
@@ -15,9 +20,6 @@ from tollbook.sources.tables import BlockTable, Table
 from tollbook.sources.warehouse import CONTRACT_FEES, Warehouse
 from tollbook.streaming.upkeep import follow, refresh
 
-PRICED_TRANSACTIONS = """tx_hash string, indexed_at timestamp, actual_fee decimal(38,0),
-    builtin_gas decimal(38,2), has_builtins boolean"""
-
 
 def block_fees_table(warehouse: Warehouse) -> BlockTable:
     """Each block's fee and builtin gas so far, and when its latest transaction was indexed."""
@@ -29,16 +31,16 @@ def block_fees_table(warehouse: Warehouse) -> BlockTable:
 
 def follow_block_fees(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuery:
     """Upsert a block's fee and builtin gas whenever one of its transactions arrives."""
-    facts = warehouse.block_table("live_block_fees_transactions", PRICED_TRANSACTIONS)
+    facts = warehouse.block_table("live_block_fees_transactions", TRANSACTION_CHARGES)
 
-    def charges(priced: DataFrame) -> DataFrame:
-        return sum_charges(priced, F.max("indexed_at").alias("last_indexed_at"))
+    def per_block(paid: DataFrame) -> DataFrame:
+        return sum_charges(paid, F.max("indexed_at").alias("last_indexed_at"))
 
-    def on_batch(priced: DataFrame) -> None:
-        facts.append_unseen(priced, ["tx_hash"])
-        refresh(block_fees_table(warehouse), [facts], charges)
+    def on_batch(paid: DataFrame) -> None:
+        facts.append_unseen(paid, ["tx_hash"])
+        refresh(block_fees_table(warehouse), [facts], per_block)
 
-    inputs = [priced_transactions(feeds.transaction_rows())]
+    inputs = [transaction_charges(feeds.transaction_rows())]
     return follow(feeds, warehouse, "block_fees", inputs, on_batch)
 
 
@@ -57,29 +59,29 @@ def follow_contract_fees(
     The job writes both stage tables itself; don't run ``follow_steps`` or ``follow_diffs`` on the
     same warehouse beside it.
     """
-    transactions = warehouse.block_table("live_contract_fees_transactions", PRICED_TRANSACTIONS)
+    transactions = warehouse.block_table("live_contract_fees_transactions", TRANSACTION_CHARGES)
     subtotals = warehouse.block_table(
         "live_contract_fees_subtotals", "contract string, l1_fee double, l2_fee double"
     )
 
-    def subtotal(steps: DataFrame, diffs: DataFrame, priced: DataFrame) -> DataFrame:
-        charges = metered_blocks(sum_charges(priced))
+    def subtotal(steps: DataFrame, diffs: DataFrame, paid: DataFrame) -> DataFrame:
+        charges = metered_blocks(sum_charges(paid))
         shares = Attribution(stage_usage(steps, diffs), charges, prices).shares()
         return fees_per_contract(shares, subtotals.first_block()).toDF(*subtotals.schema.names)
 
-    def on_batch(calls: DataFrame, updates: DataFrame, priced: DataFrame) -> None:
+    def on_batch(calls: DataFrame, updates: DataFrame, paid: DataFrame) -> None:
         in_parallel(
             feeds.spark,
             lambda: merge_calls(warehouse, calls),
             lambda: append_updates(warehouse, updates),
-            lambda: transactions.append_unseen(priced, ["tx_hash"]),
+            lambda: transactions.append_unseen(paid, ["tx_hash"]),
         )
         refresh(subtotals, [warehouse.steps, warehouse.diffs, transactions], subtotal)
         contract_fees_table(warehouse).replace(fees_per_contract(subtotals.read()))
 
     inputs = [
         stage_columns(feeds.traces()),
-        feeds.state_updates(),
-        priced_transactions(feeds.transaction_rows()),
+        feeds.update_outlines(),
+        transaction_charges(feeds.transaction_rows()),
     ]
     return follow(feeds, warehouse, "contract_fees", inputs, on_batch)

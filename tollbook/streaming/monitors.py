@@ -49,7 +49,7 @@ def follow_readiness(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuery
         sightings(feeds.headers(), "header", tx_count="tx_count"),
         sightings(feeds.transaction_rows(), "transaction", tx_hash="tx_hash"),
         sightings(feeds.traces(), "call", tx_hash="tx_hash"),
-        sightings(usable_updates(feeds.state_updates()), "state"),
+        sightings(usable_updates(feeds.update_outlines()), "state"),
     ]
     return follow(feeds, warehouse, "readiness", inputs, on_batch)
 

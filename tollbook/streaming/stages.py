@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tollbook.plans.late_calls import merge_calls, stage_columns
-from tollbook.plans.stage_loads import append_updates, failed_updates
+from tollbook.plans.late_calls import merge_calls
+from tollbook.plans.stage_loads import append_updates, failed_updates, stage_columns
 from tollbook.session import in_parallel
 from tollbook.sources.feeds import FeedStreams
 from tollbook.sources.tables import Table
@@ -53,4 +53,4 @@ def follow_diffs(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuery:
         )
         storage_totals_table(warehouse).replace(totals)
 
-    return follow(feeds, warehouse, "diffs", [feeds.state_updates()], on_batch)
+    return follow(feeds, warehouse, "diffs", [feeds.update_outlines()], on_batch)
