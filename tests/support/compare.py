@@ -54,7 +54,8 @@ def assert_same_table(actual, expected):
 
 
 def _shape(table):
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    types = ["timestamp" if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return list(zip(table.column_names, types, strict=True))
 
 
 def _sorted(table, names):

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from tollbook.analytics.calls import path_positions, subtree_sizes
 from tollbook.operators.calltree import exclusive_steps, with_ancestry
 
-PATHS = st.lists(st.sampled_from(["0", "1", "v", "f"]), max_size=4).map(lambda s: "_".join(["7", *s]))
+SEGMENTS = st.lists(st.sampled_from(["0", "1", "v", "f"]), max_size=4)
+PATHS = SEGMENTS.map(lambda segments: "_".join(["7", *segments]))
 FORESTS = st.dictionaries(PATHS, st.integers(-5, 10**12), min_size=15, max_size=60)
 
 
 def calls_of(spark, steps):
     rows = [(7, trace_id, count, "0xa") for trace_id, count in steps.items()]
-    return spark.createDataFrame(rows, "block_number long, trace_id string, steps long, contract string")
+    schema = "block_number long, trace_id string, steps long, contract string"
+    return spark.createDataFrame(rows, schema)
 
 
 def by_id(frame, column):

@@ -87,7 +87,8 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold):
         for n in range(400)
     }
     large = sorted(name for name, members in sets.items() if len(members) >= 5)
-    scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)]
+    pairs = combinations(large, 2)
+    scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
     expected = [(a, b, n, n / union) for a, b, n, union in scored if n / union >= threshold]
 
     rows = [(name, str(user)) for name, members in sets.items() for user in members]

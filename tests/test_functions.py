@@ -75,7 +75,8 @@ def test_stable_sum_is_exact_in_any_order(spark):
     fees = [rng.lognormvariate(36, 3) for _ in range(20_000)]
     rows = spark.createDataFrame([(fee,) for fee in fees], "fee double")
     for partitions in (1, 7):
-        assert rows.repartition(partitions).agg(amounts.stable_sum("fee")).first()[0] == math.fsum(fees)
+        [total] = rows.repartition(partitions).agg(amounts.stable_sum("fee")).first()
+        assert total == math.fsum(fees)
 
 
 def test_block_ranges_are_cut_from_their_start():

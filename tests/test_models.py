@@ -28,7 +28,12 @@ def least_possible_error(points):
 
 @pytest.mark.parametrize(
     ("true_weights", "noise", "n_blocks"),
-    [([0.04, 2, 700], 0.1, 50), ([0.02, -1, 900], 0.03, 30), ([0.03, 1, 500], 0, 9), ([1, 1, 1], 0, 1)],
+    [
+        ([0.04, 2, 700], 0.1, 50),
+        ([0.02, -1, 900], 0.03, 30),
+        ([0.03, 1, 500], 0, 9),
+        ([1, 1, 1], 0, 1),
+    ],
 )
 def test_weights_come_within_two_percent_of_the_best(spark, true_weights, noise, n_blocks):
     rng = np.random.default_rng(n_blocks)
@@ -62,7 +67,8 @@ def test_fee_predictions_beat_the_median_fee(spark, sample_dir):
     test, train = rows[rows.data_split == "test"], rows[rows.data_split == "train"]
     error = np.log(test.predicted_fee / test.actual_fee).abs().median()
     assert error <= 0.25 * np.log(train.actual_fee.median() / test.actual_fee).abs().median()
-    assert len(rows) == rows.tx_hash.nunique() == len(defined_rows("mainnet_transactions", sample_dir))
+    transactions = defined_rows("mainnet_transactions", sample_dir)
+    assert sorted(rows.tx_hash) == sorted(row["tx_hash"] for row in transactions)
 
 
 def test_fee_predictions_are_positive_and_ignore_test_fees(spark, awkward_dir):
@@ -103,12 +109,16 @@ def test_categories_beat_the_commonest_label(spark, sample_dir):
     test, train = rows[rows.data_split == "test"], rows[rows.data_split == "train"]
     wrong = (test.predicted_category != test.category).sum()
     assert wrong <= 0.4 * (test.category != train.category.mode()[0]).sum()
-    assert sorted(rows.contract) == sorted({c["address"] for c in defined_rows("mainnet_calls", sample_dir)})
+    called = {call["address"] for call in defined_rows("mainnet_calls", sample_dir)}
+    assert sorted(rows.contract) == sorted(called)
 
 
 @pytest.mark.parametrize(
     ("labels", "predicted"),
-    [([("0x1", "pool")], None), ([("0x1", "pool"), ("0x5", "token"), ("0xabcdef", "bot")], "token")],
+    [
+        ([("0x1", "pool")], None),
+        ([("0x1", "pool"), ("0x5", "token"), ("0xabcdef", "bot")], "token"),
+    ],
 )
 def test_only_training_labels_are_ever_predicted(spark, awkward_dir, labels, predicted):
     feeds = Feeds(spark, awkward_dir)
@@ -159,7 +169,8 @@ def test_the_forecast_follows_the_weekly_rhythm_and_shrugs_off_a_freak_day(spark
     totals = rows[rows.scope == "total"].set_index("forecast_date")
     parts = rows[rows.scope == "contract"].set_index(["forecast_date", "contract"]).forecast_eth
     assert sorted(totals.index) == days[84:]
-    assert parts.groupby("forecast_date").sum().to_dict() == pytest.approx(totals.forecast_eth.to_dict())
+    summed = parts.groupby("forecast_date").sum()
+    assert summed.to_dict() == pytest.approx(totals.forecast_eth.to_dict())
     assert np.mean([abs(parts[key] / fee - 1) for key, fee in fees.items() if key in parts]) < 0.12
     actual = totals.index.map(lambda day: fees[day, "0xa"] + fees[day, "0xb"])
     assert ((totals.low_eth <= actual) & (actual <= totals.high_eth)).mean() >= 0.6

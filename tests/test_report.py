@@ -78,7 +78,8 @@ def test_the_report_matches_the_worked_example(spark, publish, warehouse):
     assert_rows(read_report(spark, str(path)), EXPECTED)
     assert path.name == "fee_amounts_v7.csv"
     head, *lines = path.read_text().splitlines()
-    assert head == ",CONTRACT,L1_FEE_PER_CONTRACT_ETH,L2_FEE_PER_CONTRACT_ETH,FEE_PER_CONTRACT,NAMES"
+    amounts = "L1_FEE_PER_CONTRACT_ETH,L2_FEE_PER_CONTRACT_ETH,FEE_PER_CONTRACT"
+    assert head == f",CONTRACT,{amounts},NAMES"
     assert lines[2] == "2,0xd,0.60000000000000000000,0.00000000000000000000,0.60000000000000000000,"
     assert rows_of(warehouse.diffs_failures.read()) == [(2, 2, "missing", None)]
 
@@ -143,7 +144,8 @@ def test_the_command_line_leads_from_feeds_to_payouts(spark, feeds, names_csv, t
         main(command.split())
 
     assert_rows(read_report(spark, f"{out}/fee_amounts_v7.csv"), EXPECTED)
-    assert rows_of(read_names(spark, f"{out}/names.csv"))[:2] == [(0, "0xb", "ERROR"), (1, "0xa", "Alpha")]
+    names = rows_of(read_names(spark, f"{out}/names.csv"))
+    assert names[:2] == [(0, "0xb", "ERROR"), (1, "0xa", "Alpha")]
     payouts = [(row_id, contract, fee, fee / 10) for row_id, contract, _, _, fee, _ in EXPECTED]
     assert_rows(read_allocations(spark, f"{out}/allocations.csv"), payouts)
     assert spark.read.parquet(f"{out}/block_fee").count() == 2

@@ -53,7 +53,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, final_
         "IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) % 1000000 AS amount"
     )
     with_totals = with_group_totals(rows, ["key"], {"total": F.sum("amount")})
-    assert "skew=true" in final_plan(with_totals.groupBy("key").agg(F.max("amount"), F.max("total")))
+    regrouped = with_totals.groupBy("key").agg(F.max("amount"), F.max("total"))
+    assert "skew=true" in final_plan(regrouped)
 
 
 def test_positions_continue_across_slices(spark, configure):

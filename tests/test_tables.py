@@ -109,7 +109,8 @@ def test_csv_files_from_other_tools_can_be_read(spark, tmp_path, line_end):
 
 def test_a_csv_file_is_replaced_by_a_rerun(spark, tmp_path):
     for size in (3, 0, 2):
-        path = write_csv_file(spark.range(size).selectExpr("id AS row_id", "id"), str(tmp_path), "a.csv")
+        rows = spark.range(size).selectExpr("id AS row_id", "id")
+        path = write_csv_file(rows, str(tmp_path), "a.csv")
         assert read_csv(spark, path, "row_id long, id long").count() == size
 
 

@@ -73,7 +73,7 @@ def _count_extensions(baskets: DataFrame) -> DataFrame:
 
 
 def _describe(sets: DataFrame, items: DataFrame, n_baskets: int) -> DataFrame:
-    members = sets.select("prefix", F.col("n").alias("n_transactions"), F.explode("prefix").alias("item"))
+    members = sets.selectExpr("prefix", "n AS n_transactions", "explode(prefix) AS item")
     named = (
         members.join(items, "item")
         .groupBy("prefix", "n_transactions")

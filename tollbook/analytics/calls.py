@@ -7,7 +7,6 @@ from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import utc_date
 from tollbook.functions.paths import (
     call_phase,
-    expects_parent,
     last_segment,
     path_prefix,
     segment_count,
@@ -62,12 +61,14 @@ def steps_by_phase(calls: DataFrame) -> DataFrame:
 def steps_by_entry_contract(calls: DataFrame) -> DataFrame:
     """Credit each execution call to the contract that the account called first on its path."""
     calls = calls.withColumn("contract", canonical_address("contract"))
-    entries = calls.where(expects_parent("trace_id") & (segment_count("trace_id") == ENTRY_SEGMENTS))
-    entries = entries.selectExpr("block_number", "trace_id AS entry_id", "contract AS entry_contract")
+    depth = segment_count("trace_id")
+    entries = execution_calls(calls.where(depth == ENTRY_SEGMENTS)).selectExpr(
+        "block_number", "trace_id AS entry_id", "contract AS entry_contract"
+    )
     entry_id = path_prefix("trace_id", ENTRY_SEGMENTS).alias("entry_id")
     per_entry = (
         execution_calls(exclusive_steps(calls))
-        .where(segment_count("trace_id") >= ENTRY_SEGMENTS)
+        .where(depth >= ENTRY_SEGMENTS)
         .groupBy("block_number", entry_id, "contract")
         .agg(F.count("*").alias("n_calls"), F.sum("individual_steps").alias("own_steps"))
     )

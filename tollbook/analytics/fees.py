@@ -1,6 +1,7 @@
 """Views of the attributed fees: by day, by rank, by name, by function and under other rules."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,7 @@ from tollbook.operators.charges import metered_blocks
 from tollbook.operators.names import UNNAMED, first_names, is_usable_name
 from tollbook.operators.ordering import with_position
 from tollbook.operators.skew import join_skewed, large, with_group_totals
+from tollbook.operators.storage import usable_updates
 from tollbook.operators.usage import diff_usage, merge_usage
 from tollbook.pricing import GasPrices
 from tollbook.sources.scratch import materialize, materialize_measured
@@ -39,7 +41,8 @@ def fees_by_scenario(
         formulas = FeeFormulas(prices)
         sums += [f"sum({formulas.l1_fee}) AS l1_{n}", f"sum({formulas.l2_fee}) AS l2_{n}"]
         rows.append(
-            f"""struct({prices.gas_per_step}BD AS gas_per_step, {prices.gas_per_diff}BD AS gas_per_diff,
+            f"""struct(
+                {prices.gas_per_step}BD AS gas_per_step, {prices.gas_per_diff}BD AS gas_per_diff,
                 contract, l1_{n} AS l1_fee, l2_{n} AS l2_fee)"""
         )
     totals = attribution.charged_usage().groupBy("contract").agg(*map(F.expr, sums))
@@ -103,6 +106,28 @@ def fees_by_owner(contract_fees: DataFrame, names: DataFrame) -> DataFrame:
     return totals.withColumn("fee_eth", F.col("l1_fee_eth") + F.col("l2_fee_eth"))
 
 
+def fees_in_stateless_blocks(attribution: Attribution, updates: DataFrame) -> DataFrame:
+    """How much of each contract's fees comes from blocks without a usable state update.
+
+    Such a block's whole fee goes to compute. That still adds up, so no balance shows it, but a
+    repair would move much of it to other contracts.
+    """
+    answered = usable_updates(updates).selectExpr("block_number", "true AS has_state").distinct()
+    charges = attribution.charges.join(answered, "block_number", "left")
+    amounts = replace(attribution, charges=charges).shares().selectExpr(
+        "contract",
+        "coalesce(l1_fee, 0) + coalesce(l2_fee, 0) AS fee",
+        "IF(has_state, NULL, coalesce(l2_fee, 0)) AS unsure",
+    )
+    totals = amounts.groupBy("contract").agg(
+        F.count("unsure").alias("n_stateless_blocks"),
+        stable_sum("unsure").alias("at_risk_wei"),
+        stable_sum("fee").alias("fee_wei"),
+    )
+    share = F.try_divide("at_risk_wei", "fee_wei")
+    return totals.where("n_stateless_blocks > 0").withColumn("at_risk_share", share)
+
+
 def fees_by_function(steps: DataFrame, diffs: DataFrame, charges: DataFrame) -> DataFrame:
     """Calls, own steps and compute fees per contract and function."""
     # Stored, because both the block totals and the result are drawn from it.

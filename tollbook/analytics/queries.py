@@ -6,14 +6,29 @@ from pyspark.sql import functions as F
 from tollbook.analytics import builtins, calls, estimates, fees, storage, users
 from tollbook.analytics.baskets import frequent_contract_sets
 from tollbook.analytics.similarity import similar_user_sets
-from tollbook.operators.attribution import Attribution, feed_diffs
+from tollbook.operators.attribution import Attribution, fee_ranking, feed_diffs
 from tollbook.operators.calltree import exclusive_steps
 from tollbook.operators.charges import block_charges, metered_blocks
+from tollbook.operators.names import label_contracts
 from tollbook.operators.storage import usable_updates
+from tollbook.plans.report import REPORT_SIZE
 from tollbook.sources.feeds import Feeds
 from tollbook.sources.warehouse import Warehouse
 
 
+def fee_ranking_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the published report, from a single plan that stores no table and no file."""
+    feeds = Feeds(spark, data_dir)
+    ranking = fee_ranking(Attribution.of(feeds).contract_fees(), REPORT_SIZE)
+    return label_contracts(ranking, feeds.read("contract_names"))
+
+
+def fees_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts whose fees lean on blocks without a state update, to check before paying."""
+    feeds = Feeds(spark, data_dir)
+    return fees.fees_in_stateless_blocks(Attribution.of(feeds), feeds.update_outlines())
+
+
 def gas_price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's fees if a step or a storage diff cost half or twice as much gas."""
     scenarios = fees.fees_by_scenario(Attribution.of(Feeds(spark, data_dir)))
@@ -140,6 +155,11 @@ def storage_slot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.slot_versions(usable_updates(Feeds(spark, data_dir).state_updates()))
 
 
+def redundant_storage_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's writes that changed nothing, yet earn it a share of the storage fees."""
+    return storage.unchanged_writes(storage_slot_history(spark, data_dir))
+
+
 def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's monthly storage writes, separated into new slots and rewrites."""
     feeds = Feeds(spark, data_dir)

@@ -24,7 +24,7 @@ TILE = 256
 def similar_user_sets(
     visits: DataFrame, threshold: float = MIN_SIMILARITY, min_users: int = MIN_USERS
 ) -> DataFrame:
-    """Every pair of contracts with ``min_users`` or more whose Jaccard similarity is high enough."""
+    """All pairs of contracts with ``min_users`` whose Jaccard similarity reaches ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not {threshold}")
     pairs = visits.select("contract", "user").distinct()
@@ -49,7 +49,7 @@ def similar_user_sets(
 
 
 def _at_least(amount: Column) -> Column:
-    """Round up, without letting floating-point noise push a whole number to the next."""
+    """The ceiling, without letting floating-point noise push a whole number to the next."""
     return F.ceil(amount * (1 - 1e-12))
 
 

@@ -34,6 +34,14 @@ def slot_versions(updates: DataFrame, chunk_blocks: int = HISTORY_CHUNK_BLOCKS)
     return _collapse(regrouped).select(*SLOT, "from_block", "to_block", "storage_value", "n_writes")
 
 
+def unchanged_writes(versions: DataFrame) -> DataFrame:
+    """Per contract, the writes among ``slot_versions`` that left a slot's value as it was."""
+    totals = versions.groupBy("contract").agg(
+        F.sum("n_writes").alias("n_writes"), F.expr("sum(n_writes - 1) AS n_redundant")
+    )
+    return totals.withColumn("redundant_share", F.col("n_redundant") / F.col("n_writes"))
+
+
 def monthly_growth(updates: DataFrame, headers: DataFrame) -> DataFrame:
     """Per contract and UTC month: entries written, slots touched, and slots that are new."""
     calendar = headers.select("block_number", utc_month("block_time").alias("write_month"))

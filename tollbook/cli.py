@@ -18,7 +18,7 @@ from tollbook.plans.transaction_exports import load_transaction_export
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
 from tollbook.quality.tables import audit_tables
 from tollbook.session import build_session
-from tollbook.sources.feeds import Feeds, FeedStreams
+from tollbook.sources.feeds import FILES_PER_BATCH, Feeds, FeedStreams
 from tollbook.sources.warehouse import BLOCKS_PER_PARTITION, Warehouse
 from tollbook.streaming import activity, fees, monitors, stages
 
@@ -52,7 +52,7 @@ ARGUMENTS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--month": {"type": date.fromisoformat, "action": "append", "help": "any day of the month"},
     "--interval": {"help": "keep polling, for example every '1 minute'"},
-    "--files-per-batch": {"type": int},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
 }
 RANGE = ("start_block", "end_block")
 FEEDS = ("--feeds", "--chain")

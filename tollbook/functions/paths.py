@@ -33,7 +33,8 @@ def path_prefix(path: str, n_segments: Column | int) -> Column:
 
 def expects_parent(path: str) -> Column:
     """Whether the call's resources are included in those of the call one level up."""
-    return F.expr(f"contains({path}, '_') AND NOT (endswith({path}, '_v') OR endswith({path}, '_f'))")
+    metered_apart = f"endswith({path}, '_v') OR endswith({path}, '_f')"
+    return F.expr(f"contains({path}, '_') AND NOT ({metered_apart})")
 
 
 def parent_path(path: str) -> Column:

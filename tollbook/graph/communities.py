@@ -12,6 +12,8 @@ of ``src``. Its ``members`` hold each ``node``'s ``degree`` and ``community``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.amounts import stable_sum, wei_to_eth
+from tollbook.operators.attribution import total_fee
 from tollbook.operators.skew import join_skewed, with_group_totals
 from tollbook.sources.scratch import materialize, materialize_measured
 
@@ -28,13 +30,11 @@ def communities(edges: DataFrame) -> DataFrame:
     ``n_calls`` counts the calls that the contract made or received, and ``inside_share`` is the
     part of them that stayed within the community.
     """
-    ties = edges.selectExpr("stack(2, caller, callee, callee, caller) AS (contract, peer)", "n_calls")
-    ties, total = materialize_measured(
-        ties.selectExpr(
-            "contract", "xxhash64(contract) AS src", "xxhash64(peer) AS dst", "n_calls AS weight"
-        ),
-        F.sum("weight"),
+    both_ways = "stack(2, caller, callee, callee, caller) AS (contract, peer)"
+    ties = edges.selectExpr(both_ways, "n_calls").selectExpr(
+        "contract", "xxhash64(contract) AS src", "xxhash64(peer) AS dst", "n_calls AS weight"
     )
+    ties, total = materialize_measured(ties, F.sum("weight"))
     links = _links(ties)
     placed = _ends_placed(ties, _partition(links, float(total)))
 
@@ -48,6 +48,19 @@ def communities(edges: DataFrame) -> DataFrame:
     return named.select("contract", "community", "community_size", "n_calls", "inside_share")
 
 
+def fees_by_community(members: DataFrame, contract_fees: DataFrame) -> DataFrame:
+    """Each of the ``communities``: its size, its cohesion, its fees in ETH and who earns most."""
+    earnings = members.join(contract_fees, "contract", "left").withColumn(
+        "fee", F.zeroifnull(total_fee())
+    )
+    return earnings.groupBy("community", "community_size").agg(
+        F.expr("sum(n_calls * inside_share) / sum(n_calls) AS inside_share"),
+        wei_to_eth(stable_sum("fee")).alias("fee_eth"),
+        F.min_by("contract", F.struct(-F.col("fee"), "contract")).alias("top_earner"),
+        wei_to_eth(F.max("fee")).alias("top_earner_fee_eth"),
+    )
+
+
 def _partition(links: DataFrame, total: float) -> DataFrame:
     """Coarsen level by level, then let single contracts correct their place once more."""
     members, _ = _gather(links, total)
@@ -80,7 +93,7 @@ def _ends_placed(ties: DataFrame, members: DataFrame) -> DataFrame:
 
 def _gather(links: DataFrame, total: float) -> tuple[DataFrame, float]:
     """A level's first sweep, and the weight it moved. Lone nodes may only join heavier ones."""
-    alone = links.where("src = dst").selectExpr("src AS dst", "src AS community", "degree AS volume")
+    alone = links.where("src = dst").selectExpr("dst", "dst AS community", "degree AS volume")
     heavier = F.expr("(volume, community) > (degree, src)")
     moved = F.sum(F.when(F.col("node") != F.col("community"), F.col("degree")))
     return materialize_measured(_sweep(links, alone, total, heavier), moved)

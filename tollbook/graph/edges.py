@@ -68,7 +68,7 @@ class NumberedGraph:
         return cls(nodes, materialize(arcs.select("src", "dst", "n_calls")))
 
     def name_groups(self, groups: DataFrame, name: str, size: str) -> DataFrame:
-        """Turn (``node``, ``group``) into contracts, their group's smallest address and its size."""
+        """Turn (``node``, ``group``) into contracts, their group's lowest address and its size."""
         members = self.nodes.join(groups, "node").select("contract", "group")
         totals = {name: F.min("contract"), size: F.count("*")}
         return with_group_totals(members, ["group"], totals).drop("group")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.graph.communities import communities
+from tollbook.graph.communities import communities, fees_by_community
 from tollbook.graph.connectivity import components, cycle_groups
 from tollbook.graph.edges import call_edges
 from tollbook.graph.pagerank import pagerank
 from tollbook.graph.reach import nearest_named
+from tollbook.operators.attribution import Attribution
 from tollbook.sources.feeds import Feeds
 
 
@@ -39,3 +40,10 @@ def named_contract_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ecosystems of contracts and accounts that mostly call each other."""
     return communities(call_graph_edges(spark, data_dir))
+
+
+def ecosystem_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the attributed fees, and so the rewards, spread among the ecosystems."""
+    feeds = Feeds(spark, data_dir)
+    members = communities(call_edges(feeds.calls()))
+    return fees_by_community(members, Attribution.of(feeds).contract_fees())

@@ -44,8 +44,8 @@ def with_own_usage(calls: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     debited to its parent, and the postings are summed. Debits to a lost parent are dropped.
     """
     carried = [name for name in calls.columns if name not in CALL_KEY and name not in measures]
-    accounts = F.posexplode(F.array("trace_id", parent_path("trace_id"))).alias("_debit", "_account")
-    postings = calls.select("*", accounts).where("_account IS NOT NULL")
+    accounts = F.posexplode(F.array("trace_id", parent_path("trace_id")))
+    postings = calls.select("*", accounts.alias("_debit", "_account")).where("_account IS NOT NULL")
     balances = postings.groupBy("block_number", F.col("_account").alias("trace_id")).agg(
         F.expr("min(_debit) = 0 AS _traced"),
         *(F.expr(f"first(`{name}`) FILTER (WHERE _debit = 0) AS `{name}`") for name in carried),

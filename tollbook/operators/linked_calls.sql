@@ -5,7 +5,7 @@ WITH linked AS (
     FROM mainnet_calls c
     LEFT JOIN mainnet_calls p
         ON p.block_number = c.block_number
-        AND p.path = CASE WHEN c.path[-1] NOT IN ('v', 'f') THEN list_resize(c.path, len(c.path) - 1) END
+        AND p.path = if(c.path[-1] IN ('v', 'f'), NULL, list_resize(c.path, len(c.path) - 1))
 ), children AS (
     SELECT block_number, parent_id AS trace_id, count(*) AS n, sum(steps) AS total
     FROM linked

@@ -27,7 +27,7 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """
     state = state_table(warehouse)
     block_list = warehouse.table("storage_state_blocks", "block_number bigint")
-    applied = block_list.read(version=state.version().sources.get(block_list.name, 0))
+    applied = block_list.read(version=state.version().notes.get(block_list.name, 0))
     pending = join_skewed(usable_updates(updates), applied, ["block_number"], "left_anti")
     block_list.replace(applied.union(pending.select("block_number")).distinct())
 
@@ -48,4 +48,4 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
             F.sum("n_blocks").alias("n_blocks"),
         )
     )
-    state.replace(merged, sources={block_list.name: block_list.version().number})
+    state.replace(merged, notes={block_list.name: block_list.version().number})

@@ -30,7 +30,8 @@ def rejected_lines(warehouse: Warehouse) -> Table:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Turn each ``line`` into typed columns. An unreadable one is kept, with its ``problem``."""
-    fields = lines.withColumn("fields", parse_object("line", LINE_SCHEMA)).select("line", "fields.*")
+    nested = lines.withColumn("fields", parse_object("line", LINE_SCHEMA))
+    fields = nested.select("line", "fields.*")
     parsed = fields.withColumn("resources", parse_object("execution_resources", RESOURCE_FIELDS))
     problem = (
         F.when(F.col(MISFIT).isNotNull() | ~is_json_object("line"), "malformed")

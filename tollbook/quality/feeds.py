@@ -24,12 +24,14 @@ def repeated_rows(feeds: Feeds) -> DataFrame:
         "state_updates": F.lit(feeds.chain),
     }
     keyed = (
-        feeds.raw(feed).select(F.lit(feed).alias("table_name"), "block_number", key.alias("row_key"))
-        for feed, key in row_keys.items()
+        feeds.raw(feed).select(F.lit(feed), "block_number", row_key)
+        for feed, row_key in row_keys.items()
     )
+    key = ["table_name", "block_number", "row_key"]
     return (
         reduce(DataFrame.union, keyed)
-        .groupBy("table_name", "block_number", "row_key")
+        .toDF(*key)
+        .groupBy(*key)
         .agg(F.count("*").alias("n_rows"))
         .where("n_rows > 1")
     )

@@ -6,10 +6,10 @@ from tollbook.operators.attribution import Attribution, feed_usage, stage_usage
 from tollbook.operators.calltree import exclusive_steps
 from tollbook.operators.charges import block_charges
 from tollbook.operators.usage import usage_with_totals
-from tollbook.plans.stage_loads import load_stages
+from tollbook.plans.stage_loads import append_calls, load_stages
 from tollbook.quality import feeds as feed_checks
 from tollbook.quality import reconciliation
-from tollbook.quality.tables import audit_tables
+from tollbook.quality.tables import audit_tables, call_balance
 from tollbook.sources.feeds import Feeds
 from tollbook.sources.warehouse import Warehouse
 
@@ -52,6 +52,13 @@ def address_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.address_directory(Feeds(spark, data_dir))
 
 
+def reconcile_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the calls, and show for each block that the stage table holds exactly the feed's."""
+    traces, warehouse = Feeds(spark, data_dir).traces(), Warehouse.fresh(spark)
+    append_calls(warehouse, traces, audited=False)
+    return call_balance(traces, warehouse.steps.read())
+
+
 def reconcile_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each block's traced execution steps against the steps its transactions report."""
     feeds = Feeds(spark, data_dir)

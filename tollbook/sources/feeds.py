@@ -12,6 +12,7 @@ from tollbook.blocks import NO_BLOCKS, BlockRange
 from tollbook.operators.skew import drop_copies, groups_fit_tasks
 from tollbook.sources.schemas import CALL_KEY, FEED_SCHEMAS, UPDATE_OUTLINES
 
+FILES_PER_BATCH = 1000
 FLAT_RESOURCES = (
     "execution_resources.n_steps AS n_steps",
     "execution_resources.builtin_instance_counter AS builtins",
@@ -118,13 +119,12 @@ class FeedStreams(Feeds):
     through what has landed and ends. ``files_per_batch`` bounds the size of a micro-batch.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
     interval: str | None = None
 
     def raw(self, feed: str, schema: str | None = None) -> DataFrame:
         """A feed's files as they land."""
         reader = self.spark.readStream.schema(schema or FEED_SCHEMAS[feed])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream takes a plain path only if it is a folder; a pattern matches one file as well.
         return reader.parquet(f"{self.root}/{{{feed}.parquet}}")

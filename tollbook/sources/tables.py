@@ -40,12 +40,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``sources`` notes the versions of other tables that it reflects."""
+    """One state of a table. In ``notes`` its writer records what the rows were made from."""
 
     number: int = 0
     partition_by: str | None = None
     folders: dict[int, list[str]] = field(default_factory=dict)
-    sources: dict[str, int] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class Table:
@@ -121,7 +121,7 @@ class Table:
             audit(self._scan(list(written.values())))
         if written or current.number == 0:
             grown = {part: [*current.folders.get(part, []), new] for part, new in written.items()}
-            self._commit(current, current.folders | grown, current.sources)
+            self._commit(current, current.folders | grown, current.notes)
 
     def append_unseen(self, rows: DataFrame, keys: list[str]) -> None:
         """Add one row for each key that the table lacks, so that repeating a load is harmless."""
@@ -131,10 +131,7 @@ class Table:
         self.append(unseen)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[int] | None = None,
-        sources: dict[str, int] | None = None,
+        self, rows: DataFrame, partitions: Collection[int] | None = None, notes: dict | None = None
     ) -> None:
         """Put ``rows`` in place of the whole table, or of just the given partitions."""
         current, written = self.version(), self._write(rows)
@@ -144,7 +141,7 @@ class Table:
             if strays := written.keys() - replaced:
                 raise ValueError(f"{self.name}: rows fall in other partitions: {sorted(strays)}")
             kept = {part: paths for part, paths in current.folders.items() if part not in replaced}
-        self._commit(current, kept | {part: [new] for part, new in written.items()}, sources or {})
+        self._commit(current, kept | {part: [new] for part, new in written.items()}, notes or {})
 
     def merge(self, rows: DataFrame, stale: DataFrame) -> None:
         """In one step, delete the rows that match ``stale`` on all its columns and add ``rows``.
@@ -184,8 +181,8 @@ class Table:
         names = self._files.names(target, f"{PARTITION}=")
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
-    def _commit(self, base: Version, folders: dict[int, list[str]], sources: dict) -> None:
-        version = Version(base.number + 1, self.layout.partition_by, folders, sources)
+    def _commit(self, base: Version, folders: dict[int, list[str]], notes: dict) -> None:
+        version = Version(base.number + 1, self.layout.partition_by, folders, notes)
         draft = f"{self.path}/_versions/draft-{uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(version)))
         self._files.publish(draft, self._version_path(version.number))

@@ -36,20 +36,15 @@ def follow_readiness(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuery
         "block_readiness_sightings", "feed string, tx_hash string, tx_count int"
     )
 
-    def sightings(rows: DataFrame, feed: str, tx_hash: str = "''", tx_count: str = "0") -> DataFrame:
-        return rows.selectExpr(
-            "block_number", f"'{feed}' AS feed", f"{tx_hash} AS tx_hash", f"{tx_count} AS tx_count"
-        )
-
     def on_batch(*arrived: DataFrame) -> None:
         facts.append_unseen(reduce(DataFrame.union, arrived), [*TRANSACTION_KEY, "feed"])
         refresh(readiness_table(warehouse), [facts], block_status)
 
     inputs = [
-        sightings(feeds.headers(), "header", tx_count="tx_count"),
-        sightings(feeds.transaction_rows(), "transaction", tx_hash="tx_hash"),
-        sightings(feeds.traces(), "call", tx_hash="tx_hash"),
-        sightings(usable_updates(feeds.update_outlines()), "state"),
+        _sightings(feeds.headers(), "header", tx_count="tx_count"),
+        _sightings(feeds.transaction_rows(), "transaction", tx_hash="tx_hash"),
+        _sightings(feeds.traces(), "call", tx_hash="tx_hash"),
+        _sightings(usable_updates(feeds.update_outlines()), "state"),
     ]
     return follow(feeds, warehouse, "readiness", inputs, on_batch)
 
@@ -102,3 +97,9 @@ def unmatched_transactions(transactions: DataFrame, calls: DataFrame) -> DataFra
     timely = F.abs(micros_between("indexed_at", "traced_at")) <= micros(ALLOWED_LAG)
     matched = join_skewed(calls, transactions, TRANSACTION_KEY).where(timely)
     return transactions.join(matched.select(TRANSACTION_KEY).distinct(), TRANSACTION_KEY, "anti")
+
+
+def _sightings(rows: DataFrame, feed: str, tx_hash: str = "''", tx_count: str = "0") -> DataFrame:
+    return rows.selectExpr(
+        "block_number", f"'{feed}' AS feed", f"{tx_hash} AS tx_hash", f"{tx_count} AS tx_count"
+    )

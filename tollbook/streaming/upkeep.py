@@ -53,9 +53,9 @@ def refresh(target: Table, sources: Sequence[Table], derive: Callable[..., DataF
 
     All the tables must be partitioned alike. ``derive`` gets those partitions of each source.
     """
-    seen = target.version().sources
+    seen = target.version().notes
     latest = {source.name: source.version().number for source in sources}
-    changed = {part for source in sources for part in source.changed_since(seen.get(source.name, 0))}
+    changed = set().union(*(source.changed_since(seen.get(source.name, 0)) for source in sources))
     if changed:
         target.replace(derive(*(source.read(changed) for source in sources)), changed, latest)
 
@@ -71,7 +71,7 @@ def fold(
     ``reach`` names the partitions of ``target`` that the new rows can affect. ``combine`` gets
     the stored rows of those partitions and the new rows, and returns what replaces the former.
     """
-    seen, latest = target.version().sources.get(facts.name, 0), facts.version().number
+    seen, latest = target.version().notes.get(facts.name, 0), facts.version().number
     if latest > seen:
         new = facts.added_since(seen)
         partitions = reach(new)
