@@ -178,7 +178,7 @@ def fees_by_transaction_steps(
 def implied_prices(attribution: Attribution, headers: DataFrame) -> DataFrame:
     """Each block's fee per unit of modelled gas, against the gas price in its header."""
     gas, quoted = F.expr(FeeFormulas(attribution.prices).block_gas), F.col("gas_price")
-    implied = F.when(gas > 0, F.try_divide("block_fee", gas))
+    implied = F.when(gas > 0, F.try_divide("block_fee_double", gas))
     ratio = F.when(quoted > 0, F.try_divide(implied, quoted))
     return (
         attribution.blocks()

@@ -104,15 +104,17 @@ class Commands:
             raise SystemExit("the audit failed")
 
     def merge_late(self) -> None:
-        """Merge calls that arrived after their blocks were loaded."""
-        merge_calls(self._warehouse(), self._feeds_in_range().traces())
+        """Merge calls that arrived after their blocks were loaded, and restate the fees."""
+        warehouse, traces = self._warehouse(), self._feeds_in_range().traces()
+        merge_calls(warehouse, traces)
+        fee_tables.restate_fee_tables(warehouse, traces.select("block_number").distinct())
 
     def repair(self) -> None:
         """Take in refetched blocks, repair the diffs and restate the fees."""
         warehouse = self._warehouse()
         refetches.ingest_answers(warehouse, self._feeds_in_range().read("state_refetches"))
         repaired = refetches.repair_diffs(warehouse, *self._range())
-        fee_tables.restate_fee_tables(warehouse, repaired, self._prices())
+        fee_tables.restate_fee_tables(warehouse, repaired)
 
     def top_contracts(self) -> None:
         """Write the list of contracts whose names should be looked up."""
@@ -192,7 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.build_tables, *load, *PRICES)
     add(Commands.audit, *RANGE, *TABLES)
     add(Commands.merge_late, *load)
-    add(Commands.repair, *load, *PRICES)
+    add(Commands.repair, *load)
     add(Commands.top_contracts, *TABLES, "--output")
     add(Commands.names, *FEEDS, "--contracts", "--output")
     add(Commands.allocate, *TABLES, "--output")

@@ -48,8 +48,8 @@ def calibrate_weights(attribution: Attribution, headers: DataFrame) -> DataFrame
         """block_fee > 0 AND gas_price > 0 AND steps_per_block > 0 AND diffs_per_block > 0
         AND builtin_gas IS NOT NULL"""
     )
-    usage = F.array("steps_per_block", "builtin_gas", F.expr(BILLED_DIFFS))
-    charged_gas = F.col("block_fee") / F.col("gas_price")
+    usage = F.array("steps_per_block", "builtin_gas_double", F.expr(BILLED_DIFFS))
+    charged_gas = F.col("block_fee_double") / F.col("gas_price")
     points = usable.select(F.transform(usage, lambda used: used / charged_gas).alias("x"))
     points, n_blocks = materialize_measured(points, F.count("*"))
 

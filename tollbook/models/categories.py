@@ -19,16 +19,16 @@ VOCABULARY_SIZE = 48
 FOREST = {"numTrees": 30, "maxDepth": 12, "featureSubsetStrategy": "onethird", "seed": 11}
 
 # Traits of a single call, whose means over a contract's calls are features.
-CALL_TRAITS = (
-    "double(caller IS NULL)",
-    "double(trace_type <=> 'DELEGATE')",
-    "double(trace_type <=> 'CONSTRUCTOR')",
-    "double(trace_type <=> 'L1_HANDLER')",
-    "double(endswith(trace_id, '_v'))",
-    "double(endswith(trace_id, '_f'))",
-    "double(depth)",
-    "log1p(greatest(steps, 0))",
-)
+CALL_TRAITS = {
+    "no_caller": "caller IS NULL",
+    "delegated": "trace_type <=> 'DELEGATE'",
+    "constructing": "trace_type <=> 'CONSTRUCTOR'",
+    "from_l1": "trace_type <=> 'L1_HANDLER'",
+    "validating": "endswith(trace_id, '_v')",
+    "paying": "endswith(trace_id, '_f')",
+    "depth": "depth",
+    "log_steps": "log1p(greatest(steps, 0))",
+}
 
 
 def predict_categories(calls: DataFrame, diffs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -65,36 +65,47 @@ def predict_categories(calls: DataFrame, diffs: DataFrame, labels: DataFrame) ->
 
 def behaviour(calls: DataFrame, diffs: DataFrame) -> DataFrame:
     """Each called contract with its ``features``, an array of a fixed length without nulls."""
-    calls = materialize(
-        calls.withColumn("depth", segment_count("trace_id")).select(
-            *(canonical_address(column).alias(column) for column in ("contract", "caller")),
-            "block_number",
-            "function",
-            F.array(*map(F.expr, CALL_TRAITS)).alias("traits"),
-        )
-    )
-    served = [F.col("function").eqNullSafe(name).cast("double") for name in _vocabulary(calls)]
-    traits = [F.col("traits")[index] for index in range(len(CALL_TRAITS))]
-    received = calls.groupBy("contract").agg(
-        F.count("*").alias("n_calls"),
-        F.approx_count_distinct("caller", 0.2).alias("n_callers"),
-        (F.max("block_number") - F.min("block_number")).alias("lifetime"),
-        F.array(*map(F.avg, traits + served)).alias("means"),
+    routes = materialize(_routes(calls))
+    served = [
+        F.sum(F.when(F.col("function").eqNullSafe(name), F.col("n")).otherwise(0))
+        for name in _vocabulary(routes)
+    ]
+    received = routes.groupBy("contract").agg(
+        F.sum("n").alias("n_calls"),
+        F.count("caller").alias("n_routes"),
+        (F.max("last_block") - F.min("first_block")).alias("lifetime"),
+        F.array(*map(F.sum, CALL_TRAITS), *served).alias("sums"),
     )
-    made = calls.groupBy(F.col("caller").alias("contract")).agg(F.count("*").alias("n_made"))
+    made = routes.groupBy(F.col("caller").alias("contract")).agg(F.sum("n").alias("n_made"))
     written = diffs.groupBy("contract").agg(
         F.sum("updates_per_block").alias("n_updates"), F.avg("updates_per_block").alias("burst")
     )
 
-    amounts = ["n_calls", "n_callers", "lifetime", "burst"]
-    amounts += [f"{count} / n_calls" for count in ("n_callers", "n_made", "n_updates")]
+    amounts = ["n_calls", "n_routes", "lifetime", "burst"]
+    amounts += [f"{count} / n_calls" for count in ("n_routes", "n_made", "n_updates")]
     sizes = F.array(*(F.expr(f"log1p(coalesce({amount}, 0))") for amount in amounts))
     joined = received.join(made, "contract", "left").join(written, "contract", "left")
-    return joined.select("contract", F.concat(sizes, "means").alias("features"))
+    means = F.transform("sums", lambda total: total / F.col("n_calls"))
+    return joined.select("contract", F.concat(sizes, means).alias("features"))
+
+
+def _routes(calls: DataFrame) -> DataFrame:
+    """The ``n`` calls and their summed traits, per contract, caller and function."""
+    ends = (canonical_address(column).alias(column) for column in ("contract", "caller"))
+    return (
+        calls.withColumn("depth", segment_count("trace_id"))
+        .groupBy(*ends, "function")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("last_block"),
+            *(F.expr(f"sum(double({trait})) AS {name}") for name, trait in CALL_TRAITS.items()),
+        )
+    )
 
 
-def _vocabulary(calls: DataFrame) -> list[str | None]:
+def _vocabulary(routes: DataFrame) -> list[str | None]:
     """The functions that the most contracts serve."""
-    reach = calls.groupBy("function").agg(F.count_distinct("contract").alias("n_contracts"))
+    reach = routes.groupBy("function").agg(F.count_distinct("contract").alias("n_contracts"))
     commonest = reach.orderBy(F.desc("n_contracts"), "function").limit(VOCABULARY_SIZE)
     return [row.function for row in commonest.collect()]

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.paths import links_to_top, short_path
-from tollbook.operators.calltree import child_totals, climb
+from tollbook.operators.calltree import climb, with_own_usage
 from tollbook.operators.skew import join_skewed, with_group_totals
-from tollbook.sources.feeds import distinct_calls
 from tollbook.sources.schemas import CALL_KEY
 from tollbook.sources.scratch import materialize_measured
 
@@ -20,9 +19,9 @@ TEST_HASH_ENDING = "0"
 PRIOR_WEIGHT = 0.5
 
 
-def impute_steps(traces: DataFrame) -> DataFrame:
+def impute_steps(calls: DataFrame) -> DataFrame:
     """``predicted_steps`` for each call whose steps are ``missing`` or held out as a ``test``."""
-    calls, overall = materialize_measured(_observations(traces), F.avg("log_own"))
+    calls, overall = materialize_measured(_observations(calls), F.avg("log_own"))
 
     by_routine = calls.groupBy("kind", "routine").agg(
         F.sum("log_own").alias("total"), F.count("log_own").alias("n")
@@ -45,33 +44,25 @@ def impute_steps(traces: DataFrame) -> DataFrame:
     )
 
 
-def _observations(traces: DataFrame) -> DataFrame:
+def _observations(calls: DataFrame) -> DataFrame:
     """Each call, with ``log_own`` if it and all its children are training calls."""
     split = (
         F.when(F.col("n_steps").isNull(), "missing")
         .when(F.col("tx_hash").endswith(TEST_HASH_ENDING), "test")
         .otherwise("train")
     )
-    calls = distinct_calls(
-        traces.select(
-            *CALL_KEY,
-            split.alias("data_split"),
-            F.col("n_steps").alias("actual_steps"),
-            F.when(split == "train", F.col("n_steps")).alias("known"),
-            F.xxhash64("function").alias("kind"),
-            F.xxhash64(canonical_address("contract"), "trace_type").alias("routine"),
-        )
-    )
-    below = child_totals(
-        calls,
-        F.sum("known").alias("known_below"),
-        F.count_if(F.col("known").isNull()).alias("unknown_below"),
-    )
-    own = F.col("known") - F.zeroifnull("known_below")
-    log_own = F.when((F.zeroifnull("unknown_below") == 0) & (own >= 0), F.log1p(own))
-    return calls.join(below, CALL_KEY, "left").select(
-        *CALL_KEY, "data_split", "actual_steps", "kind", "routine", log_own.alias("log_own")
+    masked = calls.select(
+        *CALL_KEY,
+        split.alias("data_split"),
+        F.col("n_steps").alias("actual_steps"),
+        F.xxhash64("function").alias("kind"),
+        F.xxhash64(canonical_address("contract"), "trace_type").alias("routine"),
+        F.when(split == "train", F.col("n_steps")).otherwise(0).alias("known"),
+        (split != "train").cast("int").alias("hidden"),
     )
+    own = with_own_usage(masked, {"known": "known", "hidden": "hidden"})
+    is_sound = F.expr("data_split = 'train' AND hidden = 0 AND known >= 0")
+    return own.withColumn("log_own", F.when(is_sound, F.log1p("known"))).drop("known", "hidden")
 
 
 def _shrunk_mean(total: str, count: str, prior: Column) -> Column:

@@ -28,7 +28,7 @@ def fee_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_steps_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated steps for the calls that report none, and for held-out calls to judge them by."""
-    return impute_steps(Feeds(spark, data_dir).traces())
+    return impute_steps(Feeds(spark, data_dir).calls())
 
 
 def contract_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

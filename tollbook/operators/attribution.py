@@ -33,16 +33,17 @@ BILLED_DIFFS = "(diffs_per_block + contracts_per_block)"
 
 
 class FeeFormulas:
-    """The attribution rule under given prices, as SQL expressions over usage with its totals.
+    """The attribution rule under given prices, as SQL expressions.
 
-    Gas is added up in whole ticks, so that a total of zero comes out as exactly zero.
+    They read usage, its block totals and charges ``with_doubles``. Gas is added up in whole
+    ticks, so that a total of zero comes out as exactly zero.
     """
 
     def __init__(self, prices: GasPrices) -> None:
         ticks = prices.ticks_per_gas
         per_diff, per_step = int(prices.gas_per_diff * ticks), int(prices.gas_per_step * ticks)
         storage = f"{BILLED_DIFFS} * {per_diff}D"
-        compute = f"rint(double(builtin_gas) * {ticks}D) + steps_per_block * {per_step}D"
+        compute = f"rint(builtin_gas_double * {ticks}D) + steps_per_block * {per_step}D"
 
         self.block_gas = f"({storage} + {compute}) / {ticks}D"
         self.block_storage_share = f"try_divide({storage}, {storage} + {compute})"
@@ -52,8 +53,14 @@ class FeeFormulas:
         self.compute_share = (
             f"try_divide({self.block_compute_share} * steps_per_contract, steps_per_block)"
         )
-        self.l1_fee = f"{self.storage_share} * double(block_fee)"
-        self.l2_fee = f"{self.compute_share} * double(block_fee)"
+        self.l1_fee = f"{self.storage_share} * block_fee_double"
+        self.l2_fee = f"{self.compute_share} * block_fee_double"
+
+
+def with_doubles(charges: DataFrame) -> DataFrame:
+    """Add the exact charges as doubles, so they are converted per block and not per contract."""
+    doubles = (f"double({name}) AS {name}_double" for name in ("block_fee", "builtin_gas"))
+    return charges.selectExpr("*", *doubles)
 
 
 def total_fee() -> Column:
@@ -101,17 +108,29 @@ class Attribution:
         return replace(self, charges=self.charges.join(blocks, "block_number"))
 
     def blocks(self) -> DataFrame:
-        """One row per block: its totals, and its charges as doubles."""
-        return block_totals(self.usage).join(self._as_doubles(), "block_number")
+        """One row per block: its totals and its charges."""
+        return block_totals(self.usage).join(with_doubles(self.charges), "block_number")
 
     def charged_usage(self) -> DataFrame:
         """One row per block and contract: its usage beside the columns of ``blocks``."""
-        return usage_with_totals(self.usage, self._as_doubles(), self.blocks_fit)
+        return usage_with_totals(self.usage, with_doubles(self.charges), self.blocks_fit)
 
     def shares(self) -> DataFrame:
         """``charged_usage`` with all four shares, and ``l1_fee`` and ``l2_fee`` in wei."""
+        return self._with_shares(self.charged_usage())
+
+    def trail(self) -> DataFrame:
+        """``shares``, plus the usage of blocks without charges, whose amounts are null."""
+        rows = usage_with_totals(self.usage, with_doubles(self.charges), self.blocks_fit, "left")
+        return self._with_shares(rows)
+
+    def contract_fees(self) -> DataFrame:
+        """One row per contract: its L1 and L2 amounts over all blocks."""
+        return fees_per_contract(self.shares())
+
+    def _with_shares(self, rows: DataFrame) -> DataFrame:
         formulas = FeeFormulas(self.prices)
-        return self.charged_usage().selectExpr(
+        return rows.selectExpr(
             "*",
             f"{formulas.block_compute_share} AS fee_proportion_per_block_steps",
             f"{formulas.block_storage_share} AS fee_proportion_per_block_diffs",
@@ -121,15 +140,6 @@ class Attribution:
             f"{formulas.l2_fee} AS l2_fee",
         )
 
-    def contract_fees(self) -> DataFrame:
-        """One row per contract: its L1 and L2 amounts over all blocks."""
-        return fees_per_contract(self.shares())
-
-    def _as_doubles(self) -> DataFrame:
-        """Convert the charges once per block, rather than once per contract."""
-        amounts = ("block_fee", "builtin_gas")
-        return self.charges.withColumns({name: F.expr(f"double({name})") for name in amounts})
-
 
 def fees_per_contract(shares: DataFrame, *also_by: Column | str) -> DataFrame:
     """Sum ``l1_fee`` and ``l2_fee`` by contract. A busy contract is summed before the shuffle."""

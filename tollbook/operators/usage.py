@@ -47,10 +47,17 @@ def merge_usage(compute: DataFrame, storage: DataFrame) -> DataFrame:
     This is a full outer join written as a union and a sum, which needs a single shuffle and
     lets either side come in several rows per contract.
     """
-    ran = compute.selectExpr(*USAGE_KEY, "steps_per_contract", "0L AS diffs_per_contract")
-    wrote = storage.selectExpr(*USAGE_KEY, "0L AS steps_per_contract", "diffs_per_contract")
-    sums = [F.sum(side).alias(side) for side in ("steps_per_contract", "diffs_per_contract")]
-    return ran.union(wrote).groupBy(*USAGE_KEY).agg(*sums)
+    ran = compute.selectExpr(*USAGE_KEY, "steps_per_contract", "NULL AS diffs_per_contract")
+    wrote = storage.selectExpr(*USAGE_KEY, "NULL AS steps_per_contract", "diffs_per_contract")
+    return (
+        ran.union(wrote)
+        .groupBy(*USAGE_KEY)
+        .agg(
+            F.expr("coalesce(sum(steps_per_contract), 0) AS steps_per_contract"),
+            F.expr("coalesce(sum(diffs_per_contract), 0) AS diffs_per_contract"),
+            F.expr("sum(steps_per_contract) IS NOT NULL AS has_calls"),
+        )
+    )
 
 
 def block_totals(usage: DataFrame) -> DataFrame:
@@ -59,12 +66,15 @@ def block_totals(usage: DataFrame) -> DataFrame:
     return usage.groupBy("block_number").agg(*totals)
 
 
-def usage_with_totals(usage: DataFrame, charges: DataFrame, blocks_fit: bool = False) -> DataFrame:
-    """Put the block's totals and charges beside each row. Blocks without charges drop out."""
+def usage_with_totals(
+    usage: DataFrame, charges: DataFrame, blocks_fit: bool = False, how: str = "inner"
+) -> DataFrame:
+    """Put the block's totals beside each row, and join its charges."""
     if blocks_fit:
         totalled = with_group_totals(usage, ["block_number"], _totals(), groups_fit=True)
-        return totalled.join(large(charges), "block_number")
-    return join_skewed(usage, block_totals(usage).join(charges, "block_number"), ["block_number"])
+        return totalled.join(large(charges), "block_number", how)
+    per_block = block_totals(usage).join(charges, "block_number", how)
+    return join_skewed(usage, per_block, ["block_number"])
 
 
 def _totals() -> dict[str, Column]:

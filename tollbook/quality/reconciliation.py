@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import WEI, stable_sum
 from tollbook.functions.paths import is_execution
-from tollbook.operators.attribution import FeeFormulas, total_fee
+from tollbook.operators.attribution import FeeFormulas, total_fee, with_doubles
 from tollbook.operators.calltree import execution_calls
 from tollbook.operators.usage import block_totals
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
@@ -79,9 +79,9 @@ def lost_fees(
         .when(F.col("steps_per_block") == 0, "zero_steps")
     )
     lost_share = F.expr(f"IF(reason = 'zero_steps', {formulas.block_compute_share}, 1)")
-    lost = (F.col("block_fee").cast("double") * lost_share).alias("lost_wei")
+    lost = (F.col("block_fee_double") * lost_share).alias("lost_wei")
     return (
-        charges.where("block_fee != 0")
+        with_doubles(charges.where("block_fee != 0"))
         .join(block_totals(usage), "block_number", "left")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")

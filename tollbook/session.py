@@ -7,11 +7,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -40,7 +40,13 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a ``with`` block. Lineage is kept, so lost executors do no harm."""
+    """Cache ``rows`` for a ``with`` block. Lineage is kept, so lost executors do no harm.
+
+    Unless the session says otherwise, the cache may merge small partitions, which would
+    otherwise each become a file of whatever is written from it.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(ADAPT_CACHED_PLANS, settings.get(ADAPT_CACHED_PLANS, "true"))
     rows.persist()
     try:
         yield rows

@@ -49,7 +49,11 @@ class Version:
 
 
 class Table:
-    """A stored table. Until it is first written it reads as empty."""
+    """A stored table. Until it is first written it reads as empty.
+
+    Writes take the table's columns from the rows given and ignore the rest. They shuffle the rows
+    into files, unless told that these are ``ranged``: already range-partitioned in table order.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, layout: Layout) -> None:
         self.spark = spark
@@ -112,10 +116,7 @@ class Table:
         audit: Callable[[DataFrame], None] | None = None,
         ranged: bool = False,
     ) -> None:
-        """Add rows. ``audit`` sees them as written, and keeps them out by raising.
-
-        Rows that are ``ranged`` already lie in ranges of the table's order, and are not shuffled.
-        """
+        """Add rows. ``audit`` sees them as written, and keeps them out by raising."""
         current, written = self.version(), self._write(rows, ranged)
         if audit:
             audit(self._scan(list(written.values())))
@@ -131,10 +132,14 @@ class Table:
         self.append(unseen)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[int] | None = None, notes: dict | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        notes: dict | None = None,
+        ranged: bool = False,
     ) -> None:
         """Put ``rows`` in place of the whole table, or of just the given partitions."""
-        current, written = self.version(), self._write(rows)
+        current, written = self.version(), self._write(rows, ranged)
         kept = {}
         if partitions is not None:
             replaced = set(partitions)
@@ -171,11 +176,12 @@ class Table:
             rows.write.parquet(target)
             return {0: folder}
         rows = rows.withColumn(PARTITION, F.expr(layout.partition_by))
-        # Both arrangements split a large partition over many tasks and merge small ones.
-        if layout.total_order:
-            rows = rows.repartitionByRange(*layout.order_by)
-        elif not ranged:
-            rows = rows.hint("rebalance", PARTITION)
+        if not ranged:
+            # Both arrangements split a large partition over many tasks and merge small ones.
+            if layout.total_order:
+                rows = rows.repartitionByRange(*layout.order_by)
+            else:
+                rows = rows.hint("rebalance", PARTITION)
         arranged = rows.sortWithinPartitions(PARTITION, *layout.order_by)
         arranged.write.partitionBy(PARTITION).parquet(target)
         names = self._files.names(target, f"{PARTITION}=")
