@@ -31,9 +31,9 @@ ODD_TEXTS = [
 ]
 
 
-def awkward_feeds():
+def awkward_feeds(seed=5):
     """The rows of every feed, by feed name."""
-    rng = random.Random(5)
+    rng = random.Random(seed)
     feeds = _random_blocks(rng, range(20, 140, 3))
     for feed, rows in _special_blocks().items():
         feeds[feed] += rows

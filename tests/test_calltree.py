@@ -1,5 +1,6 @@
 """Own steps and ancestry in the call forest."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +12,32 @@ SEGMENTS = st.lists(st.sampled_from(["0", "1", "v", "f"]), max_size=4)
 PATHS = SEGMENTS.map(lambda segments: "_".join(["7", *segments]))
 FORESTS = st.dictionaries(PATHS, st.integers(-5, 10**12), min_size=15, max_size=60)
 
+# Two call forests with known answers: each call's inclusive steps and its own steps.
+KNOWN_FORESTS = [
+    {
+        "10_7": (100, 67),
+        "10_7_0": (10, 10),
+        "10_7_1": (11, 11),
+        "10_7_2": (12, 2),
+        "10_7_2_0": (10, 10),
+        "10_f": (20, 15),
+        "10_f_0": (5, 5),
+    },
+    {
+        "10_7": (6662, 2055),
+        "10_7_0": (177, 177),
+        "10_7_1": (4430, 60),
+        "10_7_1_0": (4370, 2820),
+        "10_7_1_0_0": (94, 94),
+        "10_7_1_0_1": (866, 866),
+        "10_7_1_0_2": (590, 60),
+        "10_7_1_0_2_0": (530, 530),
+        "10_7_v": (1619, 1619),
+        "10_7_f": (590, 60),
+        "10_7_f_0": (530, 530),
+    },
+]
+
 
 def calls_of(spark, steps):
     rows = [(7, trace_id, count, "0xa") for trace_id, count in steps.items()]
@@ -27,6 +54,13 @@ def parent_in(forest, trace_id):
     return above if separator and last not in ("v", "f") and above in forest else None
 
 
+@pytest.mark.parametrize("forest", KNOWN_FORESTS)
+def test_known_forests(spark, forest):
+    calls = calls_of(spark, {trace_id: steps for trace_id, (steps, _) in forest.items()})
+    rows = exclusive_steps(calls).collect()
+    assert {row.trace_id: (row.steps, row.individual_steps) for row in rows} == forest
+
+
 def test_only_direct_children_are_subtracted(spark):
     steps = {"7_0": 900, "7_0_0": 100, "7_0_1": 500, "7_0_1_0": 450, "7_0_1_0_0": 50, "7_0_10": 1}
     own = {"7_0": 299, "7_0_0": 100, "7_0_1": 50, "7_0_1_0": 400, "7_0_1_0_0": 50, "7_0_10": 1}

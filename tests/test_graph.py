@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from tests.support.compare import rows_of
-from tollbook.graph.communities import communities
+from tollbook.graph.communities import communities, fees_by_community
 from tollbook.graph.connectivity import components, cycle_groups
 from tollbook.graph.pagerank import pagerank
 from tollbook.graph.reach import nearest_named
+from tollbook.sources.warehouse import CONTRACT_FEES
 
 
 def tangle():
@@ -109,3 +110,13 @@ def test_communities_recover_planted_groups_around_a_shared_token(spark):
     sizes = Counter(row.community for row in found.values())
     assert all(row.community_size == sizes[row.community] for row in found.values())
     assert found["0x1"].inside_share < 0.2 < 0.5 < found[teams[0][0]].inside_share
+
+
+def test_fees_add_up_by_community(spark):
+    islands = {("0xa", "0xb"): 2, ("0xc", "0xb"): 1, ("0xd", "0xe"): 3}
+    fees = [("0xa", 1e18, 2e18), ("0xb", 0.0, 1e18), ("0xd", 1e18, None), ("0xf", 1e18, 1e18)]
+    members = communities(frame_of(spark, islands))
+    assert rows_of(fees_by_community(members, spark.createDataFrame(fees, CONTRACT_FEES))) == [
+        ("0xb", 3, 1.0, 4.0, "0xa", 3.0),
+        ("0xd", 2, 1.0, 0.0, "0xd", 0.0),
+    ]

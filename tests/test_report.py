@@ -136,6 +136,14 @@ def test_the_command_line_leads_from_feeds_to_payouts(spark, feeds, names_csv, t
     out = tmp_path / "out"
     for command in (
         f"report 1 2 7 {source} {tables} --names {names_csv} --output {out}",
+        f"load-steps 1 2 {source} {tables} --batch-blocks 1",
+        f"load-diffs 1 2 {source} {tables}",
+        f"build-tables 1 2 {source} {tables} --gas-per-step 0.010",
+        f"merge-late 2 2 {source} {tables}",
+        f"repair 1 2 {source} {tables}",
+        f"post-ledger {source} {tables} --month 2024-01-31",
+        f"apply-state 1 2 {source} {tables}",
+        f"follow readiness {source} {tables}",
         f"top-contracts {tables} --output {out}",
         f"names {source} --contracts {out}/top_contracts.csv --output {out}",
         f"allocate {tables} --output {out}",

@@ -12,6 +12,7 @@ from tests.support.awkward import ODD_TEXTS
 from tests.support.compare import rows_of
 from tests.support.faults import stopped_before_commit
 from tollbook import BlockRange, Warehouse
+from tollbook.sources import tables
 from tollbook.sources.csv_files import read_csv, write_csv_file, write_csv_folder
 from tollbook.sources.scratch import materialize, shared_folder
 
@@ -42,6 +43,24 @@ def test_earlier_versions_stay_readable(notes, noted):
         notes.added_since(1)
 
 
+def test_small_appends_are_compacted_without_hiding_what_was_added(notes, noted, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    for block in range(4):
+        notes.append(noted((block, "a")))
+    assert len(notes.read().inputFiles()) == 2
+    assert rows_of(notes.read(), "block_number") == [(0,), (1,), (2,), (3,)]
+    assert rows_of(notes.added_since(2), "block_number") == [(2,), (3,)]
+
+
+def test_superseded_folders_are_not_needed_by_the_kept_versions(notes, noted):
+    notes.append(noted((1, "a"), (60, "b")))
+    for note in "cd":
+        notes.replace(noted((60, note)), partitions=[50])
+    [folder] = notes.superseded_folders(keep_versions=2)
+    assert rows_of(notes.spark.read.parquet(folder)) == [(60, "b")]
+    assert notes.superseded_folders(keep_versions=5) == []
+
+
 def test_a_stopped_write_changes_nothing(notes, noted):
     notes.append(noted((1, "a")))
     with stopped_before_commit(notes):

@@ -1,6 +1,7 @@
 """Jobs that change stored tables give the same result when repeated, reordered or restarted."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,16 +10,25 @@ from tests.support.awkward import answer
 from tests.support.compare import assert_as_defined, assert_same_table, rows_of
 from tests.support.faults import stopped_before_commit
 from tests.support.rows import block_time, diff, update, writes
-from tollbook import Feeds
+from tollbook import Feeds, GasPrices
+from tollbook.functions.dates import is_late
 from tollbook.plans.fee_tables import build_fee_tables, restate_fee_tables
 from tollbook.plans.late_calls import merge_calls
 from tollbook.plans.ledger import ledger_table, post_months, read_ledger
 from tollbook.plans.name_files import upsert_names
 from tollbook.plans.refetches import answer_outcomes, ingest_answers, repair_diffs
-from tollbook.plans.stage_loads import load_diffs, load_stages
+from tollbook.plans.stage_loads import load_diffs
 from tollbook.plans.storage_state import apply_updates, state_table
 
 ALL_BLOCKS = (0, 5000)
+RESTATED_TABLES = (
+    "contract_steps",
+    "contract_diffs",
+    "merged_usage",
+    "block_usage",
+    "fee_shares",
+    "contract_fees",
+)
 
 
 @pytest.fixture
@@ -61,20 +71,25 @@ def test_a_reload_does_not_bring_back_what_a_repair_removed(feeds_of, warehouse)
 
 
 def test_restated_tables_equal_a_full_rebuild(feeds, warehouse):
-    load_stages(feeds, warehouse, *ALL_BLOCKS)
-    build_fee_tables(feeds, warehouse, *ALL_BLOCKS)
+    build = partial(build_fee_tables, feeds, warehouse, 0, 3000, GasPrices("0.03", 700))
+    late = feeds.traces().where(is_late())
+    merge_calls(warehouse, feeds.traces().where(~is_late()))
+    load_diffs(feeds, warehouse, *ALL_BLOCKS)
+    build()
+    first_fees = warehouse.contract_fees.read().toArrow()
+
+    merge_calls(warehouse, late)
     ingest_answers(warehouse, feeds.read("state_refetches"))
-    repaired = repair_diffs(warehouse, *ALL_BLOCKS)
-    with stopped_before_commit(warehouse.contract_fees):
-        restate_fee_tables(warehouse, repaired)
-    restate_fee_tables(warehouse, repaired)
-
-    names = ["contract_diffs", "merged_usage", "block_usage", "fee_shares", "contract_fees"]
-    restated = {name: getattr(warehouse, name).read().toArrow() for name in names}
-    build_fee_tables(feeds, warehouse, *ALL_BLOCKS)
-    for name in names:
+    changed = repair_diffs(warehouse, *ALL_BLOCKS).union(late.select("block_number"))
+    with stopped_before_commit(warehouse.fee_shares):
+        restate_fee_tables(warehouse, changed)
+    restate_fee_tables(warehouse, changed)
+
+    restated = {name: getattr(warehouse, name).read().toArrow() for name in RESTATED_TABLES}
+    build()
+    for name in RESTATED_TABLES:
         assert_same_table(restated[name], getattr(warehouse, name).read().toArrow())
-    assert_as_defined(warehouse.contract_fees.read(version=1), "fee_tables_build", feeds.root)
+    assert_same_table(warehouse.contract_fees.read(version=1).toArrow(), first_fees)
 
 
 def test_posting_a_month_again_replaces_that_month_only(feeds, warehouse):

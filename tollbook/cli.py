@@ -107,7 +107,7 @@ class Commands:
         """Merge calls that arrived after their blocks were loaded, and restate the fees."""
         warehouse, traces = self._warehouse(), self._feeds_in_range().traces()
         merge_calls(warehouse, traces)
-        fee_tables.restate_fee_tables(warehouse, traces.select("block_number").distinct())
+        fee_tables.restate_fee_tables(warehouse, traces)
 
     def repair(self) -> None:
         """Take in refetched blocks, repair the diffs and restate the fees."""

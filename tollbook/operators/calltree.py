@@ -61,6 +61,7 @@ def exclusive_steps(calls: DataFrame) -> DataFrame:
 
 def with_child_count(calls: DataFrame) -> DataFrame:
     """Add ``n_children``, which is 0 for a leaf."""
+    # If every call uses one unit inclusively, its own use is one less its number of children.
     balanced = with_own_usage(calls.withColumn("_one", F.lit(1)), {"_one": "_one"})
     return balanced.withColumn("n_children", 1 - F.col("_one")).drop("_one")
 

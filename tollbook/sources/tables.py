@@ -22,6 +22,8 @@ from tollbook.operators.skew import drop_copies, join_skewed
 from tollbook.sources.files import Files
 
 PARTITION = "part"
+# A partition that appends have spread over more folders than this is rewritten into one.
+MAX_FOLDERS = 24
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,22 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. In ``notes`` its writer records what the rows were made from."""
+    """One state of a table.
+
+    ``added`` names the folders of the rows that are new in it, or is None if it replaced any.
+    In ``notes`` its writer records what the rows were made from.
+    """
 
     number: int = 0
     partition_by: str | None = None
     folders: dict[int, list[str]] = field(default_factory=dict)
+    added: list[str] | None = None
     notes: dict = field(default_factory=dict)
 
+    def all_folders(self) -> set[str]:
+        """The folders of all partitions."""
+        return {folder for folders in self.folders.values() for folder in folders}
+
 
 class Table:
     """A stored table. Until it is first written it reads as empty.
@@ -102,13 +113,18 @@ class Table:
 
     def added_since(self, version: int) -> DataFrame:
         """The rows appended after ``version``. Fails if any were replaced in the meantime."""
-        before, now = (
-            {path for paths in self.version(number).folders.values() for path in paths}
-            for number in (version, None)
-        )
-        if not before <= now:
+        steps = [self.version(n + 1).added for n in range(version, self._latest_number())]
+        if None in steps:
             raise ValueError(f"{self.path} was rewritten after version {version}")
-        return self._scan(sorted(now - before))
+        return self._scan([folder for added in steps for folder in added])
+
+    def superseded_folders(self, keep_versions: int = 10) -> list[str]:
+        """The folders that none of the latest versions uses, for a retention job to delete."""
+        latest = self.version().number
+        first_kept = max(latest - keep_versions + 1, 0)
+        earlier = set().union(*(self.version(n).all_folders() for n in range(first_kept)))
+        unused = earlier - self.version(min(first_kept, latest)).all_folders()
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def append(
         self,
@@ -122,7 +138,7 @@ class Table:
             audit(self._scan(list(written.values())))
         if written or current.number == 0:
             grown = {part: [*current.folders.get(part, []), new] for part, new in written.items()}
-            self._commit(current, current.folders | grown, current.notes)
+            self._compact(self._commit(current, current.folders | grown, list(written.values())))
 
     def append_unseen(self, rows: DataFrame, keys: list[str]) -> None:
         """Add one row for each key that the table lacks, so that repeating a load is harmless."""
@@ -146,7 +162,7 @@ class Table:
             if strays := written.keys() - replaced:
                 raise ValueError(f"{self.name}: rows fall in other partitions: {sorted(strays)}")
             kept = {part: paths for part, paths in current.folders.items() if part not in replaced}
-        self._commit(current, kept | {part: [new] for part, new in written.items()}, notes or {})
+        self._commit(current, kept | {part: [new] for part, new in written.items()}, notes=notes)
 
     def merge(self, rows: DataFrame, stale: DataFrame) -> None:
         """In one step, delete the rows that match ``stale`` on all its columns and add ``rows``.
@@ -187,11 +203,24 @@ class Table:
         names = self._files.names(target, f"{PARTITION}=")
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
-    def _commit(self, base: Version, folders: dict[int, list[str]], notes: dict) -> None:
-        version = Version(base.number + 1, self.layout.partition_by, folders, notes)
+    def _compact(self, current: Version) -> None:
+        """Keep a stream's many small appends from piling up, without changing any row."""
+        if crowded := [part for part, paths in current.folders.items() if len(paths) > MAX_FOLDERS]:
+            merged = {part: [new] for part, new in self._write(self.read(crowded)).items()}
+            self._commit(current, current.folders | merged, added=[])
+
+    def _commit(
+        self,
+        base: Version,
+        folders: dict[int, list[str]],
+        added: list[str] | None = None,
+        notes: dict | None = None,
+    ) -> Version:
+        version = Version(base.number + 1, self.layout.partition_by, folders, added, notes or {})
         draft = f"{self.path}/_versions/draft-{uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(version)))
         self._files.publish(draft, self._version_path(version.number))
+        return version
 
     def _latest_number(self) -> int:
         """Versions are consecutive, so a few probes find the last of however many there are."""
