@@ -26,6 +26,7 @@ ODD_TEXTS = [
     "\U0001f9ed",
     '"',
     '""',
+    '"\0',
     "null",
     "0",
 ]

@@ -106,6 +106,6 @@ def test_ancestry_equals_a_walk_up_the_parents(spark, forest):
         parent = parent_in(forest, call)
         return [parent, *walk(parent)] if parent else []
 
-    calls = calls_of(spark, forest)
-    ancestry = by_id(with_ancestry(calls, calls, F.col("trace_id")), "ancestry")
-    assert ancestry == {call: walk(call) for call in forest}
+    for blocks_fit in (False, True):
+        traced = with_ancestry(calls_of(spark, forest), F.col("trace_id"), blocks_fit)
+        assert by_id(traced, "ancestry") == {call: walk(call) for call in forest}

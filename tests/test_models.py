@@ -113,6 +113,11 @@ def test_categories_beat_the_commonest_label(spark, sample_dir):
     assert sorted(rows.contract) == sorted(called)
 
 
+def test_two_categories_are_learned_from_odd_rows(spark, awkward_dir):
+    rows = queries.contract_category_prediction(spark, awkward_dir).collect()
+    assert {row.predicted_category for row in rows} == {"account", "token"}
+
+
 @pytest.mark.parametrize(
     ("labels", "predicted"),
     [

@@ -13,7 +13,7 @@ from tollbook import BlockRange, Feeds
 from tollbook.catalog import QUERIES
 from tollbook.operators.attribution import Attribution
 from tollbook.operators.ordering import with_position
-from tollbook.operators.skew import with_group_totals
+from tollbook.skew import with_group_totals
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -99,6 +99,12 @@ def test_a_crowded_block_is_never_gathered(spark, crowded_dir, final_plan):
         "fee_shares",
         "gas_price_scenarios",
         "transaction_level_attribution",
+        "call_tree_edges",
+        "call_tree_defects",
+        "trace_path_order",
+        "entry_contract_steps",
+        "call_stack_profile",
+        "reentrant_calls",
         "call_subtree_rollup",
         "stream_contract_fees",
     ],

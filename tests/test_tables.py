@@ -133,6 +133,13 @@ def test_a_csv_file_is_replaced_by_a_rerun(spark, tmp_path):
         assert read_csv(spark, path, "row_id long, id long").count() == size
 
 
+def test_a_published_file_can_be_edited_by_hand(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id AS row_id", "'Old' AS names")
+    path = Path(write_csv_file(rows, str(tmp_path), "names.csv"))
+    path.write_text(path.read_text().replace("Old", "New"))
+    assert rows_of(read_csv(spark, str(path), "row_id long, names string")) == [(0, "New")]
+
+
 def test_a_csv_folder_is_ordered_and_never_replaced(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(40).selectExpr("39 - id AS row_id", "0.5D AS amount")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
 from tollbook.operators.calltree import execution_calls
-from tollbook.operators.skew import join_skewed
+from tollbook.skew import join_skewed
 from tollbook.sources.scratch import materialize
 
 MIN_BASKETS = 3

@@ -9,20 +9,19 @@ from tollbook.functions.dates import utc_month
 from tollbook.operators.calltree import with_own_usage
 from tollbook.operators.charges import flatten_builtins
 from tollbook.pricing import BUILTIN_GAS
-from tollbook.sources.feeds import distinct_calls
 from tollbook.sources.schemas import CALL_KEY
 
 
-def own_builtin_gas(traces: DataFrame) -> DataFrame:
+def own_builtin_gas(calls: DataFrame) -> DataFrame:
     """Uses and gas of each priced builtin that a contract's calls caused without their callees.
 
     Attribution spreads builtin gas by steps; this shows who really incurred it.
     """
     priced = list(BUILTIN_GAS)
     counts = [F.zeroifnull(F.col("builtins")[name]).alias(name) for name in priced]
-    calls = distinct_calls(traces.select(*CALL_KEY, "contract", *counts))
+    counted = calls.select(*CALL_KEY, "contract", *counts)
     return (
-        with_own_usage(calls, {name: name for name in priced})
+        with_own_usage(counted, {name: name for name in priced})
         .groupBy(canonical_address("contract").alias("contract"))
         .agg(*(F.sum(name).alias(name) for name in priced))
         .unpivot("contract", priced, "builtin", "own_uses")

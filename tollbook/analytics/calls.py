@@ -1,4 +1,7 @@
-"""The shape of the call trees, and where in them the steps are spent. ``calls`` has no copies."""
+"""The shape of the call trees, and where in them the steps are spent.
+
+``calls`` and ``blocks_fit`` stand for what ``Feeds`` gives under these names.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from tollbook.functions.paths import (
     short_path,
 )
 from tollbook.operators.calltree import (
+    NODE_KEY,
     climb,
     exclusive_steps,
     execution_calls,
@@ -22,22 +26,29 @@ from tollbook.operators.calltree import (
     with_parent,
 )
 from tollbook.operators.ordering import with_position
-from tollbook.operators.skew import join_skewed, large
+from tollbook.skew import large, with_group_totals
 from tollbook.sources.schemas import CALL_KEY
 
 ENTRY_SEGMENTS = 3
 
 
-def tree_links(calls: DataFrame) -> DataFrame:
+def tree_links(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     """Each call with its ``parent_id`` (null for a root) and its number of children."""
-    linked = with_parent(with_child_count(calls.select(*CALL_KEY)), calls)
-    last = last_segment("trace_id").alias("last_segment")
-    return linked.select(*CALL_KEY, last, "parent_id", "n_children")
+    return with_parent(with_child_count(calls), "trace_id", blocks_fit).select(
+        *CALL_KEY,
+        last_segment("trace_id").alias("last_segment"),
+        F.col("parent_trace_id").alias("parent_id"),
+        "n_children",
+    )
 
 
-def path_positions(calls: DataFrame) -> DataFrame:
+def path_positions(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     """Number each block's calls by path: parents first, segments compared as text."""
-    ordered = with_position(calls.select(*CALL_KEY), [segments("trace_id")], ["block_number"])
+    if blocks_fit:
+        in_block = Window.partitionBy("block_number").orderBy(segments("trace_id"))
+        ordered = calls.withColumn("position", F.row_number().over(in_block).cast("long"))
+    else:
+        ordered = with_position(calls.select(*CALL_KEY), [segments("trace_id")], ["block_number"])
     return ordered.select(
         *CALL_KEY,
         F.col("position").alias("path_position"),
@@ -58,22 +69,24 @@ def steps_by_phase(calls: DataFrame) -> DataFrame:
     return daily.withColumn("step_share", F.try_divide("own_steps", day_steps))
 
 
-def steps_by_entry_contract(calls: DataFrame) -> DataFrame:
+def steps_by_entry_contract(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     """Credit each execution call to the contract that the account called first on its path."""
-    calls = calls.withColumn("contract", canonical_address("contract"))
-    depth = segment_count("trace_id")
-    entries = execution_calls(calls.where(depth == ENTRY_SEGMENTS)).selectExpr(
-        "block_number", "trace_id AS entry_id", "contract AS entry_contract"
-    )
-    entry_id = path_prefix("trace_id", ENTRY_SEGMENTS).alias("entry_id")
+    entry_key = ["block_number", "entry_id"]
     per_entry = (
         execution_calls(exclusive_steps(calls))
-        .where(depth >= ENTRY_SEGMENTS)
-        .groupBy("block_number", entry_id, "contract")
-        .agg(F.count("*").alias("n_calls"), F.sum("individual_steps").alias("own_steps"))
+        .where(segment_count("trace_id") >= ENTRY_SEGMENTS)
+        .withColumn("entry_id", path_prefix("trace_id", ENTRY_SEGMENTS))
+        .groupBy(*entry_key, canonical_address("contract").alias("contract"))
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.sum("individual_steps").alias("own_steps"),
+            F.expr("bool_or(trace_id = entry_id) AS is_entry"),
+        )
     )
+    entered = F.first(F.when(F.col("is_entry"), F.col("contract")), ignorenulls=True)
     return (
-        join_skewed(per_entry, large(entries), ["block_number", "entry_id"])
+        with_group_totals(per_entry, entry_key, {"entry_contract": entered}, blocks_fit)
+        .where("entry_contract IS NOT NULL")
         .groupBy("entry_contract", "contract")
         .agg(
             F.sum("n_calls").alias("n_calls"),
@@ -83,12 +96,12 @@ def steps_by_entry_contract(calls: DataFrame) -> DataFrame:
     )
 
 
-def folded_stacks(calls: DataFrame) -> DataFrame:
+def folded_stacks(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     """Calls and steps per chain of functions from the root down, as flame graphs read them."""
     frame = F.coalesce("function", F.lit("?"))
     stack = F.concat_ws(";", F.reverse("ancestry"), frame)
     return (
-        with_ancestry(exclusive_steps(calls), calls, frame)
+        with_ancestry(exclusive_steps(calls), frame, blocks_fit)
         .groupBy(stack.alias("call_stack"))
         .agg(
             F.count("*").alias("n_calls"),
@@ -98,13 +111,11 @@ def folded_stacks(calls: DataFrame) -> DataFrame:
     )
 
 
-def reentries(calls: DataFrame) -> DataFrame:
+def reentries(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     """Calls into a contract that is still running above their parent, with its nearest call."""
-    contract = canonical_address("contract")
-    nearest = with_ancestry(calls, calls, contract).select(
-        *CALL_KEY,
-        contract.alias("contract"),
-        F.array_position("ancestry", contract).cast("int").alias("distance"),
+    canonical = calls.withColumn("contract", canonical_address("contract"))
+    nearest = with_ancestry(canonical, F.col("contract"), blocks_fit).withColumn(
+        "distance", F.expr("int(array_position(ancestry, contract))")
     )
     ancestor = path_prefix("trace_id", segment_count("trace_id") - F.col("distance"))
     return nearest.where("distance > 1").select(
@@ -112,22 +123,21 @@ def reentries(calls: DataFrame) -> DataFrame:
     )
 
 
-def subtree_sizes(calls: DataFrame) -> DataFrame:
+def subtree_sizes(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     """Each call's root and depth, and the calls, contracts and height of its subtree.
 
     Every call reports to itself and to each ancestor. The reports are summed per contract before
     they are summed per ancestor, so the root of a huge tree receives only partial totals.
     """
-    placed = with_ancestry(calls, calls, F.lit(True)).select(
+    placed = with_ancestry(calls, F.lit(True), blocks_fit).select(
         *CALL_KEY,
         canonical_address("contract").alias("contract"),
         F.size("ancestry").alias("depth"),
     )
-    ancestor = ["block_number", "node", "call_depth"]
     subtrees = (
-        climb(placed, "trace_id", F.col("depth"))
+        climb(placed, F.col("depth"))
         .withColumn("call_depth", F.col("depth") - F.col("links"))
-        .groupBy(*ancestor)
+        .groupBy(*NODE_KEY, "call_depth")
         .agg(
             F.count("*").alias("subtree_calls"),
             F.count_distinct("contract").alias("subtree_contracts"),
@@ -136,7 +146,7 @@ def subtree_sizes(calls: DataFrame) -> DataFrame:
     )
     nodes = calls.select(*CALL_KEY, short_path("trace_id").alias("node"))
     root = path_prefix("trace_id", segment_count("trace_id") - F.col("call_depth"))
-    return nodes.join(large(subtrees), ["block_number", "node"]).select(
+    return nodes.join(large(subtrees), NODE_KEY).select(
         *CALL_KEY,
         root.alias("root_id"),
         "call_depth",

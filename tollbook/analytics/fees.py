@@ -14,10 +14,10 @@ from tollbook.operators.attribution import Attribution, FeeFormulas, total_fee
 from tollbook.operators.charges import metered_blocks
 from tollbook.operators.names import UNNAMED, first_names, is_usable_name
 from tollbook.operators.ordering import with_position
-from tollbook.operators.skew import join_skewed, large, with_group_totals
 from tollbook.operators.storage import usable_updates
 from tollbook.operators.usage import diff_usage, merge_usage
 from tollbook.pricing import GasPrices
+from tollbook.skew import join_skewed, large, with_group_totals
 from tollbook.sources.scratch import materialize, materialize_measured
 
 SCENARIOS = tuple(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.analytics import builtins, calls, estimates, fees, storage, users
+from tollbook.analytics import builtin_use, calls, estimates, fees, storage, users
 from tollbook.analytics.baskets import frequent_contract_sets
 from tollbook.analytics.similarity import similar_user_sets
 from tollbook.operators.attribution import Attribution, fee_ranking, feed_diffs
@@ -80,22 +80,24 @@ def implied_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def builtin_gas_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builtin gas traced to the contracts that really caused it."""
-    return builtins.own_builtin_gas(Feeds(spark, data_dir).traces())
+    return builtin_use.own_builtin_gas(Feeds(spark, data_dir).calls())
 
 
 def builtin_usage_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly use and gas of each builtin, exposing those that the price list misses."""
-    return builtins.monthly_builtin_mix(Feeds(spark, data_dir).transactions())
+    return builtin_use.monthly_builtin_mix(Feeds(spark, data_dir).transactions())
 
 
 def call_tree_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call forest: every call linked to its parent."""
-    return calls.tree_links(Feeds(spark, data_dir).calls())
+    feeds = Feeds(spark, data_dir)
+    return calls.tree_links(feeds.calls(), feeds.blocks_fit)
 
 
 def trace_path_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's place in its block when calls are ordered by path, parents first."""
-    return calls.path_positions(Feeds(spark, data_dir).calls())
+    feeds = Feeds(spark, data_dir)
+    return calls.path_positions(feeds.calls(), feeds.blocks_fit)
 
 
 def phase_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,22 +107,26 @@ def phase_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_contract_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which applications cause each contract's work."""
-    return calls.steps_by_entry_contract(Feeds(spark, data_dir).calls())
+    feeds = Feeds(spark, data_dir)
+    return calls.steps_by_entry_contract(feeds.calls(), feeds.blocks_fit)
 
 
 def call_stack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All call trees folded into steps per chain of functions, for a flame graph."""
-    return calls.folded_stacks(Feeds(spark, data_dir).calls())
+    feeds = Feeds(spark, data_dir)
+    return calls.folded_stacks(feeds.calls(), feeds.blocks_fit)
 
 
 def reentrant_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that re-enter a contract still running higher up in the same tree."""
-    return calls.reentries(Feeds(spark, data_dir).calls())
+    feeds = Feeds(spark, data_dir)
+    return calls.reentries(feeds.calls(), feeds.blocks_fit)
 
 
 def call_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's root and depth, and the size, height and contracts of its subtree."""
-    return calls.subtree_sizes(Feeds(spark, data_dir).calls())
+    feeds = Feeds(spark, data_dir)
+    return calls.subtree_sizes(feeds.calls(), feeds.blocks_fit)
 
 
 def sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.ordering import with_position
-from tollbook.operators.skew import join_skewed, with_group_totals
+from tollbook.skew import join_skewed, with_group_totals
 from tollbook.sources.scratch import materialize
 
 MIN_USERS = 5

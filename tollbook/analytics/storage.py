@@ -7,7 +7,7 @@ from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import utc_month
 from tollbook.operators.storage import SLOT, distinct_updates, listed_entries, slot_writes
 
-HISTORY_CHUNK_BLOCKS = 4096
+HISTORY_CHUNK_BLOCKS = 100_000
 HEAVY_ONE_IN = 1000
 SKETCH_CELLS = 2**14
 
@@ -19,19 +19,21 @@ def slot_versions(updates: DataFrame, chunk_blocks: int = HISTORY_CHUNK_BLOCKS)
     Writes are collapsed within chunks of blocks first. Only a chunk's first and last version can
     run on into a neighbour, and only those two are collapsed again across chunks.
     """
+    chunk = f"block_number div {chunk_blocks} AS chunk"
     writes = slot_writes(updates).selectExpr(
         *SLOT,
-        f"block_number div {chunk_blocks} AS chunk",
+        chunk,
         "block_number AS from_block",
         "CAST(NULL AS bigint) AS to_block",
         "storage_value",
         "1L AS n_writes",
     )
-    in_chunks = _collapse(writes)
-    at_edge = F.expr("version = 1 OR to_block IS NULL")
-    # Inner versions are final. Each passes through the second step as a group of its own.
-    regrouped = in_chunks.withColumn("chunk", F.when(~at_edge, F.col("from_block")))
-    return _collapse(regrouped).select(*SLOT, "from_block", "to_block", "storage_value", "n_writes")
+    versions = _collapse(writes)
+    if updates.selectExpr(chunk).distinct().count() > 1:
+        at_edge = F.expr("version = 1 OR to_block IS NULL")
+        # Inner versions are final. Each passes through the second step as a group of its own.
+        versions = _collapse(versions.withColumn("chunk", F.when(~at_edge, F.col("from_block"))))
+    return versions.select(*SLOT, "from_block", "to_block", "storage_value", "n_writes")
 
 
 def unchanged_writes(versions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import stable_sum, wei_to_eth
 from tollbook.operators.attribution import total_fee
-from tollbook.operators.skew import join_skewed, with_group_totals
+from tollbook.skew import join_skewed, with_group_totals
 from tollbook.sources.scratch import materialize, materialize_measured
 
 SETTLING_SWEEPS = 2

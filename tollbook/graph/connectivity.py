@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.graph.edges import NumberedGraph, send
-from tollbook.operators.skew import join_skewed
+from tollbook.skew import join_skewed
 from tollbook.sources.scratch import materialize, materialize_measured
 
 HOPS_PER_PASS = 4

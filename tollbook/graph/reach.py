@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.graph.edges import send
 from tollbook.operators.names import known_names
-from tollbook.operators.skew import join_skewed
+from tollbook.skew import join_skewed
 from tollbook.sources.scratch import materialize, materialize_measured
 
 HOPS_PER_PASS = 4

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import wei_to_eth
 from tollbook.operators.attribution import total_fee
-from tollbook.operators.skew import with_group_totals
 from tollbook.plans.rewards import REWARD_RATE
-from tollbook.sources.scratch import materialize_measured
+from tollbook.skew import join_skewed, with_group_totals
+from tollbook.sources.scratch import materialize, materialize_measured
 
 REVIEW_THRESHOLD = 0.4
 # Imagined first-time senders added to every contract, so that a few calls cannot look staged.
@@ -28,10 +28,10 @@ def farming_scores(
     visits: DataFrame, contract_fees: DataFrame, threshold: float = REVIEW_THRESHOLD
 ) -> DataFrame:
     """Each used contract's marks, ``farming_score``, ``needs_review`` and the reward at stake."""
-    pairs = visits.groupBy("contract", "user").agg(F.count("*").alias("sent"))
-    pairs, widest = materialize_measured(
-        with_group_totals(pairs, ["contract"], {"audience": F.count("*")}), F.max("audience")
-    )
+    pairs = materialize(visits.groupBy("contract", "user").agg(F.count("*").alias("sent")))
+    audiences = pairs.groupBy("contract").agg(F.count("*").alias("audience"))
+    audiences, widest = materialize_measured(audiences, F.max("audience"))
+    pairs = join_skewed(pairs, audiences, ["contract"])
     travelled = with_group_totals(pairs, ["user"], {"widest_seen": F.max("audience")})
     seclusion = 1 - F.zeroifnull(F.try_divide(F.log("widest_seen"), F.log(F.lit(widest))))
 

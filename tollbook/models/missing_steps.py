@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.paths import links_to_top, short_path
-from tollbook.operators.calltree import climb, with_own_usage
-from tollbook.operators.skew import join_skewed, with_group_totals
+from tollbook.operators.calltree import NODE_KEY, climb, with_own_usage
+from tollbook.skew import join_skewed, large, with_group_totals
 from tollbook.sources.schemas import CALL_KEY
 from tollbook.sources.scratch import materialize_measured
 
@@ -34,12 +34,12 @@ def impute_steps(calls: DataFrame) -> DataFrame:
 
     rated = join_skewed(calls, typical, ["kind", "routine"]).select(*CALL_KEY, "typical")
     subtrees = (
-        climb(rated, "trace_id", links_to_top("trace_id"))
-        .groupBy("block_number", "node")
+        climb(rated, links_to_top("trace_id"))
+        .groupBy(*NODE_KEY)
         .agg(F.sum("typical").alias("predicted_steps"))
     )
     asked = calls.where("data_split != 'train'").withColumn("node", short_path("trace_id"))
-    return asked.join(subtrees, ["block_number", "node"]).select(
+    return asked.join(large(subtrees), NODE_KEY).select(
         *CALL_KEY, "data_split", "actual_steps", "predicted_steps"
     )
 

@@ -9,8 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.skew import join_skewed
 from tollbook.pricing import BUILTIN_GAS
+from tollbook.skew import join_skewed
 from tollbook.sources.scratch import materialize_measured
 
 TX_TYPES = ("DECLARE", "DEPLOY_ACCOUNT", "L1_HANDLER")

@@ -2,6 +2,7 @@
 
 All functions take one row per call, keyed by ``block_number`` and ``trace_id``. They group and
 join by call, never by block or transaction, so a block or tree of any size can be spread out.
+Calls that are already partitioned by block, because ``blocks_fit`` tasks, are not shuffled again.
 """
 
 from collections.abc import Mapping
@@ -18,10 +19,10 @@ from tollbook.functions.paths import (
     segment_count,
     short_path,
 )
-from tollbook.operators.skew import join_skewed, large
+from tollbook.skew import large, with_group_totals
 from tollbook.sources.schemas import CALL_KEY
 
-PARENT_KEY = ["block_number", "_parent"]
+NODE_KEY = ["block_number", "node"]
 
 
 def execution_calls(calls: DataFrame) -> DataFrame:
@@ -66,56 +67,55 @@ def with_child_count(calls: DataFrame) -> DataFrame:
     return balanced.withColumn("n_children", 1 - F.col("_one")).drop("_one")
 
 
-def with_parent(rows: DataFrame, calls: DataFrame, *columns: str) -> DataFrame:
-    """Give ``rows`` the ``parent_id`` found in ``calls``, and a ``parent_<column>`` per column.
+def with_parent(calls: DataFrame, column: str, blocks_fit: bool = False) -> DataFrame:
+    """Add ``parent_<column>``, the parent's value in a column that is never null.
 
-    They are null for roots: top calls, validation and fee calls, and calls whose parent was lost.
+    It is null for roots: top calls, validation and fee calls, and calls whose parent was lost.
     """
-    parents = calls.select(
-        "block_number",
-        F.col("trace_id").alias("_parent"),
-        F.col("trace_id").alias("parent_id"),
-        *(F.col(column).alias(f"parent_{column}") for column in columns),
-    )
-    children = rows.withColumn("_parent", parent_path("trace_id"))
-    return join_skewed(children, large(parents), PARENT_KEY, "left").drop("_parent")
+    name = f"parent_{column}"
+    # Each call offers its value under its own id, and asks for a value under its parent's.
+    places = F.array("trace_id", F.coalesce(parent_path("trace_id"), "trace_id"))
+    both = calls.select("*", F.posexplode(places).alias("_asks", "node"))
+    offered = F.first(F.when(F.col("_asks") == 0, F.col(column)), ignorenulls=True)
+    answered = with_group_totals(both, NODE_KEY, {name: offered}, blocks_fit).where("_asks = 1")
+    if_child = F.when(expects_parent("trace_id"), F.col(name))
+    return answered.select(*calls.columns, if_child.alias(name))
 
 
-def climb(rows: DataFrame, path: str, max_links: Column) -> DataFrame:
-    """Repeat each row for the call at ``path`` and for the ``max_links`` calls above it.
+def climb(calls: DataFrame, max_links: Column) -> DataFrame:
+    """Repeat each call for itself and for each of the ``max_links`` paths above it.
 
-    ``links`` counts up from 0 and ``node`` is that call's ``short_path``. There is at most one
-    row per segment and its key has a bounded size, so the result grows with the input's bytes.
+    ``links`` counts up from 0, and ``node``, the ``short_path`` reached, replaces ``trace_id``.
+    That is at most one row of bounded size per segment, so the result grows with the input's bytes.
     """
-    rungs = rows.withColumn("_segments", segment_count(path)).withColumn(
+    rungs = calls.withColumn("_segments", segment_count("trace_id")).withColumn(
         "links", F.explode(F.sequence(F.lit(0), max_links))
     )
-    above = rungs.withColumn("node", path_prefix(path, F.col("_segments") - F.col("links")))
-    return above.withColumn("node", short_path("node")).drop("_segments", path)
+    above = rungs.withColumn("node", path_prefix("trace_id", F.expr("_segments - links")))
+    return above.withColumn("node", short_path("node")).drop("_segments", "trace_id")
 
 
-def with_ancestry(rows: DataFrame, calls: DataFrame, value: Column) -> DataFrame:
-    """Give ``rows`` their ``ancestry``: the ``value`` of all ``calls`` above, parent first.
+def with_ancestry(calls: DataFrame, value: Column, blocks_fit: bool = False) -> DataFrame:
+    """Add ``ancestry``: the non-null ``value`` of every call above, from the parent to the root.
 
     The list is empty for a root and stops where a call was lost. A path names all its ancestors,
-    so they are fetched in one join, once per parent, and no list is longer than its path.
+    so they are all looked up in one step, and no list is longer than its path.
     """
-    parents = calls.where(expects_parent("trace_id")).select(
-        "block_number", parent_path("trace_id").alias("path")
+    carried = [name for name in calls.columns if name not in CALL_KEY]
+    tagged = calls.withColumns(
+        {"_id": F.col("trace_id"), "_call": short_path("trace_id"), "_value": value}
     )
-    parents = parents.distinct().withColumn("_parent", short_path("path"))
-    nodes = calls.select("block_number", short_path("trace_id").alias("node"), value.alias("value"))
-    wanted = climb(parents, "path", links_to_top("path"))
-
-    found = F.sort_array(F.collect_list(F.struct("links", "value")))
-    unbroken = F.filter(found, lambda ancestor, index: ancestor["links"] == index)
-    chains = (
-        join_skewed(wanted, large(nodes), ["block_number", "node"])
-        .groupBy(*PARENT_KEY)
-        .agg(unbroken["value"].alias("ancestry"))
+    rungs = climb(tagged, links_to_top("trace_id")).withColumns(
+        {name: F.expr(f"IF(links = 0, `{name}`, NULL)") for name in [*carried, "_id", "_value"]}
     )
-
-    children = rows.withColumn("_parent", parent_path("trace_id"))
-    children = children.withColumn("_parent", short_path("_parent"))
-    traced = join_skewed(children, large(chains), PARENT_KEY, "left").drop("_parent")
-    return traced.withColumn("ancestry", F.coalesce("ancestry", F.array()))
+    offered = {"_found": F.first("_value", ignorenulls=True)}
+    present = with_group_totals(rungs, NODE_KEY, offered, blocks_fit).where("_found IS NOT NULL")
+
+    ancestors = F.expr("sort_array(collect_list(IF(links > 0, struct(links, _found), NULL)))")
+    unbroken = F.filter(ancestors, lambda ancestor, index: ancestor["links"] == index + 1)
+    traced = present.groupBy("block_number", "_call").agg(
+        F.expr("first(_id, true) AS trace_id"),
+        *(F.expr(f"first(`{name}`, true) AS `{name}`") for name in carried),
+        unbroken["_found"].alias("ancestry"),
+    )
+    return traced.drop("_call")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
-from tollbook.operators.skew import drop_copies
+from tollbook.skew import drop_copies
 
 SLOT = ["contract", "storage_key"]
 

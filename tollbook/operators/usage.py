@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
-from tollbook.operators.skew import join_skewed, large, with_group_totals
+from tollbook.skew import join_skewed, large, with_group_totals
 
 USAGE_KEY = ["block_number", "contract"]
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.skew import join_skewed
 from tollbook.operators.storage import SLOT, slot_writes, usable_updates
+from tollbook.skew import join_skewed
 from tollbook.sources.tables import Table
 from tollbook.sources.warehouse import Warehouse
 

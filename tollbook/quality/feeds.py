@@ -83,11 +83,11 @@ def dead_letter_table(warehouse: Warehouse) -> Table:
     )
 
 
-def tree_defects(calls: DataFrame) -> DataFrame:
+def tree_defects(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     """One row per call and ``defect`` that distorts attribution."""
     canonical = calls.withColumns({c: canonical_address(c) for c in ("caller", "contract")})
-    linked = with_parent(exclusive_steps(canonical), canonical, "contract")
-    has_parent = F.col("parent_id").isNotNull()
+    linked = with_parent(exclusive_steps(canonical), "contract", blocks_fit)
+    has_parent = F.col("parent_contract").isNotNull()
     defects = {
         "null_steps": F.col("n_steps").isNull(),
         "negative_steps": F.col("individual_steps") < 0,

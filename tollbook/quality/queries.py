@@ -44,7 +44,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_tree_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls with null or negative steps, a lost parent, or a caller other than their parent."""
-    return feed_checks.tree_defects(Feeds(spark, data_dir).calls())
+    feeds = Feeds(spark, data_dir)
+    return feed_checks.tree_defects(feeds.calls(), feeds.blocks_fit)
 
 
 def address_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.blocks import NO_BLOCKS, BlockRange
-from tollbook.operators.skew import drop_copies, groups_fit_tasks
+from tollbook.skew import drop_copies, groups_fit_tasks
 from tollbook.sources.schemas import CALL_KEY, FEED_SCHEMAS, UPDATE_OUTLINES
 
 FILES_PER_BATCH = 1000

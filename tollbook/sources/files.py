@@ -5,6 +5,7 @@ They go through Hadoop's file system layer, so they work wherever the cluster ke
 
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,9 @@ class Files:
         self._path = self._hadoop.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
+        if is_instance_of(self._gateway, self._system, self._hadoop.ChecksumFileSystem):
+            # A hidden checksum beside a published file would make it unreadable once edited.
+            self._system = self._system.getRawFileSystem()
 
     def names(self, folder: str, prefix: str) -> list[str]:
         """The sorted names in ``folder`` that start with ``prefix``; none if it is absent."""

@@ -4,7 +4,7 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.sources.files import Files
@@ -40,10 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-    """``materialize``, and take one aggregate of the rows in the same pass (0 for null)."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.zeroifnull(measure).alias("measure")))
-    return stored, observation.get["measure"]
+    """``materialize``, and take one aggregate of the stored rows (0 for null)."""
+    # An Observation would save this small job, but in Spark 4.1 it leaves the session unable to
+    # serialise two-class ML models.
+    stored = materialize(rows)
+    return stored, stored.agg(F.zeroifnull(measure)).first()[0]
 
 
 @cache

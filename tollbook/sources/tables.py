@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.blocks import BlockRange
-from tollbook.operators.skew import drop_copies, join_skewed
+from tollbook.skew import drop_copies, join_skewed
 from tollbook.sources.files import Files
 
 PARTITION = "part"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.functions.dates import micros, micros_between
-from tollbook.operators.skew import join_skewed
 from tollbook.operators.storage import usable_updates
 from tollbook.session import in_parallel
+from tollbook.skew import join_skewed
 from tollbook.sources.feeds import FeedStreams
 from tollbook.sources.tables import BlockTable
 from tollbook.sources.warehouse import Warehouse
