@@ -80,8 +80,8 @@ def test_every_pagerank_score_is_within_a_percent(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_nearest_named_contract(spark):
-    graph = tangle()
+@pytest.mark.parametrize("graph", [tangle(), long_paths()], ids=["tangle", "long paths"])
+def test_nearest_named_contract(spark, graph):
     named = {"0x3": "Three", "0x11": "Seventeen", "0x64": "Head", "0xd2": "Left", "0xd3": "Right"}
     lines = [("0x003", "ERROR"), ("0x5", ""), ("0x6", None), ("0xffff", "Absent")]
     lines += [*((address.replace("x", "x00"), name) for address, name in named.items())]

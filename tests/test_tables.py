@@ -156,7 +156,22 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def session_without_shared_folder(master):
+    """A stand-in, as a real session's settings are fixed once it has started."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session_without_shared_folder("yarn"))
+
+
+def test_a_local_session_gets_one_folder_of_its_own():
+    session = session_without_shared_folder("local[2]")
+    folder = shared_folder(session)
+    assert Path(folder).is_dir()
+    assert shared_folder(session) == folder

@@ -26,7 +26,7 @@ from tollbook.operators.calltree import (
     with_parent,
 )
 from tollbook.operators.ordering import with_position
-from tollbook.skew import large, with_group_totals
+from tollbook.skew import no_broadcast, with_group_totals
 from tollbook.sources.schemas import CALL_KEY
 
 ENTRY_SEGMENTS = 3
@@ -146,7 +146,7 @@ def subtree_sizes(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     )
     nodes = calls.select(*CALL_KEY, short_path("trace_id").alias("node"))
     root = path_prefix("trace_id", segment_count("trace_id") - F.col("call_depth"))
-    return nodes.join(large(subtrees), NODE_KEY).select(
+    return nodes.join(no_broadcast(subtrees), NODE_KEY).select(
         *CALL_KEY,
         root.alias("root_id"),
         "call_depth",

@@ -16,8 +16,8 @@ from tollbook.operators.names import UNNAMED, first_names, is_usable_name
 from tollbook.operators.ordering import with_position
 from tollbook.operators.storage import usable_updates
 from tollbook.operators.usage import diff_usage, merge_usage
-from tollbook.pricing import GasPrices
-from tollbook.skew import join_skewed, large, with_group_totals
+from tollbook.pricing import DEFAULT_PRICES, GasPrices
+from tollbook.skew import join_skewed, no_broadcast, with_group_totals
 from tollbook.sources.scratch import materialize, materialize_measured
 
 SCENARIOS = tuple(
@@ -128,7 +128,9 @@ def fees_in_stateless_blocks(attribution: Attribution, updates: DataFrame) -> Da
     return totals.where("n_stateless_blocks > 0").withColumn("at_risk_share", share)
 
 
-def fees_by_function(steps: DataFrame, diffs: DataFrame, charges: DataFrame) -> DataFrame:
+def fees_by_function(
+    steps: DataFrame, diffs: DataFrame, charges: DataFrame, prices: GasPrices = DEFAULT_PRICES
+) -> DataFrame:
     """Calls, own steps and compute fees per contract and function."""
     # Stored, because both the block totals and the result are drawn from it.
     per_block = materialize(
@@ -141,10 +143,10 @@ def fees_by_function(steps: DataFrame, diffs: DataFrame, charges: DataFrame) ->
         )
     )
     usage = merge_usage(per_block, diff_usage(diffs))
-    attribution = Attribution(usage, metered_blocks(charges))
+    blocks = Attribution(usage, metered_blocks(charges)).blocks()
     return (
-        join_skewed(per_block, attribution.blocks(), ["block_number"], "left")
-        .withColumn("l2_fee", F.expr(FeeFormulas(attribution.prices).l2_fee))
+        join_skewed(per_block, blocks, ["block_number"], "left")
+        .withColumn("l2_fee", F.expr(FeeFormulas(prices).l2_fee))
         .groupBy("contract", "function")
         .agg(
             F.sum("n_calls").alias("n_calls"),
@@ -168,7 +170,7 @@ def fees_by_transaction_steps(
     paid = transactions.where("actual_fee IS NOT NULL").select(*key, "actual_fee")
     totalled = with_group_totals(weights, key, {"total_weight": F.sum("weight")}, blocks_fit)
     return (
-        join_skewed(totalled, large(paid), key)
+        join_skewed(totalled, no_broadcast(paid), key)
         .withColumn("amount", F.expr("double(actual_fee) * (weight / total_weight)"))
         .groupBy("contract")
         .agg(F.count("*").alias("n_transactions"), stable_sum("amount").alias("fee_wei"))

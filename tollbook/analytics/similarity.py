@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.ordering import with_position
-from tollbook.skew import join_skewed, with_group_totals
+from tollbook.skew import join_skewed, no_broadcast, with_group_totals
 from tollbook.sources.scratch import materialize
 
 MIN_USERS = 5
@@ -36,7 +36,7 @@ def similar_user_sets(
     large_users = members.selectExpr("contract AS large", "user")
     to_check = join_skewed(small_users, candidates, ["small"])
     shared = (
-        join_skewed(to_check, large_users, ["large", "user"], "left_semi")
+        join_skewed(to_check, no_broadcast(large_users), ["large", "user"], "left_semi")
         .groupBy("small", "large", "small_size", "large_size")
         .agg(F.count("*").alias("n_shared"))
     )
@@ -89,7 +89,7 @@ def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     small_size, large_size = F.col("small_size"), F.col("large_size")
     overlap = _overlap_needed(small_size, large_size, threshold)
     # The join's output outgrows its inputs, so it is shuffled by tile even when they are small.
-    matches = smaller.join(larger.hint("merge"), ["user", "tile"]).where(
+    matches = smaller.join(no_broadcast(larger), ["user", "tile"]).where(
         (F.struct(small_size, "small") < F.struct(large_size, "large"))
         & (small_size >= overlap)
         & (F.col("small_at") <= _prefix_length(small_size, overlap))

@@ -1,5 +1,7 @@
 """Suggest an owner for unnamed contracts: the nearest named contract that calls them."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,31 +11,45 @@ from tollbook.skew import join_skewed
 from tollbook.sources.scratch import materialize, materialize_measured
 
 HOPS_PER_PASS = 4
+# The passes after which a search that is still going doubles its leaps.
+LEAPING_PASSES = range(3, 30)
 
 
 def nearest_named(edges: DataFrame, names: DataFrame) -> DataFrame:
     """Every contract that a named one reaches: the fewest ``hops``, from whom, and their name.
 
-    This is a breadth-first search from all named contracts at once, ties going to the smallest
-    address. Each pass starts only from the contracts that the last one reached at its far end.
+    Distances spread from all named contracts at once until none improves, ties going to the
+    smallest address. If that drags on, routes that leap 2, 4, 8 and more hops are added, so
+    that a long chain of calls takes only logarithmically many passes.
     """
-    edges = materialize(edges.select("caller", "callee"))
-    contracts = edges.select(F.explode(F.array("caller", "callee")).alias("node")).distinct()
-    routes = materialize(edges.toDF("src", "dst").union(contracts.select("node", "node")))
-    owners = known_names(names).withColumnRenamed("contract", "named_contract")
+    arcs = materialize(edges.selectExpr("caller AS src", "callee AS dst", "1 AS length"))
+    contracts = arcs.selectExpr("explode(array(src, dst)) AS node").distinct()
+    routes = materialize(arcs.union(contracts.selectExpr("node", "node", "0")))
+    leaps = arcs.groupBy("dst", "length").agg(F.min("src").alias("src"))
 
-    starts = owners.selectExpr("named_contract AS node", "0 AS hops", "named_contract")
-    reached, n_open = materialize_measured(starts.join(contracts, "node"), F.count("*"))
-    frontier, depth = reached, 0
-    best = F.expr("min(struct(hops + int(src != dst) AS hops, named_contract)) AS best")
-    while n_open:
+    owners = known_names(names).withColumnRenamed("contract", "named_contract")
+    nearest = owners.selectExpr(
+        "named_contract AS node", "struct(0 AS hops, named_contract) AS best"
+    )
+    best = "min(struct(best.hops + length AS hops, best.named_contract))"
+    improved = f"{best} IS DISTINCT FROM first(best) FILTER (WHERE length = 0)"
+    relax = F.expr(best).alias("best"), F.expr(improved).alias("improved")
+    for passes in count(1):
         for _ in range(HOPS_PER_PASS):
-            frontier = send(frontier, routes, best).select("node", "best.*")
-        depth += HOPS_PER_PASS
-        at_far_end = F.col("hops") == depth
-        unseen = frontier.join(reached, "node", "left_anti")
-        unseen, n_open = materialize_measured(unseen, F.count_if(at_far_end))
-        reached, frontier = reached.union(unseen), unseen.where(at_far_end)
-
-    named = join_skewed(reached, owners, ["named_contract"])
+            nearest = send(nearest, routes, *relax)
+        nearest, n_improved = materialize_measured(nearest, F.count_if("improved"))
+        if not n_improved:
+            break
+        if passes in LEAPING_PASSES:
+            leaps = materialize(_doubled(leaps))
+            routes = routes.unionByName(leaps)
+
+    named = join_skewed(nearest.select("node", "best.*"), owners, ["named_contract"])
     return named.selectExpr("node AS contract", "hops", "named_contract", "names")
+
+
+def _doubled(leaps: DataFrame) -> DataFrame:
+    """Extend the one leap into each contract backwards by the leap into its start."""
+    earlier = leaps.selectExpr("dst AS src", "src AS start", "length AS earlier_length")
+    joined = join_skewed(leaps, earlier, ["src"]).where("start != dst")
+    return joined.selectExpr("start AS src", "dst", "earlier_length + length AS length")

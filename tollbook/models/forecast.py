@@ -1,13 +1,14 @@
 """Forecast daily fees, overall and per contract, to budget the next payout.
 
 The chain's total is smoothed exponentially around a weekly rhythm, with freak days cut down so
-that one absurd fee does not inflate a month. Single contracts are too sparse for that. Each gets
-its recent mean share of the total instead, so the contracts always add up to the whole.
+that one absurd fee does not inflate a month. How fast to forget is chosen by replaying the past.
+Single contracts are too sparse for that. Each gets its recent mean share of the total instead,
+so the contracts always add up to the whole.
 """
 
-from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +19,15 @@ from tollbook.operators.attribution import Attribution
 from tollbook.sources.scratch import materialize
 
 HORIZON_DAYS = 30
-HALF_LIFE_DAYS = 14
-# A day counts as at most this many times the median day.
-FREAK_FACTOR = 3
+LEVEL_HALF_LIVES = (2, 4, 7, 14, 28)
+SHARE_HALF_LIFE = 14
+# A day counts as at most this many times more, or less, than the days around it.
+FREAK_FACTOR = 2
 # Imagined average days added to every weekday, so that a short history has little rhythm.
-RHYTHM_PRIOR_DAYS = 2
+RHYTHM_PRIOR_DAYS = 1
 BAND = (0.1, 0.9)
-
-
-@dataclass(frozen=True)
-class TotalModel:
-    """The chain's daily ``level``, its weekday ``rhythm``, and how far a day strays from both."""
-
-    level: float
-    rhythm: dict[int, float]
-    band: tuple[float, float]
-
-    def expected(self, day: date) -> float:
-        """The fees expected on ``day``."""
-        return self.level * self.rhythm.get(day.weekday(), 1.0)
+FORECAST_SCHEMA = """scope string, contract string, forecast_date date,
+    forecast_eth double, low_eth double, high_eth double"""
 
 
 def daily_contract_fees(attribution: Attribution, headers: DataFrame) -> DataFrame:
@@ -50,51 +41,60 @@ def daily_contract_fees(attribution: Attribution, headers: DataFrame) -> DataFra
 def forecast_fees(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """``forecast_eth`` for each of the ``horizon`` days after those of ``daily_contract_fees``.
 
-    Rows of ``scope`` ``total`` have no contract, and a band (``low_eth``, ``high_eth``) that held
-    four in five of the past days. Rows of ``scope`` ``contract`` have no band.
+    Rows of ``scope`` ``total`` have no contract, and a band (``low_eth``, ``high_eth``) that would
+    have held four in five past forecasts. Rows of ``scope`` ``contract`` have no band.
     """
     daily = materialize(daily)
     # One row per calendar day, however much data there is.
     totals = dict(daily.groupBy("fee_date").agg(F.sum("fee_eth")).collect())
-    history = pd.Series(totals, dtype=float).sort_index()
-    last_day = max(totals, default=date.today())
-    recency = _recency(history, last_day)
-    model = _fit_total(history, recency)
-
-    weighted_share = F.col("fee_eth") * _by_date(recency / history)[F.col("fee_date")]
-    shares = daily.rollup("contract").agg(F.sum(weighted_share).alias("share"))
-    days = [last_day + timedelta(days=ahead) for ahead in range(1, horizon + 1)]
-    expected = _by_date(pd.Series({day: model.expected(day) for day in days}))
+    if not totals:
+        return daily.sparkSession.createDataFrame([], FORECAST_SCHEMA).limit(0)
+    history = pd.Series(totals).sort_index()
+    outlook = forecast_total(history, horizon)
+
+    ages = np.array([(history.index[-1] - day).days for day in history.index])
+    recency = 0.5 ** (ages / SHARE_HALF_LIFE)
+    weight = _by_date(recency / recency.sum() / history, "fee_date")
+    shares = daily.rollup("contract").agg(F.sum(F.col("fee_eth") * weight).alias("share"))
+
     is_total = F.col("contract").isNull()
-    low, high = (F.when(is_total, F.col("total") * factor) for factor in model.band)
-    return shares.select("*", F.explode(expected).alias("forecast_date", "total")).select(
+    return shares.withColumn("forecast_date", F.explode(F.lit(list(outlook.index)))).select(
         F.when(is_total, "total").otherwise("contract").alias("scope"),
         "contract",
         "forecast_date",
-        (F.col("share") * F.col("total")).alias("forecast_eth"),
-        low.alias("low_eth"),
-        high.alias("high_eth"),
+        (F.col("share") * _by_date(outlook["expected"], "forecast_date")).alias("forecast_eth"),
+        F.when(is_total, _by_date(outlook["low"], "forecast_date")).alias("low_eth"),
+        F.when(is_total, _by_date(outlook["high"], "forecast_date")).alias("high_eth"),
     )
 
 
-def _recency(history: pd.Series, last_day: date) -> pd.Series:
-    """A weight per day that halves with every half-life of age. The weights add up to 1."""
-    ages = pd.Series({day: (last_day - day).days for day in history.index}, dtype=float)
-    weights = 0.5 ** (ages / HALF_LIFE_DAYS)
-    return weights / weights.sum()
+def forecast_total(history: pd.Series, horizon: int) -> pd.DataFrame:
+    """The ``expected``, ``low`` and ``high`` total of coming days, from positive totals by date."""
+    logs = np.log(history.set_axis(pd.DatetimeIndex(history.index)).asfreq("D"))
+    around = logs.rolling(7, center=True, min_periods=1).median()
+    swing = (logs - around).clip(-np.log(FREAK_FACTOR), np.log(FREAK_FACTOR))
+    by_weekday = swing.groupby(logs.index.weekday)
+    rhythm = by_weekday.sum() / (by_weekday.count() + RHYTHM_PRIOR_DAYS)
+    rhythm = rhythm.reindex(range(7), fill_value=0.0).to_numpy()
+    past_rhythm = rhythm[logs.index.weekday]
+
+    def misses(level: pd.Series) -> pd.Series:
+        """By how much every past day's forecast missed each of the days after it."""
+        ahead = (logs - past_rhythm - level.shift(days) for days in range(1, horizon + 1))
+        return pd.concat(ahead)
 
+    tamed = around + swing - past_rhythm
+    levels = (tamed.ewm(halflife=days).mean() for days in LEVEL_HALF_LIVES)
+    level = min(levels, key=lambda candidate: misses(candidate).abs().mean())
+    low, high = misses(level).quantile(BAND).fillna(0.0)
 
-def _fit_total(history: pd.Series, recency: pd.Series) -> TotalModel:
-    tamed = history.clip(upper=FREAK_FACTOR * history.median())
-    weekdays = history.index.to_series().map(date.weekday)
-    relative = (tamed / tamed.mean()).groupby(weekdays)
-    rhythm = (relative.sum() + RHYTHM_PRIOR_DAYS) / (relative.count() + RHYTHM_PRIOR_DAYS)
-    level = float((recency * tamed / weekdays.map(rhythm)).sum())
-    low, high = (history / (level * weekdays.map(rhythm))).quantile(BAND)
-    return TotalModel(level, rhythm.to_dict(), (low, high))
+    days = [history.index[-1] + timedelta(days=ahead) for ahead in range(1, horizon + 1)]
+    centre = level.iloc[-1] + rhythm[[day.weekday() for day in days]]
+    bounds = {"expected": centre, "low": centre + min(low, 0), "high": centre + max(high, 0)}
+    return np.exp(pd.DataFrame(bounds, index=days))
 
 
-def _by_date(values: pd.Series) -> Column:
-    """A constant map from date to double."""
+def _by_date(values: pd.Series, date_column: str) -> Column:
+    """Look a date column up in a series that has one value per day."""
     pairs = ", ".join(f"DATE '{day}', {value!r}D" for day, value in values.items())
-    return F.expr(f"map({pairs})").cast("map<date, double>")
+    return F.expr(f"map({pairs})[{date_column}]")

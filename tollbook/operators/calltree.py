@@ -19,7 +19,7 @@ from tollbook.functions.paths import (
     segment_count,
     short_path,
 )
-from tollbook.skew import large, with_group_totals
+from tollbook.skew import no_broadcast, with_group_totals
 from tollbook.sources.schemas import CALL_KEY
 
 NODE_KEY = ["block_number", "node"]
@@ -34,7 +34,7 @@ def child_totals(calls: DataFrame, *totals: Column) -> DataFrame:
     """Aggregate calls under the key of their parent, whether or not that call is present."""
     children = calls.where(expects_parent("trace_id"))
     families = children.groupBy("block_number", parent_path("trace_id").alias("trace_id"))
-    return large(families.agg(*totals))
+    return no_broadcast(families.agg(*totals))
 
 
 def with_own_usage(calls: DataFrame, measures: Mapping[str, str]) -> DataFrame:

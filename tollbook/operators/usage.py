@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
-from tollbook.skew import join_skewed, large, with_group_totals
+from tollbook.skew import join_skewed, no_broadcast, with_group_totals
 
 USAGE_KEY = ["block_number", "contract"]
 
@@ -72,7 +72,7 @@ def usage_with_totals(
     """Put the block's totals beside each row, and join its charges."""
     if blocks_fit:
         totalled = with_group_totals(usage, ["block_number"], _totals(), groups_fit=True)
-        return totalled.join(large(charges), "block_number", how)
+        return totalled.join(no_broadcast(charges), "block_number", how)
     per_block = block_totals(usage).join(charges, "block_number", how)
     return join_skewed(usage, per_block, ["block_number"])
 

@@ -32,7 +32,7 @@ def drop_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*others).select(*columns) if others else rows.distinct()
 
 
-def large(rows: DataFrame) -> DataFrame:
+def no_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the feeds, so that the join never broadcasts.
 
     Spark judges a side by its compressed files, which can be a small part of its size in memory.

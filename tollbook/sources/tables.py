@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.blocks import BlockRange
-from tollbook.skew import drop_copies, join_skewed
+from tollbook.skew import drop_copies, join_skewed, no_broadcast
 from tollbook.sources.files import Files
 
 PARTITION = "part"
@@ -144,7 +144,8 @@ class Table:
         """Add one row for each key that the table lacks, so that repeating a load is harmless."""
         unseen = drop_copies(rows, keys)
         if self.version().folders:
-            unseen = unseen.join(self.read(self.partitions_of(rows)), keys, "left_anti")
+            stored = self.read(self.partitions_of(rows))
+            unseen = unseen.join(no_broadcast(stored), keys, "left_anti")
         self.append(unseen)
 
     def replace(
