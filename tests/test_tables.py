@@ -14,6 +14,7 @@ from tests.support.faults import stopped_before_commit
 from tollbook import BlockRange, Warehouse
 from tollbook.sources import tables
 from tollbook.sources.csv_files import read_csv, write_csv_file, write_csv_folder
+from tollbook.sources.files import Files
 from tollbook.sources.scratch import materialize, shared_folder
 
 
@@ -133,6 +134,19 @@ def test_a_csv_file_is_replaced_by_a_rerun(spark, tmp_path):
         assert read_csv(spark, path, "row_id long, id long").count() == size
 
 
+def test_a_file_is_replaced_where_a_plain_rename_refuses(spark, tmp_path):
+    draft, target = tmp_path / "draft", tmp_path / "target"
+    draft.write_text("new")
+    target.write_text("old")
+    files = Files(spark, str(tmp_path))
+    real = files._system
+    files._system = SimpleNamespace(
+        rename=lambda *_: False, getUri=real.getUri, getConf=real.getConf
+    )
+    files.publish_over(str(draft), str(target))
+    assert target.read_text() == "new"
+
+
 def test_a_published_file_can_be_edited_by_hand(spark, tmp_path):
     rows = spark.range(1).selectExpr("id AS row_id", "'Old' AS names")
     path = Path(write_csv_file(rows, str(tmp_path), "names.csv"))
