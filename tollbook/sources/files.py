@@ -32,6 +32,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
