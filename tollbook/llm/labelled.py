@@ -15,11 +15,8 @@ from tollbook.sources.scratch import materialize
 class SampleBound:
     """A fit sees at most this many labelled documents, and this many bytes of their texts."""
 
-    max_rows: int = 10_000
-    max_bytes: int = 32 << 20
-
-
-DEFAULT_BOUND = SampleBound()
+    max_rows: int
+    max_bytes: int
 
 
 def fold(n_folds: int) -> Column:

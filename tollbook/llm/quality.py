@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 
 from tollbook.llm.arrays import flat_bytes, mix, run_heads, sorted_set
 from tollbook.llm.corpus import per_text, text_slices
-from tollbook.llm.labelled import DEFAULT_BOUND, SampleBound, sigmoid, training_sample
+from tollbook.llm.labelled import SampleBound, sigmoid, training_sample
 from tollbook.llm.nbsvm import decision_values, fit_nbsvm
 from tollbook.llm.words import BLANKS, RunHashes, Words
 
+DEFAULT_BOUND = SampleBound(max_rows=5000, max_bytes=32 << 20)
 FEATURE_BITS = 21
 WORD_NGRAMS = (1, 2)
 SHAPE_NGRAMS = (1, 2, 3, 4, 6)

@@ -30,7 +30,10 @@ LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.5
 WEIGHT_DECAY = 1e-4
 # Chance seldom ties a bucket to one class by more than this many standard deviations.
-NOISE_DEVIATIONS = 3.0
+NOISE_DEVIATIONS = 3.5
+# Buckets that are met this often start at random, so that filters can tell them apart.
+COMMON_COUNT = 20
+INITIAL_SPREAD = 0.2
 
 
 class Passages:
@@ -70,7 +73,7 @@ def predict(network: dict, texts: pa.Array) -> np.ndarray:
 def train(texts: pa.Array, labels: np.ndarray) -> dict:
     """Fit a network by gradient descent on the cross-entropy; the same input gives the same one."""
     random = np.random.default_rng(0)
-    network = initial_network(_leanings(texts, labels), random)
+    network = initial_network(_bucket_counts(texts, labels), random)
     batches = [
         (Passages(texts[at : at + BATCH_TEXTS]), labels[at : at + BATCH_TEXTS])
         for at in range(0, len(labels), BATCH_TEXTS)
@@ -97,10 +100,12 @@ def train(texts: pa.Array, labels: np.ndarray) -> dict:
     return network
 
 
-def initial_network(leanings: np.ndarray, random: np.random.Generator) -> dict:
-    """An untrained network. It scores every text 0.5."""
+def initial_network(counts: np.ndarray, random: np.random.Generator) -> dict:
+    """An untrained network, given each bucket's count in both classes. It scores every text 0.5."""
     embeddings = np.zeros((N_BUCKETS, DIMENSIONS), np.float32)
-    embeddings[:, 0] = leanings
+    common = np.flatnonzero(counts.sum(axis=0) >= COMMON_COUNT)
+    embeddings[common] = random.normal(0, INITIAL_SPREAD, (len(common), DIMENSIONS))
+    embeddings[:, 0] = _leanings(counts)
     filters = random.normal(0, 0.1, (MAX_WIDTH, DIMENSIONS, len(FILTER_WIDTHS)))
     filters[0, 0] += 0.5
     return {
@@ -166,20 +171,24 @@ def _read_out(network: dict, passages: Passages, peaks: np.ndarray) -> tuple[np.
     return active, pooled, sigmoid(pooled @ network["output"] + network["bias"])
 
 
-def _leanings(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+def _bucket_counts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """How often each class has each bucket. A text's different words count, but not its repeats."""
+    counts = np.zeros((2, N_BUCKETS))
+    for rows in text_slices(texts):
+        passages = Passages(texts[rows])
+        n_words = passages.buckets.shape[1]
+        pairs = (passages.text_of[:, None] * n_words + passages.words)[passages.words < n_words]
+        text_of, words = np.divmod(sorted_set(pairs), max(n_words, 1))
+        np.add.at(counts, (labels[rows][text_of], passages.buckets[:, words]), 1)
+    return counts
+
+
+def _leanings(counts: np.ndarray) -> np.ndarray:
     """How far beyond chance each bucket leans to class 1.
 
     Max pooling passes a gradient only to the winning word. Started from nothing, it would seldom
     hit the few telling words of a long text; started from these values, it does so at once.
     """
-    counts = np.zeros((2, N_BUCKETS))
-    for rows in text_slices(texts):
-        passages = Passages(texts[rows])
-        is_word = passages.words < passages.buckets.shape[1]
-        text_of = np.repeat(passages.text_of, is_word.sum(axis=1))
-        buckets = passages.buckets[:, passages.words[is_word]]
-        pairs = sorted_set((text_of * N_BUCKETS + buckets).ravel())
-        np.add.at(counts, (labels[rows][pairs // N_BUCKETS], pairs % N_BUCKETS), 1)
     expected = counts.sum(axis=0) * (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     surprise = 2 * (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
     deviations = np.sqrt(np.maximum(surprise, 0)) * (counts[1] > expected[1])

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.llm.corpus import keyed_texts, per_text
-from tollbook.llm.labelled import DEFAULT_BOUND, SampleBound, known_labels, training_sample
+from tollbook.llm.labelled import SampleBound, known_labels, training_sample
 from tollbook.llm.text_cnn import predict, train
 from tollbook.skew import join_skewed
 from tollbook.sources.scratch import materialize
 
+DEFAULT_BOUND = SampleBound(max_rows=10_000, max_bytes=32 << 20)
 DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 100
 MIN_TOXIC_EXAMPLES = 5
