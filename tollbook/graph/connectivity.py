@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tollbook.graph.edges import NumberedGraph, send
 from tollbook.skew import join_skewed
-from tollbook.sources.scratch import materialize, materialize_measured
+from tollbook.sources.scratch import Passes, materialize, materialize_measured
 
 HOPS_PER_PASS = 4
 
@@ -53,6 +53,7 @@ def extreme_sources(arcs: DataFrame) -> DataFrame:
     widened = F.expr(
         "max(high) - min(low) > max(high - low) FILTER (WHERE src = dst) AS widened"
     )
+    passes = Passes()
     while True:
         shortcuts = found.selectExpr(
             "explode(array_distinct(array(node, low, high))) AS src", "node AS dst"
@@ -60,7 +61,7 @@ def extreme_sources(arcs: DataFrame) -> DataFrame:
         routes = arcs.union(shortcuts)
         for _ in range(HOPS_PER_PASS):
             found = send(found, routes, *extremes, widened)
-        found, n_widened = materialize_measured(found, F.count_if("widened"))
+        found, n_widened = passes.store_measured(found, F.count_if("widened"))
         if not n_widened:
             return found.drop("widened")
 

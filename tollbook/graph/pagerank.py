@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbook.graph.edges import NumberedGraph, send
 from tollbook.skew import join_skewed, with_group_totals
-from tollbook.sources.scratch import materialize, materialize_measured
+from tollbook.sources.scratch import Passes, materialize, materialize_measured
 
 DAMPING = 0.85
 TOLERANCE = 0.01
@@ -52,9 +52,10 @@ def _walk(state: DataFrame, routes: DataFrame, shortfall: float) -> DataFrame:
     walkers = F.sum(F.col("walkers") * F.col("p"))
     visits = F.expr("max(visits) FILTER (WHERE src = dst)") + walkers
     growth = F.max(F.col("walkers") / (F.col("visits") - F.col("walkers")))
+    passes = Passes()
     for hops in count(1 + HOPS_PER_PASS, HOPS_PER_PASS):
         for _ in range(HOPS_PER_PASS):
             state = send(state, routes, walkers.alias("walkers"), visits.alias("visits"))
-        state, largest_growth = materialize_measured(state, growth)
+        state, largest_growth = passes.store_measured(state, growth)
         if hops * largest_growth <= shortfall:
             return state

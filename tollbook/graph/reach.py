@@ -1,25 +1,21 @@
 """Suggest an owner for unnamed contracts: the nearest named contract that calls them."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.graph.edges import send
 from tollbook.operators.names import known_names
 from tollbook.skew import join_skewed
-from tollbook.sources.scratch import materialize, materialize_measured
+from tollbook.sources.scratch import Passes, materialize
 
 HOPS_PER_PASS = 4
-# The passes after which a search that is still going doubles its leaps.
-LEAPING_PASSES = range(3, 30)
 
 
 def nearest_named(edges: DataFrame, names: DataFrame) -> DataFrame:
     """Every contract that a named one reaches: the fewest ``hops``, from whom, and their name.
 
     Distances spread from all named contracts at once until none improves, ties going to the
-    smallest address. If that drags on, routes that leap 2, 4, 8 and more hops are added, so
+    smallest address. Each pass adds routes that leap twice as many hops as the last, so
     that a long chain of calls takes only logarithmically many passes.
     """
     arcs = materialize(edges.selectExpr("caller AS src", "callee AS dst", "1 AS length"))
@@ -34,15 +30,15 @@ def nearest_named(edges: DataFrame, names: DataFrame) -> DataFrame:
     best = "min(struct(best.hops + length AS hops, best.named_contract))"
     improved = f"{best} IS DISTINCT FROM first(best) FILTER (WHERE length = 0)"
     relax = F.expr(best).alias("best"), F.expr(improved).alias("improved")
-    for passes in count(1):
+    passes = Passes()
+    while True:
         for _ in range(HOPS_PER_PASS):
             nearest = send(nearest, routes, *relax)
-        nearest, n_improved = materialize_measured(nearest, F.count_if("improved"))
+        nearest, n_improved = passes.store_measured(nearest, F.count_if("improved"))
         if not n_improved:
             break
-        if passes in LEAPING_PASSES:
-            leaps = materialize(_doubled(leaps))
-            routes = routes.unionByName(leaps)
+        leaps = materialize(_doubled(leaps))
+        routes = routes.unionByName(leaps)
 
     named = join_skewed(nearest.select("node", "best.*"), owners, ["named_contract"])
     return named.selectExpr("node AS contract", "hops", "named_contract", "names")
@@ -52,4 +48,6 @@ def _doubled(leaps: DataFrame) -> DataFrame:
     """Extend the one leap into each contract backwards by the leap into its start."""
     earlier = leaps.selectExpr("dst AS src", "src AS start", "length AS earlier_length")
     joined = join_skewed(leaps, earlier, ["src"]).where("start != dst")
-    return joined.selectExpr("start AS src", "dst", "earlier_length + length AS length")
+    # Leaps around a cycle double for ever; they are shortcuts only, so overflowing ones can go.
+    doubled = joined.selectExpr("start AS src", "dst", "earlier_length + length AS length")
+    return doubled.where(F.col("length") < 2**30)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def build_session(
@@ -46,8 +48,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     otherwise each become a file of whatever is written from it.
     """
     settings = rows.sparkSession.conf
-    settings.set(ADAPT_CACHED_PLANS, settings.get(ADAPT_CACHED_PLANS, "true"))
-    rows.persist()
+    with _SETTINGS_LOCK:
+        is_unset = settings.get(ADAPT_CACHED_PLANS, None) is None
+        if is_unset:
+            settings.set(ADAPT_CACHED_PLANS, "true")
+        try:
+            rows.persist()
+        finally:
+            if is_unset:
+                settings.unset(ADAPT_CACHED_PLANS)
     try:
         yield rows
     finally:

@@ -3,6 +3,8 @@
 They go through Hadoop's file system layer, so they work wherever the cluster keeps its data.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
@@ -76,3 +78,10 @@ class Files:
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def borrowed_folder(self, parent: str) -> Iterator[str]:
+        """A ``temporary_folder`` that goes away already at the end of the ``with`` block."""
+        folder = self.temporary_folder(parent)
+        yield folder
+        self._system.delete(self._path(folder), True)

@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections import deque
+from contextlib import ExitStack
 from functools import cache
 from uuid import uuid4
 
@@ -34,9 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     copy can be pruned by column and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = f"{_working_folder(spark, shared_folder(spark))}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _working_folder(spark, shared_folder(spark)))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
@@ -44,7 +44,40 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, f
     # An Observation would save this small job, but in Spark 4.1 it leaves the session unable to
     # serialise two-class ML models.
     stored = materialize(rows)
-    return stored, stored.agg(F.zeroifnull(measure)).first()[0]
+    return stored, _measured(stored, measure)
+
+
+class Passes:
+    """Stores the successive states of an iteration, and frees all but the last ``keep``."""
+
+    def __init__(self, keep: int = 1) -> None:
+        self._keep = keep
+        self._held: deque[ExitStack] = deque()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next state."""
+        spark, hold = rows.sparkSession, ExitStack()
+        parent = _working_folder(spark, shared_folder(spark))
+        stored = _stored(rows, hold.enter_context(Files(spark, parent).borrowed_folder(parent)))
+        self._held.append(hold)
+        if len(self._held) > self._keep:
+            self._held.popleft().close()
+        return stored
+
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+        """``materialize_measured`` the next state."""
+        stored = self.store(rows)
+        return stored, _measured(stored, measure)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured(rows: DataFrame, measure: Column) -> float:
+    return rows.agg(F.zeroifnull(measure)).first()[0]
 
 
 @cache
