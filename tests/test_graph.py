@@ -7,7 +7,8 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support.compare import rows_of
+from tests.support.compare import defined_rows, rows_of
+from tollbook.graph import queries
 from tollbook.graph.communities import communities, fees_by_community
 from tollbook.graph.connectivity import components, cycle_groups
 from tollbook.graph.pagerank import pagerank
@@ -65,18 +66,19 @@ def test_cycle_groups(spark, graph):
     assert rows_of(cycle_groups(frame_of(spark, graph))) == expected
 
 
-def test_every_pagerank_score_is_within_a_percent(spark):
-    graph = tangle()
+def exact_pagerank(graph):
     nodes = sorted(distances(graph))
     calls = np.zeros((len(nodes), len(nodes)))
     for (a, b), n_calls in graph.items():
         calls[nodes.index(a), nodes.index(b)] = n_calls
     calls[calls.sum(axis=1) == 0] = 1
     walk = 0.85 * calls / calls.sum(axis=1, keepdims=True) + 0.15 / len(nodes)
-    expected = dict(zip(nodes, np.linalg.matrix_power(walk, 1024)[0], strict=True))
+    return dict(zip(nodes, np.linalg.matrix_power(walk, 1024)[0], strict=True))
+
 
-    scores = dict(pagerank(frame_of(spark, graph)).collect())
-    assert scores == pytest.approx(expected, rel=0.01)
+def test_every_pagerank_score_is_within_a_percent(spark):
+    scores = dict(pagerank(frame_of(spark, tangle())).collect())
+    assert scores == pytest.approx(exact_pagerank(tangle()), rel=0.01)
     assert sum(scores.values()) == pytest.approx(1)
 
 
@@ -120,3 +122,64 @@ def test_fees_add_up_by_community(spark):
         ("0xb", 3, 1.0, 4.0, "0xa", 3.0),
         ("0xd", 2, 1.0, 0.0, "0xd", 0.0),
     ]
+
+
+def test_islands_stay_whole_beside_one_very_heavy_edge(spark):
+    rng = random.Random(6)
+    islands = [[hex(1000 * island + n) for n in range(60)] for island in range(1, 6)]
+    graph = {pair: 1 for island in islands for pair in pairwise(island)}
+    graph |= {tuple(rng.sample(island, 2)): 1 for island in islands for _ in range(60)}
+    found = communities(frame_of(spark, graph | {("0x1", "0x2"): 100_000}))
+    assert rows_of(found.groupBy("community").count(), "count") == [(2,), *[(60,)] * 5]
+
+
+@pytest.fixture(scope="module")
+def small_dir(sample_dir):
+    return sample_dir.replace("sf0.01", "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def real_graph(small_dir):
+    edges = defined_rows("call_graph_edges", small_dir)
+    return {(edge["caller"], edge["callee"]): edge["n_calls"] for edge in edges}
+
+
+def test_connectivity_queries_on_real_calls(spark, small_dir, real_graph):
+    reach = distances(real_graph)
+    linked = distances([*real_graph, *((b, a) for a, b in real_graph)])
+    cycles = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
+    assert rows_of(queries.contract_components(spark, small_dir)) == sorted(
+        (node, min(group), len(group)) for node, group in linked.items()
+    )
+    assert rows_of(queries.contract_call_cycles(spark, small_dir)) == sorted(
+        (node, min(group), len(group)) for node, group in cycles.items() if len(group) > 1
+    )
+    named = reach.keys() & {row["contract"] for row in defined_rows("kept_names", small_dir)}
+    options = {node: [(reach[s][node], s) for s in named if node in reach[s]] for node in reach}
+    assert rows_of(queries.named_contract_reach(spark, small_dir).drop("names")) == sorted(
+        (node, *min(found)) for node, found in options.items() if found
+    )
+
+
+def test_pagerank_on_real_calls(spark, small_dir, real_graph):
+    scores = dict(queries.contract_pagerank(spark, small_dir).collect())
+    assert scores == pytest.approx(exact_pagerank(real_graph), rel=0.01)
+
+
+def test_no_single_move_improves_the_communities_of_real_calls(spark, small_dir, real_graph):
+    members = queries.contract_communities(spark, small_dir)
+    place = dict(rows_of(members, "contract", "community"))
+    ties, volume = defaultdict(Counter), Counter()
+    for pair, n_calls in real_graph.items():
+        for node, peer in (pair, pair[::-1]):
+            ties[node][place[peer]] += n_calls
+            volume[place[node]] += n_calls
+    total = volume.total()
+
+    def fit(node, community):
+        others = volume[community] - ties[node].total() * (community == place[node])
+        return ties[node][community] - ties[node].total() * others / total
+
+    assert all(fit(n, place[n]) >= fit(n, other) - 1e-9 for n in place for other in ties[n])
+    inside = sum(ties[node][place[node]] for node in place) / total
+    assert inside - sum((size / total) ** 2 for size in volume.values()) >= 0.7

@@ -3,25 +3,26 @@
 This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. Nodes join the
 neighbouring community that raises modularity most; communities then become the nodes of the
 next level. Modularity discounts the calls that chance would explain, so a token that everybody
-calls does not pull the whole chain into one group.
+calls does not pull the whole chain into one group. Sweeps and levels go on until no move helps.
 
 A level's ``links`` hold every tie in both directions, a loop at every node, and the ``degree``
 of ``src``. Its ``members`` hold each ``node``'s ``degree`` and ``community``.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import stable_sum, wei_to_eth
 from tollbook.operators.attribution import total_fee
 from tollbook.skew import join_skewed, with_group_totals
-from tollbook.sources.scratch import materialize, materialize_measured
+from tollbook.sources.scratch import Passes, materialize, materialize_measured
 
-SETTLING_SWEEPS = 2
 # A different fifth of the nodes sits out each sweep, so that neighbours don't swap for ever.
 RESTING_ONE_IN = 5
-# Levels go on while their first sweep moves this part of the graph's weight.
-MIN_MOVED_SHARE = 0.05
+# Gains below this part of a node's degree are rounding errors.
+ROUNDING = 1e-12
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -62,21 +63,18 @@ def fees_by_community(members: DataFrame, contract_fees: DataFrame) -> DataFrame
 
 
 def _partition(links: DataFrame, total: float) -> DataFrame:
-    """Coarsen level by level, then let single contracts correct their place once more."""
-    members, _ = _gather(links, total)
-    members = _settle(links, members, total)
+    """Coarsen until no two communities gain by merging, then let single contracts settle again."""
+    members, has_moved = _settle(links, _alone(links), total)
     level_links, level_members = links, members
-    while True:
+    while has_moved:
         merged = _ends_placed(level_links, level_members)
         level_links = _links(merged.selectExpr("src_in AS src", "dst_in AS dst", "weight"))
-        level_members, moved = _gather(level_links, total)
-        if moved <= MIN_MOVED_SHARE * total:
-            return _settle(links, members, total)
-        level_members = _settle(level_links, level_members, total)
+        level_members, has_moved = _settle(level_links, _alone(level_links), total)
         upward = level_members.selectExpr("node AS community", "community AS merged_into")
         members = join_skewed(members, upward, ["community"]).selectExpr(
             "node", "degree", "merged_into AS community"
         )
+    return _settle(links, materialize(members), total)[0]
 
 
 def _links(ties: DataFrame) -> DataFrame:
@@ -91,27 +89,43 @@ def _ends_placed(ties: DataFrame, members: DataFrame) -> DataFrame:
     return join_skewed(from_placed, places.toDF("dst", "dst_in"), ["dst"])
 
 
-def _gather(links: DataFrame, total: float) -> tuple[DataFrame, float]:
-    """A level's first sweep, and the weight it moved. Lone nodes may only join heavier ones."""
-    alone = links.where("src = dst").selectExpr("dst", "dst AS community", "degree AS volume")
-    heavier = F.expr("(volume, community) > (degree, src)")
-    moved = F.sum(F.when(F.col("node") != F.col("community"), F.col("degree")))
-    return materialize_measured(_sweep(links, alone, total, heavier), moved)
+def _alone(links: DataFrame) -> DataFrame:
+    return links.where("src = dst").selectExpr("src AS node", "degree", "src AS community")
+
+
+def _settle(links: DataFrame, members: DataFrame, total: float) -> tuple[DataFrame, bool]:
+    """Move nodes until none can raise modularity by moving; also tell whether any did.
+
+    Moves made at once can spoil each other. A sweep that does not raise modularity is therefore
+    done again with only those moves that share no community, whose gains simply add up.
+    """
+    passes = Passes(keep=2)
+
+    def survey(placed: DataFrame) -> tuple[DataFrame, float, int]:
+        options = passes.store(_options(links, placed, total))
+        return options, *options.agg(F.sum("fit"), F.count_if("restless")).first()
 
+    options, fit, n_restless = survey(members)
+    for sweep in count():
+        if not n_restless:
+            return options.select("node", "degree", "community"), sweep > 0
+        awake = F.pmod(F.xxhash64("node", F.lit(sweep)), RESTING_ONE_IN) != 0
+        # Of two lone nodes that want each other, the lighter goes and the heavier waits.
+        eager = F.when(F.col("is_alone"), F.col("joins_heavier")).otherwise(awake)
+        tried = survey(_moved(options, eager))
+        if tried[1] <= fit + ROUNDING * total:
+            tried = survey(_independent_moves(options))
+        options, fit, n_restless = tried
 
-def _settle(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    for sweep in range(SETTLING_SWEEPS):
-        sized = with_group_totals(members, ["community"], {"volume": F.sum("degree")})
-        places = sized.selectExpr("node AS dst", "community", "volume")
-        awake = F.pmod(F.xxhash64("src", "degree"), RESTING_ONE_IN) != sweep % RESTING_ONE_IN
-        members = materialize(_sweep(links, places, total, awake))
-    return members
 
+def _options(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Each node's ``fit`` in its community, and its ``gain`` by moving to the best ``target``.
 
-def _sweep(links: DataFrame, places: DataFrame, total: float, may_move: Column) -> DataFrame:
-    """Put each node in the best of its own community and those that ``may_move`` allows."""
-    options = (
-        join_skewed(links, places, ["dst"])
+    The sum of all fits differs from the modularity only by constants.
+    """
+    sized = with_group_totals(members, ["community"], {"volume": F.sum("degree")})
+    choices = (
+        join_skewed(links, sized.selectExpr("node AS dst", "community", "volume"), ["dst"])
         .groupBy("src", "degree", "community", "volume")
         .agg(
             F.expr("sum(IF(src = dst, 0, weight)) AS weight"),
@@ -119,9 +133,33 @@ def _sweep(links: DataFrame, places: DataFrame, total: float, may_move: Column)
         )
     )
     others = F.expr("volume - IF(is_own, degree, 0)")
-    gain = F.col("weight") - F.col("degree") * F.try_divide(others, F.lit(total))
+    fit = F.col("weight") - F.col("degree") * F.try_divide(others, F.lit(total))
+    choice = F.struct(fit.alias("fit"), "is_own", "volume", "community")
     return (
-        options.where(F.col("is_own") | may_move)
-        .groupBy(F.col("src").alias("node"), "degree")
-        .agg(F.max_by("community", F.struct(gain, "is_own", "community")).alias("community"))
+        choices.groupBy(F.col("src").alias("node"), "degree")
+        .agg(F.max(choice).alias("best"), F.max(F.when(F.col("is_own"), choice)).alias("own"))
+        .selectExpr(
+            "node",
+            "degree",
+            "own.community",
+            "own.fit",
+            "best.community AS target",
+            "best.fit - own.fit AS gain",
+            f"best.fit - own.fit > {ROUNDING} * degree AS restless",
+            "own.volume = degree AS is_alone",
+            "(best.volume, best.community) > (own.volume, own.community) AS joins_heavier",
+        )
     )
+
+
+def _moved(options: DataFrame, may_move: Column) -> DataFrame:
+    place = F.when(F.col("restless") & may_move, F.col("target")).otherwise(F.col("community"))
+    return options.select("node", "degree", place.alias("community"))
+
+
+def _independent_moves(options: DataFrame) -> DataFrame:
+    """Make each move that gains the most of all that touch its source or its target."""
+    ends = options.where("restless").withColumn("end", F.explode(F.array("community", "target")))
+    winners = ends.groupBy("end").agg(F.max_by("node", F.struct("gain", "node")).alias("node"))
+    wins = winners.groupBy("node").count()
+    return materialize(_moved(options.join(wins, "node", "left"), F.col("count") == 2))
