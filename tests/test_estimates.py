@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_as_defined, defined_rows, rows_of
+from tests.support.rows import diff, update
 from tollbook import Feeds
 from tollbook.analytics import estimates, queries, users
 from tollbook.analytics.similarity import similar_user_sets
-from tollbook.analytics.storage import slot_versions
+from tollbook.analytics.storage import slot_versions, unchanged_writes
 from tollbook.operators.charges import block_charges, metered_blocks
 from tollbook.operators.storage import usable_updates
 
@@ -101,3 +102,13 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, threshold):
 def test_slot_history_does_not_depend_on_the_chunks(spark, awkward_dir, chunk_blocks):
     updates = usable_updates(Feeds(spark, awkward_dir).state_updates()).orderBy(F.rand(1))
     assert_as_defined(slot_versions(updates, chunk_blocks), "storage_slot_history", awkward_dir)
+
+
+@pytest.mark.parametrize("chunk_blocks", [1, 2, 1000])
+def test_every_billed_entry_that_changes_nothing_is_redundant(feeds_of, chunk_blocks):
+    padded = update(1, diff("0xa", *[("0x1", "0x7")] * 100), diff("0xb", (None, "0x1")))
+    later = [update(2, diff("0x0A", ("0x1", "0x7"), ("0x1", None)))]
+    later += [update(5, diff("0xa", ("0x1", None), ("0x1", "0x7"), ("0x2", None)))]
+    updates = feeds_of(state_updates=[padded, padded, *later]).state_updates()
+    counts = rows_of(unchanged_writes(updates, chunk_blocks), "contract", "n_writes", "n_redundant")
+    assert counts == [("0xa", 105, 101), ("0xb", 1, 0)]

@@ -1,11 +1,17 @@
 """How contracts use their storage slots. ``updates`` stands for usable state updates."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import utc_month
-from tollbook.operators.storage import SLOT, distinct_updates, listed_entries, slot_writes
+from tollbook.operators.storage import (
+    SLOT,
+    distinct_updates,
+    listed_entries,
+    slot_writes,
+    storage_diff_counts,
+)
 
 HISTORY_CHUNK_BLOCKS = 100_000
 HEAVY_ONE_IN = 1000
@@ -19,28 +25,51 @@ def slot_versions(updates: DataFrame, chunk_blocks: int = HISTORY_CHUNK_BLOCKS)
     Writes are collapsed within chunks of blocks first. Only a chunk's first and last version can
     run on into a neighbour, and only those two are collapsed again across chunks.
     """
-    chunk = f"block_number div {chunk_blocks} AS chunk"
     writes = slot_writes(updates).selectExpr(
         *SLOT,
-        chunk,
+        f"block_number div {chunk_blocks} AS chunk",
         "block_number AS from_block",
         "CAST(NULL AS bigint) AS to_block",
         "storage_value",
         "1L AS n_writes",
     )
-    versions = _collapse(writes)
-    if updates.selectExpr(chunk).distinct().count() > 1:
-        at_edge = F.expr("version = 1 OR to_block IS NULL")
-        # Inner versions are final. Each passes through the second step as a group of its own.
-        versions = _collapse(versions.withColumn("chunk", F.when(~at_edge, F.col("from_block"))))
+    # Inner versions are final. Each passes through the second step as a group of its own.
+    regrouped = F.when(F.expr("version > 1 AND to_block IS NOT NULL"), F.col("from_block"))
+    versions = _collapse(_collapse(writes).withColumn("chunk", regrouped))
     return versions.select(*SLOT, "from_block", "to_block", "storage_value", "n_writes")
 
 
-def unchanged_writes(versions: DataFrame) -> DataFrame:
-    """Per contract, the writes among ``slot_versions`` that left a slot's value as it was."""
-    totals = versions.groupBy("contract").agg(
-        F.sum("n_writes").alias("n_writes"), F.expr("sum(n_writes - 1) AS n_redundant")
+def unchanged_writes(updates: DataFrame, chunk_blocks: int = HISTORY_CHUNK_BLOCKS) -> DataFrame:
+    """Per contract, the entries that earn fees, and those that left their slot's value as it was.
+
+    Every listed entry counts, also one that repeats another of its block. Entries are compared
+    within chunks of blocks, and then each chunk's first with the last of the chunk before.
+    """
+
+    def repeats(value: str, previous: str, order: WindowSpec) -> Column:
+        same = F.col(value).eqNullSafe(F.lag(previous).over(order))
+        return (same & (F.row_number().over(order) > 1)).cast("long")
+
+    entries = listed_entries(distinct_updates(updates)).selectExpr(
+        "*", f"block_number div {chunk_blocks} AS chunk", "struct(block_number, listed_at) AS at"
+    )
+    in_chunk = Window.partitionBy(*SLOT, "chunk").orderBy("block_number", "listed_at")
+    across = Window.partitionBy(*SLOT).orderBy("chunk")
+    redundant = (
+        entries.withColumn("repeats", repeats("storage_value", "storage_value", in_chunk))
+        .groupBy(*SLOT, "chunk")
+        .agg(
+            F.sum("repeats").alias("inside"),
+            F.min_by("storage_value", "at").alias("first_value"),
+            F.max_by("storage_value", "at").alias("last_value"),
+        )
+        .withColumn("repeats", F.col("inside") + repeats("first_value", "last_value", across))
+        .groupBy("contract")
+        .agg(F.sum("repeats").alias("n_redundant"))
     )
+    billed = storage_diff_counts(updates).groupBy("contract")
+    totals = billed.agg(F.sum("updates_per_block").alias("n_writes"))
+    totals = totals.join(redundant, "contract", "left").fillna(0, "n_redundant")
     return totals.withColumn("redundant_share", F.col("n_redundant") / F.col("n_writes"))
 
 
