@@ -4,18 +4,23 @@ from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import defined_rows, rows_of
+from tests.support.rows import call
 from tollbook import Feeds
-from tollbook.models import queries
+from tollbook.models import calibration, queries
 from tollbook.models.calibration import fit_weights
 from tollbook.models.categories import predict_categories
-from tollbook.models.forecast import forecast_fees
+from tollbook.models.clusters import cluster_contracts
+from tollbook.models.farming import farming_scores
+from tollbook.models.forecast import daily_contract_fees, forecast_fees, forecast_total
 from tollbook.models.missing_steps import impute_steps
 from tollbook.models.transaction_fees import predict_fees
-from tollbook.operators.attribution import feed_diffs
+from tollbook.operators.attribution import Attribution, feed_diffs
+from tollbook.sources.warehouse import CONTRACT_FEES
 
 
 def least_possible_error(points):
@@ -128,7 +133,7 @@ def test_two_categories_are_learned_from_odd_rows(spark, awkward_dir):
 def test_only_training_labels_are_ever_predicted(spark, awkward_dir, labels, predicted):
     feeds = Feeds(spark, awkward_dir)
     labelled = spark.createDataFrame(labels, "contract string, category string")
-    rows = predict_categories(feeds.calls(), feed_diffs(feeds), labelled).collect()
+    rows = predict_categories(feeds.traces(), feed_diffs(feeds), labelled).collect()
     assert {row.predicted_category for row in rows} == {predicted}
 
 
@@ -179,3 +184,75 @@ def test_the_forecast_follows_the_weekly_rhythm_and_shrugs_off_a_freak_day(spark
     assert np.mean([abs(parts[key] / fee - 1) for key, fee in fees.items() if key in parts]) < 0.12
     actual = totals.index.map(lambda day: fees[day, "0xa"] + fees[day, "0xb"])
     assert ((totals.low_eth <= actual) & (actual <= totals.high_eth)).mean() >= 0.6
+
+
+def test_calibration_never_returns_unproven_weights(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "MAX_PASSES", 1)
+    points = np.random.default_rng(0).lognormal(0, 2, (40, 3))
+    frame = spark.range(1).select(F.explode(F.lit(points.tolist())).alias("x"))
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        fit_weights(frame, np.array([0.01, 1, 1024]))
+
+
+def test_clustering_goes_on_until_enough_contracts_have_settled(spark):
+    usage = spark.range(150).selectExpr(
+        "id AS contract", "10000 + id * id % 97 AS steps_per_contract", "0 AS diffs_per_contract"
+    )
+    rows = cluster_contracts(usage, settled_share=1).toPandas()
+    points = np.log1p(rows.own_steps)
+    means = points.groupby(rows.cluster_id).mean()
+    nearest = means.index[np.abs(points.values[:, None] - means.values).argmin(axis=1)]
+    assert list(nearest) == list(rows.cluster_id)
+
+
+def test_a_category_is_learned_from_rare_function_names(feeds_of):
+    common = [(hex(0x9000 + n), f"common{k}") for n in range(50) for k in range(60)]
+    kinds = {hex(n): ("game", "oracle")[n // 16 % 2] for n in range(16, 112)}
+    served = common + [(contract, f"only_{kind}") for contract, kind in kinds.items()]
+    feeds = feeds_of(
+        traces=[call(f"1_{n}", 10, c, function=name) for n, (c, name) in enumerate(served)],
+        contract_labels=[{"contract": c, "category": kind} for c, kind in kinds.items()],
+    )
+    predicted = queries.contract_category_prediction(feeds.spark, feeds.root)
+    rows = predicted.where("data_split = 'test'")
+    assert set(rows_of(rows, "category", "predicted_category")) == {(k, k) for k in kinds.values()}
+
+
+def test_a_few_calls_for_cover_do_not_hide_a_ring(spark):
+    ring = [f"ring{n}" for n in range(5)]
+    sent = [("farm", user) for user in ring for _ in range(200)]
+    sent += [("token", user) for user in [*ring, *map(str, range(2000))]]
+    visits = spark.createDataFrame(
+        [(str(n), *visit) for n, visit in enumerate(sent)],
+        "tx_hash string, contract string, user string",
+    )
+    scores = farming_scores(visits, spark.createDataFrame([], CONTRACT_FEES))
+    (_, farm), (_, token) = rows_of(scores, "contract", "farming_score")
+    assert farm > 0.85
+    assert token < 0.05
+
+
+def test_days_without_fees_are_forecast_as_such(spark):
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(84)]
+    past = [(day, "0xa", 1.0) for day in days if day.weekday() < 5] + [(days[-1], None, 0.0)]
+    daily = spark.createDataFrame(past, "fee_date date, contract string, fee_eth double")
+    totals = forecast_fees(daily, horizon=7).where("scope = 'total'")
+    week = rows_of(totals, "forecast_date", "forecast_eth", "low_eth", "high_eth")
+    assert week[0][0] == days[-1] + timedelta(days=1)
+    assert [row[1:] for row in week] == [pytest.approx((fee,) * 3) for fee in [1] * 5 + [0] * 2]
+
+
+def test_the_band_holds_about_four_in_five_held_out_days(spark, sample_dir):
+    feeds = Feeds(spark, sample_dir)
+    daily = daily_contract_fees(Attribution.of(feeds), feeds.headers())
+    totals = dict(daily.groupBy("fee_date").sum("fee_eth").collect())
+    history = pd.Series(totals).reindex(pd.date_range(min(totals), max(totals)).date, fill_value=0)
+    held = []
+    for known in range(35, len(history) - 14, 3):
+        outlook = forecast_total(history[:known], horizon=14)
+        held += list(history[outlook.index].between(outlook.low, outlook.high))
+    assert 0.7 <= np.mean(held) <= 0.9
+
+    forecast = queries.daily_fee_forecast(spark, sample_dir)
+    (_, parts), (_, whole) = rows_of(forecast.groupBy("scope").sum("forecast_eth"))
+    assert parts == pytest.approx(whole) == forecast_total(history, 30).expected.sum()

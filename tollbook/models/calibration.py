@@ -6,7 +6,6 @@ fit to the constant 1, which is solved by iteratively reweighted least squares.
 the blocks returns only a few sums.
 """
 
-import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 from tollbook.operators.attribution import BILLED_DIFFS, Attribution
 from tollbook.sources.scratch import materialize_measured
 
-log = logging.getLogger(__name__)
-
 WEIGHTS = ("gas_per_step", "builtin_factor", "gas_per_diff")
 RELATIVE_GAP = 0.015
 ABSOLUTE_GAP = 5e-5
@@ -64,7 +61,10 @@ def calibrate_weights(attribution: Attribution, headers: DataFrame) -> DataFrame
 
 
 def fit_weights(points: DataFrame, start: np.ndarray) -> np.ndarray:
-    """Minimise the mean of ``|1 - x . w|`` over ``w >= 0``, to within 1.5% of a proven floor."""
+    """Minimise the mean of ``|1 - x . w|`` over ``w >= 0``, to within 1.5% of a proven floor.
+
+    Weights without that proof are never returned: after ``MAX_PASSES`` this raises instead.
+    """
     best = _best_trial(points, [start], smoothing=0.1)
     floor = 0.0
     for _ in range(MAX_PASSES):
@@ -73,10 +73,8 @@ def fit_weights(points: DataFrame, start: np.ndarray) -> np.ndarray:
         best = _best_trial(points, candidates, 2 * (RELATIVE_GAP * best.error + ABSOLUTE_GAP))
         floor = max(floor, best.floor)
         if best.error <= floor * (1 + RELATIVE_GAP) + ABSOLUTE_GAP:
-            break
-    else:
-        log.warning("stopped at a mean error of %g; the best is at least %g", best.error, floor)
-    return best.weights
+            return best.weights
+    raise ArithmeticError(f"no convergence: mean error {best.error:g}, proven floor {floor:g}")
 
 
 def _residual(weights: Column) -> Column:

@@ -15,7 +15,8 @@ from tollbook.functions.paths import segment_count
 from tollbook.sources.scratch import materialize, materialize_measured
 
 TEST_ADDRESS_ENDINGS = ("0", "1", "2", "3")
-VOCABULARY_SIZE = 48
+# Every function name counts towards one of this many features, chosen by its hash.
+FUNCTION_FEATURES = 256
 FOREST = {"numTrees": 30, "maxDepth": 12, "featureSubsetStrategy": "onethird", "seed": 11}
 
 # Traits of a single call, whose means over a contract's calls are features.
@@ -66,15 +67,17 @@ def predict_categories(calls: DataFrame, diffs: DataFrame, labels: DataFrame) ->
 def behaviour(calls: DataFrame, diffs: DataFrame) -> DataFrame:
     """Each called contract with its ``features``, an array of a fixed length without nulls."""
     routes = materialize(_routes(calls))
-    served = [
-        F.sum(F.when(F.col("function").eqNullSafe(name), F.col("n")).otherwise(0))
-        for name in _vocabulary(routes)
-    ]
+    served = (
+        routes.groupBy("contract", F.pmod(F.hash("function"), FUNCTION_FEATURES).alias("feature"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy("contract")
+        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "n"))).alias("served"))
+    )
     received = routes.groupBy("contract").agg(
         F.sum("n").alias("n_calls"),
         F.count("caller").alias("n_routes"),
         (F.max("last_block") - F.min("first_block")).alias("lifetime"),
-        F.array(*map(F.sum, CALL_TRAITS), *served).alias("sums"),
+        F.array(*map(F.sum, CALL_TRAITS)).alias("sums"),
     )
     made = routes.groupBy(F.col("caller").alias("contract")).agg(F.sum("n").alias("n_made"))
     written = diffs.groupBy("contract").agg(
@@ -84,8 +87,11 @@ def behaviour(calls: DataFrame, diffs: DataFrame) -> DataFrame:
     amounts = ["n_calls", "n_routes", "lifetime", "burst"]
     amounts += [f"{count} / n_calls" for count in ("n_routes", "n_made", "n_updates")]
     sizes = F.array(*(F.expr(f"log1p(coalesce({amount}, 0))") for amount in amounts))
-    joined = received.join(made, "contract", "left").join(written, "contract", "left")
-    means = F.transform("sums", lambda total: total / F.col("n_calls"))
+    joined = received.join(served, "contract")
+    joined = joined.join(made, "contract", "left").join(written, "contract", "left")
+    features = F.sequence(F.lit(0), F.lit(FUNCTION_FEATURES - 1))
+    counts = F.transform(features, lambda i: F.coalesce(F.col("served")[i], F.lit(0.0)))
+    means = F.transform(F.concat("sums", counts), lambda total: total / F.col("n_calls"))
     return joined.select("contract", F.concat(sizes, means).alias("features"))
 
 
@@ -102,10 +108,3 @@ def _routes(calls: DataFrame) -> DataFrame:
             *(F.expr(f"sum(double({trait})) AS {name}") for name, trait in CALL_TRAITS.items()),
         )
     )
-
-
-def _vocabulary(routes: DataFrame) -> list[str | None]:
-    """The functions that the most contracts serve."""
-    reach = routes.groupBy("function").agg(F.count_distinct("contract").alias("n_contracts"))
-    commonest = reach.orderBy(F.desc("n_contracts"), "function").limit(VOCABULARY_SIZE)
-    return [row.function for row in commonest.collect()]

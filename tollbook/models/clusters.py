@@ -1,21 +1,26 @@
 """Group contracts by how often they are used and how much compute and storage they take."""
 
-import numpy as np
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.sources.scratch import materialize_measured
 
 N_CLUSTERS = 8
+SETTLED_SHARE = 0.99
 MEASURES = ("n_blocks", "own_steps", "n_updates")
 
 
-def cluster_contracts(usage: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFrame:
+def cluster_contracts(
+    usage: DataFrame, n_clusters: int = N_CLUSTERS, settled_share: float = SETTLED_SHARE
+) -> DataFrame:
     """Each contract's totals and its ``cluster_id``, by k-means on the totals' logarithms.
 
-    Clusters are numbered from the lightest use to the heaviest.
+    Clusters are numbered from the lightest use to the heaviest. The fit goes on until
+    ``settled_share`` of the contracts are nearest to the mean of their own cluster.
     """
     totals = usage.groupBy("contract").agg(
         F.count("*").alias("n_blocks"),
@@ -26,9 +31,25 @@ def cluster_contracts(usage: DataFrame, n_clusters: int = N_CLUSTERS) -> DataFra
     if not n_contracts:
         return totals.withColumn("cluster_id", F.lit(0))
 
-    point = F.array(*(F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES))
-    points = totals.withColumn("features", array_to_vector(point))
-    model = KMeans(k=n_clusters, maxIter=100, tol=0.01, seed=11).fit(points)
-    ranks = np.argsort(np.argsort([centre.sum() for centre in model.clusterCenters()]))
-    cluster = F.lit(ranks.tolist())[F.col("prediction")]
-    return model.transform(points).select(*totals.columns, cluster.alias("cluster_id"))
+    points = totals.withColumn("x", F.array(*(F.log1p(F.greatest(m, F.lit(0))) for m in MEASURES)))
+    rough = KMeans(k=n_clusters, tol=0.01, seed=11)
+    centres = rough.fit(points.withColumn("features", array_to_vector("x"))).clusterCenters()
+    while True:
+        numbered = dict(enumerate(sorted(centres, key=sum)))
+        placed = points.withColumn("cluster_id", _nearest(numbered))
+        mean = F.array(*(F.avg(F.col("x")[axis]) for axis in range(len(MEASURES))))
+        means = dict(placed.groupBy("cluster_id").agg(mean).collect())
+        n_settled = placed.where(F.col("cluster_id") == _nearest(means)).count()
+        if n_settled >= settled_share * n_contracts:
+            return placed.drop("x")
+        centres = means.values()
+
+
+def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
+    """The number of the centre that is closest to ``x``."""
+
+    def candidate(number: int) -> str:
+        squares = (f"pow(x[{axis}] - {float(at)!r}D, 2)" for axis, at in enumerate(centres[number]))
+        return f"named_struct('distance', {' + '.join(squares)}, 'number', {number})"
+
+    return F.expr(f"array_min(array({', '.join(map(candidate, centres))})).number")

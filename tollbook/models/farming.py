@@ -2,8 +2,8 @@
 
 No labels are used. Staged usage has two marks, each between 0 and 1:
 
-* ``isolation``: its senders never touch anything that many other people use. Real users sooner
-  or later move a common token or call an exchange.
+* ``isolation``: most of its senders' transactions touch nothing that many other people use. Real
+  users often move a common token or call an exchange; a few such calls for cover change little.
 * ``repetition``: the same few senders come back again and again.
 
 Either alone is innocent (a new collectible, a busy keeper), so the score is their geometric mean.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.amounts import wei_to_eth
 from tollbook.operators.attribution import total_fee
 from tollbook.plans.rewards import REWARD_RATE
-from tollbook.skew import join_skewed, with_group_totals
+from tollbook.skew import join_skewed
 from tollbook.sources.scratch import materialize, materialize_measured
 
 REVIEW_THRESHOLD = 0.4
@@ -28,18 +28,24 @@ def farming_scores(
     visits: DataFrame, contract_fees: DataFrame, threshold: float = REVIEW_THRESHOLD
 ) -> DataFrame:
     """Each used contract's marks, ``farming_score``, ``needs_review`` and the reward at stake."""
-    pairs = materialize(visits.groupBy("contract", "user").agg(F.count("*").alias("sent")))
+    visits = materialize(visits.select("tx_hash", "contract", "user"))
+    pairs = visits.groupBy("contract", "user").agg(F.count("*").alias("sent"))
     audiences = pairs.groupBy("contract").agg(F.count("*").alias("audience"))
     audiences, widest = materialize_measured(audiences, F.max("audience"))
-    pairs = join_skewed(pairs, audiences, ["contract"])
-    travelled = with_group_totals(pairs, ["user"], {"widest_seen": F.max("audience")})
-    seclusion = 1 - F.zeroifnull(F.try_divide(F.log("widest_seen"), F.log(F.lit(widest))))
+    seclusion = 1 - F.zeroifnull(F.try_divide(F.log(F.max("audience")), F.log(F.lit(widest))))
+    senders = (
+        join_skewed(visits, audiences, ["contract"])
+        .groupBy("user", "tx_hash")
+        .agg(seclusion.alias("seclusion"))
+        .groupBy("user")
+        .agg(F.avg("seclusion").alias("seclusion"))
+    )
 
     n_users, n_sent = F.count("*"), F.sum("sent")
-    marks = travelled.groupBy("contract").agg(
+    marks = join_skewed(pairs, senders, ["user"]).groupBy("contract").agg(
         n_users.alias("n_users"),
         n_sent.alias("n_transactions"),
-        (F.sum(seclusion * F.col("sent")) / n_sent).alias("isolation"),
+        (F.sum(F.col("seclusion") * F.col("sent")) / n_sent).alias("isolation"),
         ((n_sent - n_users) / (n_sent + BENEFIT_OF_DOUBT)).alias("repetition"),
     )
     score = F.sqrt(F.col("isolation") * F.col("repetition"))

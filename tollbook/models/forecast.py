@@ -1,7 +1,9 @@
 """Forecast daily fees, overall and per contract, to budget the next payout.
 
 The chain's total is smoothed exponentially around a weekly rhythm, with freak days cut down so
-that one absurd fee does not inflate a month. How fast to forget is chosen by replaying the past.
+that one absurd fee does not inflate a month. How fast to forget, and how wide the band is,
+come from forecasts made at every past day with only what was known then.
+
 Single contracts are too sparse for that. Each gets its recent mean share of the total instead,
 so the contracts always add up to the whole.
 """
@@ -21,41 +23,44 @@ from tollbook.sources.scratch import materialize
 HORIZON_DAYS = 30
 LEVEL_HALF_LIVES = (2, 4, 7, 14, 28)
 SHARE_HALF_LIFE = 14
-# A day counts as at most this many times more, or less, than the days around it.
+# A day counts as at most this many times the typical paying day around it.
 FREAK_FACTOR = 2
-# Imagined average days added to every weekday, so that a short history has little rhythm.
-RHYTHM_PRIOR_DAYS = 1
-BAND = (0.1, 0.9)
+BAND_SHARE = 0.8
 FORECAST_SCHEMA = """scope string, contract string, forecast_date date,
     forecast_eth double, low_eth double, high_eth double"""
 
 
 def daily_contract_fees(attribution: Attribution, headers: DataFrame) -> DataFrame:
-    """``fee_eth`` per ``fee_date`` and contract, wherever it is positive."""
+    """Positive ``fee_eth`` per ``fee_date`` and contract, and for every day a 0 without one."""
     calendar = headers.select("block_number", utc_date("block_time").alias("fee_date"))
     fee = wei_to_eth(F.sum(F.zeroifnull("l1_fee") + F.zeroifnull("l2_fee"))).alias("fee_eth")
     daily = attribution.only(calendar).shares().groupBy("fee_date", "contract").agg(fee)
-    return daily.where("fee_eth > 0")
+    days = calendar.selectExpr("fee_date", "string(NULL) AS contract", "0D AS fee_eth").distinct()
+    return daily.where("fee_eth > 0").union(days)
 
 
 def forecast_fees(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """``forecast_eth`` for each of the ``horizon`` days after those of ``daily_contract_fees``.
 
     Rows of ``scope`` ``total`` have no contract, and a band (``low_eth``, ``high_eth``) that would
-    have held four in five past forecasts. Rows of ``scope`` ``contract`` have no band.
+    have held four in five past forecasts. Rows of ``scope`` ``contract`` have no band. A day
+    without fees between the first and the last counts as a day on which nothing was paid.
     """
     daily = materialize(daily)
     # One row per calendar day, however much data there is.
     totals = dict(daily.groupBy("fee_date").agg(F.sum("fee_eth")).collect())
     if not totals:
         return daily.sparkSession.createDataFrame([], FORECAST_SCHEMA).limit(0)
-    history = pd.Series(totals).sort_index()
+    history = pd.Series(totals).reindex(pd.date_range(min(totals), max(totals)).date, fill_value=0)
     outlook = forecast_total(history, horizon)
 
-    ages = np.array([(history.index[-1] - day).days for day in history.index])
+    paying = history[history > 0]
+    ages = np.array([(paying.index[-1] - day).days for day in paying.index])
     recency = 0.5 ** (ages / SHARE_HALF_LIFE)
-    weight = _by_date(recency / recency.sum() / history, "fee_date")
-    shares = daily.rollup("contract").agg(F.sum(F.col("fee_eth") * weight).alias("share"))
+    weights = (recency / recency.sum() / paying).reindex(history.index, fill_value=0.0)
+    share = F.sum(F.col("fee_eth") * _by_date(weights, "fee_date")).alias("share")
+    whole = daily.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL)", "1D")
+    shares = daily.where("contract IS NOT NULL").groupBy("contract").agg(share).union(whole)
 
     is_total = F.col("contract").isNull()
     return shares.withColumn("forecast_date", F.explode(F.lit(list(outlook.index)))).select(
@@ -69,29 +74,49 @@ def forecast_fees(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
 
 def forecast_total(history: pd.Series, horizon: int) -> pd.DataFrame:
-    """The ``expected``, ``low`` and ``high`` total of coming days, from positive totals by date."""
-    logs = np.log(history.set_axis(pd.DatetimeIndex(history.index)).asfreq("D"))
-    around = logs.rolling(7, center=True, min_periods=1).median()
-    swing = (logs - around).clip(-np.log(FREAK_FACTOR), np.log(FREAK_FACTOR))
-    by_weekday = swing.groupby(logs.index.weekday)
-    rhythm = by_weekday.sum() / (by_weekday.count() + RHYTHM_PRIOR_DAYS)
-    rhythm = rhythm.reindex(range(7), fill_value=0.0).to_numpy()
-    past_rhythm = rhythm[logs.index.weekday]
-
-    def misses(level: pd.Series) -> pd.Series:
-        """By how much every past day's forecast missed each of the days after it."""
-        ahead = (logs - past_rhythm - level.shift(days) for days in range(1, horizon + 1))
-        return pd.concat(ahead)
-
-    tamed = around + swing - past_rhythm
-    levels = (tamed.ewm(halflife=days).mean() for days in LEVEL_HALF_LIVES)
-    level = min(levels, key=lambda candidate: misses(candidate).abs().mean())
-    low, high = misses(level).quantile(BAND).fillna(0.0)
-
+    """The ``expected``, ``low`` and ``high`` total of coming days, from those of every past day."""
+    totals = history.to_numpy(float)
+    held_out = [np.zeros((len(LEVEL_HALF_LIVES), 1))]
+    for known in range(1, len(totals)):
+        actual = totals[known : known + horizon]
+        held_out.append(_misses(_project(totals[:known], len(actual)), actual))
+    misses = np.hstack(held_out)
+    best = misses.mean(axis=1).argmin()
+
+    expected, reach = _project(totals, horizon)[best], np.quantile(misses[best], BAND_SHARE)
+    ceiling = np.maximum(expected, FREAK_FACTOR * totals.max())
+    high = np.minimum(expected / (1 - reach), ceiling) if reach < 1 else ceiling
     days = [history.index[-1] + timedelta(days=ahead) for ahead in range(1, horizon + 1)]
-    centre = level.iloc[-1] + rhythm[[day.weekday() for day in days]]
-    bounds = {"expected": centre, "low": centre + min(low, 0), "high": centre + max(high, 0)}
-    return np.exp(pd.DataFrame(bounds, index=days))
+    return pd.DataFrame({"expected": expected, "low": expected * (1 - reach), "high": high}, days)
+
+
+def _misses(expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    """By what part of the larger the two differ: from 0 to 1, and defined on days without fees."""
+    larger = np.maximum(expected, actual)
+    return np.abs(expected - actual) / np.where(larger > 0, larger, 1)
+
+
+def _project(totals: np.ndarray, horizon: int) -> np.ndarray:
+    """The days after ``totals``, as expected under each of the ``LEVEL_HALF_LIVES``."""
+    paying = pd.Series(totals).where(totals > 0)
+    typical = paying.rolling(7, center=True, min_periods=1).median()
+    tamed = np.fmin(totals, FREAK_FACTOR * typical.to_numpy())
+    rhythm = np.resize(_weekly_rhythm(tamed), len(totals) + horizon)
+    recency = 0.5 ** (np.arange(len(totals))[::-1] / np.array(LEVEL_HALF_LIVES)[:, None])
+    return np.outer(recency @ tamed / (recency @ rhythm[: len(totals)]), rhythm[len(totals) :])
+
+
+def _weekly_rhythm(totals: np.ndarray) -> np.ndarray:
+    """Seven factors, from the first day's weekday on, as far as they stand out from the noise."""
+    skipped = len(totals) % 7
+    weeks = totals[skipped:].reshape(-1, 7)
+    weeks = weeks[weeks.any(axis=1)]
+    if len(weeks) < 2:
+        return np.ones(7)
+    relative = weeks / weeks.mean(axis=1, keepdims=True)
+    factors, noise = relative.mean(axis=0), relative.var(axis=0, ddof=1).mean() / len(weeks)
+    trust = 1 - noise / factors.var(ddof=1) if factors.var(ddof=1) > noise else 0
+    return np.roll(1 + trust * (factors - 1), skipped)
 
 
 def _by_date(values: pd.Series, date_column: str) -> Column:

@@ -13,7 +13,9 @@ from tollbook.pricing import BUILTIN_GAS
 from tollbook.skew import join_skewed
 from tollbook.sources.scratch import materialize_measured
 
-TX_TYPES = ("DECLARE", "DEPLOY_ACCOUNT", "L1_HANDLER")
+TX_TYPES = ("INVOKE", "DECLARE", "DEPLOY_ACCOUNT", "L1_HANDLER")
+# Types that are not listed are told apart by a hash with this many values.
+OTHER_TYPES = 8
 TEST_HASH_ENDINGS = ("0", "1", "2")
 RIDGE = 1e-4
 # In the refit, no fee counts as more than this far, in log terms, from the first fit.
@@ -55,10 +57,14 @@ def predict_fees(transactions: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    amounts = ["n_steps", *(f"builtins['{name}']" for name in BUILTIN_GAS)]
+    others = f"map_values(map_filter(builtins, (name, _) -> name NOT IN {tuple(BUILTIN_GAS)}))"
+    unpriced = f"aggregate({others}, 0D, (total, uses) -> total + coalesce(uses, 0))"
+    amounts = ["n_steps", unpriced, *(f"builtins['{name}']" for name in BUILTIN_GAS)]
+    other_type = f"IF(tx_type IN {TX_TYPES}, NULL, pmod(hash(tx_type), {OTHER_TYPES}))"
     sizes = [f"log1p(greatest({amount}, 0))" for amount in amounts]
     flags = [
         *(f"tx_type = '{tx_type}'" for tx_type in TX_TYPES),
+        *(f"{other_type} = {value}" for value in range(OTHER_TYPES)),
         "tx_status = 'REVERTED'",
         "n_steps IS NULL",
         "size(builtins) > 0",
