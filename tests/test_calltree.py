@@ -5,8 +5,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tollbook.analytics.calls import path_positions, subtree_sizes
-from tollbook.operators.calltree import exclusive_steps, with_ancestry
+from tollbook.analytics.calls import folded_stacks, path_positions, reentries, subtree_sizes
+from tollbook.functions.paths import links_to_top
+from tollbook.models.missing_steps import impute_steps
+from tollbook.operators.calltree import climb, exclusive_steps, with_ancestry
 
 SEGMENTS = st.lists(st.sampled_from(["0", "1", "v", "f"]), max_size=4)
 PATHS = SEGMENTS.map(lambda segments: "_".join(["7", *segments]))
@@ -85,10 +87,24 @@ def test_paths_are_ordered_as_text_with_parents_first(spark):
     assert positions == {trace_id: place for place, trace_id in enumerate(ordered, start=1)}
 
 
-def test_depth_has_no_limit(spark):
-    chain = calls_of(spark, {"7" + "_0" * depth: 1 for depth in range(1, 401)})
-    top = subtree_sizes(chain).where("trace_id = '7_0'").first()
-    assert (top.subtree_calls, top.subtree_height, top.subtree_contracts) == (400, 399, 1)
+def test_a_deep_chain_is_climbed_by_all_tasks(spark):
+    depth = 1200
+    chain = spark.range(1, depth + 1, numPartitions=1).selectExpr(
+        "7L AS block_number",
+        "concat('7', repeat('_0', int(id))) AS trace_id",
+        "hex(id % 3) AS contract",
+        "1L AS steps",
+        f"nullif({depth + 1} - id, {depth}) AS n_steps",
+        *(f"'x' AS {name}" for name in ("function", "tx_hash", "trace_type")),
+    )
+    rungs = climb(chain, links_to_top("trace_id")).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in rungs.collect()) < 0.3 * depth**2 / 2
+
+    top = subtree_sizes(chain).where("call_depth = 0").first()
+    assert (top.subtree_calls, top.subtree_height, top.subtree_contracts) == (depth, depth - 1, 3)
+    assert reentries(chain).where("distance = 3").count() == depth - 3
+    assert folded_stacks(chain).agg(F.max(F.length("call_stack"))).first()[0] == 2 * depth - 1
+    assert impute_steps(chain).first().predicted_steps == pytest.approx(depth)
 
 
 @settings(max_examples=6, deadline=None, database=None)
@@ -106,6 +122,6 @@ def test_ancestry_equals_a_walk_up_the_parents(spark, forest):
         parent = parent_in(forest, call)
         return [parent, *walk(parent)] if parent else []
 
-    for blocks_fit in (False, True):
-        traced = with_ancestry(calls_of(spark, forest), F.col("trace_id"), blocks_fit)
-        assert by_id(traced, "ancestry") == {call: walk(call) for call in forest}
+    calls = calls_of(spark, forest)
+    traced = with_ancestry(calls, calls, F.col("trace_id"))
+    assert by_id(traced, "ancestry") == {call: walk(call) for call in forest}

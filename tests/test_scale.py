@@ -69,21 +69,32 @@ def test_positions_continue_across_slices(spark, configure):
     assert rows_of(placed, "team", "position", "so_far") == expected
 
 
-def test_attribution_reads_and_shuffles_the_calls_once(spark, sample_dir, configure, final_plan):
+def test_attribution_reads_the_calls_once(spark, sample_dir, configure, final_plan):
     configure({**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "2000"})
     feeds = Feeds(spark, sample_dir).within(BlockRange(10, 90))
     plan = final_plan(Attribution.of(feeds).contract_fees())
 
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
-    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan)
-    assert len(shuffle_keys) == plan.count("Exchange")
-    assert sorted(shuffle_keys) == [*["block_number"] * 3, "contract", "tx_hash"]
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", plan))
+    assert sorted(keys for keys in shuffles if "trace_id" in keys) == [
+        "block_number, trace_id",
+        "block_number, trace_id, contract, steps",
+    ]
+    assert (len(shuffles), plan.count("ReusedExchange")) == (11, 2)
+    assert not re.search(r"SortAggregate.*trace_id", plan)
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert all("LessThanOrEqual(block_number,90)" in scan for scan in scans)
     [trace_scan] = [scan for scan in scans if "traces.parquet" in scan]
     assert not re.search("builtin_instance_counter|tx_hash|caller", trace_scan)
 
 
+def test_building_the_preview_starts_no_job(spark, sample_dir):
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup(), default=None)
+    QUERIES["fee_ranking_preview"](spark, sample_dir)
+    assert max(tracker.getJobIdsForGroup(), default=None) == before
+
+
 def test_a_crowded_block_is_never_gathered(spark, crowded_dir, final_plan):
     plan = final_plan(Attribution.of(Feeds(spark, crowded_dir)).contract_fees())
     assert not re.search("Window|REPARTITION", plan)

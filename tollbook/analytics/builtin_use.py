@@ -12,14 +12,14 @@ from tollbook.pricing import BUILTIN_GAS
 from tollbook.sources.schemas import CALL_KEY
 
 
-def own_builtin_gas(calls: DataFrame) -> DataFrame:
+def own_builtin_gas(traces: DataFrame) -> DataFrame:
     """Uses and gas of each priced builtin that a contract's calls caused without their callees.
 
     Attribution spreads builtin gas by steps; this shows who really incurred it.
     """
     priced = list(BUILTIN_GAS)
     counts = [F.zeroifnull(F.col("builtins")[name]).alias(name) for name in priced]
-    counted = calls.select(*CALL_KEY, "contract", *counts)
+    counted = traces.select(*CALL_KEY, "contract", *counts).distinct()
     return (
         with_own_usage(counted, {name: name for name in priced})
         .groupBy(canonical_address("contract").alias("contract"))

@@ -1,21 +1,11 @@
-"""The shape of the call trees, and where in them the steps are spent.
-
-``calls`` and ``blocks_fit`` stand for what ``Feeds`` gives under these names.
-"""
+"""The shape of the call trees, and where in them the steps are spent."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import utc_date
-from tollbook.functions.paths import (
-    call_phase,
-    last_segment,
-    path_prefix,
-    segment_count,
-    segments,
-    short_path,
-)
+from tollbook.functions.paths import call_phase, last_segment, path_prefix, segment_count, segments
 from tollbook.operators.calltree import (
     NODE_KEY,
     climb,
@@ -23,6 +13,7 @@ from tollbook.operators.calltree import (
     execution_calls,
     with_ancestry,
     with_child_count,
+    with_node,
     with_parent,
 )
 from tollbook.operators.ordering import with_position
@@ -32,9 +23,9 @@ from tollbook.sources.schemas import CALL_KEY
 ENTRY_SEGMENTS = 3
 
 
-def tree_links(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
+def tree_links(calls: DataFrame) -> DataFrame:
     """Each call with its ``parent_id`` (null for a root) and its number of children."""
-    return with_parent(with_child_count(calls), "trace_id", blocks_fit).select(
+    return with_parent(with_child_count(calls), calls, "trace_id").select(
         *CALL_KEY,
         last_segment("trace_id").alias("last_segment"),
         F.col("parent_trace_id").alias("parent_id"),
@@ -42,13 +33,9 @@ def tree_links(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     )
 
 
-def path_positions(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
+def path_positions(calls: DataFrame) -> DataFrame:
     """Number each block's calls by path: parents first, segments compared as text."""
-    if blocks_fit:
-        in_block = Window.partitionBy("block_number").orderBy(segments("trace_id"))
-        ordered = calls.withColumn("position", F.row_number().over(in_block).cast("long"))
-    else:
-        ordered = with_position(calls.select(*CALL_KEY), [segments("trace_id")], ["block_number"])
+    ordered = with_position(calls.select(*CALL_KEY), [segments("trace_id")], ["block_number"])
     return ordered.select(
         *CALL_KEY,
         F.col("position").alias("path_position"),
@@ -69,7 +56,7 @@ def steps_by_phase(calls: DataFrame) -> DataFrame:
     return daily.withColumn("step_share", F.try_divide("own_steps", day_steps))
 
 
-def steps_by_entry_contract(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
+def steps_by_entry_contract(calls: DataFrame) -> DataFrame:
     """Credit each execution call to the contract that the account called first on its path."""
     entry_key = ["block_number", "entry_id"]
     per_entry = (
@@ -85,7 +72,7 @@ def steps_by_entry_contract(calls: DataFrame, blocks_fit: bool = False) -> DataF
     )
     entered = F.first(F.when(F.col("is_entry"), F.col("contract")), ignorenulls=True)
     return (
-        with_group_totals(per_entry, entry_key, {"entry_contract": entered}, blocks_fit)
+        with_group_totals(per_entry, entry_key, {"entry_contract": entered})
         .where("entry_contract IS NOT NULL")
         .groupBy("entry_contract", "contract")
         .agg(
@@ -96,12 +83,12 @@ def steps_by_entry_contract(calls: DataFrame, blocks_fit: bool = False) -> DataF
     )
 
 
-def folded_stacks(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
+def folded_stacks(calls: DataFrame) -> DataFrame:
     """Calls and steps per chain of functions from the root down, as flame graphs read them."""
     frame = F.coalesce("function", F.lit("?"))
     stack = F.concat_ws(";", F.reverse("ancestry"), frame)
     return (
-        with_ancestry(exclusive_steps(calls), frame, blocks_fit)
+        with_ancestry(exclusive_steps(calls), calls, frame)
         .groupBy(stack.alias("call_stack"))
         .agg(
             F.count("*").alias("n_calls"),
@@ -111,10 +98,10 @@ def folded_stacks(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     )
 
 
-def reentries(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
+def reentries(calls: DataFrame) -> DataFrame:
     """Calls into a contract that is still running above their parent, with its nearest call."""
     canonical = calls.withColumn("contract", canonical_address("contract"))
-    nearest = with_ancestry(canonical, F.col("contract"), blocks_fit).withColumn(
+    nearest = with_ancestry(canonical, canonical, F.col("contract")).withColumn(
         "distance", F.expr("int(array_position(ancestry, contract))")
     )
     ancestor = path_prefix("trace_id", segment_count("trace_id") - F.col("distance"))
@@ -123,13 +110,13 @@ def reentries(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
     )
 
 
-def subtree_sizes(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
+def subtree_sizes(calls: DataFrame) -> DataFrame:
     """Each call's root and depth, and the calls, contracts and height of its subtree.
 
     Every call reports to itself and to each ancestor. The reports are summed per contract before
     they are summed per ancestor, so the root of a huge tree receives only partial totals.
     """
-    placed = with_ancestry(calls, F.lit(True), blocks_fit).select(
+    placed = with_ancestry(calls, calls, F.lit(True)).select(
         *CALL_KEY,
         canonical_address("contract").alias("contract"),
         F.size("ancestry").alias("depth"),
@@ -144,7 +131,7 @@ def subtree_sizes(calls: DataFrame, blocks_fit: bool = False) -> DataFrame:
             F.max("links").alias("subtree_height"),
         )
     )
-    nodes = calls.select(*CALL_KEY, short_path("trace_id").alias("node"))
+    nodes = with_node(calls.select(*CALL_KEY))
     root = path_prefix("trace_id", segment_count("trace_id") - F.col("call_depth"))
     return nodes.join(no_broadcast(subtrees), NODE_KEY).select(
         *CALL_KEY,

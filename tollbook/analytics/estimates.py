@@ -68,12 +68,12 @@ def estimate_fees(feeds: Feeds, sample: DataFrame) -> DataFrame:
     numbers = ", ".join(str(number) for (number,) in sample.select("block_number").collect())
     chosen = f"block_number IN ({numbers or 'NULL'})"
     usage = stage_usage(
-        exclusive_steps(feeds.calls().where(chosen)),
+        exclusive_steps(feeds.calls("contract", "steps").where(chosen)),
         storage_diff_counts(usable_updates(feeds.update_outlines().where(chosen))),
     )
     scaled = (F.zeroifnull("l1_fee") + F.zeroifnull("l2_fee")) * F.col("weight")
     return (
-        Attribution(usage, sample, blocks_fit=feeds.blocks_fit)
+        Attribution(usage, sample)
         .shares()
         .withColumn("scaled", scaled)
         .groupBy("contract")

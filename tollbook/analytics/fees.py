@@ -157,9 +157,7 @@ def fees_by_function(
     )
 
 
-def fees_by_transaction_steps(
-    steps: DataFrame, transactions: DataFrame, blocks_fit: bool = False
-) -> DataFrame:
+def fees_by_transaction_steps(steps: DataFrame, transactions: DataFrame) -> DataFrame:
     """Split each transaction's own fee among its contracts by their positive own steps."""
     key = ["block_number", "tx_hash"]
     weights = (
@@ -168,7 +166,7 @@ def fees_by_transaction_steps(
         .agg(F.sum("individual_steps").alias("weight"))
     )
     paid = transactions.where("actual_fee IS NOT NULL").select(*key, "actual_fee")
-    totalled = with_group_totals(weights, key, {"total_weight": F.sum("weight")}, blocks_fit)
+    totalled = with_group_totals(weights, key, {"total_weight": F.sum("weight")})
     return (
         join_skewed(totalled, no_broadcast(paid), key)
         .withColumn("amount", F.expr("double(actual_fee) * (weight / total_weight)"))

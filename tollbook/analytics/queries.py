@@ -62,14 +62,15 @@ def function_fee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's steps and compute fees, broken down by function."""
     feeds = Feeds(spark, data_dir)
     charges = block_charges(feeds.transaction_rows())
-    return fees.fees_by_function(exclusive_steps(feeds.calls()), feed_diffs(feeds), charges)
+    steps = exclusive_steps(feeds.calls("contract", "function", "steps"))
+    return fees.fees_by_function(steps, feed_diffs(feeds), charges)
 
 
 def transaction_level_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's fees if every transaction's own fee were split by steps alone."""
     feeds = Feeds(spark, data_dir)
-    steps = exclusive_steps(feeds.calls())
-    return fees.fees_by_transaction_steps(steps, feeds.transactions(), feeds.blocks_fit)
+    steps = exclusive_steps(feeds.calls("tx_hash", "contract", "steps"))
+    return fees.fees_by_transaction_steps(steps, feeds.transactions())
 
 
 def implied_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def implied_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def builtin_gas_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builtin gas traced to the contracts that really caused it."""
-    return builtin_use.own_builtin_gas(Feeds(spark, data_dir).calls())
+    return builtin_use.own_builtin_gas(Feeds(spark, data_dir).traces())
 
 
 def builtin_usage_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,43 +91,37 @@ def builtin_usage_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_tree_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call forest: every call linked to its parent."""
-    feeds = Feeds(spark, data_dir)
-    return calls.tree_links(feeds.calls(), feeds.blocks_fit)
+    return calls.tree_links(Feeds(spark, data_dir).calls())
 
 
 def trace_path_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's place in its block when calls are ordered by path, parents first."""
-    feeds = Feeds(spark, data_dir)
-    return calls.path_positions(feeds.calls(), feeds.blocks_fit)
+    return calls.path_positions(Feeds(spark, data_dir).calls())
 
 
 def phase_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's compute goes to validation and fee payment."""
-    return calls.steps_by_phase(Feeds(spark, data_dir).calls())
+    return calls.steps_by_phase(Feeds(spark, data_dir).calls("block_time", "tx_hash", "steps"))
 
 
 def entry_contract_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which applications cause each contract's work."""
-    feeds = Feeds(spark, data_dir)
-    return calls.steps_by_entry_contract(feeds.calls(), feeds.blocks_fit)
+    return calls.steps_by_entry_contract(Feeds(spark, data_dir).calls("contract", "steps"))
 
 
 def call_stack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All call trees folded into steps per chain of functions, for a flame graph."""
-    feeds = Feeds(spark, data_dir)
-    return calls.folded_stacks(feeds.calls(), feeds.blocks_fit)
+    return calls.folded_stacks(Feeds(spark, data_dir).calls("function", "steps"))
 
 
 def reentrant_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that re-enter a contract still running higher up in the same tree."""
-    feeds = Feeds(spark, data_dir)
-    return calls.reentries(feeds.calls(), feeds.blocks_fit)
+    return calls.reentries(Feeds(spark, data_dir).calls("contract"))
 
 
 def call_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's root and depth, and the size, height and contracts of its subtree."""
-    feeds = Feeds(spark, data_dir)
-    return calls.subtree_sizes(feeds.calls(), feeds.blocks_fit)
+    return calls.subtree_sizes(Feeds(spark, data_dir).calls("contract"))
 
 
 def sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +158,7 @@ def storage_slot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_storage_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's writes that changed nothing, yet earn it a share of the storage fees."""
-    return storage.unchanged_writes(storage_slot_history(spark, data_dir))
+    return storage.unchanged_writes(usable_updates(Feeds(spark, data_dir).state_updates()))
 
 
 def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tollbook.sources.feeds import Feeds
 
 def call_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which contract calls which, with call counts and steps."""
-    return call_edges(Feeds(spark, data_dir).calls())
+    return call_edges(Feeds(spark, data_dir).calls("caller", "contract", "tx_hash", "steps"))
 
 
 def contract_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,5 @@ def contract_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecosystem_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the attributed fees, and so the rewards, spread among the ecosystems."""
-    feeds = Feeds(spark, data_dir)
-    members = communities(call_edges(feeds.calls()))
-    return fees_by_community(members, Attribution.of(feeds).contract_fees())
+    fees = Attribution.of(Feeds(spark, data_dir)).contract_fees()
+    return fees_by_community(contract_communities(spark, data_dir), fees)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
-from tollbook.functions.paths import links_to_top, short_path
-from tollbook.operators.calltree import NODE_KEY, climb, with_own_usage
+from tollbook.functions.paths import links_to_top
+from tollbook.operators.calltree import NODE_KEY, climb, with_node, with_own_usage
 from tollbook.skew import join_skewed, no_broadcast, with_group_totals
 from tollbook.sources.schemas import CALL_KEY
 from tollbook.sources.scratch import materialize_measured
@@ -38,7 +38,7 @@ def impute_steps(calls: DataFrame) -> DataFrame:
         .groupBy(*NODE_KEY)
         .agg(F.sum("typical").alias("predicted_steps"))
     )
-    asked = calls.where("data_split != 'train'").withColumn("node", short_path("trace_id"))
+    asked = with_node(calls.where("data_split != 'train'"))
     return asked.join(no_broadcast(subtrees), NODE_KEY).select(
         *CALL_KEY, "data_split", "actual_steps", "predicted_steps"
     )

@@ -28,13 +28,15 @@ def fee_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_steps_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated steps for the calls that report none, and for held-out calls to judge them by."""
-    return impute_steps(Feeds(spark, data_dir).calls())
+    columns = "tx_hash", "trace_type", "contract", "function", "n_steps"
+    return impute_steps(Feeds(spark, data_dir).calls(*columns))
 
 
 def contract_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every called contract's kind, learned from hand labels and from how contracts behave."""
     feeds = Feeds(spark, data_dir)
-    return predict_categories(feeds.calls(), feed_diffs(feeds), feeds.read("contract_labels"))
+    calls = feeds.calls("trace_type", "caller", "contract", "function", "steps")
+    return predict_categories(calls, feed_diffs(feeds), feeds.read("contract_labels"))
 
 
 def contract_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

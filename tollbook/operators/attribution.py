@@ -80,7 +80,7 @@ def stage_usage(steps: DataFrame, diffs: DataFrame) -> DataFrame:
 
 def feed_usage(feeds: Feeds) -> DataFrame:
     """Merged usage straight from the feeds."""
-    return stage_usage(exclusive_steps(feeds.calls()), feed_diffs(feeds))
+    return stage_usage(exclusive_steps(feeds.calls("contract", "steps")), feed_diffs(feeds))
 
 
 @dataclass(frozen=True)
@@ -88,20 +88,18 @@ class Attribution:
     """The attribution of ``charges`` to ``usage``, as lazy DataFrames at three grains.
 
     ``usage`` comes from ``merge_usage``. ``charges`` has ``block_fee`` and ``builtin_gas`` for
-    each block to split, and its other columns pass through. A block must be in both. With
-    ``blocks_fit``, each block is split inside one task.
+    each block to split, and its other columns pass through. A block must be in both.
     """
 
     usage: DataFrame
     charges: DataFrame
     prices: GasPrices = DEFAULT_PRICES
-    blocks_fit: bool = False
 
     @classmethod
     def of(cls, feeds: Feeds, prices: GasPrices = DEFAULT_PRICES) -> Attribution:
         """Attribute straight from the raw feeds, storing nothing."""
         charges = metered_blocks(block_charges(feeds.transaction_rows()))
-        return cls(feed_usage(feeds), charges, prices, feeds.blocks_fit)
+        return cls(feed_usage(feeds), charges, prices)
 
     def only(self, blocks: DataFrame) -> Attribution:
         """Split just the listed blocks, carrying the list's other columns along."""
@@ -113,7 +111,7 @@ class Attribution:
 
     def charged_usage(self) -> DataFrame:
         """One row per block and contract: its usage beside the columns of ``blocks``."""
-        return usage_with_totals(self.usage, with_doubles(self.charges), self.blocks_fit)
+        return usage_with_totals(self.usage, with_doubles(self.charges))
 
     def shares(self) -> DataFrame:
         """``charged_usage`` with all four shares, and ``l1_fee`` and ``l2_fee`` in wei."""
@@ -121,7 +119,7 @@ class Attribution:
 
     def trail(self) -> DataFrame:
         """``shares``, plus the usage of blocks without charges, whose amounts are null."""
-        rows = usage_with_totals(self.usage, with_doubles(self.charges), self.blocks_fit, "left")
+        rows = usage_with_totals(self.usage, with_doubles(self.charges), "left")
         return self._with_shares(rows)
 
     def contract_fees(self) -> DataFrame:

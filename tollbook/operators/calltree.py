@@ -1,8 +1,7 @@
 """The call forest as a table.
 
 All functions take one row per call, keyed by ``block_number`` and ``trace_id``. They group and
-join by call, never by block or transaction, so a block or tree of any size can be spread out.
-Calls that are already partitioned by block, because ``blocks_fit`` tasks, are not shuffled again.
+join by call, never by block or transaction, so a block or tree of any size is spread out.
 """
 
 from collections.abc import Mapping
@@ -15,14 +14,15 @@ from tollbook.functions.paths import (
     is_execution,
     links_to_top,
     parent_path,
-    path_prefix,
-    segment_count,
-    short_path,
+    path_hash,
+    prefix_hashes,
 )
-from tollbook.skew import no_broadcast, with_group_totals
+from tollbook.skew import join_skewed, no_broadcast, spread
 from tollbook.sources.schemas import CALL_KEY
 
-NODE_KEY = ["block_number", "node"]
+# A node is a path within a block. It goes by a hash of 128 bits, however long the path is.
+NODE_HASH = ["node_high", "node_low"]
+NODE_KEY = ["block_number", *NODE_HASH]
 
 
 def execution_calls(calls: DataFrame) -> DataFrame:
@@ -30,92 +30,88 @@ def execution_calls(calls: DataFrame) -> DataFrame:
     return calls.where(is_execution("trace_id"))
 
 
-def child_totals(calls: DataFrame, *totals: Column) -> DataFrame:
-    """Aggregate calls under the key of their parent, whether or not that call is present."""
-    children = calls.where(expects_parent("trace_id"))
-    families = children.groupBy("block_number", parent_path("trace_id").alias("trace_id"))
-    return no_broadcast(families.agg(*totals))
+def child_totals(calls: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Sum columns, under new names, by the key of the parent, whether or not it is present."""
+    # Roots are summed as nulls, not filtered out, so that this shares the shuffle of ``calls``.
+    parent, is_child = F.coalesce(parent_path("trace_id"), F.lit("")), expects_parent("trace_id")
+    sums = [F.sum(F.when(is_child, F.col(old))).alias(new) for new, old in measures.items()]
+    return no_broadcast(calls.groupBy("block_number", parent.alias("trace_id")).agg(*sums))
 
 
-def with_own_usage(calls: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+def with_own_usage(
+    calls: DataFrame, measures: Mapping[str, str], outlines: DataFrame | None = None
+) -> DataFrame:
     """Turn measures that include a call's callees into what the call used itself.
 
     ``measures`` maps each result column to its inclusive column. A child's measure already
-    covers everything below it, so depth plays no part: every call is credited to itself and
-    debited to its parent, and the postings are summed. Debits to a lost parent are dropped.
+    covers everything below it, so depth plays no part: children are summed by parent, which
+    shrinks a wide family before the shuffle, and the sums are subtracted. If keys and measures are
+    at hand as ``outlines`` of the calls, the children are taken from those.
     """
-    carried = [name for name in calls.columns if name not in CALL_KEY and name not in measures]
-    accounts = F.posexplode(F.array("trace_id", parent_path("trace_id")))
-    postings = calls.select("*", accounts.alias("_debit", "_account")).where("_account IS NOT NULL")
-    balances = postings.groupBy("block_number", F.col("_account").alias("trace_id")).agg(
-        F.expr("min(_debit) = 0 AS _traced"),
-        *(F.expr(f"first(`{name}`) FILTER (WHERE _debit = 0) AS `{name}`") for name in carried),
-        *(F.expr(f"sum(IF(_debit = 0, {m}, -{m})) AS {name}") for name, m in measures.items()),
-    )
-    return balances.where("_traced").drop("_traced")
-
-
-def exclusive_steps(calls: DataFrame) -> DataFrame:
+    sums = {f"_below_{name}": measure for name, measure in measures.items()}
+    below = child_totals(calls if outlines is None else outlines, sums)
+    own = {name: F.col(total) - F.zeroifnull(f"_below_{name}") for name, total in measures.items()}
+    joined = calls.join(below, CALL_KEY, "left")
+    return joined.withColumns(own).drop(*(f"_below_{name}" for name in measures))
+
+
+def exclusive_steps(calls: DataFrame, outlines: DataFrame | None = None) -> DataFrame:
     """Add ``individual_steps``: a call's ``steps`` less its children's. It may be negative."""
-    return with_own_usage(calls, {"individual_steps": "steps"})
+    return with_own_usage(calls, {"individual_steps": "steps"}, outlines)
 
 
 def with_child_count(calls: DataFrame) -> DataFrame:
     """Add ``n_children``, which is 0 for a leaf."""
-    # If every call uses one unit inclusively, its own use is one less its number of children.
-    balanced = with_own_usage(calls.withColumn("_one", F.lit(1)), {"_one": "_one"})
-    return balanced.withColumn("n_children", 1 - F.col("_one")).drop("_one")
+    families = child_totals(calls.withColumn("_one", F.lit(1)), {"n_children": "_one"})
+    return calls.join(families, CALL_KEY, "left").fillna(0, "n_children")
 
 
-def with_parent(calls: DataFrame, column: str, blocks_fit: bool = False) -> DataFrame:
-    """Add ``parent_<column>``, the parent's value in a column that is never null.
+def with_parent(rows: DataFrame, calls: DataFrame, column: str) -> DataFrame:
+    """Add to ``rows`` as ``parent_<column>`` what the parent of each has in ``calls``.
 
     It is null for roots: top calls, validation and fee calls, and calls whose parent was lost.
     """
     name = f"parent_{column}"
-    # Each call offers its value under its own id, and asks for a value under its parent's.
-    places = F.array("trace_id", F.coalesce(parent_path("trace_id"), "trace_id"))
-    both = calls.select("*", F.posexplode(places).alias("_asks", "node"))
-    offered = F.first(F.when(F.col("_asks") == 0, F.col(column)), ignorenulls=True)
-    answered = with_group_totals(both, NODE_KEY, {name: offered}, blocks_fit).where("_asks = 1")
+    # A root looks itself up, as one null key for all roots would be a hot one.
+    asking = rows.withColumn("_above", F.coalesce(parent_path("trace_id"), "trace_id", F.lit("")))
+    parents = calls.selectExpr("block_number", "trace_id AS _above", f"{column} AS {name}")
+    answered = join_skewed(asking, no_broadcast(parents), ["block_number", "_above"], "left")
     if_child = F.when(expects_parent("trace_id"), F.col(name))
-    return answered.select(*calls.columns, if_child.alias(name))
+    return answered.select(*rows.columns, if_child.alias(name))
+
+
+def with_node(calls: DataFrame) -> DataFrame:
+    """Add the ``NODE_HASH`` of each call's own path."""
+    return calls.withColumns({name: path_hash("trace_id", i) for i, name in enumerate(NODE_HASH)})
 
 
 def climb(calls: DataFrame, max_links: Column) -> DataFrame:
     """Repeat each call for itself and for each of the ``max_links`` paths above it.
 
-    ``links`` counts up from 0, and ``node``, the ``short_path`` reached, replaces ``trace_id``.
-    That is at most one row of bounded size per segment, so the result grows with the input's bytes.
+    ``links`` counts up from 0, and the ``NODE_HASH`` of the path reached replaces ``trace_id``.
+    That is one small row per segment at most, so time and result grow with the input's bytes.
     """
-    rungs = calls.withColumn("_segments", segment_count("trace_id")).withColumn(
-        "links", F.explode(F.sequence(F.lit(0), max_links))
-    )
-    above = rungs.withColumn("node", path_prefix("trace_id", F.expr("_segments - links")))
-    return above.withColumn("node", short_path("node")).drop("_segments", "trace_id")
+    hashes = [prefix_hashes("trace_id", seed).alias(name) for seed, name in enumerate(NODE_HASH)]
+    upward = F.slice(F.reverse(F.arrays_zip(*hashes)), 1, max_links + 1)
+    rungs = spread(calls, CALL_KEY).select("*", F.posexplode(upward).alias("links", "_node"))
+    return rungs.select("*", "_node.*").drop("_node", "trace_id")
 
 
-def with_ancestry(calls: DataFrame, value: Column, blocks_fit: bool = False) -> DataFrame:
-    """Add ``ancestry``: the non-null ``value`` of every call above, from the parent to the root.
+def with_ancestry(rows: DataFrame, calls: DataFrame, value: Column) -> DataFrame:
+    """Add to ``rows`` their ``ancestry``: the ``value`` of the ``calls`` above, parent first.
 
     The list is empty for a root and stops where a call was lost. A path names all its ancestors,
     so they are all looked up in one step, and no list is longer than its path.
     """
-    carried = [name for name in calls.columns if name not in CALL_KEY]
-    tagged = calls.withColumns(
-        {"_id": F.col("trace_id"), "_call": short_path("trace_id"), "_value": value}
-    )
-    rungs = climb(tagged, links_to_top("trace_id")).withColumns(
-        {name: F.expr(f"IF(links = 0, `{name}`, NULL)") for name in [*carried, "_id", "_value"]}
-    )
-    offered = {"_found": F.first("_value", ignorenulls=True)}
-    present = with_group_totals(rungs, NODE_KEY, offered, blocks_fit).where("_found IS NOT NULL")
-
-    ancestors = F.expr("sort_array(collect_list(IF(links > 0, struct(links, _found), NULL)))")
+    callers = {f"_own_{name}": name for name in NODE_HASH}
+    nodes = with_node(calls.select(*CALL_KEY, value.alias("_value")))
+    asking = nodes.select(*CALL_KEY, *(F.col(name).alias(own) for own, name in callers.items()))
+    rungs = climb(asking, links_to_top("trace_id")).where("links > 0")
+    present = join_skewed(rungs, no_broadcast(nodes.drop("trace_id")), NODE_KEY)
+
+    ancestors = F.sort_array(F.collect_list(F.struct("links", "_value")))
     unbroken = F.filter(ancestors, lambda ancestor, index: ancestor["links"] == index + 1)
-    traced = present.groupBy("block_number", "_call").agg(
-        F.expr("first(_id, true) AS trace_id"),
-        *(F.expr(f"first(`{name}`, true) AS `{name}`") for name in carried),
-        unbroken["_found"].alias("ancestry"),
-    )
-    return traced.drop("_call")
+    traced = present.groupBy("block_number", *callers).agg(unbroken["_value"].alias("ancestry"))
+    traced = no_broadcast(traced.withColumnsRenamed(callers))
+    joined = with_node(rows).join(traced, NODE_KEY, "left")
+    return joined.select(*rows.columns, F.coalesce("ancestry", F.array()).alias("ancestry"))

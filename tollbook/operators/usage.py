@@ -1,10 +1,9 @@
 """Compute and storage use per block and contract.
 
 ``steps`` stands for calls with ``individual_steps``, and ``diffs`` for ``storage_diff_counts``.
-``blocks_fit`` says that every block was measured to be small enough for one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
@@ -27,18 +26,18 @@ def diff_usage(diffs: DataFrame) -> DataFrame:
     return diffs.select(*USAGE_KEY, F.col("updates_per_block").alias("diffs_per_contract"))
 
 
-def contract_steps(steps: DataFrame, blocks_fit: bool = False) -> DataFrame:
+def contract_steps(steps: DataFrame) -> DataFrame:
     """Own steps per block and contract, with ``steps_per_block`` beside them."""
     total = F.sum("steps_per_contract")
     by_contract = step_usage(steps).groupBy(*USAGE_KEY).agg(total.alias("steps_per_contract"))
-    return with_group_totals(by_contract, ["block_number"], {"steps_per_block": total}, blocks_fit)
+    return with_group_totals(by_contract, ["block_number"], {"steps_per_block": total})
 
 
 def contract_diffs(diffs: DataFrame) -> DataFrame:
     """Storage entries per block and contract, with ``diffs_per_block`` beside them."""
-    totals = {"diffs_per_block": F.sum("diffs_per_contract")}
     # A block's diffs arrived in a single row, so they fit a task.
-    return with_group_totals(diff_usage(diffs), ["block_number"], totals, groups_fit=True)
+    total = F.sum("diffs_per_contract").over(Window.partitionBy("block_number"))
+    return diff_usage(diffs).withColumn("diffs_per_block", total)
 
 
 def merge_usage(compute: DataFrame, storage: DataFrame) -> DataFrame:
@@ -62,24 +61,14 @@ def merge_usage(compute: DataFrame, storage: DataFrame) -> DataFrame:
 
 def block_totals(usage: DataFrame) -> DataFrame:
     """Steps and diffs per block. ``contracts_per_block`` counts only contracts that wrote."""
-    totals = [total.alias(name) for name, total in _totals().items()]
-    return usage.groupBy("block_number").agg(*totals)
+    return usage.groupBy("block_number").agg(
+        F.expr("sum(steps_per_contract) AS steps_per_block"),
+        F.expr("sum(diffs_per_contract) AS diffs_per_block"),
+        F.expr("count_if(diffs_per_contract > 0) AS contracts_per_block"),
+    )
 
 
-def usage_with_totals(
-    usage: DataFrame, charges: DataFrame, blocks_fit: bool = False, how: str = "inner"
-) -> DataFrame:
+def usage_with_totals(usage: DataFrame, charges: DataFrame, how: str = "inner") -> DataFrame:
     """Put the block's totals beside each row, and join its charges."""
-    if blocks_fit:
-        totalled = with_group_totals(usage, ["block_number"], _totals(), groups_fit=True)
-        return totalled.join(no_broadcast(charges), "block_number", how)
-    per_block = block_totals(usage).join(charges, "block_number", how)
+    per_block = block_totals(usage).join(no_broadcast(charges), "block_number", how)
     return join_skewed(usage, per_block, ["block_number"])
-
-
-def _totals() -> dict[str, Column]:
-    return {
-        "steps_per_block": F.expr("sum(steps_per_contract)"),
-        "diffs_per_block": F.expr("sum(diffs_per_contract)"),
-        "contracts_per_block": F.expr("count_if(diffs_per_contract > 0)"),
-    }

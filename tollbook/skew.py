@@ -2,23 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUTE = "_route"
-# A group of this many rows is never worth splitting.
-SMALL_GROUP_ROWS = 20_000
-
-
-def groups_fit_tasks(rows: DataFrame, key: str) -> bool:
-    """Measure whether no value of ``key`` has more rows than one task's fair share of a shuffle.
-
-    This scans the key column only, and shuffles nothing but counts.
-    """
-    sizes = rows.groupBy(key).count()
-    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest <= max(SMALL_GROUP_ROWS, total / n_tasks)
 
 
 def drop_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,16 +44,15 @@ def join_skewed(
     return routed.join(other_routed, [ROUTE, *keys], how).drop(ROUTE)
 
 
-def with_group_totals(
-    rows: DataFrame, keys: list[str], totals: Mapping[str, Column], groups_fit: bool = False
-) -> DataFrame:
-    """Put named aggregates of its group beside each row.
-
-    A group is gathered in one task only if ``groups_fit`` says that its size is known to allow
-    it. Otherwise the totals are aggregated apart and joined back.
-    """
-    if groups_fit:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+def with_group_totals(rows: DataFrame, keys: list[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Put named aggregates of its group beside each row, without gathering a group in one task."""
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return join_skewed(rows, per_group, keys)
+
+
+def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal rows over all tasks before they are multiplied.
+
+    Adaptive execution would size the tasks by the rows as they are now, and make too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

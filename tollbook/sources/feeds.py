@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.blocks import NO_BLOCKS, BlockRange
-from tollbook.skew import drop_copies, groups_fit_tasks
+from tollbook.skew import drop_copies
 from tollbook.sources.schemas import CALL_KEY, FEED_SCHEMAS, UPDATE_OUTLINES
 
 FILES_PER_BATCH = 1000
@@ -20,9 +20,16 @@ FLAT_RESOURCES = (
 FLAT_UPDATE = ("block_number", "fetched_at", "state_diff.storage_diffs", "error")
 
 
-def distinct_calls(traces: DataFrame) -> DataFrame:
-    """One row per call."""
-    return drop_copies(traces, CALL_KEY)
+def stage_columns(traces: DataFrame) -> DataFrame:
+    """The columns of the trace feed that the steps stage table keeps."""
+    return traces.select(
+        *CALL_KEY, "tx_hash", "trace_type", "caller", "contract", "function", "steps"
+    )
+
+
+def stage_calls(traces: DataFrame) -> DataFrame:
+    """The ``stage_columns`` of each call, partitioned by call so that a join need not move them."""
+    return drop_copies(stage_columns(traces), CALL_KEY)
 
 
 def distinct_transactions(rows: DataFrame) -> DataFrame:
@@ -66,22 +73,14 @@ class Feeds:
     def traces(self) -> DataFrame:
         """Trace rows with flat resources: ``n_steps``, ``builtins``, and ``steps`` (0 for null)."""
         steps = "coalesce(execution_resources.n_steps, 0) AS steps"
-        flat = self.read("traces").selectExpr("*", *FLAT_RESOURCES, steps)
+        # Joins would add this filter to only some uses of the calls, which then share no shuffle.
+        keyed = self.read("traces").where("block_number IS NOT NULL AND trace_id IS NOT NULL")
+        flat = keyed.selectExpr("*", *FLAT_RESOURCES, steps)
         return flat.drop("chain_id", "execution_resources")
 
-    @cached_property
-    def blocks_fit(self) -> bool:
-        """Whether every block has few enough trace rows, copies included, for a single task."""
-        return groups_fit_tasks(self.read("traces"), "block_number")
-
-    def calls(self) -> DataFrame:
-        """``traces`` without copies.
-
-        If the blocks fit, rows are shuffled by block, and all later work within a block needs no
-        further shuffle. If one is too large, the same work is spread by call instead.
-        """
-        traces = self.traces()
-        return distinct_calls(traces.repartition("block_number") if self.blocks_fit else traces)
+    def calls(self, *columns: str) -> DataFrame:
+        """One row per call: its key and the named columns of ``traces``."""
+        return self.traces().select(*CALL_KEY, *columns).distinct()
 
     def transaction_rows(self) -> DataFrame:
         """Transaction rows with flat resources: ``n_steps`` and ``builtins``."""
