@@ -12,10 +12,12 @@ from tests.support.awkward import ODD_TEXTS
 from tests.support.compare import rows_of
 from tests.support.faults import stopped_before_commit
 from tollbook import BlockRange, Warehouse
+from tollbook.plans.name_files import import_contract_files, read_contract_list, read_names
+from tollbook.session import ADAPT_CACHED_PLANS, cached
 from tollbook.sources import tables
-from tollbook.sources.csv_files import read_csv, write_csv_file, write_csv_folder
+from tollbook.sources.csv_files import MissingColumn, read_csv, write_csv_file, write_csv_folder
 from tollbook.sources.files import Files
-from tollbook.sources.scratch import materialize, shared_folder
+from tollbook.sources.scratch import Passes, materialize, shared_folder
 
 
 @pytest.fixture
@@ -127,6 +129,32 @@ def test_csv_files_from_other_tools_can_be_read(spark, tmp_path, line_end):
     assert rows_of(names) == [(0, "0xa", 'A, "B"'), (1, "0xb", None)]
 
 
+def test_csv_columns_are_found_by_their_headers(spark, tmp_path):
+    contents = {
+        "plain": "CONTRACT\n0xa\n0xa\n",
+        "swapped": ",NAMES,CONTRACT\n7,Alpha,0xa\n",
+        "wide": '\ufeffCONTRACT,NOTE,NOTE,NAMES\n0xa,"x\ny",,Alpha\n0xb,,,""\n',
+        "broken": ",contract,NAMES\n0,0xa,Alpha\n",
+    }
+    paths = {name: str(tmp_path / f"{name}.csv") for name in contents}
+    for name, text in contents.items():
+        Path(paths[name]).write_text(text, encoding="utf-8")
+    assert rows_of(read_contract_list(spark, paths["plain"])) == [(0, "0xa"), (1, "0xa")]
+    assert rows_of(read_names(spark, paths["swapped"])) == [(7, "0xa", "Alpha")]
+    with pytest.raises(MissingColumn, match="NAMES"):
+        read_names(spark, paths["plain"])
+
+    records, refused = import_contract_files(spark, {"plain": paths.pop("plain")}, paths)
+    assert refused == {"broken": "CONTRACT"}
+    assert rows_of(records) == [
+        ("plain", 0, "0xa", None),
+        ("plain", 1, "0xa", None),
+        ("swapped", 0, "0xa", "Alpha"),
+        ("wide", 0, "0xa", "Alpha"),
+        ("wide", 1, "0xb", None),
+    ]
+
+
 def test_a_csv_file_is_replaced_by_a_rerun(spark, tmp_path):
     for size in (3, 0, 2):
         rows = spark.range(size).selectExpr("id AS row_id", "id")
@@ -170,6 +198,20 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_pass_is_freed_once_the_next_is_written(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    files = [Path(urlparse(path).path) for path in first.inputFiles()]
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert not any(file.exists() for file in files)
+    assert rows_of(second) == [(1,), (2,), (3,)]
+
+
+def test_caching_leaves_the_session_settings_alone(spark):
+    with cached(spark.range(1)):
+        assert spark.conf.get(ADAPT_CACHED_PLANS, None) is None
+
+
 def session_without_shared_folder(master):
     """A stand-in, as a real session's settings are fixed once it has started."""
     folders = [None]

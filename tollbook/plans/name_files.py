@@ -1,5 +1,8 @@
 """Keep the list of contracts worth naming, the names file, and the table of known names."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,12 @@ from tollbook.operators.names import (
     look_up_names,
     merge_names,
 )
-from tollbook.sources.csv_files import read_csv, write_csv_file
+from tollbook.sources.csv_files import MissingColumn, read_csv, write_csv_file
 from tollbook.sources.schemas import FEED_SCHEMAS
 from tollbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def read_contract_list(spark: SparkSession, path: str) -> DataFrame:
     """A ``top_contracts.csv``: ``row_id`` and ``contract``."""
@@ -27,6 +32,29 @@ def read_names(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, FEED_SCHEMAS["contract_names"])
 
 
+def import_contract_files(
+    spark: SparkSession, lists: Mapping[str, str], names_files: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Read contract lists and names files of any column layout, each given by a name and a path.
+
+    Return all records, with their ``file_name`` and their position there as ``row_id``, and for
+    each refused file the column that it lacks. A list's ``names`` are null.
+    """
+    records = spark.createDataFrame([], f"file_name string, {FEED_SCHEMAS['contract_names']}")
+    records, refused = records.limit(0), {}
+    for files, feed in ((lists, "top_contracts"), (names_files, "contract_names")):
+        for name, path in files.items():
+            try:
+                rows = read_csv(spark, path, FEED_SCHEMAS[feed], renumber=True)
+            except MissingColumn as refusal:
+                log.warning("refused: %s", refusal)
+                refused[name] = refusal.column
+            else:
+                rows = rows.withColumn("file_name", F.lit(name))
+                records = records.unionByName(rows, allowMissingColumns=True)
+    return records, refused
+
+
 def write_contract_list(contract_fees: DataFrame, folder: str, size: int = LOOKUP_LIMIT) -> str:
     """Create or replace ``top_contracts.csv`` with the largest earners; return its path."""
     ranked = fee_ranking(contract_fees, size).select("row_id", "contract")

@@ -4,8 +4,11 @@ They have an upper-case header, and their first column is an unnamed 0-based ind
 library calls ``row_id``. Text survives unchanged; an empty field is null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollbook.functions.amounts import fixed_point
 from tollbook.sources.files import Files
@@ -19,9 +22,44 @@ DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file or folder by column position. A line that doesn't fit is an error."""
-    return spark.read.csv(path, schema=schema, multiLine=True, mode="FAILFAST", **DIALECT)
+class MissingColumn(ValueError):
+    """A CSV file was refused because its header lacks a ``column``."""
+
+    def __init__(self, path: str, column: str) -> None:
+        super().__init__(f"{path} has no column {column}")
+        self.column = column
+
+
+def versioned_name(stem: str, version: str | None) -> str:
+    """``<stem>_v<version>.csv``, or ``<stem>.csv`` without a version."""
+    if version is not None and not re.fullmatch(r"[\w.+-]+", version):
+        raise ValueError(f"{version!r} cannot be part of a file name")
+    return f"{stem}.csv" if version is None else f"{stem}_v{version}.csv"
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, renumber: bool = False) -> DataFrame:
+    """Read the columns of ``schema`` from a CSV file or folder, by their upper-case headers.
+
+    They may stand anywhere, among any others. ``row_id`` is the unnamed first column. Without one,
+    or with ``renumber``, it is the record's position in the file, from 0. A missing column raises
+    ``MissingColumn``, and a value that doesn't fit its type is an error.
+    """
+    options = DIALECT | {"multiLine": True, "mode": "FAILFAST"}
+    first_record = spark.read.options(**options | {"header": False}).csv(path).first()
+    header = [title or "" for title in first_record or ()]
+    by_position = ", ".join(f"field_{place} string" for place in range(len(header)))
+
+    def column(name: str) -> Column:
+        title = "" if name == "row_id" else name.upper()
+        if name == "row_id" and (renumber or header[:1] != [title]):
+            # Records may span lines, so one task reads the whole file, in order.
+            return F.monotonically_increasing_id()
+        if title not in header:
+            raise MissingColumn(path, title)
+        return F.nullif(F.col(f"field_{header.index(title)}"), F.lit(""))
+
+    wanted = [column(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.read.options(**options).csv(path, by_position).select(*wanted)
 
 
 def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,7 @@ class Layout:
 class Version:
     """One state of a table.
 
+    ``folders`` lists each partition's folders, or the files that a merge has left of one.
     ``added`` names the folders of the rows that are new in it, or is None if it replaced any.
     In ``notes`` its writer records what the rows were made from.
     """
@@ -55,8 +56,8 @@ class Version:
     notes: dict = field(default_factory=dict)
 
     def all_folders(self) -> set[str]:
-        """The folders of all partitions."""
-        return {folder for folders in self.folders.values() for folder in folders}
+        """The folders that any partition uses, in whole or in part."""
+        return {_folder_of(path) for paths in self.folders.values() for path in paths}
 
 
 class Table:
@@ -106,6 +107,10 @@ class Table:
         numbers = rows.selectExpr(self.layout.partition_by or "0").distinct()
         return [number for (number,) in numbers.collect()]
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """A cheap scan that takes in at least the stored rows that can match ``rows``."""
+        return self.read(self.partitions_of(rows))
+
     def changed_since(self, version: int) -> list[int]:
         """The partitions that gained, lost or changed rows after ``version``."""
         before, now = self.version(version).folders, self.version().folders
@@ -144,8 +149,7 @@ class Table:
         """Add one row for each key that the table lacks, so that repeating a load is harmless."""
         unseen = drop_copies(rows, keys)
         if self.version().folders:
-            stored = self.read(self.partitions_of(rows))
-            unseen = unseen.join(no_broadcast(stored), keys, "left_anti")
+            unseen = unseen.join(no_broadcast(self.read_near(rows)), keys, "left_anti")
         self.append(unseen)
 
     def replace(
@@ -168,11 +172,24 @@ class Table:
     def merge(self, rows: DataFrame, stale: DataFrame) -> None:
         """In one step, delete the rows that match ``stale`` on all its columns and add ``rows``.
 
-        Only the partitions of ``stale`` are rewritten, and ``rows`` must lie in them.
+        Only the files that hold a stale row are rewritten, however large their partitions are.
         """
-        if partitions := self.partitions_of(stale):
-            kept = join_skewed(self.read(partitions), stale, stale.columns, "left_anti")
-            self.replace(kept.unionByName(self._conform(rows)), partitions)
+        current, keys = self.version(), stale.columns
+        file = F.regexp_extract(F.input_file_name(), ".*/(write-.*)", 1).alias("_file")
+        matches = join_skewed(self.read_near(stale).select(*keys, file), stale, keys, "left_semi")
+        hit = {path for (path,) in matches.select("_file").distinct().collect()}
+        kept = join_skewed(self._scan(sorted(hit)), stale, keys, "left_anti")
+        written = self._write(kept.unionByName(self._conform(rows)))
+        if hit or written:
+            left = {part: self._without(paths, hit) for part, paths in current.folders.items()}
+            grown = left | {part: [*left.get(part, []), new] for part, new in written.items()}
+            self._compact(self._commit(current, {part: at for part, at in grown.items() if at}))
+
+    def _without(self, paths: list[str], files: set[str]) -> list[str]:
+        opened = sorted(set(map(_folder_of, files)).intersection(paths))
+        listed = {folder: self._files.names(f"{self.path}/{folder}", "part-") for folder in opened}
+        inside = [f"{folder}/{name}" for folder, names in listed.items() for name in names]
+        return [path for path in paths + inside if path not in files and path not in opened]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -206,7 +223,8 @@ class Table:
 
     def _compact(self, current: Version) -> None:
         """Keep a stream's many small appends from piling up, without changing any row."""
-        if crowded := [part for part, paths in current.folders.items() if len(paths) > MAX_FOLDERS]:
+        sizes = {part: len(set(map(_folder_of, paths))) for part, paths in current.folders.items()}
+        if crowded := [part for part, n_folders in sizes.items() if n_folders > MAX_FOLDERS]:
             merged = {part: [new] for part, new in self._write(self.read(crowded)).items()}
             self._commit(current, current.folders | merged, added=[])
 
@@ -249,12 +267,25 @@ class BlockTable(Table):
         super().__init__(spark, root, name, by_block)
         self.span = span
 
-    def first_block(self) -> Column:
-        """The first block of a row's partition, under which subtotals of the partition go."""
-        return F.expr(self.layout.partition_by).alias("block_number")
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Of each partition, the blocks from the lowest to the highest that ``rows`` have there."""
+        if not self.version().folders:
+            return self.read()
+        by_partition = rows.groupBy(F.expr(self.layout.partition_by))
+        spans = by_partition.agg(F.min("block_number"), F.max("block_number")).collect()
+        within = " OR ".join(f"block_number BETWEEN {low} AND {high}" for _, low, high in spans)
+        return self.read([part for part, _, _ in spans]).where(within or "false")
+
+    def read_listed(self, blocks: DataFrame) -> DataFrame:
+        """The rows of exactly the ``blocks``, a table of distinct block numbers."""
+        return join_skewed(self.read_near(blocks), blocks, ["block_number"], "left_semi")
 
     def read_blocks(self, blocks: BlockRange) -> DataFrame:
         """The rows of a block range. Folders outside it are not even listed."""
         folders = self.version().folders
         overlapping = [part for part in folders if blocks.first - self.span < part <= blocks.last]
         return self.read(overlapping).where(blocks.covers())
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/part-")[0]

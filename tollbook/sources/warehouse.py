@@ -18,8 +18,8 @@ class Warehouse:
     """The tables under one root folder.
 
     The tables that several jobs share are attributes. A job opens those that are its own with
-    ``table`` or ``block_table``. ``blocks_per_partition`` is the grain at which late data
-    rewrites files; it is fixed once a table has been written.
+    ``table`` or ``block_table``. ``blocks_per_partition`` is the grain at which reads skip
+    folders; it is fixed once a table has been written.
     """
 
     def __init__(
