@@ -6,12 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.blocks import NO_BLOCKS, BlockRange
 from tollbook.functions.amounts import stable_sum
 from tollbook.functions.dates import utc_month
-from tollbook.operators.attribution import Attribution
-from tollbook.pricing import DEFAULT_PRICES, GasPrices
-from tollbook.sources.feeds import Feeds
+from tollbook.skew import join_skewed
 from tollbook.sources.tables import Table
 from tollbook.sources.warehouse import Warehouse
 
@@ -26,31 +23,25 @@ def ledger_table(warehouse: Warehouse) -> Table:
 
 
 def post_months(
-    feeds: Feeds,
-    warehouse: Warehouse,
-    months: Collection[date] | None = None,
-    prices: GasPrices = DEFAULT_PRICES,
+    headers: DataFrame, warehouse: Warehouse, months: Collection[date] | None = None
 ) -> None:
-    """Attribute the blocks of the given UTC months, or of all months, and post the amounts.
+    """Post the stored fee shares of the given UTC months, or of every month in ``headers``.
 
-    A posting replaces its months in one step and leaves the others alone. The header decides
-    a block's month, and only the block range that those headers span is read.
+    The ledger thus agrees with the report, repairs included. A posting replaces its months in one
+    step and leaves the others alone, so the fee tables should cover those months in full. The
+    header decides a block's month, and only the blocks near those headers are read.
     """
-    calendar = feeds.headers().select("block_number", utc_month("block_time").alias("round_month"))
-    partitions = None
+    ledger = ledger_table(warehouse)
+    calendar = headers.select("block_number", utc_month("block_time").alias("round_month"))
     if months is not None:
-        partitions = [month.year * 100 + month.month for month in months]
         calendar = calendar.where(F.col("round_month").isin([m.replace(day=1) for m in months]))
-        first, last = calendar.agg(F.min("block_number"), F.max("block_number")).first()
-        feeds = feeds.within(NO_BLOCKS if first is None else BlockRange(first, last))
-
-    shares = Attribution.of(feeds, prices).only(calendar).shares()
+    shares = join_skewed(warehouse.fee_shares.read_near(calendar), calendar, ["block_number"])
     postings = shares.groupBy("round_month", "contract").agg(
         F.count("*").alias("n_blocks"),
         F.zeroifnull(stable_sum("l1_fee")).alias("l1_fee"),
         F.zeroifnull(stable_sum("l2_fee")).alias("l2_fee"),
     )
-    ledger_table(warehouse).replace(postings, partitions)
+    ledger.replace(postings, ledger.partitions_of(calendar))
 
 
 def read_ledger(warehouse: Warehouse) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.blocks import ALL_BLOCKS
 from tollbook.functions.dates import is_late
 from tollbook.operators.attribution import Attribution, feed_diffs, feed_usage
 from tollbook.operators.calltree import exclusive_steps
@@ -24,14 +25,14 @@ from tollbook.sources.scratch import fresh_folder
 from tollbook.sources.tables import Table
 from tollbook.sources.warehouse import Warehouse
 
-ATTRIBUTED_FEEDS = ("traces", "chain_transactions", "state_updates")
+# Only blocks with a transaction have fees, so the calls need not be read to find the range.
+ATTRIBUTED_FEEDS = ("chain_transactions", "state_updates")
 
 
 def exclusive_steps_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the steps stage table: every call, with the steps it spent without its callees."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.fresh(spark)
-    blocks = feeds.extent("traces")
-    load_steps(feeds, warehouse, blocks.first, blocks.last)
+    load_steps(feeds, warehouse, ALL_BLOCKS.first, ALL_BLOCKS.last)
     return warehouse.steps.read()
 
 
@@ -73,8 +74,7 @@ def builtin_gas_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def steps_per_contract_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store own steps per block and contract, beside the block's total."""
-    feeds = Feeds(spark, data_dir)
-    steps = contract_steps(exclusive_steps(feeds.calls()), feeds.blocks_fit)
+    steps = contract_steps(exclusive_steps(Feeds(spark, data_dir).calls("contract", "steps")))
     return _stored(Warehouse.fresh(spark).contract_steps, steps)
 
 
@@ -93,7 +93,7 @@ def block_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each contract's compute and storage use beside its block's totals and fee."""
     feeds = Feeds(spark, data_dir)
     charges = block_charges(feeds.transaction_rows())
-    usage = usage_with_totals(feed_usage(feeds), charges, feeds.blocks_fit)
+    usage = usage_with_totals(feed_usage(feeds), charges)
     return _stored(Warehouse.fresh(spark).block_usage, usage)
 
 
@@ -141,15 +141,16 @@ def repair_fee_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fees = warehouse.contract_fees
     first_build = fees.version().number
-    repaired = refetches.repair_diffs(warehouse, blocks.first, blocks.last)
-    fee_tables.restate_fee_tables(warehouse, repaired)
+    refetches.repair_diffs(warehouse, blocks.first, blocks.last)
+    fee_tables.restate_fee_tables(feeds, warehouse)
     return fee_tables.compare_fees(fees.read(version=first_build), fees.read())
 
 
 def fee_ledger_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every month to the ledger, and return each contract's fees per month and to date."""
-    warehouse = Warehouse.fresh(spark)
-    ledger.post_months(Feeds(spark, data_dir), warehouse)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.fresh(spark)
+    warehouse.fee_shares.replace(Attribution.of(feeds).shares())
+    ledger.post_months(feeds.headers(), warehouse)
     return ledger.read_ledger(warehouse)
 
 

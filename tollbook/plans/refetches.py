@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.blocks import BlockRange
 from tollbook.functions.json_text import MISFIT, is_json_object, is_text_or_null, parse_object
 from tollbook.operators.storage import storage_diff_counts
+from tollbook.plans.failures import clear_failures
 from tollbook.session import in_parallel
 from tollbook.sources.schemas import STORAGE_DIFFS
 from tollbook.sources.scratch import materialize
@@ -83,8 +84,8 @@ def answer_outcomes(warehouse: Warehouse) -> DataFrame:
     return good.unionByName(bad, allowMissingColumns=True)
 
 
-def repair_diffs(warehouse: Warehouse, start_block: int, end_block: int) -> DataFrame:
-    """Replace each block's diffs by those of its latest good answer; return the blocks repaired.
+def repair_diffs(warehouse: Warehouse, start_block: int, end_block: int) -> None:
+    """Replace each block's diffs by those of its latest good answer, and clear its failure.
 
     Contracts that the answer no longer lists disappear. All blocks change in one step, and
     neither a second repair nor the order in which answers came makes a difference.
@@ -96,7 +97,7 @@ def repair_diffs(warehouse: Warehouse, start_block: int, end_block: int) -> Data
     repaired = answers.select("block_number").distinct()
     counts = storage_diff_counts(latest).withColumn("origin", F.lit("refetch"))
     warehouse.diffs.merge(counts, stale=repaired)
-    return repaired
+    clear_failures(warehouse.diffs_failures, repaired)
 
 
 def _has_text_leaves(diff: Column) -> Column:

@@ -1,16 +1,14 @@
 """The whole job: from the raw feeds to the labelled CSV ranking of contracts by fees."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.operators.attribution import fee_ranking
 from tollbook.operators.names import label_contracts
-from tollbook.plans.fee_tables import build_fee_tables
+from tollbook.plans.fee_tables import update_fee_tables
 from tollbook.plans.name_files import read_names
 from tollbook.plans.stage_loads import load_stages
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
-from tollbook.sources.csv_files import read_csv, write_csv_file
+from tollbook.sources.csv_files import read_csv, versioned_name, write_csv_file
 from tollbook.sources.feeds import Feeds
 from tollbook.sources.warehouse import Warehouse
 
@@ -34,17 +32,16 @@ def publish_report(
 ) -> str:
     """Load, attribute, rank and label an inclusive block range; return the report's path.
 
-    The report is ``fee_amounts_v<version>.csv``. After a stop, run it again: loaded blocks are
-    kept and the rest is rebuilt. Blocks that the feeds lack are noted in the failures tables
-    and left out, but a load that breaks stops the job before it publishes a partial ranking.
+    The report is ``fee_amounts_v<version>.csv``. After a stop, or once late rows have landed, run
+    it again: it works only on what is new, and gives what a fresh run would. Blocks that the feeds
+    lack are noted in the failures tables and left out, but a load that breaks stops the job before
+    it publishes a partial ranking.
     """
-    if not re.fullmatch(r"[\w.+-]+", version):
-        raise ValueError(f"{version!r} cannot be part of a file name")
-    names = read_names(feeds.spark, names_csv)
+    file_name, names = versioned_name("fee_amounts", version), read_names(feeds.spark, names_csv)
     load_stages(feeds, warehouse, start_block, end_block, batch_blocks)
-    build_fee_tables(feeds, warehouse, start_block, end_block, prices)
+    update_fee_tables(feeds, warehouse, start_block, end_block, prices)
     report = label_contracts(fee_ranking(warehouse.contract_fees.read(), size), names)
-    return write_csv_file(report, output_folder, f"fee_amounts_v{version}.csv")
+    return write_csv_file(report, output_folder, file_name)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tollbook.functions.amounts import wei_to_eth
 from tollbook.operators.attribution import total_fee
 from tollbook.operators.ordering import with_position
-from tollbook.sources.csv_files import read_csv, write_csv_folder
+from tollbook.sources.csv_files import read_csv, versioned_name, write_csv_folder
+from tollbook.sources.files import Files
 
 REWARD_RATE = 0.1
 SMALLEST_PAYOUT_ETH = 0.000135
@@ -28,9 +29,21 @@ def allocate_rewards(
     return ranked.select((F.col("position") - 1).alias("row_id"), *payouts.columns)
 
 
-def publish_allocations(allocations: DataFrame, folder: str) -> str:
-    """Write ``allocations.csv`` and return its path. A published list is never replaced."""
-    return write_csv_folder(allocations, folder, "allocations.csv")
+def publish_allocations(allocations: DataFrame, folder: str, version: str | None = None) -> str:
+    """Write ``allocations.csv``, or ``allocations_v<version>.csv``, and return its path.
+
+    A published list is never replaced. Publishing the same payouts again does nothing, and other
+    payouts need another version.
+    """
+    name, spark = versioned_name("allocations", version), allocations.sparkSession
+    path = f"{folder}/{name}"
+    if not Files(spark, folder).exists(path):
+        return write_csv_folder(allocations, folder, name)
+    published = read_allocations(spark, path).selectExpr("contract", "allocation_eth AS published")
+    same = F.abs(F.col("allocation_eth") - F.col("published")) <= 1e-9 * F.abs("published") + 1e-18
+    if not allocations.join(published, "contract", "full").where(~same.eqNullSafe(True)).isEmpty():
+        raise FileExistsError(f"{path} lists other payouts; publish these under a new version")
+    return path
 
 
 def read_allocations(spark: SparkSession, path: str) -> DataFrame:

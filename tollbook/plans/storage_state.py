@@ -1,51 +1,50 @@
-"""Keep a table with the current value of every storage slot."""
+"""Keep the current value of every storage slot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.storage import SLOT, slot_writes, usable_updates
 from tollbook.skew import join_skewed
-from tollbook.sources.tables import Table
+from tollbook.sources.rollups import Rollup
 from tollbook.sources.warehouse import Warehouse
 
+SLOT_VALUE = "contract string, storage_key string, storage_value string"
 
-def state_table(warehouse: Warehouse) -> Table:
+
+def state_table(warehouse: Warehouse) -> Rollup:
     """One row per slot: its latest value, and the blocks that wrote it."""
-    return warehouse.table(
-        "storage_state",
-        """contract string, storage_key string, storage_value string,
-        first_block bigint, last_block bigint, n_blocks bigint""",
-    )
+    columns = f"{SLOT_VALUE}, first_block bigint, last_block bigint, n_blocks bigint"
+    writes = warehouse.block_table("storage_state_writes", SLOT_VALUE)
+    return Rollup(writes, warehouse.table("storage_state_snapshot", columns), _as_states, _latest)
 
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Upsert the writes of the blocks that were not applied before.
 
     The highest block decides a slot's value, so a late, older block never overwrites a newer
-    one. The state names the version of the list of applied blocks that it reflects. If the job
-    stops between the two writes, the next run starts from that version and nothing counts twice.
+    one. A load is one append, so after a stop a block is applied either wholly or not at all.
     """
     state = state_table(warehouse)
-    block_list = warehouse.table("storage_state_blocks", "block_number bigint")
-    applied = block_list.read(version=state.version().notes.get(block_list.name, 0))
+    applied = state.changes.read_near(updates).select("block_number").distinct()
     pending = join_skewed(usable_updates(updates), applied, ["block_number"], "left_anti")
-    block_list.replace(applied.union(pending.select("block_number")).distinct())
+    state.changes.append(slot_writes(pending))
+    state.compact()
+
 
-    writes = slot_writes(pending).selectExpr(
+def _as_states(writes: DataFrame) -> DataFrame:
+    return writes.selectExpr(
         *SLOT,
         "storage_value",
         "block_number AS first_block",
         "block_number AS last_block",
         "1L AS n_blocks",
     )
-    merged = (
-        writes.unionByName(state.read())
-        .groupBy(*SLOT)
-        .agg(
-            F.max_by("storage_value", "last_block").alias("storage_value"),
-            F.min("first_block").alias("first_block"),
-            F.max("last_block").alias("last_block"),
-            F.sum("n_blocks").alias("n_blocks"),
-        )
+
+
+def _latest(states: DataFrame) -> DataFrame:
+    return states.groupBy(*SLOT).agg(
+        F.max_by("storage_value", "last_block").alias("storage_value"),
+        F.min("first_block").alias("first_block"),
+        F.max("last_block").alias("last_block"),
+        F.sum("n_blocks").alias("n_blocks"),
     )
-    state.replace(merged, notes={block_list.name: block_list.version().number})
