@@ -11,7 +11,7 @@ from tollbook.sources.files import Files
 @contextmanager
 def stopped_before_commit(table):
     """Expect the job in the ``with`` block to die as it is about to commit to ``table``."""
-    publish = Files.publish
+    publish, table = Files.publish, getattr(table, "changes", table)
 
     def publish_or_die(files, draft, target):
         if target.startswith(f"{table.path}/"):

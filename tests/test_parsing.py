@@ -7,13 +7,8 @@ from tests.support.awkward import answer
 from tests.support.compare import rows_of
 from tests.support.rows import writes
 from tollbook import BlockRange
+from tollbook.plans.exports import load_export, loaded_feed, quarantined_lines, resource_summary
 from tollbook.plans.refetches import parse_answers
-from tollbook.plans.transaction_exports import (
-    load_transaction_export,
-    loaded_transactions,
-    rejected_lines,
-    resource_summary,
-)
 
 
 def with_diffs(value):
@@ -80,9 +75,11 @@ def test_an_export_loads_once_and_sets_bad_lines_aside(warehouse, tmp_path):
     (folder / "a.json").write_text("\n".join([json.dumps(good), *bad, "", other_chain] * 2))
 
     for _ in range(2):
-        load_transaction_export(warehouse, str(folder))
-    loaded = resource_summary(loaded_transactions(warehouse).read_blocks(BlockRange(70, 70)))
+        load_export(warehouse, "chain_transactions", str(folder))
+    table = loaded_feed(warehouse, "chain_transactions")
+    loaded = resource_summary(table.read_blocks(BlockRange(70, 70)))
     made = datetime(2024, 1, 15, microsecond=1, tzinfo=UTC)
     [row] = loaded.toArrow().to_pylist()
     assert list(row.values()) == ["0x1", 70, made, None, 10**30 + 1, 5, 2, 2]
-    assert rows_of(rejected_lines(warehouse).read()) == sorted(bad.items())
+    set_aside = quarantined_lines(warehouse, "chain_transactions").read()
+    assert rows_of(set_aside, "n_lines", "line", "problem") == sorted((2, *b) for b in bad.items())

@@ -5,22 +5,29 @@ contracts, so 6,144 storage gas. A quarter of its 2.4 ETH thus pays for compute.
 nothing, and its 0.5 ETH is all compute.
 """
 
+import json
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.awkward import answer
 from tests.support.compare import rows_of
 from tests.support.faults import stopped_before_commit
-from tests.support.rows import ETH, call, header, transaction, update, writes
+from tests.support.rows import ETH, block_time, call, header, transaction, update, writes
 from tollbook import GasPrices
 from tollbook.cli import main
 from tollbook.operators.attribution import Attribution, fee_ranking
 from tollbook.operators.charges import block_charges
+from tollbook.plans.ledger import read_ledger
 from tollbook.plans.name_files import read_names
+from tollbook.plans.payouts import compare_payouts, publish_payout
 from tollbook.plans.report import publish_report, read_report
-from tollbook.plans.rewards import read_allocations
+from tollbook.plans.rewards import publish_allocations, read_allocations
+from tollbook.quality.balances import table_imbalances
 from tollbook.quality.reconciliation import fee_balance
+from tollbook.quality.tables import call_balance
 from tollbook.sources.warehouse import CONTRACT_FEES
 
 EXPECTED = [
@@ -44,8 +51,8 @@ def feeds(feeds_of):
             call("2_0", 1000, "0x00A"),
         ],
         chain_transactions=[
-            transaction(1, fee=24 * ETH // 10, builtins=builtins),
-            transaction(2, fee=ETH // 2, builtins={"ecdsa_builtin": 1}),
+            transaction(1, fee=24 * ETH // 10, builtins=builtins, steps=100_000),
+            transaction(2, fee=ETH // 2, builtins={"ecdsa_builtin": 1}, steps=1000),
         ],
         state_updates=[update(1, writes("0xa", 0), writes("0xb", 3), writes("0xd", 1))],
         block_headers=[header(1), header(2)],
@@ -157,5 +164,80 @@ def test_the_command_line_leads_from_feeds_to_payouts(spark, feeds, names_csv, t
     payouts = [(row_id, contract, fee, fee / 10) for row_id, contract, _, _, fee, _ in EXPECTED]
     assert_rows(read_allocations(spark, f"{out}/allocations.csv"), payouts)
     assert spark.read.parquet(f"{out}/block_fee").count() == 2
-    with pytest.raises(SystemExit, match="audit failed"):
-        main(f"audit 1 2 {tables}".split())
+    with pytest.raises(SystemExit, match="audit failed: diffs coverage$"):
+        main(f"audit 1 2 {source} {tables}".split())
+
+
+def test_a_rerun_takes_in_late_calls_and_transactions(spark, publish, feeds_of, warehouse):
+    publish(start=2)
+    feeds_of(
+        traces=[call("2_0_0", 250, "0xb")], chain_transactions=[transaction(2, 1, fee=ETH // 2)]
+    )
+    late = [(0, "0xa", 0.0, 0.75, 0.75, "0"), (1, "0xb", 0.0, 0.25, 0.25, "Beta")]
+    assert_rows(read_report(spark, publish(start=2, version="8")), late)
+    versions = warehouse.steps.version(), warehouse.fee_shares.version()
+    assert_rows(read_report(spark, publish(start=2, version="8")), late)
+    assert (warehouse.steps.version(), warehouse.fee_shares.version()) == versions
+
+
+def test_report_ledger_and_allocations_agree_after_a_repair(
+    spark, feeds, feeds_of, warehouse, names_csv, tmp_path
+):
+    def pay(version):
+        files = {"names_csv": names_csv, "output_folder": str(tmp_path)}
+        return publish_payout(feeds, warehouse, 2, 2, version, **files)
+
+    first = pay("1")
+    assert rows_of(compare_payouts(warehouse, first, first), "n_failed_blocks") == [(1,)]
+    refetch = {"response_id": 0, "block_number": 2, "fetched_at": block_time(3)}
+    feeds_of(state_refetches=[refetch | {"body": answer(writes("0xd", 1))}])
+    with stopped_before_commit(warehouse.fee_shares):
+        pay("2")
+    second = pay("2")
+    assert pay("2") == second
+
+    stored = 0.5 * 2048 / (2048 + 30.48)
+    assert_rows(
+        compare_payouts(warehouse, first, second),
+        [
+            ("0xa", 0.5, 0.5 - stored, 0.05, (0.5 - stored) / 10, 0.5 - stored, 0),
+            ("0xd", None, stored, 0.0, stored / 10, stored, 0),
+        ],
+    )
+    reported = rows_of(read_report(spark, second.report), "contract", "fee_per_contract")
+    assert_rows(read_ledger(warehouse).select("contract", F.col("fee_to_date") / ETH), reported)
+    assert warehouse.diffs_failures.read().isEmpty()
+    with pytest.raises(FileExistsError, match="new version"):
+        publish_allocations(read_allocations(spark, second.allocations), str(tmp_path), "1")
+
+
+def test_a_spoiled_table_is_out_of_balance(publish, feeds, warehouse):
+    publish()
+    assert table_imbalances(warehouse, feeds.transactions()).isEmpty()
+    shares = warehouse.fee_shares.read()
+    warehouse.fee_shares.replace(shares.where("contract != '0xc'"))
+    warehouse.steps.replace(warehouse.steps.read().where("trace_id != '1_0_0'"))
+    warehouse.diffs.replace(warehouse.diffs.read().where("contract != '0xd'"))
+    assert_rows(
+        table_imbalances(warehouse, feeds.transactions()),
+        [
+            ("block_fee", "1", 2.3 * ETH, 2.4 * ETH),
+            ("contract_fee", "0xc", 0.1 * ETH, 0),
+            ("diffs", "1", 3, 4),
+            ("steps", "1", 60_000, 100_000),
+        ],
+    )
+    balance = call_balance(feeds.traces(), warehouse.steps.read())
+    assert rows_of(balance) == [(1, 4, 3, False), (2, 1, 1, True)]
+
+
+def test_a_report_from_exports_equals_one_from_parquet(spark, feeds, names_csv, tmp_path):
+    tables = f"--warehouse {tmp_path}/tables"
+    for feed in ("traces", "chain_transactions", "state_updates"):
+        rows = [json.loads(line) for line in feeds.raw(feed).toJSON().collect()]
+        rows[0]["execution_resources"] = json.dumps(rows[0].get("execution_resources"))
+        (tmp_path / feed).write_text("\n".join([*map(json.dumps, rows), '{"cut": "of']))
+        main(f"load-export --feed {feed} --export {tmp_path / feed} {tables}".split())
+    files = f"--feeds {tmp_path}/absent --names {names_csv} --output {tmp_path}"
+    main(f"report 1 2 7 {files} {tables}".split())
+    assert_rows(read_report(spark, f"{tmp_path}/fee_amounts_v7.csv"), EXPECTED)

@@ -9,8 +9,9 @@ from tests.support.compare import assert_as_defined, rows_of
 from tests.support.rows import call, update, writes
 from tollbook import BlockRange
 from tollbook.operators.calltree import exclusive_steps
-from tollbook.operators.gaps import absent_ranges
+from tollbook.operators.gaps import absent_ranges, ranges_without
 from tollbook.plans import stage_loads
+from tollbook.plans.late_calls import merge_calls
 from tollbook.plans.stage_loads import IncompleteLoad, load_diffs, load_stages, load_steps
 from tollbook.quality.tables import block_coverage
 from tollbook.sources.feeds import Feeds
@@ -52,7 +53,7 @@ def test_failures_are_recorded_and_cleared_once_delivered(feeds_of, warehouse):
 )
 def test_a_broken_batch_is_kept_out_and_the_others_go_on(feeds_of, warehouse, spoil):
     feeds = feeds_of(traces=[call("1_0"), call("2_0"), call("3_0")])
-    with patch.object(stage_loads, "exclusive_steps", lambda calls: spoil(exclusive_steps(calls))):
+    with patch.object(stage_loads, "exclusive_steps", lambda *args: spoil(exclusive_steps(*args))):
         with pytest.raises(IncompleteLoad, match="2-2"):
             load_steps(feeds, warehouse, 1, 3, batch_blocks=1)
     assert rows_of(warehouse.steps.read(), "trace_id") == [("1_0",), ("3_0",)]
@@ -77,3 +78,41 @@ def test_gaps_are_found_across_chunks_of_a_vast_range(spark):
 def test_coverage_needs_every_block_once(spark, blocks, ok):
     rows = spark.createDataFrame([(block,) for block in blocks], "block_number long")
     assert block_coverage(rows, ["block_number"], BlockRange(1, 3)).first().ok is ok
+
+
+def test_a_load_reads_the_calls_twice_at_most(spark, feeds_of, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    class CountingFeeds(Feeds):
+        def raw(self, feed, schema=None):
+            rows = super().raw(feed, schema)
+            return rows.mapInArrow(tally, rows.schema)
+
+    root = feeds_of(traces=[call("1_0"), call("1_0_0"), call("3_0")]).root
+    load_steps(CountingFeeds(spark, root), warehouse, 1, 3)
+    assert (warehouse.steps.read().count(), rows_read.value) == (3, 2 * 3)
+
+
+def test_merged_calls_leave_the_failures_table(feeds_of, warehouse):
+    load_steps(feeds_of(traces=[call("1_0")]), warehouse, 1, 9)
+    merge_calls(warehouse, feeds_of(traces=[call("4_0"), call("9_0")]).traces())
+    assert rows_of(warehouse.steps_failures.read(), "first_block", "last_block") == [(2, 3), (5, 8)]
+
+
+def test_blocks_are_cut_out_of_ranges_of_any_size(spark):
+    ranges = [(-3, 2, "a"), (7, 8, None), (9, 9, "b"), (10, 10, "c"), (20, 10**15, "d")]
+    frame = spark.createDataFrame(ranges, "first_block long, last_block long, reason string")
+    blocks = spark.createDataFrame([(n,) for n in (-1, 2, 5, 9, 11, 10**9)], "block_number long")
+    assert rows_of(ranges_without(frame, blocks)) == [
+        (-3, -2, "a"),
+        (0, 1, "a"),
+        (7, 8, None),
+        (10, 10, "c"),
+        (20, 10**9 - 1, "d"),
+        (10**9 + 1, 10**15, "d"),
+    ]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.support.awkward import answer
 from tests.support.compare import assert_as_defined, assert_same_table, rows_of
 from tests.support.faults import stopped_before_commit
-from tests.support.rows import block_time, diff, update, writes
+from tests.support.rows import block_time, call, diff, update, writes
 from tollbook import Feeds, GasPrices
 from tollbook.functions.dates import is_late
+from tollbook.operators.attribution import Attribution
 from tollbook.plans.fee_tables import build_fee_tables, restate_fee_tables
 from tollbook.plans.late_calls import merge_calls
 from tollbook.plans.ledger import ledger_table, post_months, read_ledger
@@ -19,6 +20,7 @@ from tollbook.plans.name_files import upsert_names
 from tollbook.plans.refetches import answer_outcomes, ingest_answers, repair_diffs
 from tollbook.plans.stage_loads import load_diffs
 from tollbook.plans.storage_state import apply_updates, state_table
+from tollbook.sources import rollups
 
 ALL_BLOCKS = (0, 5000)
 RESTATED_TABLES = (
@@ -80,10 +82,10 @@ def test_restated_tables_equal_a_full_rebuild(feeds, warehouse):
 
     merge_calls(warehouse, late)
     ingest_answers(warehouse, feeds.read("state_refetches"))
-    changed = repair_diffs(warehouse, *ALL_BLOCKS).union(late.select("block_number"))
+    repair_diffs(warehouse, *ALL_BLOCKS)
     with stopped_before_commit(warehouse.fee_shares):
-        restate_fee_tables(warehouse, changed)
-    restate_fee_tables(warehouse, changed)
+        restate_fee_tables(feeds, warehouse)
+    restate_fee_tables(feeds, warehouse)
 
     restated = {name: getattr(warehouse, name).read().toArrow() for name in RESTATED_TABLES}
     build()
@@ -93,9 +95,10 @@ def test_restated_tables_equal_a_full_rebuild(feeds, warehouse):
 
 
 def test_posting_a_month_again_replaces_that_month_only(feeds, warehouse):
-    post_months(feeds, warehouse, [date(2024, 3, 1), date(2024, 1, 31), date(2030, 1, 1)])
-    post_months(feeds, warehouse, [date(2024, 2, 1)])
-    post_months(feeds, warehouse, [date(2024, 2, 1)])
+    warehouse.fee_shares.replace(Attribution.of(feeds).shares())
+    post_months(feeds.headers(), warehouse, [date(2024, 3, 1), date(2024, 1, 31), date(2030, 1, 1)])
+    post_months(feeds.headers(), warehouse, [date(2024, 2, 1)])
+    post_months(feeds.headers(), warehouse, [date(2024, 2, 1)])
     assert ledger_table(warehouse).changed_since(2) == [202402]
     assert_as_defined(read_ledger(warehouse), "fee_ledger_rounds", feeds.root)
 
@@ -125,3 +128,30 @@ def test_a_failed_lookup_never_erases_a_name(spark, warehouse):
         ("0xc", "Gamma", "insert"),
     ]
     assert {change for *_, change in upsert(*fresh)} == {"keep"}
+
+
+def test_a_late_call_rewrites_one_file_of_its_partition(feeds_of, warehouse, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "5"})
+    merge_calls(warehouse, feeds_of(traces=[call(f"{n}_0") for n in range(120)]).traces())
+    before = set(warehouse.steps.read().inputFiles())
+    merge_calls(warehouse, feeds_of(traces=[call("7_0_0", 4)]).traces().where("steps = 4"))
+
+    steps = warehouse.steps.read()
+    assert len(before - set(steps.inputFiles())) == 1
+    assert warehouse.spark.read.parquet(*set(steps.inputFiles()) - before).count() == 6
+    assert rows_of(steps.groupBy("individual_steps").count()) == [(4, 1), (6, 1), (10, 119)]
+    assert warehouse.steps.superseded_folders(keep_versions=1) == []
+
+
+def test_a_state_load_writes_only_its_own_slots_until_a_snapshot(feeds_of, warehouse, monkeypatch):
+    monkeypatch.setattr(rollups, "CHANGES_PER_SNAPSHOT", 3)
+    state, written = state_table(warehouse), []
+    for block, n_slots in [(1, 40), (70, 1), (3, 1), (2, 1)]:
+        version = state.changes.version().number
+        feeds = feeds_of(state_updates=[update(block, writes("0xa", n_slots))])
+        apply_updates(warehouse, feeds.state_updates())
+        added = state.changes.added_since(version)
+        written.append((added.count(), state.snapshot.version().number))
+    assert written == [(40, 0), (1, 0), (1, 1), (1, 1)]
+    histories = state.read().groupBy("first_block", "last_block", "n_blocks").count()
+    assert rows_of(histories) == [(1, 1, 1, 39), (1, 70, 4, 1)]

@@ -38,3 +38,5 @@ class BlockRange:
 
 
 NO_BLOCKS = BlockRange(0, -1)
+# Every block there is. Nothing counts as missing before the first or after the last of them.
+ALL_BLOCKS = BlockRange(-(2**63) + 2, 2**63 - 3)

@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 from tollbook.blocks import BlockRange
 from tollbook.catalog import QUERIES
 from tollbook.plans import fee_tables, ledger, name_files, refetches, rewards, stage_loads
+from tollbook.plans.exports import ROW_KEYS, LoadedFeeds, load_export
 from tollbook.plans.late_calls import merge_calls
+from tollbook.plans.payouts import publish_payout
 from tollbook.plans.report import publish_report
 from tollbook.plans.storage_state import apply_updates
-from tollbook.plans.transaction_exports import load_transaction_export
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
+from tollbook.quality.balances import table_imbalances
 from tollbook.quality.tables import audit_tables
 from tollbook.session import build_session
 from tollbook.sources.feeds import FILES_PER_BATCH, Feeds, FeedStreams
@@ -36,7 +38,8 @@ STREAMS = {
 ARGUMENTS = {
     "start_block": {"type": int, "help": "first block of the range"},
     "end_block": {"type": int, "help": "last block of the range, included"},
-    "version": {"help": "label in the report's file name"},
+    "version": {"help": "label in the names of the published files"},
+    "--version": {"help": "label in the file name, needed to publish again after a restatement"},
     "stream": {"choices": list(STREAMS)},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
     "--feeds": {"required": True, "help": "folder that holds <feed>.parquet"},
@@ -48,6 +51,7 @@ ARGUMENTS = {
     "--gas-per-diff": {"type": Decimal, "default": DEFAULT_PRICES.gas_per_diff},
     "--names": {"required": True, "help": "path of names.csv"},
     "--contracts": {"required": True, "help": "path of top_contracts.csv"},
+    "--feed": {"choices": list(ROW_KEYS), "default": "chain_transactions"},
     "--export": {"required": True, "help": "folder of JSON-lines files"},
     "--output": {"required": True, "help": "folder to write to"},
     "--month": {"type": date.fromisoformat, "action": "append", "help": "any day of the month"},
@@ -81,6 +85,19 @@ class Commands:
         )
         print(path)
 
+    def payout(self) -> None:
+        """Take in late rows and refetches; publish the ranking, the payouts and the ledger."""
+        payout = publish_payout(
+            self._feeds(),
+            self._warehouse(),
+            *self._range(),
+            self.args.version,
+            names_csv=self.args.names,
+            output_folder=self.args.output,
+            prices=self._prices(),
+        )
+        print(payout.report, payout.allocations, sep="\n")
+
     def load_steps(self) -> None:
         """Append calls with their own steps to the steps stage table."""
         batch = self.args.batch_blocks
@@ -97,24 +114,27 @@ class Commands:
         fee_tables.build_fee_tables(self._feeds(), self._warehouse(), *self._range(), prices)
 
     def audit(self) -> None:
-        """Check that the stored tables cover the range; exit with an error if not."""
-        findings = audit_tables(self._warehouse(), BlockRange(*self._range())).toPandas()
-        print(findings.to_string(index=False))
-        if not findings["ok"].all():
-            raise SystemExit("the audit failed")
+        """Check that the stored tables cover the range and balance; exit with an error if not."""
+        warehouse = self._warehouse()
+        coverage = audit_tables(warehouse, BlockRange(*self._range())).toPandas()
+        imbalances = table_imbalances(warehouse, self._feeds_in_range().transactions())
+        unbalanced = dict(imbalances.groupBy("check_name").count().collect())
+        print(coverage.to_string(index=False))
+        print("out of balance:", unbalanced or "nothing")
+        if failed := [*coverage.table_name[~coverage.ok] + " coverage", *sorted(unbalanced)]:
+            raise SystemExit(f"the audit failed: {', '.join(failed)}")
 
     def merge_late(self) -> None:
         """Merge calls that arrived after their blocks were loaded, and restate the fees."""
-        warehouse, traces = self._warehouse(), self._feeds_in_range().traces()
-        merge_calls(warehouse, traces)
-        fee_tables.restate_fee_tables(warehouse, traces)
+        merge_calls(self._warehouse(), self._feeds_in_range().traces())
+        fee_tables.restate_fee_tables(self._feeds(), self._warehouse())
 
     def repair(self) -> None:
         """Take in refetched blocks, repair the diffs and restate the fees."""
         warehouse = self._warehouse()
         refetches.ingest_answers(warehouse, self._feeds_in_range().read("state_refetches"))
-        repaired = refetches.repair_diffs(warehouse, *self._range())
-        fee_tables.restate_fee_tables(warehouse, repaired)
+        refetches.repair_diffs(warehouse, *self._range())
+        fee_tables.restate_fee_tables(self._feeds(), warehouse)
 
     def top_contracts(self) -> None:
         """Write the list of contracts whose names should be looked up."""
@@ -123,25 +143,25 @@ class Commands:
 
     def names(self) -> None:
         """Build names.csv from the block explorer's landed responses."""
-        responses = self._feeds().read("name_responses")
+        responses = Feeds(self.spark, self.args.feeds, self.args.chain).read("name_responses")
         print(name_files.build_names_file(self.args.contracts, responses, self.args.output))
 
     def allocate(self) -> None:
         """Publish the payouts for the stored contract fees."""
         allocations = rewards.allocate_rewards(self._warehouse().contract_fees.read())
-        print(rewards.publish_allocations(allocations, self.args.output))
+        print(rewards.publish_allocations(allocations, self.args.output, self.args.version))
 
     def post_ledger(self) -> None:
-        """Post some months, or all, to the fee ledger."""
-        ledger.post_months(self._feeds(), self._warehouse(), self.args.month, self._prices())
+        """Post the stored fee shares of some months, or all, to the ledger."""
+        ledger.post_months(self._feeds().headers(), self._warehouse(), self.args.month)
 
     def apply_state(self) -> None:
         """Apply state updates to the table of current slot values."""
         apply_updates(self._warehouse(), self._feeds_in_range().state_updates())
 
     def load_export(self) -> None:
-        """Land a JSON-lines export of transactions as a typed table."""
-        load_transaction_export(self._warehouse(), self.args.export, self.args.chain)
+        """Land a JSON-lines export of a feed; batch jobs on this warehouse then read it instead."""
+        load_export(self._warehouse(), self.args.feed, self.args.export, self.args.chain)
 
     def follow(self) -> None:
         """Run a streaming job."""
@@ -163,7 +183,8 @@ class Commands:
         return self.args.start_block, self.args.end_block
 
     def _feeds(self) -> Feeds:
-        return Feeds(self.spark, self.args.feeds, self.args.chain)
+        args = self.args
+        return LoadedFeeds(self.spark, args.feeds, args.chain, warehouse=self._warehouse())
 
     def _feeds_in_range(self) -> Feeds:
         return self._feeds().within(BlockRange(*self._range()))
@@ -189,18 +210,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = (*RANGE, *FEEDS, *TABLES)
     add(Commands.report, *load, "version", "--names", "--output", "--batch-blocks", *PRICES)
+    add(Commands.payout, *load, "version", "--names", "--output", *PRICES)
     add(Commands.load_steps, *load, "--batch-blocks")
     add(Commands.load_diffs, *load, "--batch-blocks")
     add(Commands.build_tables, *load, *PRICES)
-    add(Commands.audit, *RANGE, *TABLES)
+    add(Commands.audit, *load)
     add(Commands.merge_late, *load)
     add(Commands.repair, *load)
     add(Commands.top_contracts, *TABLES, "--output")
     add(Commands.names, *FEEDS, "--contracts", "--output")
-    add(Commands.allocate, *TABLES, "--output")
-    add(Commands.post_ledger, *FEEDS, *TABLES, "--month", *PRICES)
+    add(Commands.allocate, *TABLES, "--output", "--version")
+    add(Commands.post_ledger, *FEEDS, *TABLES, "--month")
     add(Commands.apply_state, *load)
-    add(Commands.load_export, *TABLES, "--export", "--chain")
+    add(Commands.load_export, *TABLES, "--feed", "--export", "--chain")
     add(Commands.follow, "stream", *FEEDS, *TABLES, "--interval", "--files-per-batch")
     add(Commands.query, "query", "--feeds", "--output")
     return parser

@@ -30,3 +30,31 @@ def absent_ranges(rows: DataFrame, expected: BlockRange) -> DataFrame:
     )
     gaps = inside.union(across).selectExpr("below + 1 AS first_block", "above - 1 AS last_block")
     return gaps.where("first_block <= last_block")
+
+
+def ranges_without(ranges: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Cut distinct ``blocks`` out of ranges (``first_block``, ``last_block``, other columns).
+
+    The blocks of a range share all bits above the highest in which its ends differ. Joining on
+    those bits finds a block's range without comparing it with the others.
+    """
+    low_bits = "length(bin(first_block ^ last_block))"
+    high_bits = "IF(low_bits = 64, 0L, shiftright({}, low_bits)) AS high_bits".format
+    keyed = ranges.selectExpr("*", f"{low_bits} AS low_bits")
+    # At most 64 values.
+    in_use = [n for (n,) in keyed.select("low_bits").distinct().collect()]
+    probes = blocks.withColumn("low_bits", F.explode(F.lit(in_use).cast("array<int>")))
+    inside = F.expr("IF(block_number BETWEEN first_block AND last_block, block_number, NULL)")
+    pieces = F.expr(
+        """inline(zip_with(array(first_block - 1) || cuts, cuts || array(last_block + 1),
+        (below, above) -> struct(below + 1 AS first_block, above - 1 AS last_block)))"""
+    )
+    others = [name for name in ranges.columns if name not in ("first_block", "last_block")]
+    return (
+        keyed.selectExpr("*", high_bits("first_block"))
+        .join(probes.selectExpr("*", high_bits("block_number")), ["low_bits", "high_bits"], "left")
+        .groupBy(*ranges.columns)
+        .agg(F.sort_array(F.collect_set(inside)).alias("cuts"))
+        .select(pieces, *others)
+        .where("first_block <= last_block")
+    )

@@ -6,7 +6,8 @@ from tollbook.operators.attribution import Attribution, feed_usage, stage_usage
 from tollbook.operators.calltree import exclusive_steps
 from tollbook.operators.charges import block_charges
 from tollbook.operators.usage import usage_with_totals
-from tollbook.plans.stage_loads import append_calls, load_stages
+from tollbook.plans.late_calls import merge_calls
+from tollbook.plans.stage_loads import load_stages
 from tollbook.quality import feeds as feed_checks
 from tollbook.quality import reconciliation
 from tollbook.quality.tables import audit_tables, call_balance
@@ -44,8 +45,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_tree_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls with null or negative steps, a lost parent, or a caller other than their parent."""
-    feeds = Feeds(spark, data_dir)
-    return feed_checks.tree_defects(feeds.calls(), feeds.blocks_fit)
+    calls = Feeds(spark, data_dir).calls("caller", "contract", "n_steps", "steps")
+    return feed_checks.tree_defects(calls)
 
 
 def address_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +57,21 @@ def address_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the calls, and show for each block that the stage table holds exactly the feed's."""
     traces, warehouse = Feeds(spark, data_dir).traces(), Warehouse.fresh(spark)
-    append_calls(warehouse, traces, audited=False)
+    merge_calls(warehouse, traces)
     return call_balance(traces, warehouse.steps.read())
 
 
 def reconcile_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each block's traced execution steps against the steps its transactions report."""
     feeds = Feeds(spark, data_dir)
-    return reconciliation.step_balance(exclusive_steps(feeds.calls()), feeds.transactions())
+    return reconciliation.step_balance(exclusive_steps(feeds.calls("steps")), feeds.transactions())
 
 
 def reconcile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions on which the trace feed and the transaction feed disagree."""
     feeds = Feeds(spark, data_dir)
-    return reconciliation.transaction_findings(exclusive_steps(feeds.calls()), feeds.transactions())
+    steps = exclusive_steps(feeds.calls("tx_hash", "steps"))
+    return reconciliation.transaction_findings(steps, feeds.transactions())
 
 
 def reconcile_fees(spark: SparkSession, data_dir: str) -> DataFrame:
