@@ -7,7 +7,7 @@ import pytest
 from tests.support.awkward import HOUR, TICK, awkward_feeds
 from tests.support.compare import assert_same_table, rows_of, run_sql
 from tests.support.faults import stopped_before_commit
-from tests.support.rows import GENESIS, land, transaction, update, writes
+from tests.support.rows import ETH, GENESIS, call, land, transaction, update, writes
 from tollbook.definitions import plain_sql
 from tollbook.sources.feeds import FeedStreams
 from tollbook.streaming import activity, fees, monitors, stages
@@ -16,7 +16,7 @@ JOBS = {
     "exclusive_steps_load": (stages.follow_steps, lambda warehouse: warehouse.steps),
     "stream_storage_diffs": (stages.follow_diffs, stages.storage_totals_table),
     "stream_block_fees": (fees.follow_block_fees, fees.block_fees_table),
-    "stream_contract_fees": (fees.follow_contract_fees, fees.contract_fees_table),
+    "stream_contract_fees": (fees.follow_contract_fees, fees.posted_fees),
     "stream_block_readiness": (monitors.follow_readiness, monitors.readiness_table),
     "stream_trace_lag_alerts": (monitors.follow_lag_alerts, monitors.alerts_table),
     "stream_hourly_contract_load": (activity.follow_hourly_load, activity.hourly_load_table),
@@ -53,7 +53,9 @@ def test_result_survives_disorder_and_a_stop(deliver, warehouse, awkward_dir, na
     deliver(job, **third)
 
     expected = run_sql(plain_sql(name), awkward_dir)
-    assert_same_table(table_in(warehouse).read().select(expected.column_names).toArrow(), expected)
+    is_posted = table_in is fees.posted_fees
+    result = fees.live_contract_fees(warehouse) if is_posted else table_in(warehouse).read()
+    assert_same_table(result.select(expected.column_names).toArrow(), expected)
 
 
 def test_failed_updates_are_set_aside_once(deliver, warehouse):
@@ -88,3 +90,28 @@ def test_a_polling_job_takes_one_file_at_a_time(spark, warehouse, tmp_path):
         query.stop()
     table = fees.block_fees_table(warehouse)
     assert (table.version().number, rows_of(table.read(), "block_fee")) == (2, [(12,)])
+
+
+def test_a_late_call_posts_corrections_for_its_own_block_only(deliver, warehouse):
+    history = {
+        "traces": [call(f"{block}_0") for block in range(30)],
+        "chain_transactions": [transaction(block) for block in range(30)],
+    }
+    deliver(fees.follow_contract_fees, **history)
+    deliver(fees.follow_contract_fees, traces=[call("7_0_0", 5, "0xb")])
+    corrections = fees.posted_fees(warehouse).changes.added_since(1).drop("l1_fee")
+    assert rows_of(corrections) == [
+        (7, "0xa", ETH / 2, 1),
+        (7, "0xa", ETH, -1),
+        (7, "0xb", ETH / 2, 1),
+    ]
+    totals = rows_of(fees.live_contract_fees(warehouse))
+    assert totals == [("0xa", 0, 29.5 * ETH), ("0xb", 0, 0.5 * ETH)]
+
+
+def test_a_late_transaction_leaves_later_weeks_of_sessions_alone(deliver, warehouse):
+    deliver(activity.follow_sessions, chain_transactions=[transaction(n) for n in range(120)])
+    deliver(activity.follow_sessions, chain_transactions=[transaction(10, index=1)])
+    sessions = activity.sessions_table(warehouse)
+    assert (len(sessions.changed_since(1)), len(sessions.version().folders)) == (1, 6)
+    assert rows_of(sessions.read().groupBy("n_transactions").count()) == [(1, 119), (2, 1)]

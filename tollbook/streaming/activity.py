@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import is_late, micros, micros_between, period_number, utc_hour
+from tollbook.skew import join_skewed
 from tollbook.sources.feeds import FeedStreams
 from tollbook.sources.schemas import CALL_KEY
 from tollbook.sources.tables import Table
 from tollbook.sources.warehouse import Warehouse
-from tollbook.streaming.upkeep import by_week, fold, follow
+from tollbook.streaming.upkeep import WEEK_SECONDS, by_week, fold, follow
 
 HOURLY_LOAD = """contract string, hour_start timestamp,
     n_calls bigint, inclusive_steps bigint, n_late bigint"""
@@ -61,10 +62,7 @@ def follow_sessions(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuery:
     sessions = sessions_table(warehouse)
 
     def reach(new: DataFrame) -> set[int]:
-        # A transaction can only join sessions that end after it, or shortly before.
-        weeks = set(sessions.partitions_of(new))
-        stored = sessions.version().folders
-        return weeks | {week for week in stored if weeks and week >= min(weeks) - 1}
+        return {*sessions.partitions_of(new), *sessions.partitions_of(_joinable(sessions, new))}
 
     def regroup(stored: DataFrame, new: DataFrame) -> DataFrame:
         return merge_sessions(stored.union(new.select(stored.columns)))
@@ -102,6 +100,23 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
     return _combine(numbered, F.col("session"))
 
 
+def _joinable(sessions: Table, new: DataFrame) -> DataFrame:
+    """The stored sessions that lie within the session gap of what their sender has newly sent."""
+    gap = micros(SESSION_GAP)
+    span = F.min(F.unix_micros("session_start") - gap), F.max(F.unix_micros("session_end") + gap)
+    stored = sessions.version().folders
+    earliest, latest = new.agg(*span).first() if stored else (None, None)
+    if earliest is None:
+        return sessions.read([])
+    # Of the weeks after the new rows, file statistics leave only sessions that began long before.
+    weeks = [week for week in stored if week >= earliest // (WEEK_SECONDS * 10**6)]
+    begun = sessions.read(weeks).where(F.col("session_start") <= F.timestamp_micros(F.lit(latest)))
+    spans = new.groupBy("sender").agg(*span).toDF("sender", "earliest", "latest")
+    return join_skewed(begun, spans, ["sender"]).where(
+        "unix_micros(session_start) <= latest AND unix_micros(session_end) >= earliest"
+    )
+
+
 def _combine(sessions: DataFrame, group: Column) -> DataFrame:
     combined = sessions.groupBy("sender", group.alias("group")).agg(
         F.min("session_start").alias("session_start"),

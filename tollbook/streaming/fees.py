@@ -1,10 +1,13 @@
 """Keep fees per block and per contract current as the feeds land."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tollbook.operators.attribution import Attribution, fees_per_contract, stage_usage
+from tollbook.functions.amounts import stable_sum
+from tollbook.operators.attribution import Attribution, stage_usage
 from tollbook.operators.charges import (
     TRANSACTION_CHARGES,
     metered_blocks,
@@ -12,14 +15,26 @@ from tollbook.operators.charges import (
     transaction_charges,
 )
 from tollbook.plans.late_calls import merge_calls
-from tollbook.plans.stage_loads import append_updates, stage_columns
+from tollbook.plans.stage_loads import append_updates
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
-from tollbook.session import in_parallel
-from tollbook.sources.feeds import FeedStreams
-from tollbook.sources.tables import BlockTable, Table
-from tollbook.sources.warehouse import CONTRACT_FEES, Warehouse
+from tollbook.session import cached, in_parallel
+from tollbook.sources.feeds import FeedStreams, stage_columns
+from tollbook.sources.rollups import Rollup
+from tollbook.sources.tables import BlockTable
+from tollbook.sources.warehouse import Warehouse
 from tollbook.streaming.upkeep import follow, refresh
 
+POSTING = ["block_number", "contract", "l1_fee", "l2_fee"]
+# How many of a contract's standing postings meet each condition. A sum alone could not tell
+# whether reversals have left nothing, only nulls, or an exact zero.
+POSTING_COUNTS = {
+    "n_postings": "true",
+    "n_l1_known": "l1_fee IS NOT NULL",
+    "n_l2_known": "l2_fee IS NOT NULL",
+    "n_l1_paid": "l1_fee != 0",
+    "n_l2_paid": "l2_fee != 0",
+}
+
 
 def block_fees_table(warehouse: Warehouse) -> BlockTable:
     """Each block's fee and builtin gas so far, and when its latest transaction was indexed."""
@@ -44,9 +59,34 @@ def follow_block_fees(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuer
     return follow(feeds, warehouse, "block_fees", inputs, on_batch)
 
 
-def contract_fees_table(warehouse: Warehouse) -> Table:
+def posted_fees(warehouse: Warehouse) -> Rollup:
+    """Each contract's sums and counts over postings, whose ``sign`` is -1 for a reversal."""
+
+    def as_totals(postings: DataFrame) -> DataFrame:
+        counts = (f"IF({condition}, sign, 0) AS {n}" for n, condition in POSTING_COUNTS.items())
+        amounts = "sign * l1_fee AS l1_fee", "sign * l2_fee AS l2_fee"
+        return postings.selectExpr("contract", *amounts, *counts)
+
+    def combine(totals: DataFrame) -> DataFrame:
+        amounts = (stable_sum(name).alias(name) for name in ("l1_fee", "l2_fee"))
+        counts = (F.sum(name).alias(name) for name in POSTING_COUNTS)
+        return totals.groupBy("contract").agg(*amounts, *counts).where("n_postings > 0")
+
+    fees = "contract string, l1_fee double, l2_fee double"
+    tallies = ", ".join(f"{name} bigint" for name in POSTING_COUNTS)
+    postings = warehouse.block_table("live_contract_fees_postings", f"{fees}, sign bigint")
+    snapshot = warehouse.table("live_contract_fees_snapshot", f"{fees}, {tallies}")
+    return Rollup(postings, snapshot, as_totals, combine)
+
+
+def live_contract_fees(warehouse: Warehouse) -> DataFrame:
     """Each contract's L1 and L2 wei over everything that has arrived."""
-    return warehouse.table("live_contract_fees", CONTRACT_FEES)
+    amounts = (
+        f"IF(n_{part}_paid > 0, {part}_fee, IF(n_{part}_known > 0, 0D, NULL))"
+        f" AS {part}_fee_per_contract"
+        for part in ("l1", "l2")
+    )
+    return posted_fees(warehouse).read().selectExpr("contract", *amounts)
 
 
 def follow_contract_fees(
@@ -54,20 +94,21 @@ def follow_contract_fees(
 ) -> StreamingQuery:
     """Attribute continuously from calls, state updates and transactions.
 
-    A late row changes the shares of every contract in its block. So fees are kept as subtotals
-    per partition of blocks, and a partition's subtotals are replaced whenever a feed touches it.
-    The job writes both stage tables itself; don't run ``follow_steps`` or ``follow_diffs`` on the
-    same warehouse beside it.
+    A late row changes the shares of every contract in its block. So each batch attributes just the
+    blocks that it touches, reverses their postings that no longer hold and appends the new ones.
+    A batch that is run twice finds nothing to post. The job writes both stage tables itself; don't
+    run another job that writes them on the same warehouse.
     """
     transactions = warehouse.block_table("live_contract_fees_transactions", TRANSACTION_CHARGES)
-    subtotals = warehouse.block_table(
-        "live_contract_fees_subtotals", "contract string, l1_fee double, l2_fee double"
-    )
+    totals = posted_fees(warehouse)
 
-    def subtotal(steps: DataFrame, diffs: DataFrame, paid: DataFrame) -> DataFrame:
+    def corrections(blocks: DataFrame) -> DataFrame:
+        tables = warehouse.steps, warehouse.diffs, transactions, totals.changes
+        steps, diffs, paid, posted = (table.read_listed(blocks) for table in tables)
         charges = metered_blocks(sum_charges(paid))
         shares = Attribution(stage_usage(steps, diffs), charges, prices).shares()
-        return fees_per_contract(shares, subtotals.first_block()).toDF(*subtotals.schema.names)
+        both = shares.selectExpr(*POSTING, "1L AS sign").union(posted.selectExpr(*POSTING, "-sign"))
+        return both.groupBy(*POSTING).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
     def on_batch(calls: DataFrame, updates: DataFrame, paid: DataFrame) -> None:
         in_parallel(
@@ -76,8 +117,10 @@ def follow_contract_fees(
             lambda: append_updates(warehouse, updates),
             lambda: transactions.append_unseen(paid, ["tx_hash"]),
         )
-        refresh(subtotals, [warehouse.steps, warehouse.diffs, transactions], subtotal)
-        contract_fees_table(warehouse).replace(fees_per_contract(subtotals.read()))
+        touched = (rows.select("block_number") for rows in (calls, updates, paid))
+        with cached(reduce(DataFrame.union, touched).distinct()) as blocks:
+            totals.changes.append(corrections(blocks))
+        totals.compact()
 
     inputs = [
         stage_columns(feeds.traces()),

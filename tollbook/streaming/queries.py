@@ -31,7 +31,7 @@ def stream_block_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_contract_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live fee totals per contract, restated whenever late rows change a block."""
-    return fees.contract_fees_table(_caught_up(fees.follow_contract_fees, spark, data_dir)).read()
+    return fees.live_contract_fees(_caught_up(fees.follow_contract_fees, spark, data_dir))
 
 
 def stream_block_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

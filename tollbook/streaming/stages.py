@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tollbook.plans.failures import failed_updates
 from tollbook.plans.late_calls import merge_calls
-from tollbook.plans.stage_loads import append_updates, failed_updates, stage_columns
+from tollbook.plans.stage_loads import append_updates
 from tollbook.session import in_parallel
-from tollbook.sources.feeds import FeedStreams
-from tollbook.sources.tables import Table
+from tollbook.sources.feeds import FeedStreams, stage_columns
+from tollbook.sources.rollups import Rollup
 from tollbook.sources.warehouse import Warehouse
-from tollbook.streaming.upkeep import follow, refresh
+from tollbook.streaming.upkeep import follow
 
 STORAGE_TOTALS = "contract string, n_blocks bigint, n_updates bigint, last_block bigint"
 
@@ -21,21 +22,26 @@ def follow_steps(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuery:
     return follow(feeds, warehouse, "steps", [calls], lambda batch: merge_calls(warehouse, batch))
 
 
-def storage_totals_table(warehouse: Warehouse) -> Table:
+def storage_totals_table(warehouse: Warehouse) -> Rollup:
     """Per contract: the blocks in which it wrote, its entries, and the last such block."""
-    return warehouse.table("live_storage_totals", STORAGE_TOTALS)
+
+    def as_totals(diffs: DataFrame) -> DataFrame:
+        counts = "1L AS n_blocks", "updates_per_block AS n_updates", "block_number AS last_block"
+        return diffs.selectExpr("contract", *counts)
+
+    def combine(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("contract").agg(
+            F.sum("n_blocks").alias("n_blocks"),
+            F.sum("n_updates").alias("n_updates"),
+            F.max("last_block").alias("last_block"),
+        )
+
+    snapshot = warehouse.table("live_storage_snapshot", STORAGE_TOTALS)
+    return Rollup(warehouse.diffs, snapshot, as_totals, combine)
 
 
 def follow_diffs(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuery:
     """Append diffs to their stage table, set failed updates aside, and keep the storage totals."""
-    subtotals = warehouse.block_table("live_storage_subtotals", STORAGE_TOTALS)
-
-    def subtotal(diffs: DataFrame) -> DataFrame:
-        return diffs.groupBy(subtotals.first_block(), "contract").agg(
-            F.count("*").alias("n_blocks"),
-            F.sum("updates_per_block").alias("n_updates"),
-            F.max("block_number").alias("last_block"),
-        )
 
     def on_batch(updates: DataFrame) -> None:
         in_parallel(
@@ -45,12 +51,6 @@ def follow_diffs(feeds: FeedStreams, warehouse: Warehouse) -> StreamingQuery:
                 failed_updates(updates), ["first_block", "reason"]
             ),
         )
-        refresh(subtotals, [warehouse.diffs], subtotal)
-        totals = subtotals.read().groupBy("contract").agg(
-            F.sum("n_blocks").alias("n_blocks"),
-            F.sum("n_updates").alias("n_updates"),
-            F.max("last_block").alias("last_block"),
-        )
-        storage_totals_table(warehouse).replace(totals)
+        storage_totals_table(warehouse).compact()
 
     return follow(feeds, warehouse, "diffs", [feeds.update_outlines()], on_batch)

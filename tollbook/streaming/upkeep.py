@@ -2,7 +2,7 @@
 
 Copies and late rows can come days apart, and none may be dropped, so no watermark could ever
 release the state of a streaming aggregate. The jobs keep their memory in tables instead. A
-micro-batch first adds its unseen rows to a table of facts, reading only the partitions it
+micro-batch first adds its unseen rows to a table of facts, reading only near the blocks it
 touches. The result table then catches up from the version of the facts that it last reflected.
 Both steps can be repeated safely, so a job resumes after a stop at any point.
 """
