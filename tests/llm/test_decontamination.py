@@ -43,7 +43,8 @@ def test_the_index_locates_every_occurrence(text, phrase, sample_rate):
 def test_hits_equal_a_plain_scan_however_shards_and_blocks_are_cut(spark, sizes):
     rng = random.Random(3)
     items = [(n, prose(f"item{n}", rng.randint(3, 14), 6)) for n in range(12)]
-    items += [items[0], (50, items[1][1]), (None, "one"), (51, None), (52, "?!"), (53, "two, words")]
+    items += [items[0], (50, items[1][1]), (None, "one"), (51, None), (52, "?!")]
+    items += [(53, "two, words")]
     rows = [(n, prose(n, rng.randint(0, 300), 6).upper()) for n in range(30)]
     rows += [(40, "ends with two"), (41, "words it starts with"), rows[1], *odd_rows()]
 

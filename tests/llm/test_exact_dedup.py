@@ -32,7 +32,7 @@ def test_chunks_combine_to_the_hash_of_the_whole_text(spark, chunk_bytes):
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
     long = odd_rows()[-2][1]
-    rows = [(5, "a b"), (3, "ab "), (2, "ab"), (4, "a b"), (6, "AB"), (6, "AB"), (6, "other")]
+    rows = [(5, "a b"), (3, "ab "), (2, "ab"), (4, "a\u00a0b"), (6, "AB"), (6, "AB"), (6, "other")]
     rows += [(-(2**63), long), (8, long + "\n"), (9, long[:-1] + "!"), *odd_rows()]
     found = exact_duplicates(documents(spark, rows))
     assert rows_of(found.drop("edition")) == grouped_by_hand(rows)

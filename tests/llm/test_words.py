@@ -14,7 +14,7 @@ from tollbook.llm.suffix_array import suffix_array
 from tollbook.llm.tokens import DocumentEncoder, tokenizer_file
 from tollbook.llm.words import BLANKS, NON_ALPHANUMERICS, RunHashes, Words
 
-TEXTS = st.lists(st.text("aB9 \n\x0b.-_é😀 ", max_size=12), max_size=6)
+TEXTS = st.lists(st.text("aB9 \n\x0b.-_é😀\u00a0", max_size=12), max_size=6)
 quick = settings(max_examples=150, deadline=None, database=None)
 
 
@@ -66,7 +66,7 @@ def test_ids_equal_those_of_whole_texts_whatever_is_remembered(spark, monkeypatc
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
     plain = Tokenizer.from_file(tokenizer_file(name))
     encoder = DocumentEncoder(spark, tokenizer_file(name), end_id=2)
-    fragments = ["It", "'s", " ", "\n", "\x0b", " ", "́", "ΟΣ", "İ", "42", "<|endoftext|>"]
+    fragments = ["It", "'s", " ", "\n", "\x0b", "\u00a0", "\u0301", "ΟΣ", "İ", "42", "^", "<|endoftext|>"]
     rng = np.random.default_rng(1)
     for _ in range(10):
         texts = ["".join(rng.choice(fragments, rng.integers(0, 30))) for _ in range(20)]

@@ -33,7 +33,7 @@ def odd_rows(first_id=900):
         " \t\r\n\v\f",
         "one",
         "Two WORDS",
-        "ÉCOLE école İK 中文 😀 no break \x00nul\x1f",
+        "ÉCOLE école İK 中文 😀 no\u00a0break \x00nul\x1f",
         "x" * 70_000,
         prose("long", 30_000),
     ]

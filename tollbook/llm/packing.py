@@ -1,6 +1,6 @@
 """Pack tokenized documents into training sequences, with little padding and few cuts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tollbook.llm.arrays import binary_column, offsets_of, owners
 from tollbook.llm.bin_slack import fill_windows
 from tollbook.llm.corpus import keyed_texts, sliced
-from tollbook.llm.tokens import ID_TYPE, DocumentEncoder
+from tollbook.llm.tokens import ENCODE_BYTES, ID_TYPE, DocumentEncoder
 
 POOL_BYTES = 8 << 20
 PIECE_SCHEMA = (
@@ -42,16 +42,18 @@ def pack_documents(
     n_pools = n_bytes // pool_bytes + 1
     max_slack = int(capacity * max_slack_share)
 
-    def pack(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = key[0].as_py()
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_sequences = 0
         for pool in _portions(batches, 2 * pool_bytes):
             pieces = _packed(pool, encoder, capacity, max_slack)
-            pieces["sequence_id"] = next_id + pieces["sequence_id"] * n_pools
-            next_id = pieces["sequence_id"][-1] + n_pools
+            numbers = pieces["sequence_id"] + n_sequences
+            n_sequences = numbers[-1] + 1
+            pieces["sequence_id"] = numbers * n_pools + pool["pool"][0].as_py()
             yield pa.record_batch(pieces)
 
-    pools = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(n_pools))).groupBy("pool")
-    return pools.applyInArrow(pack, PIECE_SCHEMA)
+    pool = F.pmod(F.xxhash64("doc_id"), F.lit(n_pools)).cast("int")
+    pools = texts.withColumn("pool", pool).repartitionById(n_pools, "pool")
+    return pools.mapInArrow(pack, PIECE_SCHEMA)
 
 
 def padded_length(n_tokens: Column, capacity: int) -> Column:
@@ -73,7 +75,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """A pool as one batch, or as several if huge texts or a much repeated id have swollen it."""
     held = []
     for batch in sliced(batches, limit):
@@ -88,7 +90,7 @@ def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
 def _packed(pool: pa.RecordBatch, encoder: DocumentEncoder, capacity: int, max_slack: int) -> dict:
     """The columns of a pool's pieces, with its sequences numbered from 0."""
     pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    encoded = (encoder.encode(batch["text"]) for batch in sliced([pool]))
+    encoded = (encoder.encode(batch["text"]) for batch in sliced([pool], ENCODE_BYTES))
     token_lists = [ids for flat, offsets in encoded for ids in np.split(flat, offsets[1:-1])]
     doc_tokens = [len(ids) for ids in token_lists]
 
@@ -107,5 +109,5 @@ def _packed(pool: pa.RecordBatch, encoder: DocumentEncoder, capacity: int, max_s
         "sequence_id": window_of,
         "offset": piece_offsets[:-1] - window_offsets[window_of],
         "sequence_tokens": np.diff(window_offsets)[window_of],
-        "ids": binary_column(ids, piece_offsets * ID_TYPE.itemsize).cast(pa.binary()),
+        "ids": binary_column(ids, piece_offsets * ID_TYPE.itemsize),
     }

@@ -1,21 +1,24 @@
 """Tokenize texts inside tasks. Ids are passed around as little-endian unsigned 32-bit numbers."""
 
 import os
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tollbook.llm.arrays import binary_column, flat_bytes, offsets_of
+from tollbook.llm.arrays import binary_column, flat_bytes
 from tollbook.llm.words import BLANKS, Words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 500_000
+ENCODE_BYTES = 6 << 20
+REMEMBERED_WORDS = 800_000
+REMEMBERED_WORD_BYTES = 40
 WORDS_PER_CALL = 256
-SPACING_PROBE = " Two  words,\tit's\n\n12 ́é\v.\f(x)\r\n"
+DIVIDER = b" ^ "
+SPACING_PROBE = " Two  words,\tit's\n\n12 \u0301\u00e9\v.\f(x)\r\n".encode()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,15 +40,22 @@ class DocumentEncoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
-        by_word = [i for word in SPACING_PROBE.split() for i in _ids(tokenizer, word)]
-        self._ignores_spacing = _ids(tokenizer, SPACING_PROBE) == by_word
+        self._divider = _ids(tokenizer, DIVIDER)
+        by_word = np.concatenate([_ids(tokenizer, word) for word in SPACING_PROBE.split()])
+        ignores_spacing = np.array_equal(_ids(tokenizer, SPACING_PROBE), by_word)
+        self._goes_by_word = ignores_spacing and len(self._divider) == 1
         # A worker keeps its copy of a broadcast from task to task, and with it what it has added.
-        self._state = spark.sparkContext.broadcast({"definition": tokenizer.to_str(), "words": {}})
+        nothing = pa.array([], pa.large_binary())
+        state = {"definition": tokenizer.to_str(), "memory": (nothing, nothing)}
+        self._state = spark.sparkContext.broadcast(state)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts as one array, and its offsets."""
-        ids, offsets = self._by_word(texts) if self._ignores_spacing else self._by_text(texts)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        """The ids of all texts as one array, and its offsets. Pass about ``ENCODE_BYTES``."""
+        per_text = self._by_word(texts) if self._goes_by_word else self._each(texts)
+        data, offsets = flat_bytes(per_text)
+        offsets = offsets // ID_TYPE.itemsize
+        ids = np.insert(np.frombuffer(data, ID_TYPE), offsets[1:], self.end_id)
+        return ids, offsets + np.arange(len(offsets))
 
     def _tokenizer(self) -> Tokenizer:
         state = self._state.value
@@ -53,33 +63,35 @@ class DocumentEncoder:
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
         return state["tokenizer"]
 
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        decoded = _decoded(texts.cast(pa.large_binary()).to_pylist())
-        rows = [np.array(_ids(self._tokenizer(), text), ID_TYPE) for text in decoded]
-        return np.concatenate(rows), offsets_of([len(row) for row in rows])
-
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, known = Words(texts, BLANKS), self._state.value["words"]
-        vocabulary = words.vocabulary.to_numpy(False).tolist()
-        for new in batched([word for word in vocabulary if word not in known], WORDS_PER_CALL):
-            known.update(zip(new, self._tokenize_words(_decoded(new)), strict=True))
-        per_word = pa.array([known[word] for word in vocabulary], pa.large_binary())
-        # Common words are met early, so the latest arrivals are the ones to forget.
-        for _ in range(len(known) - REMEMBERED_WORDS):
-            known.popitem()
-        data, offsets = flat_bytes(per_word.take(words.ids))
-        return np.frombuffer(data, ID_TYPE), offsets[words.bounds] // ID_TYPE.itemsize
-
-    def _tokenize_words(self, words: list[str]) -> np.ndarray:
-        encoding = self._tokenizer().encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        ids = np.array(encoding.ids, ID_TYPE)
-        return binary_column(ids, offsets * ID_TYPE.itemsize).to_numpy(False)
-
+    def _each(self, texts: pa.Array) -> pa.Array:
+        rows = (_ids(self._tokenizer(), text) for text in texts.cast(pa.large_binary()).to_pylist())
+        return pa.array((ids.tobytes() for ids in rows), pa.large_binary())
 
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        words, (known, known_ids) = Words(texts, BLANKS), self._state.value["memory"]
+        numbered = pa.concat_arrays([known, words.values]).dictionary_encode()
+        vocabulary = numbered.dictionary
+        starts = range(len(known), len(vocabulary), WORDS_PER_CALL)
+        new_ids = [self._together(vocabulary[at : at + WORDS_PER_CALL]) for at in starts]
+        word_ids = pa.concat_arrays([known_ids, *new_ids])
 
-
-def _decoded(values: list[bytes]) -> list[str]:
-    return [value.decode(errors="replace") for value in values]
+        # Common words are met early, so the latest arrivals are the ones to forget.
+        is_short = pc.less_equal(pc.binary_length(vocabulary), REMEMBERED_WORD_BYTES)
+        memory = (column.filter(is_short)[:REMEMBERED_WORDS] for column in (vocabulary, word_ids))
+        self._state.value["memory"] = tuple(memory)
+        data, offsets = flat_bytes(word_ids.take(numbered.indices[len(known) :]))
+        return binary_column(data, offsets[words.bounds])
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Tokenize words in one call, unless one of them gives the id that divides them."""
+        ids = _ids(self._tokenizer(), DIVIDER.join([*words.to_numpy(False), b""]))
+        is_divider = ids == self._divider
+        if is_divider.sum() != len(words):
+            return self._each(words)
+        ends = np.flatnonzero(is_divider) - np.arange(len(words))
+        return binary_column(ids[~is_divider], np.append(0, ends) * ID_TYPE.itemsize)
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    batch = [text.decode(errors="replace")]
+    return np.array(tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids, ID_TYPE)
