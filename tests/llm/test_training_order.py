@@ -14,10 +14,11 @@ from tollbook.llm.queries import training_shards
 from tollbook.llm.settings import VOCABULARY_FILE, document_encoder
 from tollbook.llm.tokens import tokenizer_file
 from tollbook.llm.training_order import (
-    concatenated_sequences,
+    ShardLayout,
     read_index,
     read_layout,
     read_shards,
+    write_document_shards,
     write_shards,
 )
 
@@ -50,7 +51,7 @@ def test_the_order_is_well_mixed_and_depends_on_the_key():
 def test_each_sequence_lies_at_its_slot_and_reading_can_resume(spark, tmp_path):
     id_lists = [*([n, n + 1, 7, 8] for n in range(20)), [5], [5], None]
     folder = str(tmp_path / "with space")
-    layout = write_shards(sequences_of(spark, id_lists), folder, "k", 4, 100, 99, 5)
+    layout = write_shards(sequences_of(spark, id_lists), folder, ShardLayout("k", 4, 100, 99, 5))
     assert read_layout(spark, folder) == layout
     assert [len(data) for data in shard_bytes(folder)] == [40, 40, 40, 40, 24]
 
@@ -67,26 +68,33 @@ def test_each_sequence_lies_at_its_slot_and_reading_can_resume(spark, tmp_path):
 def test_a_rerun_gives_the_same_bytes_but_never_overwrites(spark, tmp_path):
     sequences = sequences_of(spark, [[n, 70_000] for n in range(9)])
     for name, key in [("first", "k"), ("again", "k"), ("other", "j")]:
-        assert write_shards(sequences, str(tmp_path / name), key, 2, 70_001).id_bytes == 4
+        write_shards(sequences, str(tmp_path / name), ShardLayout(key, 2, 70_001))
     first, again, other = (shard_bytes(tmp_path / name) for name in ("first", "again", "other"))
     assert first == again != other
+    assert len(first[0]) == 9 * 2 * 4
     with pytest.raises(FileExistsError):
-        write_shards(sequences, str(tmp_path / "first"), "k", 2, 70_001)
+        write_shards(sequences, str(tmp_path / "first"), ShardLayout("k", 2, 70_001))
 
 
 def test_an_id_that_would_be_truncated_is_refused(spark, tmp_path):
+    sequences = sequences_of(spark, [[70_000]])
     with pytest.raises(Exception, match="all below 100"):
-        write_shards(sequences_of(spark, [[70_000]]), str(tmp_path / "out"), "k", 2, 100)
+        write_shards(sequences, str(tmp_path / "out"), ShardLayout("k", 2, 100))
 
 
-def test_sequences_hold_every_token_of_odd_and_repeated_rows(spark):
+def test_shards_hold_every_token_of_odd_and_repeated_rows(spark, tmp_path):
     rows = [(1, prose(1, 90)), (1, prose(1, 90)), *odd_rows()]
     docs = documents(spark, rows, partitions=1).sortWithinPartitions("doc_id")
-    sequences = concatenated_sequences(docs, document_encoder(spark), 64).collect()
+    encoder, folder = document_encoder(spark), str(tmp_path / "out")
+    write_document_shards(docs, encoder, folder, ShardLayout("k", 64, encoder.n_ids, 0, 1000))
+    slots = read_index(spark, folder).join(read_shards(spark, folder), "slot")
+    sequences = slots.orderBy("sequence_no").collect()
+
     plain = Tokenizer.from_file(tokenizer_file(VOCABULARY_FILE))
     expected = [i for _, text in identified(rows) for i in (*plain.encode(text).ids, 2)]
-    assert np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist() == expected
-    assert {len(row.ids) for row in sequences[:-1]} == {4 * 64}
+    stream = np.frombuffer(b"".join(row.record for row in sequences), "<u2").tolist()
+    assert stream == expected + [0] * (-len(expected) % 64)
+    assert sum(row.n_tokens for row in sequences) == len(expected)
     assert {n for row in sequences for n in row.doc_ids} == {n for n, _ in identified(rows)}
 
 

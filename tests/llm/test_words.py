@@ -66,7 +66,8 @@ def test_ids_equal_those_of_whole_texts_whatever_is_remembered(spark, monkeypatc
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
     plain = Tokenizer.from_file(tokenizer_file(name))
     encoder = DocumentEncoder(spark, tokenizer_file(name), end_id=2)
-    fragments = ["It", "'s", " ", "\n", "\x0b", "\u00a0", "\u0301", "ΟΣ", "İ", "42", "^", "<|endoftext|>"]
+    fragments = ["It", "'s", " ", "\n", "\x0b", "\u00a0", "\u0301", "ΟΣ", "İ", "42"]
+    fragments += ["^", "<|endoftext|>"]
     rng = np.random.default_rng(1)
     for _ in range(10):
         texts = ["".join(rng.choice(fragments, rng.integers(0, 30))) for _ in range(20)]

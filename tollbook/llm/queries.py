@@ -25,20 +25,15 @@ from tollbook.llm.simhash import near_duplicates
 from tollbook.llm.spans import covered_words
 from tollbook.llm.substring_dedup import remove_repeats
 from tollbook.llm.toxicity import flag_toxic
-from tollbook.llm.training_order import (
-    concatenated_sequences,
-    read_index,
-    read_shards,
-    write_shards,
-)
+from tollbook.llm.training_order import ShardLayout, read_index, read_shards, write_document_shards
 from tollbook.sources.scratch import fresh_folder
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled shards; list each slot with a checksum read from its file."""
     encoder, folder = document_encoder(spark), fresh_folder(spark)
-    sequences = concatenated_sequences(_documents(spark, data_dir), encoder, SEQUENCE_LENGTH)
-    write_shards(sequences, folder, SHUFFLE_KEY, SEQUENCE_LENGTH, encoder.n_ids)
+    layout = ShardLayout(SHUFFLE_KEY, SEQUENCE_LENGTH, encoder.n_ids)
+    write_document_shards(_documents(spark, data_dir), encoder, folder, layout)
     stored = read_shards(spark, folder).select("slot", F.crc32("record").alias("record_crc32"))
     return read_index(spark, folder).join(stored, "slot")
 

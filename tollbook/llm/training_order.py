@@ -10,9 +10,9 @@ to back, and resumes at any slot with one seek. A finished folder holds:
 """
 
 import json
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass, replace
+from itertools import batched, groupby
 from uuid import uuid4
 
 import numpy as np
@@ -22,29 +22,38 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm.arrays import binary_column, list_column, offsets_of, run_heads
+from tollbook.llm.arrays import binary_column, offsets_of, run_heads
 from tollbook.llm.corpus import keyed_texts, sliced
 from tollbook.llm.feistel import FeistelPermutation
-from tollbook.llm.tokens import ID_TYPE, DocumentEncoder
+from tollbook.llm.tokens import ENCODE_BYTES, ID_TYPE, DocumentEncoder
 from tollbook.sources.files import Files
 from tollbook.sources.scratch import materialize
 
 SEQUENCES_PER_SHARD = 8192
-SEQUENCES_PER_READ = 256
+SEQUENCES_PER_BATCH = 256
 INDEX_COLUMNS = ["slot", "sequence_no", "n_tokens", "doc_ids"]
 INDEX_SCHEMA = "slot long, sequence_no long, n_tokens long, doc_ids array<long>"
 
+# A sequence's ids, and the documents that it draws on.
+TokenSequence = tuple[np.ndarray, list[int]]
+Reader = Callable[[Iterable[pa.RecordBatch]], Iterator[TokenSequence]]
+
 
 @dataclass(frozen=True)
 class ShardLayout:
-    """All that a reader needs to find a slot."""
+    """All that it takes to find a slot. ``key`` decides the order; ids are below ``n_ids``."""
 
-    n_sequences: int
-    sequence_length: int
-    id_bytes: int
-    pad_id: int
-    sequences_per_shard: int
     key: str
+    sequence_length: int
+    n_ids: int
+    pad_id: int = 0
+    sequences_per_shard: int = SEQUENCES_PER_SHARD
+    n_sequences: int = 0
+
+    @property
+    def id_bytes(self) -> int:
+        """Two bytes per id if the vocabulary allows, else four."""
+        return 2 if max(self.n_ids - 1, self.pad_id) < 1 << 16 else 4
 
     @property
     def stride(self) -> int:
@@ -56,78 +65,59 @@ class ShardLayout:
         """How many shards there are. All but the last are full."""
         return -(-self.n_sequences // self.sequences_per_shard)
 
+    def record(self, ids: np.ndarray) -> np.ndarray:
+        """A sequence as its slot holds it."""
+        if len(ids) > self.sequence_length or ids.max(initial=0) >= self.n_ids:
+            raise ValueError(f"expected at most {self.sequence_length} ids, all below {self.n_ids}")
+        padded = np.full(self.sequence_length, self.pad_id, f"<u{self.id_bytes}")
+        padded[: len(ids)] = ids
+        return padded
 
-def concatenated_sequences(docs: DataFrame, encoder: DocumentEncoder, length: int) -> DataFrame:
-    """String each partition's documents together and cut them every ``length`` tokens.
 
-    A row has the sequence's ``ids`` and the ``doc_ids`` that it draws on. Only a partition's last
-    sequence can be short. An empty text gives just the end id; a repeated row is used each time.
-    """
+def write_shards(sequences: DataFrame, folder: str, layout: ShardLayout) -> ShardLayout:
+    """Shuffle ``sequences`` (``ids``, ``doc_ids``) into shards in a new ``folder``.
 
-    def sequences(ids: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-        starts = np.arange(0, len(ids), length)
-        entries = np.union1d(starts, np.flatnonzero(run_heads(doc_ids)))
-        columns = {
-            "ids": binary_column(ids, np.append(starts, len(ids)) * ID_TYPE.itemsize),
-            "doc_ids": list_column(doc_ids[entries], entries // length, len(starts)),
-        }
-        return pa.record_batch(columns)
+    Sequences are numbered in the order of their partitions and rows, so the same input and key
+    give the same bytes. Null ``ids`` are an empty sequence, and every row gets a slot, repeated or
+    not. A sequence that is too long, or an id of ``n_ids`` or more, fails the job. No rows give a
+    manifest and no shard. The result is ``layout`` with its ``n_sequences``.
+    """
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, doc_ids = np.empty(0, ID_TYPE), np.empty(0, np.int64)
-        for batch in sliced(batches):
-            new_ids, offsets = encoder.encode(batch["text"])
-            ids = np.append(ids, new_ids)
-            doc_ids = np.append(doc_ids, np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets)))
-            full = len(ids) - len(ids) % length
-            yield sequences(ids[:full], doc_ids[:full])
-            ids, doc_ids = ids[full:], doc_ids[full:]
-        yield sequences(ids, doc_ids)
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[TokenSequence]:
+        for batch in batches:
+            for ids, doc_ids in zip(batch["ids"], batch["doc_ids"].to_pylist(), strict=True):
+                yield np.frombuffer(ids.as_buffer(), ID_TYPE), doc_ids
 
-    texts = keyed_texts(docs).select("doc_id", "text")
-    return texts.mapInArrow(cut, "ids binary, doc_ids array<long>")
+    given = sequences.selectExpr("coalesce(ids, X'') AS ids", "CAST(doc_ids AS array<long>)")
+    return _write(given, unpack, folder, layout)
 
 
-def write_shards(
-    sequences: DataFrame,
-    folder: str,
-    key: str,
-    sequence_length: int,
-    n_ids: int,
-    pad_id: int = 0,
-    sequences_per_shard: int = SEQUENCES_PER_SHARD,
+def write_document_shards(
+    docs: DataFrame, encoder: DocumentEncoder, folder: str, layout: ShardLayout
 ) -> ShardLayout:
-    """Shuffle ``sequences`` (``ids``, ``doc_ids``) by ``key`` into shards in a new ``folder``.
+    """String each partition's documents together, cut them into sequences, and ``write_shards``.
 
-    Sequences are numbered in the order of their partitions and rows, so the same input and key
-    give the same bytes. Ids take two bytes if ``n_ids`` allows, else four. Null ``ids`` are an
-    empty sequence, and every row gets a slot, repeated or not. A sequence that is too long, or an
-    id of ``n_ids`` or more, fails the job. No rows give a manifest and no shard.
+    Only a partition's last sequence can be short. An empty text gives just the end id, and a
+    repeated row is used each time.
     """
-    files = Files(sequences.sparkSession, folder)
-    if files.exists(folder):
-        raise FileExistsError(folder)
-    id_bytes = 2 if max(n_ids - 1, pad_id) < 1 << 16 else 4
-    records = _stored_records(sequences, sequence_length, n_ids, id_bytes, pad_id)
-    firsts = _first_numbers(records)
-    layout = ShardLayout(
-        int(firsts[-1]), sequence_length, id_bytes, pad_id, sequences_per_shard, key
-    )
 
-    # Slots are dense, so the bounds of the ranges are known without sampling.
-    shard = F.expr(f"int(slot DIV {sequences_per_shard})")
-    ordered = (
-        _with_slots(records, firsts, FeistelPermutation(layout.n_sequences, key))
-        .repartitionById(max(1, layout.n_shards), shard)
-        .sortWithinPartitions("slot")
-    )
-    uri = files.uri(folder)
-    index = ordered.mapInArrow(lambda batches: _write_range(batches, uri, layout), INDEX_SCHEMA)
-    index.write.parquet(f"{folder}/index")
-    draft = f"{folder}/_draft-{uuid4().hex}"
-    files.write_text(draft, json.dumps(asdict(layout), indent=2))
-    files.publish(draft, f"{folder}/manifest.json")
-    return layout
+    def cut(ids: np.ndarray, doc_ids: np.ndarray) -> Iterator[TokenSequence]:
+        for start in range(0, len(ids), layout.sequence_length):
+            part = slice(start, start + layout.sequence_length)
+            yield ids[part], doc_ids[part][run_heads(doc_ids[part])].tolist()
+
+    def concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[TokenSequence]:
+        ids, doc_ids = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        for batch in sliced(batches, ENCODE_BYTES):
+            new_ids, offsets = encoder.encode(batch["text"])
+            ids = np.append(ids, new_ids)
+            doc_ids = np.append(doc_ids, np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets)))
+            full = len(ids) - len(ids) % layout.sequence_length
+            yield from cut(ids[:full], doc_ids[:full])
+            ids, doc_ids = ids[full:], doc_ids[full:]
+        yield from cut(ids, doc_ids)
+
+    return _write(keyed_texts(docs).select("doc_id", "text"), concatenate, folder, layout)
 
 
 def read_layout(spark: SparkSession, folder: str) -> ShardLayout:
@@ -159,35 +149,47 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
     return shards.mapInArrow(read, "slot long, record binary")
 
 
-def _stored_records(
-    sequences: DataFrame, length: int, n_ids: int, id_bytes: int, pad_id: int
-) -> DataFrame:
-    """Store each sequence, padded and compressed, so that no retry can renumber it."""
+def _write(rows: DataFrame, to_sequences: Reader, folder: str, layout: ShardLayout) -> ShardLayout:
+    files = Files(rows.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(folder)
+    records = _stored_records(rows, to_sequences, layout)
+    firsts = _first_numbers(records)
+    layout = replace(layout, n_sequences=int(firsts[-1]))
+
+    # Slots are dense, so the bounds of the ranges are known without sampling.
+    shard = F.expr(f"int(slot DIV {layout.sequences_per_shard})")
+    ordered = (
+        _with_slots(records, firsts, FeistelPermutation(layout.n_sequences, layout.key))
+        .repartitionById(max(1, layout.n_shards), shard)
+        .sortWithinPartitions("slot")
+    )
+    uri = files.uri(folder)
+    index = ordered.mapInArrow(lambda batches: _write_range(batches, uri, layout), INDEX_SCHEMA)
+    index.write.parquet(f"{folder}/index")
+    draft = f"{folder}/_draft-{uuid4().hex}"
+    files.write_text(draft, json.dumps(asdict(layout), indent=2))
+    files.publish(draft, f"{folder}/manifest.json")
+    return layout
 
-    def record(ids: np.ndarray) -> np.ndarray:
-        if len(ids) > length or ids.max(initial=0) >= n_ids:
-            raise ValueError(f"a sequence must have at most {length} ids, all below {n_ids}")
-        padded = np.full(length, pad_id, f"<u{id_bytes}")
-        padded[: len(ids)] = ids
-        return padded
+
+def _stored_records(rows: DataFrame, to_sequences: Reader, layout: ShardLayout) -> DataFrame:
+    """Store each sequence, padded and compressed, so that no retry can renumber it."""
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor, n_rows = zstandard.ZstdCompressor(), 0
-        for batch in batches:
-            rows = [np.frombuffer(ids.as_buffer(), ID_TYPE) for ids in batch["ids"]]
+        for group in batched(to_sequences(batches), SEQUENCES_PER_BATCH):
             columns = {
-                "row": np.arange(n_rows, n_rows + len(rows)),
-                "n_tokens": pa.array(map(len, rows), pa.int64()),
-                "doc_ids": batch["doc_ids"],
-                "record": pa.array((compressor.compress(record(ids)) for ids in rows), pa.binary()),
+                "row": np.arange(n_rows, n_rows + len(group)),
+                "n_tokens": [len(ids) for ids, _ in group],
+                "doc_ids": pa.array([doc_ids for _, doc_ids in group], pa.list_(pa.int64())),
+                "record": [compressor.compress(layout.record(ids)) for ids, _ in group],
             }
-            n_rows += len(rows)
+            n_rows += len(group)
             yield pa.record_batch(columns)
 
-    given = sequences.selectExpr("coalesce(ids, X'') AS ids", "CAST(doc_ids AS array<long>)")
     schema = "row long, n_tokens long, doc_ids array<long>, record binary"
-    records = given.mapInArrow(compress, schema)
-    return materialize(records.withColumn("part", F.spark_partition_id()))
+    return materialize(rows.mapInArrow(compress, schema).withColumn("part", F.spark_partition_id()))
 
 
 def _first_numbers(records: DataFrame) -> np.ndarray:
@@ -232,8 +234,8 @@ def _read_shard(
     base = shard * layout.sequences_per_shard
     end = min(base + layout.sequences_per_shard, layout.n_sequences)
     with system.open_input_file(_shard_path(folder, shard)) as source:
-        for slot in range(max(base, first_slot), end, SEQUENCES_PER_READ):
-            count = min(SEQUENCES_PER_READ, end - slot)
+        for slot in range(max(base, first_slot), end, SEQUENCES_PER_BATCH):
+            count = min(SEQUENCES_PER_BATCH, end - slot)
             data = source.read_at(count * layout.stride, (slot - base) * layout.stride)
             if len(data) < count * layout.stride:
                 raise EOFError(f"shard {shard} of {uri} is cut short")
