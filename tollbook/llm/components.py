@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tollbook.llm.arrays import whole_groups
 from tollbook.skew import join_skewed
-from tollbook.sources.scratch import materialize
+from tollbook.sources.scratch import Passes
 
 LINK_SCHEMA = "node long, root long"
 
@@ -43,9 +43,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     A pass unites the links that leave the same node, of which there are few however large its
     component is, and then lets every link skip to its root's root. Paths halve with each pass.
     """
+    passes = Passes()
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
-        links = materialize(by_node.mapInArrow(_unite, LINK_SCHEMA))
+        links = passes.store(by_node.mapInArrow(_unite, LINK_SCHEMA))
         if _are_stars(links):
             return links
         onward = links.groupBy("node").agg(F.min("root")).toDF("root", "onward")
