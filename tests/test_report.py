@@ -17,6 +17,7 @@ from tests.support.compare import rows_of
 from tests.support.faults import stopped_before_commit
 from tests.support.rows import ETH, block_time, call, header, transaction, update, writes
 from tollbook import GasPrices
+from tollbook.catalog import QUERIES
 from tollbook.cli import main
 from tollbook.operators.attribution import Attribution, fee_ranking
 from tollbook.operators.charges import block_charges
@@ -45,7 +46,7 @@ def feeds(feeds_of):
     return feeds_of(
         traces=[
             call("1_0", 100_000, "0x00a"),
-            call("1_0_0", 40_000, "0x00b"),
+            call("1_0_0", 40_000, "0x00b", caller="0x00a"),
             call("1_0_v", None, "0x00a"),
             call("1_0_f", 20_000, "0x00c"),
             call("2_0", 1000, "0x00A"),
@@ -91,6 +92,28 @@ def test_the_report_matches_the_worked_example(spark, publish, warehouse):
     assert rows_of(warehouse.diffs_failures.read()) == [(2, 2, "missing", None)]
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("fee_ranking_preview", EXPECTED),
+        ("fees_at_risk", [("0xa", 1, 0.5 * ETH, 0.8 * ETH, 0.625)]),
+        ("ecosystem_fees", [("0xa", 2, 1.0, 2.2, "0xb", 1.4)]),
+        (
+            "merged_usage",
+            [
+                (1, "0xa", 60_000, 0),
+                (1, "0xb", 40_000, 3),
+                (1, "0xc", 20_000, 0),
+                (1, "0xd", 0, 1),
+                (2, "0xa", 1000, 0),
+            ],
+        ),
+    ],
+)
+def test_other_views_of_the_worked_example(spark, feeds, name, expected):
+    assert_rows(QUERIES[name](spark, feeds.root), expected)
+
+
 def test_a_restart_after_a_stop_gives_the_same_report(spark, publish, warehouse):
     with stopped_before_commit(warehouse.steps):
         publish()

@@ -101,20 +101,20 @@ def _settle(links: DataFrame, members: DataFrame, total: float) -> tuple[DataFra
     """
     passes = Passes(keep=2)
 
-    def survey(placed: DataFrame) -> tuple[DataFrame, float, int]:
+    def appraise(placed: DataFrame) -> tuple[DataFrame, float, int]:
         options = passes.store(_options(links, placed, total))
         return options, *options.agg(F.sum("fit"), F.count_if("restless")).first()
 
-    options, fit, n_restless = survey(members)
+    options, fit, n_restless = appraise(members)
     for sweep in count():
         if not n_restless:
             return options.select("node", "degree", "community"), sweep > 0
         awake = F.pmod(F.xxhash64("node", F.lit(sweep)), RESTING_ONE_IN) != 0
         # Of two lone nodes that want each other, the lighter goes and the heavier waits.
         eager = F.when(F.col("is_alone"), F.col("joins_heavier")).otherwise(awake)
-        tried = survey(_moved(options, eager))
+        tried = appraise(_moved(options, eager))
         if tried[1] <= fit + ROUNDING * total:
-            tried = survey(_independent_moves(options))
+            tried = appraise(_independent_moves(options))
         options, fit, n_restless = tried
 
 

@@ -55,4 +55,9 @@ def spread(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     Adaptive execution would size the tasks by the rows as they are now, and make too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows), *keys)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Into how many tasks the session wants a shuffle to go."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,8 +3,7 @@
 They go through Hadoop's file system layer, so they work wherever the cluster keeps its data.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
@@ -79,9 +78,7 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
-    @contextmanager
-    def borrowed_folder(self, parent: str) -> Iterator[str]:
-        """A ``temporary_folder`` that goes away already at the end of the ``with`` block."""
+    def disposable_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Make a ``temporary_folder``; also return a function that removes it ahead of time."""
         folder = self.temporary_folder(parent)
-        yield folder
-        self._system.delete(self._path(folder), True)
+        return folder, lambda: self._system.delete(self._path(folder), True)

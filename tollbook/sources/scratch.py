@@ -2,7 +2,6 @@
 
 import tempfile
 from collections import deque
-from contextlib import ExitStack
 from functools import cache
 from uuid import uuid4
 
@@ -52,16 +51,17 @@ class Passes:
 
     def __init__(self, keep: int = 1) -> None:
         self._keep = keep
-        self._held: deque[ExitStack] = deque()
+        self._disposers = deque()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """``materialize`` the next state."""
-        spark, hold = rows.sparkSession, ExitStack()
+        spark = rows.sparkSession
         parent = _working_folder(spark, shared_folder(spark))
-        stored = _stored(rows, hold.enter_context(Files(spark, parent).borrowed_folder(parent)))
-        self._held.append(hold)
-        if len(self._held) > self._keep:
-            self._held.popleft().close()
+        folder, dispose = Files(spark, parent).disposable_folder(parent)
+        stored = _stored(rows, folder)
+        self._disposers.append(dispose)
+        if len(self._disposers) > self._keep:
+            self._disposers.popleft()()
         return stored
 
     def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
