@@ -38,26 +38,22 @@ def child_totals(calls: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     return no_broadcast(calls.groupBy("block_number", parent.alias("trace_id")).agg(*sums))
 
 
-def with_own_usage(
-    calls: DataFrame, measures: Mapping[str, str], outlines: DataFrame | None = None
-) -> DataFrame:
+def with_own_usage(calls: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """Turn measures that include a call's callees into what the call used itself.
 
     ``measures`` maps each result column to its inclusive column. A child's measure already
     covers everything below it, so depth plays no part: children are summed by parent, which
-    shrinks a wide family before the shuffle, and the sums are subtracted. If keys and measures are
-    at hand as ``outlines`` of the calls, the children are taken from those.
+    shrinks a wide family before the shuffle, and the sums are subtracted.
     """
-    sums = {f"_below_{name}": measure for name, measure in measures.items()}
-    below = child_totals(calls if outlines is None else outlines, sums)
+    below = child_totals(calls, {f"_below_{name}": measure for name, measure in measures.items()})
     own = {name: F.col(total) - F.zeroifnull(f"_below_{name}") for name, total in measures.items()}
     joined = calls.join(below, CALL_KEY, "left")
     return joined.withColumns(own).drop(*(f"_below_{name}" for name in measures))
 
 
-def exclusive_steps(calls: DataFrame, outlines: DataFrame | None = None) -> DataFrame:
+def exclusive_steps(calls: DataFrame) -> DataFrame:
     """Add ``individual_steps``: a call's ``steps`` less its children's. It may be negative."""
-    return with_own_usage(calls, {"individual_steps": "steps"}, outlines)
+    return with_own_usage(calls, {"individual_steps": "steps"})
 
 
 def with_child_count(calls: DataFrame) -> DataFrame:

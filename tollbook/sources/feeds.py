@@ -17,19 +17,23 @@ FLAT_RESOURCES = (
     "execution_resources.n_steps AS n_steps",
     "execution_resources.builtin_instance_counter AS builtins",
 )
+STAGED = ("tx_hash", "trace_type", "caller", "contract", "function", "steps")
 FLAT_UPDATE = ("block_number", "fetched_at", "state_diff.storage_diffs", "error")
 
 
 def stage_columns(traces: DataFrame) -> DataFrame:
     """The columns of the trace feed that the steps stage table keeps."""
-    return traces.select(
-        *CALL_KEY, "tx_hash", "trace_type", "caller", "contract", "function", "steps"
-    )
+    return traces.select(*CALL_KEY, *STAGED)
 
 
 def stage_calls(traces: DataFrame) -> DataFrame:
-    """The ``stage_columns`` of each call, partitioned by call so that a join need not move them."""
-    return drop_copies(stage_columns(traces), CALL_KEY)
+    """The ``stage_columns`` of each call, partitioned by call so that a join need not move them.
+
+    They travel as one value. A use that needs only some then shares the shuffle, where it would
+    otherwise scan the feed again.
+    """
+    packed = traces.select(*CALL_KEY, F.struct(*STAGED).alias("staged"))
+    return drop_copies(packed, CALL_KEY).select(*CALL_KEY, "staged.*")
 
 
 def distinct_transactions(rows: DataFrame) -> DataFrame:
