@@ -87,6 +87,11 @@ def placeholder(kind: str, part: Column, n_tokens: Column) -> Column:
     return _flat(kind, F.lit(f"<|{kind}|>"), part["uri"], F.greatest(n_tokens, F.lit(1)))
 
 
+def segment_number(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The segment that a ``turn`` belongs to."""
+    return F.expr(f"coalesce(bigint(turn) DIV {turns_per_segment}, {2**63 - 1})")
+
+
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor | None = None,
@@ -108,9 +113,8 @@ def format_conversations(
     ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
     key = ["conv_id", "segment"]
-    rendered = _rendered_turns(turns, visitor or PartVisitor()).withColumn(
-        "segment", F.expr(f"coalesce(turn DIV {turns_per_segment}, {2**63 - 1})")
-    )
+    rendered = _rendered_turns(turns, visitor or PartVisitor())
+    rendered = rendered.withColumn("segment", segment_number(turns_per_segment))
     in_order = Window.partitionBy(*key).orderBy("turn", "role", "parts")
     before = F.sum("n_chars").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     placed = rendered.withColumn("start", F.coalesce(before, F.lit(0)))

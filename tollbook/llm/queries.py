@@ -6,7 +6,13 @@ The results are audit tables: they carry counts and digests in place of texts an
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm.chat import format_conversations, loss_texts, parsed_turns, text_parts
+from tollbook.llm.chat import (
+    format_conversations,
+    loss_texts,
+    parsed_turns,
+    segment_number,
+    text_parts,
+)
 from tollbook.llm.corpus import DOC_KEY, keyed_texts, read_table
 from tollbook.llm.decontamination import find_contamination
 from tollbook.llm.exact_dedup import exact_duplicates, without_blanks
@@ -26,7 +32,7 @@ from tollbook.llm.spans import covered_words
 from tollbook.llm.substring_dedup import remove_repeats
 from tollbook.llm.toxicity import flag_toxic
 from tollbook.llm.training_order import ShardLayout, read_index, read_shards, write_document_shards
-from tollbook.sources.scratch import fresh_folder
+from tollbook.sources.scratch import fresh_folder, materialize
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +79,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labels outside the held-out fold."""
     docs = _documents(spark, data_dir)
     score = quality_score(docs, QUALITY.training_labels(spark, data_dir))
-    return keyed_texts(docs).withColumn("score", score).select(*_verdict(QUALITY))
+    return keyed_texts(docs).withColumn("score", score).select(*_prediction(QUALITY))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,35 +100,34 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format plain-text ``turns``, and digest per conversation what can be read back from that.
 
-    A SHA-256 cannot be computed in parts, so this last step alone needs a conversation in one row.
+    A conversation of one segment is digested where it is formatted. A SHA-256 cannot be computed
+    in parts, so the segments of a longer one must meet in one row, in this last step alone.
     """
-    segments = format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
-    lines = "transform(parsed, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
-    read_back = F.struct(
-        "segment",
-        F.array_join(F.expr(lines), "").alias("turns"),
-        F.array_join(loss_texts(), "").alias("loss"),
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
+        (F.min(segment_number()) < F.max(segment_number())).alias("is_long")
     )
-    conversations = (
-        segments.withColumn("parsed", parsed_turns())
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("parsed")).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sum(F.size("attachments")).alias("n_attachments"),
-            F.sum("attachment_tokens").alias("attachment_tokens"),
-            F.sort_array(F.collect_list(read_back)).alias("segments"),
-        )
+    long_ones = materialize(sizes.where("is_long"))
+    lines = F.expr("transform(parsed, turn -> concat(turn.role, '\\n', turn.text, '\\n'))")
+    read_back = (
+        format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
+        .join(long_ones, F.expr("conv_id <=> long_id"), "left")
+        .withColumn("parsed", parsed_turns())
+        .withColumns({"turns": F.array_join(lines, ""), "loss": F.array_join(loss_texts(), "")})
     )
-    return conversations.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(segments.turns, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(segments.loss, ''))) AS loss_chars",
-        "sha2(array_join(segments.loss, ''), 256) AS loss_sha256",
-        "formatted_chars",
-        "n_attachments",
-        "attachment_tokens",
+
+    def digest(text: str) -> Column:
+        sent = F.when(F.col("is_long"), F.col(text)).otherwise(F.sha2(text, 256)).alias("sent")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("segment", sent)))["sent"], "")
+        return F.when(F.count("*") > 1, F.sha2(joined, 256)).otherwise(joined)
+
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("parsed")).alias("n_turns"),
+        digest("turns").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum(F.size("attachments")).alias("n_attachments"),
+        F.sum("attachment_tokens").alias("attachment_tokens"),
     )
 
 
@@ -162,7 +167,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, judged by the common threshold and by its language's."""
     labels = TOXICITY.training_labels(spark, data_dir)
     return flag_toxic(_documents(spark, data_dir), labels, TOXICITY.threshold).select(
-        *_verdict(TOXICITY), F.col("threshold").alias("language_threshold"), "flagged"
+        *_prediction(TOXICITY), F.col("threshold").alias("language_threshold"), "flagged"
     )
 
 
@@ -174,6 +179,6 @@ def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
 
 
-def _verdict(task: LabelTask) -> list[Column | str]:
+def _prediction(task: LabelTask) -> list[Column | str]:
     predicted = (F.col("score") >= task.threshold).cast("int")
     return ["doc_id", task.held_out().alias("held_out"), "score", predicted.alias("predicted")]
