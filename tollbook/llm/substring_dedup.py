@@ -7,7 +7,7 @@ content:
 1. A window's *anchor* is the smallest hash among its short phrases, so equal windows have equal
    anchors. Successive windows with one anchor form an *excerpt*. Only hashes are shuffled here.
 2. Excerpts whose anchor occurs once can repeat nothing. The others are reduced to their distinct
-   *variants*, so a passage in a billion documents is fetched and parsed once.
+   *variants*, by a second 64-bit hash, so a passage in a billion documents is parsed once.
 3. A block holds all variants of its anchors. What the parse finds in a variant is then cut from
    every place where the variant stands.
 """
