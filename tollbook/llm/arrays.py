@@ -1,6 +1,7 @@
 """Ragged arrays inside a task: many variable-length rows as one flat array and its offsets."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,3 +83,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             yield rows[:last_group]
         waiting = [rows[last_group:]]
     yield from waiting
+
+
+def streamed_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each ``key`` of sorted batches with the batches of its rows, which are never all held."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = [*np.flatnonzero(run_heads(batch[key].to_numpy())).tolist(), len(batch)]
+            yield from (batch[start:stop] for start, stop in pairwise(edges))
+
+    return groupby(runs(), lambda run: run[key][0].as_py())

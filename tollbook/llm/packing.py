@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm.arrays import binary_column, offsets_of, owners
+from tollbook.llm.arrays import binary_column, offsets_of, owners, streamed_groups
 from tollbook.llm.bin_slack import fill_windows
 from tollbook.llm.corpus import keyed_texts, sliced
 from tollbook.llm.tokens import ENCODE_BYTES, ID_TYPE, DocumentEncoder
+from tollbook.skew import shuffle_tasks
 
 POOL_BYTES = 8 << 20
 PIECE_SCHEMA = (
@@ -31,8 +32,8 @@ def pack_documents(
     ``start`` counts the document's ids before the piece, and ``offset`` the sequence's. Documents
     are dealt by a hash of their id into pools of about ``pool_bytes`` of text, so no source or
     group of copies piles up, and the result does not depend on the input's partitions. A task
-    tokenizes a pool and packs it by minimum bin slack. Every sequence but a pool's last leaves at
-    most ``max_slack_share`` of ``capacity`` free. Sequence ids are unique, and may have gaps.
+    tokenizes one pool at a time and packs it by minimum bin slack. Every sequence but a pool's last
+    leaves at most ``max_slack_share`` of ``capacity`` free. Sequence ids are unique, with gaps.
 
     An empty text is one piece, the end id. A repeated row is packed each time. Among pieces of
     equal length, the order of ``doc_id`` decides.
@@ -43,17 +44,20 @@ def pack_documents(
     max_slack = int(capacity * max_slack_share)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_sequences = 0
-        for pool in _portions(batches, 2 * pool_bytes):
-            pieces = _packed(pool, encoder, capacity, max_slack)
-            numbers = pieces["sequence_id"] + n_sequences
-            n_sequences = numbers[-1] + 1
-            pieces["sequence_id"] = numbers * n_pools + pool["pool"][0].as_py()
-            yield pa.record_batch(pieces)
-
-    pool = F.pmod(F.xxhash64("doc_id"), F.lit(n_pools)).cast("int")
-    pools = texts.withColumn("pool", pool).repartitionById(n_pools, "pool")
-    return pools.mapInArrow(pack, PIECE_SCHEMA)
+        for pool, members in streamed_groups(batches, "pool"):
+            next_id = pool
+            for portion in _portions(members, 2 * pool_bytes):
+                pieces = _packed(portion, encoder, capacity, max_slack)
+                pieces["sequence_id"] = next_id + pieces["sequence_id"] * n_pools
+                next_id = pieces["sequence_id"][-1] + n_pools
+                yield pa.record_batch(pieces)
+
+    return (
+        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(n_pools)).cast("int"))
+        .repartitionById(min(n_pools, shuffle_tasks(texts)), "pool")
+        .sortWithinPartitions("pool")
+        .mapInArrow(pack, PIECE_SCHEMA)
+    )
 
 
 def padded_length(n_tokens: Column, capacity: int) -> Column:

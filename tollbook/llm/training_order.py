@@ -12,7 +12,7 @@ to back, and resumes at any slot with one seek. A finished folder holds:
 import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
-from itertools import batched, groupby
+from itertools import batched
 from uuid import uuid4
 
 import numpy as np
@@ -22,10 +22,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm.arrays import binary_column, offsets_of, run_heads
+from tollbook.llm.arrays import binary_column, offsets_of, run_heads, streamed_groups
 from tollbook.llm.corpus import keyed_texts, sliced
 from tollbook.llm.feistel import FeistelPermutation
 from tollbook.llm.tokens import ENCODE_BYTES, ID_TYPE, DocumentEncoder
+from tollbook.skew import no_broadcast, shuffle_tasks
 from tollbook.sources.files import Files
 from tollbook.sources.scratch import materialize
 
@@ -146,7 +147,8 @@ def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFr
                 yield from _read_shard(uri, layout, shard, first_slot)
 
     shards = spark.range(first_slot // layout.sequences_per_shard, layout.n_shards)
-    return shards.mapInArrow(read, "slot long, record binary")
+    # The planner would take the records to be as small as the list of shards.
+    return no_broadcast(shards.mapInArrow(read, "slot long, record binary"))
 
 
 def _write(rows: DataFrame, to_sequences: Reader, folder: str, layout: ShardLayout) -> ShardLayout:
@@ -158,10 +160,11 @@ def _write(rows: DataFrame, to_sequences: Reader, folder: str, layout: ShardLayo
     layout = replace(layout, n_sequences=int(firsts[-1]))
 
     # Slots are dense, so the bounds of the ranges are known without sampling.
-    shard = F.expr(f"int(slot DIV {layout.sequences_per_shard})")
+    n_tasks = max(1, min(layout.n_shards, shuffle_tasks(rows)))
     ordered = (
         _with_slots(records, firsts, FeistelPermutation(layout.n_sequences, layout.key))
-        .repartitionById(max(1, layout.n_shards), shard)
+        .withColumn("shard", F.expr(f"slot DIV {layout.sequences_per_shard}"))
+        .repartitionById(n_tasks, F.expr(f"int(shard * {n_tasks} DIV {max(1, layout.n_shards)})"))
         .sortWithinPartitions("slot")
     )
     uri = files.uri(folder)
@@ -210,14 +213,10 @@ def _with_slots(records: DataFrame, firsts: np.ndarray, order: FeistelPermutatio
 def _write_range(
     batches: Iterable[pa.RecordBatch], uri: str, layout: ShardLayout
 ) -> Iterator[pa.RecordBatch]:
-    """Stream a sorted range of slots into its shard. Every attempt publishes the same bytes."""
+    """Stream a sorted range of slots into its shards. Every attempt publishes the same bytes."""
     system, folder = FileSystem.from_uri(uri)
     decompressor = zstandard.ZstdDecompressor()
-
-    def shard_of(batch: pa.RecordBatch) -> int:
-        return batch["slot"][0].as_py() // layout.sequences_per_shard
-
-    for shard, members in groupby(filter(len, batches), shard_of):
+    for shard, members in streamed_groups(batches, "shard"):
         draft = f"{folder}/_draft-{uuid4().hex}"
         with system.open_output_stream(draft, buffer_size=1 << 20) as out:
             for batch in members:
