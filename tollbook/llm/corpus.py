@@ -38,10 +38,15 @@ def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, less the keys in ``unwanted``. A repeated row stays once."""
+    """``docs`` with all its columns, less the keys in ``unwanted``. A repeated row stays once.
+
+    Repeats are found from the ids alone, so that only their rows are shuffled to be merged.
+    """
     rows = keyed_texts(docs, F.struct("*").alias("row")).drop("text")
     kept = rows.join(materialize(unwanted.select(*DOC_KEY)), DOC_KEY, "left_anti")
-    return kept.dropDuplicates(DOC_KEY).select("row.*")
+    repeated = materialize(rows.groupBy("doc_id").count().where("count > 1"))
+    merged = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(DOC_KEY)
+    return kept.join(repeated, "doc_id", "left_anti").union(merged).select("row.*")
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
