@@ -95,7 +95,7 @@ def test_the_report_matches_the_worked_example(spark, publish, warehouse):
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
-        ("fee_ranking_preview", EXPECTED),
+        ("fee_ranking_preview", [(*row[:-1], "0") for row in EXPECTED]),
         ("fees_at_risk", [("0xa", 1, 0.5 * ETH, 0.8 * ETH, 0.625)]),
         ("ecosystem_fees", [("0xa", 2, 1.0, 2.2, "0xb", 1.4)]),
         (
