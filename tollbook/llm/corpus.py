@@ -55,7 +55,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Recut batches into ``text_slices``."""
+    """Recut a task's batches into ``text_slices``."""
+    _share_heap()
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
@@ -79,6 +80,13 @@ def per_text(compute: Callable[[pa.Array], np.ndarray], result_type: str) -> Col
     """A column with one number for each ``whole_text``, computed on ``text_slices``."""
 
     def apply(texts: pa.Array) -> pa.Array:
+        _share_heap()
         return pa.array(np.concatenate([compute(texts[rows]) for rows in text_slices(texts)]))
 
     return F.arrow_udf(apply, result_type)(whole_text())
+
+
+def _share_heap() -> None:
+    """Let Arrow allocate where numpy does. A worker with two heaps would keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())

@@ -13,8 +13,8 @@ from tollbook.llm.arrays import binary_column, flat_bytes
 from tollbook.llm.words import BLANKS, Words
 
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 6 << 20
-REMEMBERED_WORDS = 800_000
+ENCODE_BYTES = 3 << 20
+REMEMBERED_WORDS = 400_000
 REMEMBERED_WORD_BYTES = 40
 WORDS_PER_CALL = 256
 DIVIDER = b" ^ "
