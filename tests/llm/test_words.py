@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.texts import blank_words, plain_words
-from tollbook.llm import tokens
+from tollbook.llm import tokens, word_memory
 from tollbook.llm.arrays import bounded_slices, whole_groups
 from tollbook.llm.suffix_array import suffix_array
 from tollbook.llm.tokens import DocumentEncoder, tokenizer_file
@@ -67,10 +67,39 @@ def test_ids_equal_those_of_whole_texts_whatever_is_remembered(spark, monkeypatc
     plain = Tokenizer.from_file(tokenizer_file(name))
     encoder = DocumentEncoder(spark, tokenizer_file(name), end_id=2)
     fragments = ["It", "'s", " ", "\n", "\x0b", "\u00a0", "\u0301", "ΟΣ", "İ", "42"]
-    fragments += ["^", "<|endoftext|>"]
+    fragments += ["^", "<|endoftext|>", "<|Endoftext|>", " The", "ñu", ". ", ", ", "J\u030c", "÷"]
     rng = np.random.default_rng(1)
     for _ in range(10):
         texts = ["".join(rng.choice(fragments, rng.integers(0, 30))) for _ in range(20)]
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [[*plain.encode(text, add_special_tokens=False).ids, 2] for text in texts]
         assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == expected
+
+
+def test_every_spelling_of_a_latin_word_keeps_its_ids(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+    plain, encoder = Tokenizer.from_file(path), DocumentEncoder(spark, path, end_id=2)
+    spellings = "{0} {0}. A{0}, {0}b. Ab{0}., x{0}'s. .{0} AB{0}"
+    for texts in ([""], [" "], [spellings.format(chr(code)) for code in range(1, 0x400)], ["a"]):
+        ids, _ = encoder.encode(pa.array(texts))
+        assert ids.tolist() == [n for text in texts for n in (*plain.encode(text).ids, 2)]
+
+
+def test_remembered_words_are_not_computed_again():
+    memory, asked = word_memory.WordMemory(max_words=2, max_word_bytes=3), []
+
+    def shout(words):
+        asked.append(sorted(words.to_pylist()))
+        return pa.array([word.upper() for word in words.to_pylist()], pa.large_binary())
+
+    for text in (b"a long", b"long b a", b"c b", b"c a"):
+        found = memory.recall(pa.array(text.split(), pa.large_binary()), shout)
+        assert found.to_pylist() == text.upper().split()
+    assert asked == [[b"a", b"long"], [b"b", b"long"], [b"c"], [b"c"]]
+
+
+def test_words_with_one_hash_are_not_confused(monkeypatch):
+    monkeypatch.setattr(word_memory, "hash_values", lambda words: np.ones(len(words), np.uint64))
+    memory, words = word_memory.WordMemory(9, 9), pa.array([b"a", b"b", b"c"], pa.large_binary())
+    for _ in range(3):
+        assert memory.recall(words, lambda unknown: unknown) == words

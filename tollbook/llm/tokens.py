@@ -1,6 +1,7 @@
 """Tokenize texts inside tasks. Ids are passed around as little-endian unsigned 32-bit numbers."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -10,15 +11,23 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tollbook.llm.arrays import binary_column, flat_bytes
+from tollbook.llm.word_memory import WordMemory
 from tollbook.llm.words import BLANKS, Words
 
 ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 3 << 20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 REMEMBERED_WORD_BYTES = 40
 WORDS_PER_CALL = 256
 DIVIDER = b" ^ "
+# Small Latin-1 letters in UTF-8, perhaps after a capital and before a full stop or a comma.
+PLAIN_WORD = r"^[A-Z]?(?:[a-z]|\xC3[\x9F-\xB6\xB8-\xBF])+[.,]?$"
 SPACING_PROBE = " Two  words,\tit's\n\n12 \u0301\u00e9\v.\f(x)\r\n".encode()
+PLAIN_PROBE = [
+    spelling.format(chr(code)).encode()
+    for code in (*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100))
+    for spelling in ("{}", "The{}.", "{}n,")
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,58 +49,117 @@ class DocumentEncoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self._divider = _ids(tokenizer, DIVIDER)
-        by_word = np.concatenate([_ids(tokenizer, word) for word in SPACING_PROBE.split()])
-        ignores_spacing = np.array_equal(_ids(tokenizer, SPACING_PROBE), by_word)
-        self._goes_by_word = ignores_spacing and len(self._divider) == 1
         # A worker keeps its copy of a broadcast from task to task, and with it what it has added.
-        nothing = pa.array([], pa.large_binary())
-        state = {"definition": tokenizer.to_str(), "memory": (nothing, nothing)}
-        self._state = spark.sparkContext.broadcast(state)
+        self._state = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as one array, and its offsets. Pass about ``ENCODE_BYTES``."""
-        per_text = self._by_word(texts) if self._goes_by_word else self._each(texts)
-        data, offsets = flat_bytes(per_text)
+        state = self._state.value
+        if "tokenizer" not in state:
+            state["tokenizer"] = _WorkerTokenizer(Tokenizer.from_str(state["definition"]))
+        data, offsets = flat_bytes(state["tokenizer"].ids_of(texts))
         offsets = offsets // ID_TYPE.itemsize
         ids = np.insert(np.frombuffer(data, ID_TYPE), offsets[1:], self.end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _tokenizer(self) -> Tokenizer:
-        state = self._state.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-        return state["tokenizer"]
+
+class _WorkerTokenizer:
+    """A tokenizer with two shortcuts, each taken only if it leaves the ids of a probe unchanged.
+
+    Texts go word by word. And a ``PLAIN_WORD`` is lowered and parted from its punctuation, so that
+    its spellings are tokenized once between them, and without the normalizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._full, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = tokenizer.pre_tokenizer
+        self._memory = WordMemory(REMEMBERED_WORDS, REMEMBERED_WORD_BYTES)
+        self._divider, self._ends_word = _ids(tokenizer, DIVIDER), _word_ends(tokenizer)
+
+        by_word = np.concatenate([_ids(tokenizer, word) for word in SPACING_PROBE.split()])
+        ignores_spacing = np.array_equal(_ids(tokenizer, SPACING_PROBE), by_word)
+        self._goes_by_word = ignores_spacing and len(self._divider) == 1
+
+        respelled = _respelled(pa.array(PLAIN_PROBE, pa.large_binary())).to_pylist()
+        bare_ids = _ids(self._bare, b" ".join(respelled))
+        ignores_spelling = np.array_equal(_ids(tokenizer, b" ".join(PLAIN_PROBE)), bare_ids)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._respells = ignores_spelling and all(token.content[0] in "<[" for token in added)
+
+    def ids_of(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as a binary column."""
+        if not self._goes_by_word:
+            return self._each(texts)
+        words = Words(texts, BLANKS)
+        if not self._respells:
+            return _joined(words, self._memory.recall(words.vocabulary, self._divided))
+        parts = Words(_respelled(words.vocabulary), BLANKS)
+        return _joined(words, _joined(parts, self._memory.recall(parts.vocabulary, self._by_kind)))
 
     def _each(self, texts: pa.Array) -> pa.Array:
-        rows = (_ids(self._tokenizer(), text) for text in texts.cast(pa.large_binary()).to_pylist())
+        rows = (_ids(self._full, text) for text in texts.cast(pa.large_binary()).to_pylist())
         return pa.array((ids.tobytes() for ids in rows), pa.large_binary())
 
-    def _by_word(self, texts: pa.Array) -> pa.Array:
-        words, (known, known_ids) = Words(texts, BLANKS), self._state.value["memory"]
-        numbered = pa.concat_arrays([known, words.values]).dictionary_encode()
-        vocabulary = numbered.dictionary
-        starts = range(len(known), len(vocabulary), WORDS_PER_CALL)
-        new_ids = [self._together(vocabulary[at : at + WORDS_PER_CALL]) for at in starts]
-        word_ids = pa.concat_arrays([known_ids, *new_ids])
-
-        # Common words are met early, so the latest arrivals are the ones to forget.
-        is_short = pc.less_equal(pc.binary_length(vocabulary), REMEMBERED_WORD_BYTES)
-        memory = (column.filter(is_short)[:REMEMBERED_WORDS] for column in (vocabulary, word_ids))
-        self._state.value["memory"] = tuple(memory)
-        data, offsets = flat_bytes(word_ids.take(numbered.indices[len(known) :]))
-        return binary_column(data, offsets[words.bounds])
-
-    def _together(self, words: pa.Array) -> pa.Array:
-        """Tokenize words in one call, unless one of them gives the id that divides them."""
-        ids = _ids(self._tokenizer(), DIVIDER.join([*words.to_numpy(False), b""]))
-        is_divider = ids == self._divider
-        if is_divider.sum() != len(words):
-            return self._each(words)
-        ends = np.flatnonzero(is_divider) - np.arange(len(words))
-        return binary_column(ids[~is_divider], np.append(0, ends) * ID_TYPE.itemsize)
+    def _by_kind(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(False)
+        ids = [self._undivided(words.filter(is_plain)), self._divided(words.filter(~is_plain))]
+        places = np.where(is_plain, np.cumsum(is_plain), len(ids[0]) + np.cumsum(~is_plain))
+        return pa.concat_arrays(ids).take(places - 1)
+
+    def _undivided(self, plain_words: pa.Array) -> pa.Array:
+        """Tokenize many words per call, and part their ids after each one that ends a word."""
+
+        def call(words: pa.Array) -> pa.Array:
+            ids = _ids(self._bare, b" ".join(words.to_numpy(False)))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) != len(words):
+                return self._divided(words)
+            return binary_column(ids, np.append(0, ends) * ID_TYPE.itemsize)
+
+        return _in_calls(plain_words, call)
+
+    def _divided(self, any_words: pa.Array) -> pa.Array:
+        """Tokenize many words per call, unless one of them gives the id that divides them."""
+
+        def call(words: pa.Array) -> pa.Array:
+            ids = _ids(self._full, DIVIDER.join([*words.to_numpy(False), b""]))
+            is_divider = ids == self._divider
+            if is_divider.sum() != len(words):
+                return self._each(words)
+            ends = np.flatnonzero(is_divider) - np.arange(len(words))
+            return binary_column(ids[~is_divider], np.append(0, ends) * ID_TYPE.itemsize)
+
+        return _in_calls(any_words, call)
 
 
 def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     batch = [text.decode(errors="replace")]
     return np.array(tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether the model marks each id as the last of a word."""
+    vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[n for token, n in vocabulary.items() if mark and token.endswith(mark)]] = True
+    return ends_word
+
+
+def _respelled(words: pa.Array) -> pa.Array:
+    """Each ``PLAIN_WORD`` in small letters, with a space before its punctuation."""
+    data, offsets = flat_bytes(words)
+    parted = binary_column(data.lower(), offsets)
+    for mark in ".,":
+        parted = pc.replace_substring(parted, mark, f" {mark}")
+    return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), parted, words)
+
+
+def _in_calls(words: pa.Array, call: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    starts = range(0, len(words), WORDS_PER_CALL)
+    return pa.concat_arrays([words[:0], *(call(words[at : at + WORDS_PER_CALL]) for at in starts)])
+
+
+def _joined(words: Words, vocabulary_ids: pa.Array) -> pa.Array:
+    """The ids of each text, from those of its distinct words."""
+    data, offsets = flat_bytes(vocabulary_ids.take(words.ids))
+    return binary_column(data, offsets[words.bounds])
