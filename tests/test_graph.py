@@ -13,6 +13,7 @@ from tollbook.graph.communities import communities, fees_by_community
 from tollbook.graph.connectivity import components, cycle_groups
 from tollbook.graph.pagerank import pagerank
 from tollbook.graph.reach import nearest_named
+from tollbook.sources.scratch import Passes
 from tollbook.sources.warehouse import CONTRACT_FEES
 
 
@@ -58,6 +59,21 @@ def test_components(spark, graph):
     assert rows_of(components(frame_of(spark, graph))) == expected
 
 
+def test_settled_components_leave_the_search(spark, monkeypatch):
+    arcs_left, store = [], Passes.store_measured
+
+    def counted(*arguments):
+        arcs, n_arcs = store(*arguments)
+        arcs_left.append(n_arcs)
+        return arcs, n_arcs
+
+    monkeypatch.setattr(Passes, "store_measured", counted)
+    pairs = [*pairwise(range(30)), *((account, 100 + account % 50) for account in range(200, 900))]
+    found = components(frame_of(spark, {(hex(a), hex(b)): 1 for a, b in pairs}))
+    assert rows_of(found.groupBy("component_size").count()) == [(15, 750), (30, 30)]
+    assert arcs_left[0] < 29
+
+
 @pytest.mark.parametrize("graph", [tangle(), long_paths()], ids=["tangle", "long paths"])
 def test_cycle_groups(spark, graph):
     reach = distances(graph)

@@ -11,11 +11,24 @@ HOPS_PER_PASS = 4
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Each contract's ``component``, ignoring direction, named after its smallest address."""
+    """Each contract's ``component``, ignoring direction, named after its smallest address.
+
+    This is local contraction (Lacki, Mirrokni and Wlodarczyk, 2018). A pass merges every node into
+    a leader nearby, and keeps only the arcs between different leaders. So the graph shrinks by a
+    factor with each pass, and a component costs nothing more once it is a single node.
+    """
     graph = NumberedGraph.of(edges)
-    both_ways = graph.arcs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    groups = extreme_sources(both_ways).selectExpr("node", "low AS group")
-    return graph.name_groups(groups, "component", "component_size")
+    arcs, passes, levels = graph.arcs.select("src", "dst"), Passes(), []
+    while True:
+        leaders = materialize(_leaders(arcs, seed=len(levels)))
+        arcs, n_arcs = passes.store_measured(_between_leaders(arcs, leaders), F.count("*"))
+        if not n_arcs:
+            break
+        levels.append(leaders)
+    for below in reversed(levels):
+        raised = join_skewed(below, leaders.toDF("leader", "above"), ["leader"], "left")
+        leaders = raised.selectExpr("node", "coalesce(above, leader) AS leader")
+    return graph.name_groups(leaders.toDF("node", "group"), "component", "component_size")
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -66,6 +79,20 @@ def extreme_sources(arcs: DataFrame) -> DataFrame:
             return found.drop("widened")
 
 
+def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
+    """Each ``node``'s ``leader``: of all within two arcs of it, the first in a random order."""
+    first = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+    both_ways = arcs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    near = both_ways.selectExpr("src AS node", "stack(2, src, dst) AS leader")
+    return send(near.groupBy("node").agg(first), both_ways, first)
+
+
+def _between_leaders(arcs: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = join_skewed(arcs, leaders.toDF("src", "one"), ["src"])
+    led = join_skewed(led, leaders.toDF("dst", "other"), ["dst"]).where("one != other")
+    return led.selectExpr("least(one, other) AS src", "greatest(one, other) AS dst").distinct()
+
+
 def _horizons(arcs: DataFrame) -> DataFrame:
     """Each node's ``horizon``, a hash of its four extremes, and its ``group`` if they settle it."""
     # A reversed copy of the graph, on the complements of the node numbers, shares the passes.
