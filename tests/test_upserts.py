@@ -2,6 +2,8 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,13 @@ def test_repairs_do_not_depend_on_the_order_of_answers(feeds, warehouse):
     assert_as_defined(warehouse.diffs.read(), "storage_diffs_repair", feeds.root)
 
 
+def test_answers_may_be_taken_in_before_the_first_load(feeds, warehouse):
+    ingest_answers(warehouse, feeds.read("state_refetches"))
+    load_diffs(feeds, warehouse, *ALL_BLOCKS)
+    repair_diffs(warehouse, *ALL_BLOCKS)
+    assert_as_defined(warehouse.diffs.read(), "storage_diffs_repair", feeds.root)
+
+
 def test_a_reload_does_not_bring_back_what_a_repair_removed(feeds_of, warehouse):
     emptied = {"response_id": 0, "block_number": 1, "fetched_at": block_time(2), "body": answer()}
     feeds = feeds_of(state_updates=[update(1, writes("0xa", 2))], state_refetches=[emptied])
@@ -143,6 +152,19 @@ def test_a_late_call_rewrites_one_file_of_its_partition(feeds_of, warehouse, con
     assert warehouse.steps.superseded_folders(keep_versions=1) == []
 
 
+def test_a_late_call_reads_no_other_partition(feeds_of, warehouse):
+    merge_calls(warehouse, feeds_of(traces=[call(f"{n}_0") for n in range(120)]).traces())
+    others = warehouse.steps.read([50, 100]).inputFiles()
+    assert len(others) == 2
+    for uri in others:
+        # Corrupted for the test, so that any read of this history would fail.
+        Path(urlparse(uri).path).write_bytes(b"not parquet")
+    merge_calls(warehouse, feeds_of(traces=[call("7_0_0", 4)]).traces().where("steps = 4"))
+
+    own_steps = warehouse.steps.read([0]).groupBy("individual_steps").count()
+    assert rows_of(own_steps) == [(4, 1), (6, 1), (10, 49)]
+
+
 def test_a_state_load_writes_only_its_own_slots_until_a_snapshot(feeds_of, warehouse, monkeypatch):
     monkeypatch.setattr(rollups, "CHANGES_PER_SNAPSHOT", 3)
     state, written = state_table(warehouse), []

@@ -123,8 +123,11 @@ def storage_diffs_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the diffs stage table, then fill and replace blocks from their refetched answers."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.fresh(spark)
     blocks = feeds.extent("state_updates", "state_refetches")
-    load_diffs(feeds, warehouse, blocks.first, blocks.last)
-    refetches.ingest_answers(warehouse, feeds.read("state_refetches"))
+    in_parallel(
+        spark,
+        lambda: load_diffs(feeds, warehouse, blocks.first, blocks.last),
+        lambda: refetches.ingest_answers(warehouse, feeds.read("state_refetches")),
+    )
     refetches.repair_diffs(warehouse, blocks.first, blocks.last)
     return warehouse.diffs.read()
 
