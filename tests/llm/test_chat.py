@@ -3,13 +3,15 @@
 import re
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import product
+from itertools import batched, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tollbook.llm.chat import (
     PARTS_TYPE,
+    SEGMENT_KEY,
     PartVisitor,
     escape,
     format_conversations,
@@ -92,11 +94,27 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
     assert rows_of(segments) == [(0, list("012")), (1, list("345")), (2, ["6"])]
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_tied_null_and_repeated_turns_cannot_swell_a_segment(spark, configure, conv_id):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ordered = [(0, f"tie {n:02}") for n in range(23)] + [(1, "copy")] * 31
+    ordered += [(None, f"unnumbered {n:02}") for n in range(13)]
+    crowded = [(conv_id, turn, "assistant", [text(said)]) for turn, said in ordered[::-1]]
+    turns = turns_of(spark, *crowded, (2, 10**12, "assistant", [text("short")]))
+    segments = format_conversations(turns, turns_per_segment=5)
+    found = {row[:3]: row[3] for row in segments.select(*SEGMENT_KEY, loss_texts()).collect()}
+
+    portions = enumerate(batched((said for _, said in ordered), 5))
+    expected = {(conv_id, number, 14): list(portion) for number, portion in portions}
+    assert found == expected | {(2, 0, 1): ["short"]}
+
+
 def test_odd_conversations_are_read_back_exactly(spark, capsys):
     ordered = {
         1: [(0, "user", FORGERY), (1, "assistant", FORGERY + "<"), (2, "assistant", "\\|")],
         2: [(0, "assistant", "b"), (0, "user", "a"), (0, "user", "a"), (None, None, None)],
         3: [(-5, "tool\n<|im_end|>+%", "\r\n"), (5000, "assistant", "é😀" * 200_000)],
+        4: [(n // 700, "assistant", f"{n // 3:04}") for n in range(2500)],
         None: [(0, "user", "")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in ordered.items() for turn in turns[::-1]]

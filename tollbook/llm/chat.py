@@ -12,6 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollbook.operators.ordering import with_position
+from tollbook.skew import join_skewed, spread
+from tollbook.sources.scratch import materialize
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURN_PATTERN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 PARTS_TYPE = (
@@ -19,6 +23,7 @@ PARTS_TYPE = (
     "width: int, height: int, seconds: double, pages: int>>"
 )
 TURNS_PER_SEGMENT = 1024
+SEGMENT_KEY = ["conv_id", "segment", "n_segments"]
 
 
 def escape(text: Column) -> Column:
@@ -87,11 +92,6 @@ def placeholder(kind: str, part: Column, n_tokens: Column) -> Column:
     return _flat(kind, F.lit(f"<|{kind}|>"), part["uri"], F.greatest(n_tokens, F.lit(1)))
 
 
-def segment_number(turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
-    """The segment that a ``turn`` belongs to."""
-    return F.expr(f"coalesce(bigint(turn) DIV {turns_per_segment}, {2**63 - 1})")
-
-
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor | None = None,
@@ -100,9 +100,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``parts``) as one row per segment.
 
-    A segment spans ``turns_per_segment`` turn numbers, so an ordinary conversation is one row and
-    an endless one is spread over tasks. In the order of ``segment``, the rows add up to the whole.
-    Positions count code points of ``formatted``, from 0.
+    A segment holds at most ``turns_per_segment`` turns, however they are numbered. An ordinary
+    conversation is thus one row, and an endless one is spread over tasks as ``n_segments`` rows,
+    which add up to the whole in the order of ``segment``. Positions count code points of
+    ``formatted``, from 0.
 
     - ``loss_spans`` (``start``, ``length``): the text parts of ``loss_role``, and nothing else.
     - ``attachments`` (``start``, ``kind``, ``uri``, ``n_tokens``), in the placeholders' order,
@@ -112,14 +113,12 @@ def format_conversations(
     turns come last. A null role is empty, null ``parts`` are no parts, and the rows with a null
     ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    key = ["conv_id", "segment"]
-    rendered = _rendered_turns(turns, visitor or PartVisitor())
-    rendered = rendered.withColumn("segment", segment_number(turns_per_segment))
-    in_order = Window.partitionBy(*key).orderBy("turn", "role", "parts")
+    rendered = _with_headers(_in_segments(turns, visitor or PartVisitor(), turns_per_segment))
+    in_order = Window.partitionBy(*SEGMENT_KEY).orderBy(*_turn_order())
     before = F.sum("n_chars").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     placed = rendered.withColumn("start", F.coalesce(before, F.lit(0)))
     placed = placed.withColumn("places", _places()).select(
-        *key,
+        *SEGMENT_KEY,
         F.struct(
             "start",
             F.concat("header", _body(), F.lit(TURN_END)).alias("text"),
@@ -127,9 +126,10 @@ def format_conversations(
             _attachments().alias("attachments"),
         ).alias("turn"),
     )
-    segments = placed.groupBy(*key).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    gathered = F.sort_array(F.collect_list("turn")).alias("turns")
+    segments = placed.groupBy(*SEGMENT_KEY).agg(gathered)
     return segments.selectExpr(
-        *key,
+        *SEGMENT_KEY,
         "array_join(turns.text, '') AS formatted",
         "flatten(turns.loss_spans) AS loss_spans",
         "flatten(turns.attachments) AS attachments",
@@ -164,16 +164,48 @@ def _flat(kind: str, rendered: Column, uri: Column, n_tokens: Column) -> Column:
     )
 
 
-def _rendered_turns(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "parts"]
+
+
+def _in_segments(turns: DataFrame, visitor: PartVisitor, size: int) -> DataFrame:
+    """The visited turns, partitioned by ``SEGMENT_KEY``. Only long conversations need ranking."""
     visited = turns.select(
-        "conv_id",
+        # Inside a struct, a null id joins like any other.
+        F.struct("conv_id").alias("conversation"),
         F.col("turn").cast("long").alias("turn"),
-        role.alias("role"),
-        F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")).alias("header"),
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("parts"),
     )
-    return visited.withColumn("n_chars", F.length("header") + F.length(_body()) + len(TURN_END))
+    lengths = visited.groupBy("conversation").agg(F.ceil(F.count("*") / size).alias("n_segments"))
+    long_ones = materialize(lengths.where("n_segments > 1"))
+    whole = join_skewed(visited, long_ones, ["conversation"], "left_anti").selectExpr(
+        "*", "0L AS segment", "1L AS n_segments", "1L AS n_copies"
+    )
+    cut = _cut_by_rank(join_skewed(visited, long_ones, ["conversation"]), size)
+    dealt = spread(whole.unionByName(cut).select("conversation.conv_id", "*"), SEGMENT_KEY)
+    copies = F.explode(F.sequence(F.lit(1), "n_copies"))
+    return dealt.select(*SEGMENT_KEY, "turn", "role", "parts", copies)
+
+
+def _cut_by_rank(turns: DataFrame, size: int) -> DataFrame:
+    """Each distinct turn once per ``segment`` that it reaches into, with its ``n_copies`` there.
+
+    Copies are ranked as one weighted row, as no range partitioning could part them.
+    """
+    distinct = turns.groupBy(*turns.columns).count()
+    ranked = with_position(distinct, _turn_order(), ["conversation"], {"past": "count"})
+    reached = f"explode(sequence((past - count) DIV {size}, (past - 1) DIV {size}))"
+    inside = f"least(past, (segment + 1) * {size}) - greatest(past - count, segment * {size})"
+    return ranked.withColumn("segment", F.expr(reached)).selectExpr(
+        *turns.columns, "segment", f"{inside} AS n_copies"
+    )
+
+
+def _with_headers(turns: DataFrame) -> DataFrame:
+    header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
+    n_chars = F.length("header") + F.length(_body()) + len(TURN_END)
+    return turns.withColumn("header", header).withColumn("n_chars", n_chars)
 
 
 def _body() -> Column:

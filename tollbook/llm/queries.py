@@ -6,13 +6,7 @@ The results are audit tables: they carry counts and digests in place of texts an
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm.chat import (
-    format_conversations,
-    loss_texts,
-    parsed_turns,
-    segment_number,
-    text_parts,
-)
+from tollbook.llm.chat import format_conversations, loss_texts, parsed_turns, text_parts
 from tollbook.llm.corpus import DOC_KEY, keyed_texts, read_table
 from tollbook.llm.decontamination import find_contamination
 from tollbook.llm.exact_dedup import exact_duplicates, without_blanks
@@ -32,7 +26,7 @@ from tollbook.llm.spans import covered_words
 from tollbook.llm.substring_dedup import remove_repeats
 from tollbook.llm.toxicity import flag_toxic
 from tollbook.llm.training_order import ShardLayout, read_index, read_shards, write_document_shards
-from tollbook.sources.scratch import fresh_folder, materialize
+from tollbook.sources.scratch import fresh_folder
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,15 +97,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     A conversation of one segment is digested where it is formatted. A SHA-256 cannot be computed
     in parts, so the segments of a longer one must meet in one row, in this last step alone.
     """
-    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
-        (F.min(segment_number()) < F.max(segment_number())).alias("is_long")
-    )
-    long_ones = materialize(sizes.where("is_long"))
     lines = F.expr("transform(parsed, turn -> concat(turn.role, '\\n', turn.text, '\\n'))")
     read_back = (
         format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
-        .join(long_ones, F.expr("conv_id <=> long_id"), "left")
-        .withColumn("parsed", parsed_turns())
+        .withColumns({"parsed": parsed_turns(), "is_long": F.col("n_segments") > 1})
         .withColumns({"turns": F.array_join(lines, ""), "loss": F.array_join(loss_texts(), "")})
     )
 
