@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.llm.corpus import keyed_texts, per_text
+from tollbook.llm.corpus import keyed_texts, per_text, text_slices
 from tollbook.llm.labelled import SampleBound, known_labels, training_sample
 from tollbook.llm.text_cnn import predict, train
 from tollbook.skew import join_skewed
@@ -15,6 +16,9 @@ DEFAULT_BOUND = SampleBound(max_rows=10_000, max_bytes=32 << 20)
 DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 100
 MIN_TOXIC_EXAMPLES = 5
+CALIBRATION_FOLDS = 3
+# The seed of Spark's own xxhash64.
+TEXT_HASH_SEED = 42
 
 
 def toxicity_score(
@@ -28,12 +32,24 @@ def toxicity_score(
     Equal texts score alike, and empty ones score as texts without any telling word. Without any
     labelled document every score is 0.5.
     """
-    network = docs.sparkSession.sparkContext.broadcast(train(*training_sample(docs, labels, bound)))
+    return _score_column(docs.sparkSession, train(*training_sample(docs, labels, bound)))
 
-    def score(texts: pa.Array) -> np.ndarray:
-        return predict(network.value, texts)
 
-    return per_text(score, "double")
+def out_of_fold_scores(texts: pa.Array, labels: np.ndarray) -> pa.Table:
+    """Each distinct text's ``text_hash``, and its ``unseen_score`` by a network that never met it.
+
+    A network is too sure of its own training texts, so their scores would suit any threshold.
+    Folds go by the text, so that a copy with another label cannot give it away.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    hashes = np.array([xxhash.xxh64_intdigest(text, TEXT_HASH_SEED) for text in encoded], np.uint64)
+    folds, scores = hashes % CALIBRATION_FOLDS, np.empty(len(texts))
+    for fold in np.unique(folds):
+        hidden = folds == fold
+        network, unseen = train(texts.filter(~hidden), labels[~hidden]), texts.filter(hidden)
+        scores[hidden] = np.hstack([predict(network, unseen[rows]) for rows in text_slices(unseen)])
+    distinct, firsts = np.unique(hashes.view(np.int64), return_index=True)
+    return pa.table({"text_hash": distinct, "unseen_score": scores[firsts]})
 
 
 def language_thresholds(
@@ -73,15 +89,32 @@ def flag_toxic(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``score`` and ``threshold``, and whether it is ``flagged``.
 
+    The score is the ``toxicity_score``. Thresholds are set on all labelled rows, where those in the
+    training sample count with their ``out_of_fold_scores``, which ``bound`` keeps few.
+
     A null or rarely labelled language gets ``default``. A repeated row gives a repeated result.
     """
+    spark, sample = docs.sparkSession, training_sample(docs, labels, bound)
     rows = keyed_texts(docs, F.col("lang").cast("string").alias("lang"))
-    score = toxicity_score(docs, labels, bound)
-    scores = materialize(rows.select("doc_id", "lang", score.alias("score")))
-    thresholds = materialize(language_thresholds(scores, labels, default))
+    score = _score_column(spark, train(*sample)).alias("score")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    scores = materialize(rows.select("doc_id", "lang", score, text_hash))
+
+    unseen = F.broadcast(spark.createDataFrame(out_of_fold_scores(*sample)))
+    unbiased = scores.join(unseen, "text_hash", "left").selectExpr(
+        "doc_id", "lang", "coalesce(unseen_score, score) AS score"
+    )
+    thresholds = materialize(language_thresholds(unbiased, labels, default))
     threshold = F.coalesce("threshold", F.lit(default))
     return join_skewed(scores, thresholds, ["lang"], "left").select(
-        *scores.columns,
+        "doc_id",
+        "lang",
+        "score",
         threshold.alias("threshold"),
         (F.col("score") >= threshold).alias("flagged"),
     )
+
+
+def _score_column(spark: SparkSession, network: dict) -> Column:
+    shared = spark.sparkContext.broadcast(network)
+    return per_text(lambda texts: predict(shared.value, texts), "double")
