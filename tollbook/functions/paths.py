@@ -48,23 +48,16 @@ def links_to_top(path: str) -> Column:
     return F.least(*map(segment_count, (path, below_fee, below_validation))) - 1
 
 
-def path_hash(path: str, seed: int) -> Column:
-    """A 64-bit hash of a path: the XOR of the hashes of its numbered pieces."""
-    return _or_zero(F.aggregate(_piece_hashes(path, seed), _or_zero(F.lit(0)), _xor))
-
-
-def prefix_hashes(path: str, seed: int) -> Column:
-    """The ``path_hash`` of the first one, two and more pieces, without cutting any prefix out.
+def piece_hash(piece: Column, place: Column, seed: int) -> Column:
+    """A 64-bit hash of one piece of a path and of its place there, counted from 0."""
+    return F.xxhash64(F.lit(seed), place, piece)
 
-    Each pass doubles the number of pieces that every element has taken in.
-    """
 
-    def take_in(hashes: Column, reach: Column) -> Column:
-        return F.transform(hashes, lambda own, i: _xor(own, F.get(hashes, i - reach)))
-
-    powers = F.sequence(F.lit(0), F.log2(segment_count(path)).cast("int"))
-    reaches = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
-    return F.aggregate(reaches, _piece_hashes(path, seed), take_in)
+def path_hash(path: str, seed: int) -> Column:
+    """The XOR of a path's ``piece_hash`` values. XOR the last one again to get the parent's."""
+    hashes = F.transform(segments(path), lambda piece, place: piece_hash(piece, place, seed))
+    zero = F.lit(0).cast("long")
+    return F.coalesce(F.aggregate(hashes, zero, lambda so_far, own: so_far.bitwiseXOR(own)), zero)
 
 
 def is_execution(path: str) -> Column:
@@ -76,15 +69,3 @@ def call_phase(path: str) -> Column:
     """``validation`` or ``fee``, by the first such segment of the path, or else ``execution``."""
     marker = F.regexp_extract(path, r"(?:\A|_)([vf])(?:_|\z)", 1)
     return F.when(marker == "v", "validation").when(marker == "f", "fee").otherwise("execution")
-
-
-def _piece_hashes(path: str, seed: int) -> Column:
-    return F.transform(segments(path), lambda piece, i: F.xxhash64(F.lit(seed), i, piece))
-
-
-def _xor(left: Column, right: Column) -> Column:
-    return left.bitwiseXOR(_or_zero(right))
-
-
-def _or_zero(number: Column) -> Column:
-    return F.coalesce(number, F.lit(0).cast("long"))

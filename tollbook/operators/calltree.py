@@ -6,7 +6,7 @@ join by call, never by block or transaction, so a block or tree of any size is s
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.paths import (
@@ -15,7 +15,9 @@ from tollbook.functions.paths import (
     links_to_top,
     parent_path,
     path_hash,
-    prefix_hashes,
+    piece_hash,
+    segment_count,
+    segments,
 )
 from tollbook.skew import join_skewed, no_broadcast, spread
 from tollbook.sources.schemas import CALL_KEY
@@ -87,10 +89,20 @@ def climb(calls: DataFrame, max_links: Column) -> DataFrame:
     ``links`` counts up from 0, and the ``NODE_HASH`` of the path reached replaces ``trace_id``.
     That is one small row per segment at most, so time and result grow with the input's bytes.
     """
-    hashes = [prefix_hashes("trace_id", seed).alias(name) for seed, name in enumerate(NODE_HASH)]
-    upward = F.slice(F.reverse(F.arrays_zip(*hashes)), 1, max_links + 1)
-    rungs = spread(calls, CALL_KEY).select("*", F.posexplode(upward).alias("links", "_node"))
-    return rungs.select("*", "_node.*").drop("_node", "trace_id")
+    starts = spread(with_node(calls).withColumn("_last", segment_count("trace_id") - 1), NODE_KEY)
+    upward = F.slice(F.reverse(segments("trace_id")), 1, max_links + 1)
+    rungs = starts.select("*", F.posexplode(upward).alias("links", "_piece")).drop("trace_id")
+
+    # The window holds the rungs of one call, which already lie together, so it shuffles nothing.
+    in_order = Window.partitionBy(*NODE_HASH, "block_number").orderBy("links")
+    passed = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def reached(name: str, seed: int) -> Column:
+        dropped = piece_hash(F.col("_piece"), F.col("_last") - F.col("links"), seed)
+        return F.col(name).bitwiseXOR(F.zeroifnull(F.bit_xor(dropped).over(passed)))
+
+    hashes = {name: reached(name, seed) for seed, name in enumerate(NODE_HASH)}
+    return rungs.withColumns(hashes).drop("_piece", "_last")
 
 
 def with_ancestry(rows: DataFrame, calls: DataFrame, value: Column) -> DataFrame:
