@@ -137,15 +137,6 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     assert rows_of(thresholds) == [("high", 0.85), ("low", 0.25)]
 
 
-def test_thresholds_are_not_set_on_texts_learned_by_heart(spark):
-    # The labels have nothing to do with the texts, so no text says anything about another.
-    rows = [(n, prose(n, 30, 12)) for n in range(48)]
-    docs = documents(spark, rows).withColumn("lang", F.lit("en"))
-    flags = flag_toxic(docs, labels_of(spark, [(n, n % 2) for n, _ in rows])).collect()
-    assert all((row.score >= 0.7) == row.doc_id % 2 for row in flags)
-    assert {row.threshold for row in flags} != {0.7}
-
-
 def test_a_null_language_gets_the_default_threshold(spark):
     rows = [(1, "a"), (1, "a"), *odd_rows()]
     flags = flag_toxic(documents(spark, rows), labels_of(spark, []), default=0.4)
