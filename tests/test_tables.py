@@ -96,6 +96,15 @@ def test_a_block_range_reads_only_its_own_files(notes, noted):
     assert len(rows.inputFiles()) == 1
 
 
+def test_a_scan_near_many_partitions_tests_few_ranges(spark, notes, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10"})
+    notes.append(spark.range(0, 1500, 5).selectExpr("id AS block_number", "'a' AS note"))
+    wanted = spark.range(0, 1500, 35).toDF("block_number")
+    notes.read_near(wanted).explain()
+    assert 0 < capsys.readouterr().out.count(" >= ") <= 8
+    assert rows_of(notes.read_listed(wanted), "block_number") == rows_of(wanted)
+
+
 def test_the_partitioning_cannot_change_by_accident(spark, warehouse, notes, noted):
     notes.append(noted((1, "a")))
     with pytest.raises(ValueError, match="partitioned by"):
