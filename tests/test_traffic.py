@@ -10,6 +10,7 @@ import pytest
 from tests.support.awkward import answer
 from tests.support.rows import block_time, call, header, land, transaction, update, writes
 from tollbook import Feeds
+from tollbook.operators.attribution import fees_to_join
 from tollbook.plans.exports import load_export
 
 
@@ -81,3 +82,8 @@ def test_an_export_is_shuffled_once(feeds, warehouse, shuffled, tmp_path):
     folder = str(tmp_path / "export")
     feeds.raw("traces").write.json(folder, compression="gzip")
     assert shuffled(lambda: load_export(warehouse, "traces", folder)) < 70
+
+
+def test_fees_are_attributed_once_for_a_join(feeds, shuffled):
+    listed = feeds.spark.createDataFrame([(hashed(1),)], "contract string")
+    assert shuffled(lambda: listed.join(fees_to_join(feeds), "contract", "left").collect()) < 85

@@ -7,7 +7,7 @@ from tollbook.graph.connectivity import components, cycle_groups
 from tollbook.graph.edges import call_edges
 from tollbook.graph.pagerank import pagerank
 from tollbook.graph.reach import nearest_named
-from tollbook.operators.attribution import Attribution
+from tollbook.operators.attribution import fees_to_join
 from tollbook.sources.feeds import Feeds
 
 
@@ -44,5 +44,5 @@ def contract_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecosystem_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the attributed fees, and so the rewards, spread among the ecosystems."""
-    fees = Attribution.of(Feeds(spark, data_dir)).contract_fees()
+    fees = fees_to_join(Feeds(spark, data_dir))
     return fees_by_community(contract_communities(spark, data_dir), fees)

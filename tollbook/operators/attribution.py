@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import stable_sum, wei_to_eth
+from tollbook.functions.hex_text import packed, unpacked
 from tollbook.operators.calltree import exclusive_steps
 from tollbook.operators.charges import block_charges, metered_blocks
 from tollbook.operators.ordering import top_rows
@@ -28,6 +29,7 @@ from tollbook.operators.usage import (
 )
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
 from tollbook.sources.feeds import Feeds
+from tollbook.sources.scratch import materialize
 
 BILLED_DIFFS = "(diffs_per_block + contracts_per_block)"
 
@@ -73,14 +75,16 @@ def feed_diffs(feeds: Feeds) -> DataFrame:
     return storage_diff_counts(usable_updates(feeds.update_outlines()))
 
 
-def stage_usage(steps: DataFrame, diffs: DataFrame) -> DataFrame:
-    """Merged usage from rows shaped like the two stage tables."""
-    return merge_usage(step_usage(steps), diff_usage(diffs))
+def stage_usage(steps: DataFrame, diffs: DataFrame, pack: bool = False) -> DataFrame:
+    """Merged usage from rows shaped like the two stage tables; with ``pack``, ``packed``."""
+    sides = step_usage(steps), diff_usage(diffs)
+    return merge_usage(*(map(packed, sides) if pack else sides))
 
 
-def feed_usage(feeds: Feeds) -> DataFrame:
-    """Merged usage straight from the feeds."""
-    return stage_usage(exclusive_steps(feeds.calls("contract", "steps")), feed_diffs(feeds))
+def feed_usage(feeds: Feeds, pack: bool = False) -> DataFrame:
+    """Merged usage straight from the feeds; with ``pack``, ``packed``."""
+    calls = (feeds.packed_calls if pack else feeds.calls)("contract", "steps")
+    return stage_usage(unpacked(exclusive_steps(calls)), feed_diffs(feeds), pack)
 
 
 @dataclass(frozen=True)
@@ -96,10 +100,12 @@ class Attribution:
     prices: GasPrices = DEFAULT_PRICES
 
     @classmethod
-    def of(cls, feeds: Feeds, prices: GasPrices = DEFAULT_PRICES) -> Attribution:
-        """Attribute straight from the raw feeds, storing nothing."""
+    def of(
+        cls, feeds: Feeds, prices: GasPrices = DEFAULT_PRICES, pack: bool = False
+    ) -> Attribution:
+        """Attribute straight from the raw feeds, storing nothing; with ``pack``, ``packed``."""
         charges = metered_blocks(block_charges(feeds.transaction_rows()))
-        return cls(feed_usage(feeds), charges, prices)
+        return cls(feed_usage(feeds, pack), charges, prices)
 
     def only(self, blocks: DataFrame) -> Attribution:
         """Split just the listed blocks, carrying the list's other columns along."""
@@ -139,6 +145,11 @@ class Attribution:
         )
 
 
+def fees_to_join(feeds: Feeds) -> DataFrame:
+    """Each contract's fees, computed once. A join's filters would split the shared shuffles."""
+    return materialize(unpacked(Attribution.of(feeds, pack=True).contract_fees()))
+
+
 def fees_per_contract(shares: DataFrame, *also_by: Column | str) -> DataFrame:
     """Sum ``l1_fee`` and ``l2_fee`` by contract. A busy contract is summed before the shuffle."""
     return shares.groupBy(*also_by, "contract").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.blocks import NO_BLOCKS, BlockRange
+from tollbook.functions.hex_text import packed
 from tollbook.skew import LOT, drop_copies
 from tollbook.sources.schemas import CALL_KEY, FEED_SCHEMAS, UPDATE_OUTLINES
 
@@ -87,6 +88,11 @@ class Feeds:
         """One row per call: its key and the named columns of ``traces``."""
         return self.traces().select(*CALL_KEY, *columns).distinct()
 
+    def packed_calls(self, *columns: str) -> DataFrame:
+        """``calls`` with ``packed`` columns, partitioned by call as ``stage_calls`` are."""
+        bundled = packed(self.traces()).select(*CALL_KEY, F.struct(*columns).alias("named"))
+        return drop_copies(bundled, CALL_KEY).select(*CALL_KEY, "named.*")
+
     def transaction_rows(self) -> DataFrame:
         """Transaction rows with flat resources: ``n_steps`` and ``builtins``."""
         flat = self.read("chain_transactions").selectExpr("*", *FLAT_RESOURCES)
