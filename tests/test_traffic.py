@@ -10,6 +10,7 @@ import pytest
 from tests.support.awkward import answer
 from tests.support.rows import block_time, call, header, land, transaction, update, writes
 from tollbook import Feeds
+from tollbook.catalog import QUERIES
 from tollbook.operators.attribution import fees_to_join
 from tollbook.plans.exports import load_export
 
@@ -87,3 +88,13 @@ def test_an_export_is_shuffled_once(feeds, warehouse, shuffled, tmp_path):
 def test_fees_are_attributed_once_for_a_join(feeds, shuffled):
     listed = feeds.spark.createDataFrame([(hashed(1),)], "contract string")
     assert shuffled(lambda: listed.join(fees_to_join(feeds), "contract", "left").collect()) < 85
+
+
+@pytest.mark.parametrize(
+    ("name", "budget"),
+    [
+        ("late_traces_upsert", 150),
+    ],
+)
+def test_a_query_stays_within_its_bytes_per_call(feeds, shuffled, name, budget):
+    assert shuffled(lambda: QUERIES[name](feeds.spark, feeds.root).toArrow()) < budget
