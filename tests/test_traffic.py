@@ -94,6 +94,7 @@ def test_fees_are_attributed_once_for_a_join(feeds, shuffled):
     ("name", "budget"),
     [
         ("late_traces_upsert", 150),
+        ("stream_contract_fees", 120),
     ],
 )
 def test_a_query_stays_within_its_bytes_per_call(feeds, shuffled, name, budget):

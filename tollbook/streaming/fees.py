@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.functions.amounts import stable_sum
+from tollbook.functions.hex_text import packed, unpacked
 from tollbook.operators.attribution import Attribution, stage_usage
 from tollbook.operators.charges import (
     TRANSACTION_CHARGES,
@@ -102,13 +103,16 @@ def follow_contract_fees(
     transactions = warehouse.block_table("live_contract_fees_transactions", TRANSACTION_CHARGES)
     totals = posted_fees(warehouse)
 
-    def corrections(blocks: DataFrame) -> DataFrame:
+    def post_corrections(blocks: DataFrame) -> None:
         tables = warehouse.steps, warehouse.diffs, transactions, totals.changes
         steps, diffs, paid, posted = (table.read_listed(blocks) for table in tables)
         charges = metered_blocks(sum_charges(paid))
-        shares = Attribution(stage_usage(steps, diffs), charges, prices).shares()
-        both = shares.selectExpr(*POSTING, "1L AS sign").union(posted.selectExpr(*POSTING, "-sign"))
-        return both.groupBy(*POSTING).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        reversals = packed(posted).selectExpr(*POSTING, "-sign")
+        with cached(stage_usage(steps, diffs, pack=True)) as usage:
+            shares = Attribution(usage, charges, prices).shares()
+            both = shares.selectExpr(*POSTING, "1L AS sign").union(reversals)
+            net = both.groupBy(*POSTING).agg(F.sum("sign").alias("sign")).where("sign != 0")
+            totals.changes.append(unpacked(net))
 
     def on_batch(calls: DataFrame, updates: DataFrame, paid: DataFrame) -> None:
         in_parallel(
@@ -119,7 +123,7 @@ def follow_contract_fees(
         )
         touched = (rows.select("block_number") for rows in (calls, updates, paid))
         with cached(reduce(DataFrame.union, touched).distinct()) as blocks:
-            totals.changes.append(corrections(blocks))
+            post_corrections(blocks)
         totals.compact()
 
     inputs = [
