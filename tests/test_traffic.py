@@ -13,6 +13,9 @@ from tollbook import Feeds
 from tollbook.catalog import QUERIES
 from tollbook.operators.attribution import fees_to_join
 from tollbook.plans.exports import load_export
+from tollbook.plans.fee_tables import build_fee_tables
+from tollbook.plans.stage_loads import load_stages
+from tollbook.quality.balances import table_imbalances
 
 
 def hashed(name):
@@ -99,3 +102,12 @@ def test_fees_are_attributed_once_for_a_join(feeds, shuffled):
 )
 def test_a_query_stays_within_its_bytes_per_call(feeds, shuffled, name, budget):
     assert shuffled(lambda: QUERIES[name](feeds.spark, feeds.root).toArrow()) < budget
+
+
+def test_storing_and_balancing_tables_moves_few_bytes(feeds, warehouse, shuffled):
+    def job():
+        load_stages(feeds, warehouse, 1, 80)
+        build_fee_tables(feeds, warehouse, 1, 80)
+        table_imbalances(warehouse, feeds.transactions()).collect()
+
+    assert shuffled(job) < 170
