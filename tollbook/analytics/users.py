@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import utc_month
+from tollbook.functions.hex_text import packed
 from tollbook.operators.calltree import execution_calls
 from tollbook.skew import join_skewed
-from tollbook.sources.feeds import Feeds
+from tollbook.sources.feeds import Feeds, distinct_transactions
 from tollbook.sources.tables import Table
 from tollbook.sources.warehouse import Warehouse
 
@@ -19,15 +20,20 @@ TOP_SENDERS = 10
 SKETCH_PRECISION = 13
 
 
-def contract_visits(feeds: Feeds) -> DataFrame:
-    """One row per contract and transaction of one of its users: ``user`` and ``block_time``."""
+def contract_visits(feeds: Feeds, pack: bool = False) -> DataFrame:
+    """One row per contract and transaction of one of its users: ``user`` and ``block_time``.
+
+    With ``pack``, hashes and addresses are ``packed``.
+    """
     called = execution_calls(feeds.traces()).select(
         "tx_hash", canonical_address("contract").alias("contract")
     )
-    sent = feeds.transactions().select(
+    sent = feeds.transaction_rows().select(
         "tx_hash", canonical_address("sender").alias("user"), "block_time"
     )
-    visits = join_skewed(called.distinct(), sent, ["tx_hash"])
+    if pack:
+        called, sent = packed(called), packed(sent)
+    visits = join_skewed(called.distinct(), distinct_transactions(sent), ["tx_hash"])
     return visits.where(F.col("contract") != F.col("user"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import wei_to_eth
+from tollbook.functions.hex_text import unpacked
 from tollbook.operators.attribution import total_fee
 from tollbook.plans.rewards import REWARD_RATE
 from tollbook.skew import join_skewed
@@ -50,7 +51,7 @@ def farming_scores(
     )
     score = F.sqrt(F.col("isolation") * F.col("repetition"))
     at_stake = F.greatest(wei_to_eth(total_fee()) * REWARD_RATE, F.lit(0.0))
-    return marks.join(contract_fees, "contract", "left").select(
+    return unpacked(marks).join(contract_fees, "contract", "left").select(
         *marks.columns,
         score.alias("farming_score"),
         (score >= threshold).alias("needs_review"),

@@ -10,7 +10,7 @@ from tollbook.models.farming import farming_scores
 from tollbook.models.forecast import daily_contract_fees, forecast_fees
 from tollbook.models.missing_steps import impute_steps
 from tollbook.models.transaction_fees import predict_fees
-from tollbook.operators.attribution import Attribution, feed_diffs, feed_usage
+from tollbook.operators.attribution import Attribution, feed_diffs, feed_usage, fees_to_join
 from tollbook.sources.feeds import Feeds
 
 
@@ -47,7 +47,7 @@ def contract_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fee_farming_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How staged each contract's usage looks, for review before a payout."""
     feeds = Feeds(spark, data_dir)
-    return farming_scores(contract_visits(feeds), Attribution.of(feeds).contract_fees())
+    return farming_scores(contract_visits(feeds, pack=True), fees_to_join(feeds))
 
 
 def daily_fee_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
