@@ -100,6 +100,7 @@ def test_fees_are_attributed_once_for_a_join(feeds, shuffled):
         ("stream_contract_fees", 120),
         ("repair_fee_restatement", 180),
         ("fee_farming_detection", 180),
+        ("call_subtree_rollup", 90),
     ],
 )
 def test_a_query_stays_within_its_bytes_per_call(feeds, shuffled, name, budget):

@@ -7,17 +7,20 @@ from tollbook.functions.addresses import canonical_address
 from tollbook.functions.dates import utc_date
 from tollbook.functions.paths import call_phase, last_segment, path_prefix, segment_count, segments
 from tollbook.operators.calltree import (
+    NODE_HASH,
     NODE_KEY,
     climb,
     exclusive_steps,
     execution_calls,
+    in_lots_to_climb,
+    lineage,
     with_ancestry,
     with_child_count,
     with_node,
     with_parent,
 )
 from tollbook.operators.ordering import with_position
-from tollbook.skew import no_broadcast, with_group_totals
+from tollbook.skew import LOT, no_broadcast, with_group_totals
 from tollbook.sources.schemas import CALL_KEY
 
 ENTRY_SEGMENTS = 3
@@ -116,6 +119,28 @@ def subtree_sizes(calls: DataFrame) -> DataFrame:
     Every call reports to itself and to each ancestor. The reports are summed per contract before
     they are summed per ancestor, so the root of a huge tree receives only partial totals.
     """
+    root = path_prefix("trace_id", segment_count("trace_id") - F.col("call_depth"))
+    return in_lots_to_climb(calls, _subtrees).select(
+        *CALL_KEY,
+        root.alias("root_id"),
+        "call_depth",
+        "subtree_calls",
+        "subtree_contracts",
+        "subtree_height",
+    )
+
+
+def _subtrees(calls: DataFrame) -> DataFrame:
+    call_depth = F.col("depth") - F.col("links")
+    totals = (
+        F.count("*").alias("subtree_calls"),
+        F.count_distinct("contract").alias("subtree_contracts"),
+        F.max("links").alias("subtree_height"),
+    )
+    if LOT in calls.columns:
+        reports = lineage(calls.withColumn("contract", canonical_address("contract")), F.lit(True))
+        reports = reports.withColumns({"trace_id": F.col("ancestor_id"), "call_depth": call_depth})
+        return reports.groupBy(LOT, *CALL_KEY, "call_depth").agg(*totals)
     placed = with_ancestry(calls, calls, F.lit(True)).select(
         *CALL_KEY,
         canonical_address("contract").alias("contract"),
@@ -123,21 +148,9 @@ def subtree_sizes(calls: DataFrame) -> DataFrame:
     )
     subtrees = (
         climb(placed, F.col("depth"))
-        .withColumn("call_depth", F.col("depth") - F.col("links"))
+        .withColumn("call_depth", call_depth)
         .groupBy(*NODE_KEY, "call_depth")
-        .agg(
-            F.count("*").alias("subtree_calls"),
-            F.count_distinct("contract").alias("subtree_contracts"),
-            F.max("links").alias("subtree_height"),
-        )
+        .agg(*totals)
     )
     nodes = with_node(calls.select(*CALL_KEY))
-    root = path_prefix("trace_id", segment_count("trace_id") - F.col("call_depth"))
-    return nodes.join(no_broadcast(subtrees), NODE_KEY).select(
-        *CALL_KEY,
-        root.alias("root_id"),
-        "call_depth",
-        "subtree_calls",
-        "subtree_contracts",
-        "subtree_height",
-    )
+    return nodes.join(no_broadcast(subtrees), NODE_KEY).drop(*NODE_HASH)

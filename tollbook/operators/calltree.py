@@ -5,7 +5,7 @@ join by call, never by block or transaction, so a block or tree of any size is s
 Calls that already lie in lots (see ``tollbook.lots``) are worked on where they are.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,16 +16,21 @@ from tollbook.functions.paths import (
     links_to_top,
     parent_path,
     path_hash,
+    path_prefix,
     piece_hash,
     segment_count,
     segments,
 )
+from tollbook.lots import in_lots
 from tollbook.skew import LOT, join_skewed, no_broadcast, spread
 from tollbook.sources.schemas import CALL_KEY
+from tollbook.sources.scratch import materialize
 
 # A node is a path within a block. It goes by a hash of 128 bits, however long the path is.
 NODE_HASH = ["node_high", "node_low"]
 NODE_KEY = ["block_number", *NODE_HASH]
+# So many characters of a path weigh about as much as the rest of its row.
+SHORT_PATH = 100
 
 
 def execution_calls(calls: DataFrame) -> DataFrame:
@@ -141,3 +146,29 @@ def with_ancestry(rows: DataFrame, calls: DataFrame, value: Column) -> DataFrame
     traced = no_broadcast(traced.withColumnsRenamed(callers))
     joined = with_node(rows).join(traced, NODE_KEY, "left")
     return joined.select(*rows.columns, F.coalesce("ancestry", F.array()).alias("ancestry"))
+
+
+def in_lots_to_climb(calls: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``in_lots``, where a call counts once for each path above it, and more if those are long."""
+    calls = materialize(calls)
+    rungs = segment_count("trace_id") * F.expr(f"1 + length(trace_id) DIV {SHORT_PATH}")
+    return in_lots(calls, work, calls.groupBy("block_number").agg(F.sum(rungs).alias("count")))
+
+
+def lineage(calls: DataFrame, value: Column) -> DataFrame:
+    """Repeat each of the ``calls``, which lie in lots, for itself and each of its ancestors.
+
+    ``ancestor_id`` lies ``links`` above the call and has the ``ancestor_value``. The chain stops
+    where a call was lost, ``depth`` links up. No row leaves its lot.
+    """
+    reached = path_prefix("trace_id", segment_count("trace_id") - F.col("links"))
+    rungs = calls.withColumn("links", F.explode(F.sequence(F.lit(0), links_to_top("trace_id"))))
+    same_path = Window.partitionBy(LOT, "block_number", "ancestor_id")
+    found = F.first(F.when(F.col("links") == 0, F.struct(value.alias("value"))), ignorenulls=True)
+    rungs = rungs.withColumn("ancestor_id", reached).withColumn("_found", found.over(same_path))
+
+    same_call = Window.partitionBy(LOT, *CALL_KEY)
+    below_gap = F.expr("min(IF(_found IS NULL, links - 1, NULL))").over(same_call)
+    depth = F.coalesce(below_gap, F.max("links").over(same_call))
+    linked = rungs.withColumn("depth", depth).where("links <= depth")
+    return linked.withColumn("ancestor_value", F.col("_found.value")).drop("_found")
