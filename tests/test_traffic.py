@@ -101,6 +101,7 @@ def test_fees_are_attributed_once_for_a_join(feeds, shuffled):
         ("repair_fee_restatement", 180),
         ("fee_farming_detection", 180),
         ("call_subtree_rollup", 90),
+        ("transaction_level_attribution", 175),
     ],
 )
 def test_a_query_stays_within_its_bytes_per_call(feeds, shuffled, name, budget):

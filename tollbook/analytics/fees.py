@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.addresses import canonical_address
 from tollbook.functions.amounts import WEI, stable_sum, wei_to_eth
 from tollbook.functions.dates import utc_date
+from tollbook.functions.hex_text import packed, unpacked
 from tollbook.operators.attribution import Attribution, FeeFormulas, total_fee
 from tollbook.operators.charges import metered_blocks
 from tollbook.operators.names import UNNAMED, first_names, is_usable_name
@@ -17,7 +18,7 @@ from tollbook.operators.ordering import with_position
 from tollbook.operators.storage import usable_updates
 from tollbook.operators.usage import diff_usage, merge_usage
 from tollbook.pricing import DEFAULT_PRICES, GasPrices
-from tollbook.skew import join_skewed, no_broadcast, with_group_totals
+from tollbook.skew import join_skewed, no_broadcast
 from tollbook.sources.scratch import materialize, materialize_measured
 
 SCENARIOS = tuple(
@@ -160,15 +161,17 @@ def fees_by_function(
 def fees_by_transaction_steps(steps: DataFrame, transactions: DataFrame) -> DataFrame:
     """Split each transaction's own fee among its contracts by their positive own steps."""
     key = ["block_number", "tx_hash"]
+    working = unpacked(steps.where("individual_steps > 0"))
     weights = (
-        steps.where("individual_steps > 0")
-        .groupBy(*key, canonical_address("contract").alias("contract"))
+        packed(working.withColumn("contract", canonical_address("contract")))
+        .groupBy(*key, "contract")
         .agg(F.sum("individual_steps").alias("weight"))
     )
-    paid = transactions.where("actual_fee IS NOT NULL").select(*key, "actual_fee")
-    totalled = with_group_totals(weights, key, {"total_weight": F.sum("weight")})
-    return (
-        join_skewed(totalled, no_broadcast(paid), key)
+    weights = materialize(weights.sortWithinPartitions(*key))
+    paid = packed(transactions.where("actual_fee IS NOT NULL").select(*key, "actual_fee"))
+    totals = weights.groupBy(*key).agg(F.sum("weight").alias("total_weight"))
+    return unpacked(
+        join_skewed(weights, no_broadcast(totals.join(no_broadcast(paid), key)), key)
         .withColumn("amount", F.expr("double(actual_fee) * (weight / total_weight)"))
         .groupBy("contract")
         .agg(F.count("*").alias("n_transactions"), stable_sum("amount").alias("fee_wei"))

@@ -69,7 +69,7 @@ def function_fee_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_level_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's fees if every transaction's own fee were split by steps alone."""
     feeds = Feeds(spark, data_dir)
-    steps = exclusive_steps(feeds.calls("tx_hash", "contract", "steps"))
+    steps = exclusive_steps(feeds.packed_calls("tx_hash", "contract", "steps"))
     return fees.fees_by_transaction_steps(steps, feeds.transactions())
 
 
