@@ -14,6 +14,7 @@ from tollbook.catalog import QUERIES
 from tollbook.operators.attribution import fees_to_join
 from tollbook.plans.exports import load_export
 from tollbook.plans.fee_tables import build_fee_tables
+from tollbook.plans.report import publish_report
 from tollbook.plans.stage_loads import load_stages
 from tollbook.quality.balances import table_imbalances
 
@@ -116,3 +117,9 @@ def test_storing_and_balancing_tables_moves_few_bytes(feeds, warehouse, shuffled
         table_imbalances(warehouse, feeds.transactions()).collect()
 
     assert shuffled(job) < 170
+
+
+def test_a_report_moves_few_bytes(feeds, warehouse, shuffled, tmp_path):
+    (tmp_path / "names.csv").write_text(",CONTRACT,NAMES\n0,0xa,Alpha\n")
+    files = {"names_csv": str(tmp_path / "names.csv"), "output_folder": str(tmp_path / "out")}
+    assert shuffled(lambda: publish_report(feeds, warehouse, 1, 80, "1", **files)) < 140
