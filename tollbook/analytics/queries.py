@@ -143,7 +143,7 @@ def approx_contract_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of contracts that share half their users or more, which suggests one owner."""
-    return similar_user_sets(users.contract_visits(Feeds(spark, data_dir)))
+    return similar_user_sets(users.contract_visits(Feeds(spark, data_dir), pack=True))
 
 
 def co_called_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

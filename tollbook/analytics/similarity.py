@@ -9,8 +9,9 @@ each, so only such prefixes are matched. Senders that call everything sort last
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.hex_text import unpacked
 from tollbook.operators.ordering import with_position
-from tollbook.skew import join_skewed, no_broadcast, with_group_totals
+from tollbook.skew import join_skewed, no_broadcast
 from tollbook.sources.scratch import materialize
 
 MIN_USERS = 5
@@ -27,9 +28,14 @@ def similar_user_sets(
     """All pairs of contracts with ``min_users`` whose Jaccard similarity reaches ``threshold``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not {threshold}")
-    pairs = visits.select("contract", "user").distinct()
-    sized = with_group_totals(pairs, ["contract"], {"size": F.count("*")})
-    members = materialize(sized.where(F.col("size") >= min_users))
+    pairs = materialize(visits.select("contract", "user").distinct())
+    contracts = _numbered(pairs, "contract", "size", min_users)
+    users = _numbered(pairs, "user", "activity")
+    members = join_skewed(pairs, contracts, ["contract"]).drop("contract")
+    members = join_skewed(members, users, ["user"])
+    members = materialize(
+        members.selectExpr("contract_number AS contract", "user_number AS user", "size", "activity")
+    )
 
     candidates = _candidates(_prefixes(members, threshold), threshold)
     small_users = members.selectExpr("contract AS small", "user")
@@ -40,14 +46,23 @@ def similar_user_sets(
         .groupBy("small", "large", "small_size", "large_size")
         .agg(F.count("*").alias("n_shared"))
     )
+    addresses = unpacked(contracts).select("contract_number", "contract")
+    for side in ("small", "large"):
+        shared = join_skewed(shared, addresses.toDF(side, f"{side}_address"), [side])
     return shared.select(
-        F.least("small", "large").alias("contract_a"),
-        F.greatest("small", "large").alias("contract_b"),
+        F.least("small_address", "large_address").alias("contract_a"),
+        F.greatest("small_address", "large_address").alias("contract_b"),
         "n_shared",
         F.expr("n_shared / (small_size + large_size - n_shared)").alias("similarity"),
     ).where(F.col("similarity") >= threshold)
 
 
+def _numbered(pairs: DataFrame, side: str, count: str, fewest: int = 1) -> DataFrame:
+    """Count the pairs of each address, and give it a number to be shuffled in its place."""
+    counted = pairs.groupBy(side).agg(F.count("*").alias(count)).where(F.col(count) >= fewest)
+    return materialize(counted.withColumn(f"{side}_number", F.monotonically_increasing_id()))
+
+
 def _at_least(amount: Column) -> Column:
     """The ceiling, without letting floating-point noise push a whole number to the next."""
     return F.ceil(amount * (1 - 1e-12))
@@ -63,8 +78,7 @@ def _prefix_length(size: Column, overlap: Column) -> Column:
 
 def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
     """Each contract's least active users, as many as its smallest possible partner calls for."""
-    weighted = with_group_totals(members, ["user"], {"activity": F.count("*")})
-    ordered = with_position(weighted, ["activity", "user"], ["contract"])
+    ordered = with_position(members, ["activity", "user"], ["contract"])
     size = F.col("size")
     longest = _prefix_length(size, _at_least(size * threshold))
     return materialize(ordered.where((F.col("position") <= longest) & (F.col("activity") > 1)))
