@@ -42,6 +42,7 @@ def test_a_busy_run_is_divided_and_a_crowded_block_is_not_gathered(spark, monkey
         "exclusive_steps_load",
         "late_traces_upsert",
         "call_subtree_rollup",
+        "reentrant_calls",
     ],
 )
 def test_crowded_and_gathered_blocks_give_the_same_results(spark, awkward_dir, monkeypatch, name):

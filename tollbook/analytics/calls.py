@@ -104,15 +104,21 @@ def folded_stacks(calls: DataFrame) -> DataFrame:
 def reentries(calls: DataFrame) -> DataFrame:
     """Calls into a contract that is still running above their parent, with its nearest call."""
     canonical = calls.withColumn("contract", canonical_address("contract"))
-    nearest = with_ancestry(canonical, canonical, F.col("contract")).withColumn(
-        "distance", F.expr("int(array_position(ancestry, contract))")
-    )
+    nearest = in_lots_to_climb(canonical, _links_to_own_contract)
     ancestor = path_prefix("trace_id", segment_count("trace_id") - F.col("distance"))
     return nearest.where("distance > 1").select(
         *CALL_KEY, "contract", ancestor.alias("ancestor_id"), "distance"
     )
 
 
+def _links_to_own_contract(calls: DataFrame) -> DataFrame:
+    if LOT in calls.columns:
+        alike = lineage(calls, F.col("contract")).where("links > 0 AND ancestor_value = contract")
+        return alike.groupBy(LOT, *CALL_KEY, "contract").agg(F.min("links").alias("distance"))
+    distance = F.expr("int(array_position(ancestry, contract)) AS distance")
+    return with_ancestry(calls, calls, F.col("contract")).select(*CALL_KEY, "contract", distance)
+
+
 def subtree_sizes(calls: DataFrame) -> DataFrame:
     """Each call's root and depth, and the calls, contracts and height of its subtree.
 
