@@ -109,6 +109,7 @@ def test_fees_are_attributed_once_for_a_join(feeds, shuffled):
         ("stream_exclusive_steps", 75),
         ("stage_backfill_resume", 80),
         ("reentrant_calls", 90),
+        ("exclusive_steps_load", 80),
     ],
 )
 def test_a_query_stays_within_its_bytes_per_call(feeds, shuffled, name, budget):
