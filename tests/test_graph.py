@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support.compare import defined_rows, rows_of
-from tollbook.graph import queries
+from tollbook.graph import queries, shards
 from tollbook.graph.communities import communities, fees_by_community
 from tollbook.graph.connectivity import components, cycle_groups
 from tollbook.graph.pagerank import pagerank
@@ -130,6 +130,19 @@ def test_communities_recover_planted_groups_around_a_shared_token(spark):
     assert found["0x1"].inside_share < 0.2 < 0.5 < found[teams[0][0]].inside_share
 
 
+def test_communities_do_not_depend_on_shards_or_split_hubs(spark, monkeypatch):
+    pairs = [pair for first in (10, 20, 30) for pair in combinations(range(first, first + 4), 2)]
+    pairs += [(10 * team + n, hub) for team in (1, 2, 3) for n in range(3) for hub in (1, 2)]
+    graph = {(hex(a), hex(b)): 1 + a * b % 5 for a, b in [*pairs, (1, 2), (40, 41)]}
+    edges = frame_of(spark, graph)
+    whole = rows_of(communities(edges))
+    assert 2 < len({community for _, community, *_ in whole}) < 7
+    monkeypatch.setattr(shards, "LINKS_PER_SHARD", 40)
+    assert rows_of(communities(edges)) == whole
+    monkeypatch.setattr(shards, "LINKS_PER_SHARD", 10)
+    assert rows_of(communities(edges)) == whole
+
+
 def test_fees_add_up_by_community(spark):
     islands = {("0xa", "0xb"): 2, ("0xc", "0xb"): 1, ("0xd", "0xe"): 3}
     fees = [("0xa", 1e18, 2e18), ("0xb", 0.0, 1e18), ("0xd", 1e18, None), ("0xf", 1e18, 1e18)]

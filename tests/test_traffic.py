@@ -4,6 +4,7 @@ import json
 import random
 from datetime import timedelta
 from hashlib import sha256
+from itertools import combinations
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.support.awkward import answer
 from tests.support.rows import block_time, call, header, land, transaction, update, writes
 from tollbook import Feeds
 from tollbook.catalog import QUERIES
+from tollbook.graph.communities import communities
 from tollbook.operators.attribution import fees_to_join
 from tollbook.plans.exports import load_export
 from tollbook.plans.fee_tables import build_fee_tables
@@ -129,3 +131,14 @@ def test_a_report_moves_few_bytes(feeds, warehouse, shuffled, tmp_path):
     (tmp_path / "names.csv").write_text(",CONTRACT,NAMES\n0,0xa,Alpha\n")
     files = {"names_csv": str(tmp_path / "names.csv"), "output_folder": str(tmp_path / "out")}
     assert shuffled(lambda: publish_report(feeds, warehouse, 1, 80, "1", **files)) < 140
+
+
+def test_community_sweeps_leave_the_links_in_place(spark, shuffled, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng, teams = random.Random(3), [range(first, first + 50) for first in range(0, 400, 50)]
+    pairs = [pair for team in teams for pair in rng.sample(list(combinations(team, 2)), 800)]
+    rows = [(hex(a), hex(b), rng.randint(1, 9)) for a, b in pairs]
+    edges = spark.createDataFrame(rows, "caller string, callee string, n_calls long")
+    found = []
+    assert shuffled(lambda: found.extend(communities(edges).collect())) < 420
+    assert [row.community_size for row in found] == [50] * 400

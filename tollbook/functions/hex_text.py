@@ -6,7 +6,7 @@ Packing loses nothing, and packed values are equal exactly if their texts are. T
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HEX_COLUMNS = ("tx_hash", "caller", "contract", "sender", "user")
+HEX_COLUMNS = ("tx_hash", "caller", "callee", "contract", "sender", "user")
 
 
 def packed(rows: DataFrame) -> DataFrame:

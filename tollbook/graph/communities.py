@@ -5,17 +5,22 @@ neighbouring community that raises modularity most; communities then become the
 next level. Modularity discounts the calls that chance would explain, so a token that everybody
 calls does not pull the whole chain into one group. Sweeps and levels go on until no move helps.
 
-A level's ``links`` hold every tie in both directions, a loop at every node, and the ``degree``
-of ``src``. Its ``members`` hold each ``node``'s ``degree`` and ``community``.
+A level's ``links`` hold every tie in both directions and a loop at every node. They stay in place
+during its sweeps (see ``tollbook.graph.shards``). Its ``members`` hold each ``node``'s
+``community``. Nodes are numbered in the order of their ``address_hash``.
 """
 
+from contextlib import AbstractContextManager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import stable_sum, wei_to_eth
+from tollbook.functions.hex_text import packed, unpacked
+from tollbook.graph.shards import Shards, sharded
 from tollbook.operators.attribution import total_fee
+from tollbook.operators.ordering import with_position
 from tollbook.skew import join_skewed, with_group_totals
 from tollbook.sources.scratch import Passes, materialize, materialize_measured
 
@@ -31,21 +36,29 @@ def communities(edges: DataFrame) -> DataFrame:
     ``n_calls`` counts the calls that the contract made or received, and ``inside_share`` is the
     part of them that stayed within the community.
     """
-    both_ways = "stack(2, caller, callee, callee, caller) AS (contract, peer)"
-    ties = edges.selectExpr(both_ways, "n_calls").selectExpr(
-        "contract", "xxhash64(contract) AS src", "xxhash64(peer) AS dst", "n_calls AS weight"
-    )
-    ties, total = materialize_measured(ties, F.sum("weight"))
-    links = _links(ties)
-    placed = _ends_placed(ties, _partition(links, float(total)))
+    calls = edges.select("caller", "callee", "n_calls")
+    calls, total = materialize_measured(calls, 2 * F.sum("n_calls"))
+    ends = calls.select(F.explode(F.array("caller", "callee")).alias("contract"))
+    addresses = unpacked(packed(ends).distinct()).withColumn("address_hash", F.xxhash64("contract"))
+    addresses = materialize(addresses)
+    ranked = with_position(addresses.select("address_hash").distinct(), ["address_hash"])
+    numbers = materialize(ranked.selectExpr("address_hash", "bigint(position) AS node"))
+
+    ties = calls.selectExpr("xxhash64(caller) AS caller", "xxhash64(callee) AS callee", "n_calls")
+    ties = join_skewed(ties, numbers.toDF("caller", "src"), ["caller"])
+    ties = join_skewed(ties, numbers.toDF("callee", "dst"), ["callee"])
+    both_ways = "stack(2, src, dst, dst, src) AS (src, dst)"
+    links = _links(ties.selectExpr(both_ways, "n_calls AS weight"))
+    placed = _ends_placed(links, _partition(links, numbers, float(total)))
 
     inside = F.sum(F.when(F.col("src_in") == F.col("dst_in"), F.col("weight")).otherwise(0))
-    contracts = placed.groupBy("contract", "src_in").agg(
+    nodes = placed.groupBy(F.col("dst").alias("node"), F.col("dst_in").alias("place")).agg(
         F.sum("weight").alias("n_calls"), (inside / F.sum("weight")).alias("inside_share")
     )
+    contracts = unpacked(nodes.join(numbers, "node").join(packed(addresses), "address_hash"))
     busiest = F.min_by("contract", F.struct(-F.col("n_calls"), "contract"))
     totals = {"community": busiest, "community_size": F.count("*")}
-    named = with_group_totals(contracts, ["src_in"], totals)
+    named = with_group_totals(contracts, ["place"], totals)
     return named.select("contract", "community", "community_size", "n_calls", "inside_share")
 
 
@@ -62,25 +75,34 @@ def fees_by_community(members: DataFrame, contract_fees: DataFrame) -> DataFrame
     )
 
 
-def _partition(links: DataFrame, total: float) -> DataFrame:
+def _partition(links: DataFrame, numbers: DataFrame, total: float) -> DataFrame:
     """Coarsen until no two communities gain by merging, then let single contracts settle again."""
-    members, has_moved = _settle(links, _alone(links), total)
-    level_links, level_members = links, members
-    while has_moved:
-        merged = _ends_placed(level_links, level_members)
-        level_links = _links(merged.selectExpr("src_in AS src", "dst_in AS dst", "weight"))
-        level_members, has_moved = _settle(level_links, _alone(level_links), total)
-        upward = level_members.selectExpr("node AS community", "community AS merged_into")
-        members = join_skewed(members, upward, ["community"]).selectExpr(
-            "node", "degree", "merged_into AS community"
-        )
-    return _settle(links, materialize(members), total)[0]
+    nobody = numbers.selectExpr("node", "node AS community").limit(0)
+    with _level(links, numbers) as contracts:
+        members, has_moved = _settle(contracts, nobody, total)
+        level_links, level_members = links, members
+        while has_moved:
+            merged = _ends_placed(level_links, level_members)
+            level_links = _links(merged.selectExpr("src_in AS src", "dst_in AS dst", "weight"))
+            with _level(level_links, numbers) as level:
+                level_members, has_moved = _settle(level, nobody, total)
+            upward = level_members.selectExpr("node AS community", "community AS merged_into")
+            members = join_skewed(members, upward, ["community"]).selectExpr(
+                "node", "merged_into AS community"
+            )
+        return _settle(contracts, members, total)[0]
 
 
 def _links(ties: DataFrame) -> DataFrame:
     with_loops = ties.selectExpr("src", "stack(2, dst, weight, src, 0L) AS (dst, weight)")
-    summed = with_loops.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    return materialize(with_group_totals(summed, ["src"], {"degree": F.sum("weight")}))
+    return materialize(with_loops.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+
+
+def _level(links: DataFrame, numbers: DataFrame) -> AbstractContextManager[Shards]:
+    nodes = links.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("degree"), F.count("*").alias("n_links")
+    )
+    return sharded(links, materialize(nodes.join(numbers, "node")))
 
 
 def _ends_placed(ties: DataFrame, members: DataFrame) -> DataFrame:
@@ -89,58 +111,52 @@ def _ends_placed(ties: DataFrame, members: DataFrame) -> DataFrame:
     return join_skewed(from_placed, places.toDF("dst", "dst_in"), ["dst"])
 
 
-def _alone(links: DataFrame) -> DataFrame:
-    return links.where("src = dst").selectExpr("src AS node", "degree", "src AS community")
-
-
-def _settle(links: DataFrame, members: DataFrame, total: float) -> tuple[DataFrame, bool]:
+def _settle(graph: Shards, members: DataFrame, total: float) -> tuple[DataFrame, bool]:
     """Move nodes until none can raise modularity by moving; also tell whether any did.
 
-    Moves made at once can spoil each other. A sweep that does not raise modularity is therefore
-    done again with only those moves that share no community, whose gains simply add up.
+    Nodes that ``members`` does not list start alone. Moves made at once can spoil each other. A
+    sweep that does not raise modularity is therefore done again with only those moves that share
+    no community, whose gains simply add up.
     """
-    passes = Passes(keep=2)
+    passes = Passes(keep=4)
 
-    def appraise(placed: DataFrame) -> tuple[DataFrame, float, int]:
-        options = passes.store(_options(links, placed, total))
-        return options, *options.agg(F.sum("fit"), F.count_if("restless")).first()
+    def appraise(moves: DataFrame, before: DataFrame | None) -> tuple:
+        places = passes.store(graph.moved(moves, before))
+        options = passes.store(_options(graph, places, total))
+        return places, options, *options.agg(F.sum("fit"), F.count_if("restless")).first()
 
-    options, fit, n_restless = appraise(members)
+    places, options, fit, n_restless = appraise(members, None)
     for sweep in count():
         if not n_restless:
-            return options.select("node", "degree", "community"), sweep > 0
-        awake = F.pmod(F.xxhash64("node", F.lit(sweep)), RESTING_ONE_IN) != 0
+            return materialize(graph.members(places)), sweep > 0
+        restless = options.where("restless")
+        awake = F.pmod(F.xxhash64("address_hash", F.lit(sweep)), RESTING_ONE_IN) != 0
         # Of two lone nodes that want each other, the lighter goes and the heavier waits.
         eager = F.when(F.col("is_alone"), F.col("joins_heavier")).otherwise(awake)
-        tried = appraise(_moved(options, eager))
-        if tried[1] <= fit + ROUNDING * total:
-            tried = appraise(_independent_moves(options))
-        options, fit, n_restless = tried
+        tried = appraise(_moves(restless.where(eager)), places)
+        if tried[2] <= fit + ROUNDING * total:
+            tried = appraise(_independent_moves(restless), places)
+        places, options, fit, n_restless = tried
 
 
-def _options(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """Each node's ``fit`` in its community, and its ``gain`` by moving to the best ``target``.
+def _options(graph: Shards, places: DataFrame, total: float) -> DataFrame:
+    """A node's ``fit`` in its community, and its ``gain`` by moving to the best ``target``.
 
-    The sum of all fits differs from the modularity only by constants.
+    Nodes without a gain share a row. The sum of all fits differs from the modularity only by
+    constants.
     """
-    sized = with_group_totals(members, ["community"], {"volume": F.sum("degree")})
-    choices = (
-        join_skewed(links, sized.selectExpr("node AS dst", "community", "volume"), ["dst"])
-        .groupBy("src", "degree", "community", "volume")
-        .agg(
-            F.expr("sum(IF(src = dst, 0, weight)) AS weight"),
-            F.expr("bool_or(src = dst) AS is_own"),
-        )
-    )
-    others = F.expr("volume - IF(is_own, degree, 0)")
-    fit = F.col("weight") - F.col("degree") * F.try_divide(others, F.lit(total))
-    choice = F.struct(fit.alias("fit"), "is_own", "volume", "community")
+    choices = graph.choices(places, total)
+    if graph.has_hubs:
+        same_choice = choices.groupBy(*choices.drop("weight").columns)
+        choices = same_choice.agg(F.sum("weight").alias("weight"))
+    fit = f"weight - degree * try_divide(volume - IF(is_own, degree, 0), {total}D)"
+    choice = f"struct({fit} AS fit, is_own, volume, community)"
     return (
-        choices.groupBy(F.col("src").alias("node"), "degree")
-        .agg(F.max(choice).alias("best"), F.max(F.when(F.col("is_own"), choice)).alias("own"))
+        choices.groupBy("node", "address_hash", "degree")
+        .agg(F.expr(f"max({choice}) AS best"), F.expr(f"max(IF(is_own, {choice}, NULL)) AS own"))
         .selectExpr(
             "node",
-            "degree",
+            "address_hash",
             "own.community",
             "own.fit",
             "best.community AS target",
@@ -152,14 +168,13 @@ def _options(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
     )
 
 
-def _moved(options: DataFrame, may_move: Column) -> DataFrame:
-    place = F.when(F.col("restless") & may_move, F.col("target")).otherwise(F.col("community"))
-    return options.select("node", "degree", place.alias("community"))
+def _moves(options: DataFrame) -> DataFrame:
+    return options.selectExpr("node", "target AS community")
 
 
-def _independent_moves(options: DataFrame) -> DataFrame:
-    """Make each move that gains the most of all that touch its source or its target."""
-    ends = options.where("restless").withColumn("end", F.explode(F.array("community", "target")))
+def _independent_moves(restless: DataFrame) -> DataFrame:
+    """Each move that gains the most of all that touch its source or its target."""
+    ends = restless.withColumn("end", F.explode(F.array("community", "target")))
     winners = ends.groupBy("end").agg(F.max_by("node", F.struct("gain", "node")).alias("node"))
     wins = winners.groupBy("node").count()
-    return materialize(_moved(options.join(wins, "node", "left"), F.col("count") == 2))
+    return _moves(restless.join(wins.where("count = 2"), "node", "left_semi"))

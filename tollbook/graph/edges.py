@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
+from tollbook.functions.hex_text import packed, unpacked
 from tollbook.operators.calltree import execution_calls
 from tollbook.skew import join_skewed, with_group_totals
 from tollbook.sources.scratch import materialize
@@ -18,21 +19,16 @@ def call_edges(calls: DataFrame) -> DataFrame:
 
     Only execution calls between different contracts count, so paying a fee connects nobody.
     """
-    return (
-        execution_calls(calls)
-        .groupBy(
-            canonical_address("caller").alias("caller"),
-            canonical_address("contract").alias("callee"),
-        )
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_distinct("tx_hash").alias("n_transactions"),
-            F.sum("steps").alias("inclusive_steps"),
-            F.min("block_number").alias("first_block"),
-            F.max("block_number").alias("last_block"),
-        )
-        .where("caller != callee")
+    ends = {"caller": canonical_address("caller"), "callee": canonical_address("contract")}
+    between = execution_calls(calls).withColumns(ends).where("caller != callee")
+    edges = packed(between).groupBy("caller", "callee").agg(
+        F.count("*").alias("n_calls"),
+        F.count_distinct("tx_hash").alias("n_transactions"),
+        F.sum("steps").alias("inclusive_steps"),
+        F.min("block_number").alias("first_block"),
+        F.max("block_number").alias("last_block"),
     )
+    return unpacked(edges)
 
 
 def send(state: DataFrame, arcs: DataFrame, *combine: Column) -> DataFrame:

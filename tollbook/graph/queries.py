@@ -13,7 +13,8 @@ from tollbook.sources.feeds import Feeds
 
 def call_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which contract calls which, with call counts and steps."""
-    return call_edges(Feeds(spark, data_dir).calls("caller", "contract", "tx_hash", "steps"))
+    feeds = Feeds(spark, data_dir)
+    return call_edges(feeds.gathered_calls("caller", "contract", "tx_hash", "steps"))
 
 
 def contract_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.blocks import NO_BLOCKS, BlockRange
-from tollbook.functions.hex_text import packed
+from tollbook.functions.hex_text import packed, unpacked
+from tollbook.lots import in_lots
 from tollbook.skew import LOT, drop_copies
 from tollbook.sources.schemas import CALL_KEY, FEED_SCHEMAS, UPDATE_OUTLINES
 
@@ -93,6 +94,11 @@ class Feeds:
         bundled = packed(self.traces()).select(*CALL_KEY, F.struct(*columns).alias("named"))
         return drop_copies(bundled, CALL_KEY).select(*CALL_KEY, "named.*")
 
+    def gathered_calls(self, *columns: str) -> DataFrame:
+        """``calls`` by way of lots. Only the columns that are used later are shuffled, packed."""
+        rows = packed(self.traces().select(*CALL_KEY, *columns))
+        return unpacked(in_lots(rows, lambda lots: drop_copies(lots, CALL_KEY)))
+
     def transaction_rows(self) -> DataFrame:
         """Transaction rows with flat resources: ``n_steps`` and ``builtins``."""
         flat = self.read("chain_transactions").selectExpr("*", *FLAT_RESOURCES)
