@@ -142,3 +142,9 @@ def test_community_sweeps_leave_the_links_in_place(spark, shuffled, configure):
     found = []
     assert shuffled(lambda: found.extend(communities(edges).collect())) < 420
     assert [row.community_size for row in found] == [50] * 400
+
+
+def test_fee_tables_move_few_bytes_over_many_tasks(feeds, warehouse, shuffled, configure):
+    load_stages(feeds, warehouse, 1, 80)
+    configure({"spark.sql.shuffle.partitions": "64"})
+    assert shuffled(lambda: build_fee_tables(feeds, warehouse, 1, 80)) < 62
