@@ -148,3 +148,15 @@ def test_fee_tables_move_few_bytes_over_many_tasks(feeds, warehouse, shuffled, c
     load_stages(feeds, warehouse, 1, 80)
     configure({"spark.sql.shuffle.partitions": "64"})
     assert shuffled(lambda: build_fee_tables(feeds, warehouse, 1, 80)) < 62
+
+
+@pytest.fixture
+def wide_updates(feeds_of):
+    """As many diffs as the chain has calls, each with an address made up for the test."""
+    diffs = {block: [writes(hashed((block, n)), 2) for n in range(80)] for block in range(1, 81)}
+    return feeds_of(state_updates=[update(block, *listed) for block, listed in diffs.items()])
+
+
+def test_the_addresses_of_diffs_travel_packed(wide_updates, warehouse, shuffled):
+    assert shuffled(lambda: load_stages(wide_updates, warehouse, 1, 80)) < 90
+    assert warehouse.diffs.read().count() == 80 * 80

@@ -11,7 +11,12 @@ HEX_COLUMNS = ("tx_hash", "caller", "callee", "contract", "sender", "user")
 
 def packed(rows: DataFrame) -> DataFrame:
     """Turn those ``HEX_COLUMNS`` that are text into bytes."""
-    return rows.withColumns({name: _pack(name) for name in _held_as(rows, "string")})
+    return rows.withColumns({name: F.expr(_pack(name)) for name in _held_as(rows, "string")})
+
+
+def packed_list(texts: str) -> Column:
+    """Each element of an array as ``packed`` would turn it out."""
+    return F.expr(f"transform({texts}, _text -> {_pack('_text')})")
 
 
 def unpacked(rows: DataFrame) -> DataFrame:
@@ -28,13 +33,11 @@ def _held_as(rows: DataFrame, kind: str) -> list[str]:
     return [name for name, held in rows.dtypes if name in HEX_COLUMNS and held == kind]
 
 
-def _pack(name: str) -> Column:
+def _pack(name: str) -> str:
     """An even number of digits follows 01, an odd number 2, and any other text 00."""
-    return F.expr(
-        f"""coalesce(IF(startswith(`{name}`, '0x') AND `{name}` = lower(`{name}`),
-            unhex(IF(octet_length(`{name}`) % 2 = 0, '01', '2') || substr(`{name}`, 3)), NULL),
+    return f"""coalesce(IF(startswith(`{name}`, '0x') AND `{name}` = lower(`{name}`),
+        unhex(IF(octet_length(`{name}`) % 2 = 0, '01', '2') || substr(`{name}`, 3)), NULL),
         X'00' || binary(`{name}`))"""
-    )
 
 
 def _unpack(name: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.addresses import canonical_address
+from tollbook.functions.hex_text import packed_list, unpacked
 from tollbook.skew import drop_copies
 
 SLOT = ["contract", "storage_key"]
@@ -32,19 +33,15 @@ def storage_diff_counts(updates: DataFrame) -> DataFrame:
     """Entries written (``updates_per_block``) per block and canonical contract.
 
     A diff without entries only changed a nonce and is skipped. Entries are counted before
-    copies are removed, so keys and values are never shuffled.
+    copies are removed, so keys and values are never shuffled, and addresses travel packed.
     """
-    sizes = F.transform(
-        "storage_diffs",
-        lambda diff: F.struct(
-            diff["address"].alias("address"), F.array_size(diff["storage_entries"]).alias("entries")
-        ),
-    )
+    contracts = packed_list("storage_diffs.address").alias("contract")
+    entries = F.transform("storage_diffs.storage_entries", F.array_size).alias("entries")
+    outlines = distinct_updates(updates.select("block_number", contracts, entries))
     return (
-        distinct_updates(updates.select("block_number", sizes.alias("sizes")))
-        .select("block_number", F.inline("sizes"))
-        .where("address IS NOT NULL AND entries > 0")
-        .groupBy("block_number", canonical_address("address").alias("contract"))
+        unpacked(outlines.select("block_number", F.inline(F.arrays_zip("contract", "entries"))))
+        .where("contract IS NOT NULL AND entries > 0")
+        .groupBy("block_number", canonical_address("contract").alias("contract"))
         .agg(F.sum("entries").alias("updates_per_block"))
     )
 
