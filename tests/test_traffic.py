@@ -160,3 +160,8 @@ def wide_updates(feeds_of):
 def test_the_addresses_of_diffs_travel_packed(wide_updates, warehouse, shuffled):
     assert shuffled(lambda: load_stages(wide_updates, warehouse, 1, 80)) < 90
     assert warehouse.diffs.read().count() == 80 * 80
+
+
+def test_an_audit_moves_few_bytes_without_broadcasts(feeds, shuffled, configure):
+    configure({"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffled(lambda: QUERIES["stage_tables_audit"](feeds.spark, feeds.root).collect()) < 160

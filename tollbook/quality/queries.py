@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollbook.operators.attribution import Attribution, feed_usage, stage_usage
+from tollbook.functions.hex_text import packed, unpacked
+from tollbook.operators.attribution import Attribution, feed_usage, stored_usage
 from tollbook.operators.calltree import exclusive_steps
 from tollbook.operators.charges import block_charges
 from tollbook.operators.usage import usage_with_totals
@@ -20,8 +21,9 @@ def stage_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.fresh(spark)
     blocks = feeds.extent("traces", "state_updates")
     load_stages(feeds, warehouse, blocks.first, blocks.last)
-    usage = stage_usage(warehouse.steps.read(), warehouse.diffs.read())
-    warehouse.block_usage.replace(usage_with_totals(usage, block_charges(feeds.transaction_rows())))
+    usage = stored_usage(warehouse.steps.read(), warehouse.diffs.read())
+    charges = block_charges(packed(feeds.transaction_rows()))
+    warehouse.block_usage.replace(unpacked(usage_with_totals(usage, charges)))
     return audit_tables(warehouse, feeds.extent("block_headers"))
 
 
