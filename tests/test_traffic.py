@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.support.awkward import answer
+from tests.support.compare import assert_as_defined
 from tests.support.rows import block_time, call, header, land, transaction, update, writes
 from tollbook import Feeds
 from tollbook.catalog import QUERIES
@@ -16,6 +17,7 @@ from tollbook.graph.communities import communities
 from tollbook.operators.attribution import fees_to_join
 from tollbook.plans.exports import load_export
 from tollbook.plans.fee_tables import build_fee_tables
+from tollbook.plans.late_calls import merge_calls
 from tollbook.plans.report import publish_report
 from tollbook.plans.stage_loads import load_stages
 from tollbook.quality.balances import table_imbalances
@@ -165,3 +167,11 @@ def test_the_addresses_of_diffs_travel_packed(wide_updates, warehouse, shuffled)
 def test_an_audit_moves_few_bytes_without_broadcasts(feeds, shuffled, configure):
     configure({"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert shuffled(lambda: QUERIES["stage_tables_audit"](feeds.spark, feeds.root).collect()) < 160
+
+
+def test_new_blocks_of_a_later_batch_are_shuffled_once(feeds, warehouse, shuffled):
+    early = "block_number <= 2 AND trace_id != '1_0_0_1'"
+    merge_calls(warehouse, feeds.traces().where(early))
+    assert shuffled(lambda: merge_calls(warehouse, feeds.traces().where(f"NOT ({early})"))) < 70
+    assert warehouse.steps.version().number == 2
+    assert_as_defined(warehouse.steps.read(), "exclusive_steps_load", feeds.root)
