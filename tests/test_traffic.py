@@ -175,3 +175,10 @@ def test_new_blocks_of_a_later_batch_are_shuffled_once(feeds, warehouse, shuffle
     assert shuffled(lambda: merge_calls(warehouse, feeds.traces().where(f"NOT ({early})"))) < 70
     assert warehouse.steps.version().number == 2
     assert_as_defined(warehouse.steps.read(), "exclusive_steps_load", feeds.root)
+
+
+def test_updates_of_loaded_blocks_are_not_shuffled(wide_updates, warehouse, shuffled, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    load_stages(wide_updates, warehouse, 1, 79)
+    assert shuffled(lambda: load_stages(wide_updates, warehouse, 1, 80)) < 10
+    assert warehouse.diffs.read().count() == 80 * 80
