@@ -182,3 +182,8 @@ def test_updates_of_loaded_blocks_are_not_shuffled(wide_updates, warehouse, shuf
     load_stages(wide_updates, warehouse, 1, 79)
     assert shuffled(lambda: load_stages(wide_updates, warehouse, 1, 80)) < 10
     assert warehouse.diffs.read().count() == 80 * 80
+
+
+def test_a_load_moves_few_bytes_over_many_tasks(feeds, warehouse, shuffled, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    assert shuffled(lambda: load_stages(feeds, warehouse, 1, 80)) < 64
