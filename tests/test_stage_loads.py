@@ -116,3 +116,30 @@ def test_blocks_are_cut_out_of_ranges_of_any_size(spark):
         (20, 10**9 - 1, "d"),
         (10**9 + 1, 10**15, "d"),
     ]
+
+
+def test_a_reload_keeps_stored_calls_and_counts_late_copies_once(feeds_of, warehouse):
+    load_steps(feeds_of(traces=[call("1_0", 10), call("1_0_0_0", 2), call("2_0")]), warehouse, 1, 3)
+    unfed = feeds_of(traces=[call("9_0", 7)]).traces().where("block_number = 9")
+    in_block_2 = {"block_number": F.lit(2).cast("long"), "trace_id": F.lit("2_0_0")}
+    merge_calls(warehouse, unfed.withColumns(in_block_2))
+
+    late = call("1_0_0", 6, function=None, tx_hash=None)
+    keyless = call("1_1") | {"trace_id": None}
+    odd = [call("1_0_1", None, None), call("1_0_v", 5), keyless, call("3_0")]
+    feeds = feeds_of(traces=[late, late, *odd])
+    load_steps(feeds, warehouse, 1, 3)
+    version = warehouse.steps.version()
+    load_steps(feeds, warehouse, 1, 3)
+
+    assert warehouse.steps.version() == version
+    assert rows_of(warehouse.steps.read(), "trace_id", "contract", "individual_steps") == [
+        ("1_0", "0xa", 4),
+        ("1_0_0", "0xa", 4),
+        ("1_0_0_0", "0xa", 2),
+        ("1_0_1", None, 0),
+        ("1_0_v", "0xa", 5),
+        ("2_0", "0xa", 3),
+        ("2_0_0", "0xa", 7),
+        ("3_0", "0xa", 10),
+    ]

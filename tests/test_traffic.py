@@ -1,4 +1,4 @@
-"""How many bytes the jobs move for each call of a chain with full-length addresses."""
+"""How many bytes and rows the jobs move for each call of a chain with full-length addresses."""
 
 import json
 import random
@@ -13,13 +13,14 @@ from tests.support.compare import assert_as_defined
 from tests.support.rows import block_time, call, header, land, transaction, update, writes
 from tollbook import Feeds
 from tollbook.catalog import QUERIES
+from tollbook.functions.dates import is_late
 from tollbook.graph.communities import communities
 from tollbook.operators.attribution import fees_to_join
 from tollbook.plans.exports import load_export
 from tollbook.plans.fee_tables import build_fee_tables
 from tollbook.plans.late_calls import merge_calls
 from tollbook.plans.report import publish_report
-from tollbook.plans.stage_loads import load_stages
+from tollbook.plans.stage_loads import load_stages, load_steps
 from tollbook.quality.balances import table_imbalances
 
 
@@ -57,8 +58,8 @@ def feeds(spark, chain, tmp_path_factory):
 
 
 @pytest.fixture
-def shuffled(spark, chain, tmp_path):
-    """Run a job, and read from an event log how many bytes it shuffled for each call."""
+def task_metrics(spark, tmp_path):
+    """Run a job, and read from an event log what each of its tasks did."""
 
     def run(job):
         context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, tmp_path / "events"
@@ -81,6 +82,23 @@ def shuffled(spark, chain, tmp_path):
         events = map(json.loads, (folder / "job").read_text().splitlines())
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
         assert tasks
+        return tasks
+
+    return run
+
+
+@pytest.fixture
+def scanned(task_metrics):
+    """Run a job, and tell how many rows it read from files."""
+    return lambda job: sum(task["Input Metrics"]["Records Read"] for task in task_metrics(job))
+
+
+@pytest.fixture
+def shuffled(chain, task_metrics):
+    """Run a job, and tell how many bytes it shuffled for each call."""
+
+    def run(job):
+        tasks = task_metrics(job)
         written = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
         return written / len(chain["traces"])
 
@@ -187,3 +205,9 @@ def test_updates_of_loaded_blocks_are_not_shuffled(wide_updates, warehouse, shuf
 def test_a_load_moves_few_bytes_over_many_tasks(feeds, warehouse, shuffled, configure):
     configure({"spark.sql.shuffle.partitions": "200"})
     assert shuffled(lambda: load_stages(feeds, warehouse, 1, 80)) < 64
+
+
+def test_a_reload_takes_in_late_calls_in_few_scans(chain, feeds, warehouse, scanned):
+    merge_calls(warehouse, feeds.traces().where(~is_late()))
+    assert scanned(lambda: load_steps(feeds, warehouse, 1, 80)) < 10 * len(chain["traces"])
+    assert_as_defined(warehouse.steps.read(), "exclusive_steps_load", feeds.root)
