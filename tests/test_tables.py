@@ -1,6 +1,7 @@
 """Stored tables, CSV files and scratch space."""
 
 import csv
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -84,6 +85,24 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(notes, noted):
     assert notes.changed_since(1) == [0, 50]
 
 
+def test_a_merge_of_many_blocks_keeps_all_other_rows(spark, notes, noted, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "20"})
+    stored = [(block, None if block % 3 else "old") for block in [*range(-50, 100), 1, 1]]
+    notes.append(noted(*stored))
+    before = set(notes.read().inputFiles())
+    all_over, lone = [*range(-50, 50, 4), 2, 2], 99
+    stale = spark.createDataFrame([(n,) for n in (*all_over, lone, 500)], "block_number long")
+    kept, new = [row for row in stored if row[0] not in (*all_over, lone)], [(2, "b"), (500, None)]
+    for _ in range(2):
+        notes.merge(noted(*new), stale=stale)
+        assert Counter(map(tuple, notes.read().collect())) == Counter(kept + new)
+    assert len(before & set(notes.read().inputFiles())) == 2
+
+    version = notes.version()
+    notes.merge(noted(), stale=stale.where("false"))
+    assert notes.version() == version
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(notes, noted):
     with pytest.raises(ValueError, match="other partitions"):
         notes.replace(noted((60, "a")), partitions=[0])

@@ -17,7 +17,7 @@ from tollbook.functions.dates import is_late
 from tollbook.graph.communities import communities
 from tollbook.operators.attribution import fees_to_join
 from tollbook.plans.exports import load_export
-from tollbook.plans.fee_tables import build_fee_tables
+from tollbook.plans.fee_tables import build_fee_tables, restate_fee_tables
 from tollbook.plans.late_calls import merge_calls
 from tollbook.plans.report import publish_report
 from tollbook.plans.stage_loads import load_stages, load_steps
@@ -211,3 +211,13 @@ def test_a_reload_takes_in_late_calls_in_few_scans(chain, feeds, warehouse, scan
     merge_calls(warehouse, feeds.traces().where(~is_late()))
     assert scanned(lambda: load_steps(feeds, warehouse, 1, 80)) < 10 * len(chain["traces"])
     assert_as_defined(warehouse.steps.read(), "exclusive_steps_load", feeds.root)
+
+
+def test_a_restatement_all_over_the_chain_does_not_search_the_tables(feeds, warehouse, scanned):
+    load_stages(feeds, warehouse, 1, 49)
+    build_fee_tables(feeds, warehouse, 1, 49)
+    diffs = warehouse.diffs.read()
+    warehouse.diffs.replace(diffs.where("block_number % 10 != 5"))
+    n_calls, n_shares = warehouse.steps.read().count(), warehouse.fee_shares.read().count()
+    assert scanned(lambda: restate_fee_tables(feeds, warehouse)) < n_calls + 9 * n_shares
+    assert warehouse.contract_diffs.read().count() == 44

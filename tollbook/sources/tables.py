Find the files to restate without rescans in repair_fee_restatement

Symptom: A repair and its restatement scanned eight tables only to find which files hold the changed blocks, and then read those files again to rewrite them.
Evidence: On 0.11 GB these searches read 6.5 million rows. The changed blocks lie all over the chain, so the searches spared next to nothing. Where the blocks lie was also worked out nine times.
Fix: Where the blocks lie is worked out once. A partition is rewritten without a search if they lie closer together than its files are wide; all others are searched as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3100 -> 4672 s, shuffle 5.89 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 15.64 -> 15.28 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 19683 -> 15102 s, shuffle 35.50 -> 35.48 GB, spill 0.00 -> 0.00 GB, read 93.66 -> 90.10 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 3836 -> 3056 s, shuffle 5.70 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 14.80 -> 14.47 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -66,6 +66,16 @@ class Version:
         return {_folder_of(path) for paths in self.folders.values() for path in paths}
 
 
+@dataclass(frozen=True)
+class Scatter:
+    """How listed blocks lie in one partition. Gaps also count up to the partition's two ends."""
+
+    partition: int
+    low: int
+    high: int
+    widest_gap: int
+
+
 class Table:
     """A stored table. Until it is first written it reads as empty.
 
@@ -175,18 +185,24 @@ class Table:
             kept = {part: paths for part, paths in current.folders.items() if part not in replaced}
         self._commit(current, kept | {part: [new] for part, new in written.items()}, notes=notes)
 
+    def stale_files(self, stale: DataFrame) -> set[str]:
+        """The files that hold a row which matches ``stale`` on all its columns."""
+        return _files_matching(self.read_near(stale), stale)
+
     def merge(
-        self, rows: DataFrame, stale: DataFrame, ranged_rows: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        stale: DataFrame,
+        ranged_rows: DataFrame | None = None,
+        files: set[str] | None = None,
     ) -> None:
         """In one step, delete the rows that match ``stale`` on all its columns and add ``rows``.
 
-        Only the files that hold a stale row are rewritten, however large their partitions are.
-        ``ranged_rows`` are added in the same step, without a shuffle.
+        Only the ``stale_files`` are rewritten, however large their partitions are. ``files`` names
+        them if they are known. ``ranged_rows`` are added in the same step, without a shuffle.
         """
-        current, keys = self.version(), stale.columns
-        file = F.regexp_extract(F.input_file_name(), ".*/(write-.*)", 1).alias("_file")
-        matches = _matching(self.read_near(stale).select(*keys, file), stale, "left_semi")
-        hit = {path for (path,) in matches.select("_file").distinct().collect()}
+        current = self.version()
+        hit = self.stale_files(stale) if files is None else files
         written = self._rewrite(self._scan(sorted(hit)), stale, self._conform(rows))
         added = {} if ranged_rows is None else self._write(ranged_rows, ranged=True)
         if hit or written or added:
@@ -201,10 +217,15 @@ class Table:
 
     def _without(self, paths: list[str], files: set[str], folders: set[str]) -> list[str]:
         opened = sorted(folders.intersection(paths))
-        listed = {folder: self._files.names(f"{self.path}/{folder}", "part-") for folder in opened}
-        inside = [f"{folder}/{name}" for folder, names in listed.items() for name in names]
+        inside = [file for folder in opened for file in self._files_in(folder)]
         return [path for path in paths + inside if path not in files and path not in opened]
 
+    def _files_in(self, path: str) -> list[str]:
+        """The files that one of a version's paths stands for: itself, unless it is a folder."""
+        if path != _folder_of(path):
+            return [path]
+        return [f"{path}/{name}" for name in self._files.names(f"{self.path}/{path}", "part-")]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
@@ -290,13 +311,43 @@ class BlockTable(Table):
             return self.read()
         by_partition = rows.groupBy(F.expr(self.layout.partition_by))
         spans = by_partition.agg(F.min("block_number"), F.max("block_number")).collect()
-        ranges = _bridged(sorted((low, high) for _, low, high in spans))
-        within = " OR ".join(f"block_number BETWEEN {low} AND {high}" for low, high in ranges)
-        return self.read([part for part, _, _ in spans]).where(within or "false")
-
-    def read_listed(self, blocks: DataFrame) -> DataFrame:
-        """The rows of exactly the ``blocks``, a table of distinct block numbers."""
-        return of_blocks(self.read_near(blocks), blocks)
+        return self._read_spans(spans)
+
+    def scatter_of(self, blocks: DataFrame) -> list[Scatter]:
+        """How ``blocks`` lie in each partition. It serves every table of the same ``span``."""
+        listed = blocks.where("block_number IS NOT NULL")
+        offsets = F.sort_array(F.collect_set(F.pmod("block_number", F.lit(self.span))))
+        start = F.expr(self.layout.partition_by).alias("start")
+        rows = listed.groupBy(start).agg(offsets.alias("offsets"))
+        gaps = f"zip_with(array(-1) || offsets, offsets || array({self.span}), (a, b) -> b - a)"
+        ends = "start + array_min(offsets)", "start + array_max(offsets)"
+        figures = rows.selectExpr("start", *ends, f"array_max({gaps})")
+        return [Scatter(*row) for row in figures.collect()]
+
+    def read_listed(self, blocks: DataFrame, scatter: list[Scatter] | None = None) -> DataFrame:
+        """The rows of exactly the ``blocks``, distinct numbers whose ``scatter`` may be known."""
+        near = self.read_near(blocks) if scatter is None else self._read_scattered(scatter)
+        return of_blocks(near, blocks)
+
+    def stale_files(self, stale: DataFrame, scatter: list[Scatter] | None = None) -> set[str]:
+        """A partition is not searched if whole stale blocks lie closer than its files are wide.
+
+        The search would read all its rows to spare at most a narrow file, so every file is taken.
+        """
+        folders = self.version().folders
+        if stale.columns != ["block_number"] or not folders:
+            return super().stale_files(stale)
+        taken, sparse = set(), []
+        for listed in self.scatter_of(stale) if scatter is None else scatter:
+            paths = folders.get(listed.partition, [])
+            files = [file for path in paths for file in self._files_in(path)]
+            if listed.widest_gap * (len(files) + 1) <= self.span:
+                taken.update(files)
+            elif files:
+                sparse.append(listed)
+        if sparse:
+            taken |= _files_matching(self._read_scattered(sparse), stale)
+        return taken
 
     def read_blocks(self, blocks: BlockRange) -> DataFrame:
         """The rows of a block range. Folders outside it are not even listed."""
@@ -312,6 +363,14 @@ class BlockTable(Table):
         distinct = in_lots(packed(rows), lambda lots: drop_copies(lots, keys), span=self.span)
         self.append(unpacked(distinct), ranged=True)
 
+    def _read_scattered(self, scatter: list[Scatter]) -> DataFrame:
+        return self._read_spans([(listed.partition, listed.low, listed.high) for listed in scatter])
+
+    def _read_spans(self, spans: list[tuple[int, int, int]]) -> DataFrame:
+        ranges = _bridged(sorted((low, high) for _, low, high in spans))
+        within = " OR ".join(f"block_number BETWEEN {low} AND {high}" for low, high in ranges)
+        return self.read([part for part, _, _ in spans]).where(within or "false")
+
     def _rewrite(self, stored: DataFrame, stale: DataFrame, rows: DataFrame) -> dict[int, str]:
         """Blocks without a stale row go from file to file; only the others are shuffled."""
         if "block_number" not in stale.columns or self.layout.total_order:
@@ -331,6 +390,12 @@ def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return join_skewed(rows, keys, keys.columns, how)
 
 
+def _files_matching(stored: DataFrame, stale: DataFrame) -> set[str]:
+    file = F.regexp_extract(F.input_file_name(), ".*/(write-.*)", 1).alias("_file")
+    matches = _matching(stored.select(*stale.columns, file), stale, "left_semi")
+    return {path for (path,) in matches.select("_file").distinct().collect()}
+
+
 def _bridged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Join sorted ranges across their narrowest gaps until at most ``MAX_RANGES`` are left."""
     if len(ranges) <= MAX_RANGES:
