@@ -6,6 +6,7 @@ nothing, and its 0.5 ETH is all compute.
 """
 
 import json
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -254,6 +255,30 @@ def test_a_spoiled_table_is_out_of_balance(publish, feeds, warehouse):
     assert rows_of(balance) == [(1, 4, 3, False), (2, 1, 1, True)]
 
 
+def test_odd_shares_are_balanced_by_block_and_by_contract(spark, feeds_of, warehouse):
+    paid = [transaction(1, fee=3 * ETH), transaction(2, fee=None), transaction(4, fee=ETH)]
+    feeds, eth = feeds_of(chain_transactions=[*paid, paid[0]]), float(ETH)
+    shares = [(1, "1", eth, None), (1, "1", eth, None), (1, None, None, eth), (2, "0xa", eth, eth)]
+    columns = "block_number long, contract string, l1_fee double, l2_fee double"
+    stored = spark.createDataFrame([*shares, (3, "0xb", eth, 0.0)], columns)
+    warehouse.fee_shares.replace(warehouse.fee_shares.read().unionByName(stored, True))
+    totals = [(None, eth, 0.0), ("0xa", eth, None), ("0xa", None, eth), ("0xc", 3 * eth, 0.0)]
+    warehouse.contract_fees.replace(spark.createDataFrame(totals, CONTRACT_FEES))
+
+    failing = table_imbalances(warehouse, feeds.transactions()).where("check_name != 'steps'")
+    assert Counter(map(tuple, failing.collect())) == Counter(
+        [
+            ("block_fee", "2", 2 * eth, 0),
+            ("block_fee", "4", 0, eth),
+            ("contract_fee", None, eth, 0),
+            ("contract_fee", None, 0, eth),
+            ("contract_fee", "1", 0, 2 * eth),
+            ("contract_fee", "0xb", 0, eth),
+            ("contract_fee", "0xc", 3 * eth, 0),
+        ]
+    )
+
+
 def test_a_report_from_exports_equals_one_from_parquet(spark, feeds, names_csv, tmp_path):
     tables = f"--warehouse {tmp_path}/tables"
     for feed in ("traces", "chain_transactions", "state_updates"):

@@ -15,7 +15,7 @@ from tollbook import Feeds
 from tollbook.catalog import QUERIES
 from tollbook.functions.dates import is_late
 from tollbook.graph.communities import communities
-from tollbook.operators.attribution import fees_to_join
+from tollbook.operators.attribution import Attribution, fees_to_join
 from tollbook.plans.exports import load_export
 from tollbook.plans.fee_tables import build_fee_tables, restate_fee_tables
 from tollbook.plans.late_calls import merge_calls
@@ -221,3 +221,9 @@ def test_a_restatement_all_over_the_chain_does_not_search_the_tables(feeds, ware
     n_calls, n_shares = warehouse.steps.read().count(), warehouse.fee_shares.read().count()
     assert scanned(lambda: restate_fee_tables(feeds, warehouse)) < n_calls + 9 * n_shares
     assert warehouse.contract_diffs.read().count() == 44
+
+
+def test_a_balance_reads_the_shares_once(feeds, warehouse, scanned):
+    warehouse.fee_shares.replace(Attribution.of(feeds).shares())
+    imbalances = table_imbalances(warehouse, feeds.transactions())
+    assert scanned(imbalances.collect) < 2 * warehouse.fee_shares.read().count()

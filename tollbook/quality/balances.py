Scan the fee shares once per warehouse in stored_tables_balance

Symptom: Balancing a warehouse scanned its fee shares twice, once to sum them by block and once by contract.
Evidence: On 0.11 GB the two balances read 5.25 million share rows, of 14.1 million in all, from tables that hold 1.31 million each.
Fix: Each share counts towards its block and its contract in one aggregate, which is joined once to the fees paid and the contracts' totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2530 -> 4165 s, shuffle 5.90 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 15.69 -> 15.53 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 19250 -> 12607 s, shuffle 35.74 -> 35.94 GB, spill 0.00 -> 0.00 GB, read 96.77 -> 96.50 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 3475 -> 2058 s, shuffle 5.72 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 15.35 -> 15.23 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.amounts import stable_sum
@@ -29,32 +29,48 @@ def table_imbalances(
     steps = step_balance(warehouse.steps.read(), transactions)
     staged = warehouse.diffs.read().groupBy("block_number").sum("updates_per_block")
     used = warehouse.block_usage.read().groupBy("block_number").sum("diffs_per_contract")
-    shared_out = _fees_by(shares, "block_number", "l1_fee", "l2_fee")
-    credited = _fees_by(totals, "contract", "l1_fee_per_contract", "l2_fee_per_contract")
-    earned = _fees_by(shares, "contract", "l1_fee", "l2_fee")
     overall = fee_balance(totals, paid).select(F.lit("all"), "attributed_wei", "collected_wei")
     checks = [
-        _failing("steps", steps.select("block_number", "actual_steps", "expected_steps"), 0),
-        _failing("diffs", staged.join(used, "block_number", "right"), 0),
-        _failing("block_fee", shared_out.join(paid, "block_number", "right"), tolerance),
-        _failing("contract_fee", credited.join(earned, "contract", "full"), tolerance),
-        _failing("total_fee", overall, tolerance),
+        _failing(F.lit("steps"), steps.select("block_number", "actual_steps", "expected_steps"), 0),
+        _failing(F.lit("diffs"), staged.join(used, "block_number", "right"), 0),
+        _failing(F.col("check_name"), _share_balances(shares, totals, paid), tolerance),
+        _failing(F.lit("total_fee"), overall, tolerance),
     ]
     return reduce(DataFrame.union, checks)
 
 
-def _fees_by(rows: DataFrame, key: str, l1: str, l2: str) -> DataFrame:
-    return rows.groupBy(key).agg(stable_sum(f"(coalesce({l1}, 0) + coalesce({l2}, 0))").alias(l1))
+def _share_balances(shares: DataFrame, totals: DataFrame, paid: DataFrame) -> DataFrame:
+    """The sums of the ``block_fee`` and ``contract_fee`` checks, from one scan of the shares."""
+    key = ["check_name", "subject"]
+    both_checks = "stack(2, 'block_fee', string(block_number), 'contract_fee', contract)"
+    shared = shares.selectExpr(both_checks, "l1_fee", "l2_fee").toDF(*key, "l1", "l2")
+    credited = totals.selectExpr(
+        "'contract_fee'", "contract", "l1_fee_per_contract", "l2_fee_per_contract"
+    )
+    due = paid.selectExpr("'block_fee'", "string(block_number)", "double(block_fee)", "NULL")
+    stated = credited.union(due).toDF(*shared.columns)
+    both = _fees_by(shared, key, "shared").join(_fees_by(stated, key, "stated"), key, "full")
+    # Every contract is checked, but only the blocks that have a transaction.
+    return both.where("check_name = 'contract_fee' OR stated IS NOT NULL").selectExpr(
+        "subject",
+        "IF(check_name = 'block_fee', shared, stated) AS found",
+        "IF(check_name = 'block_fee', stated, shared) AS expected",
+        "check_name",
+    )
+
+
+def _fees_by(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+    return rows.groupBy(*key).agg(stable_sum("(coalesce(l1, 0) + coalesce(l2, 0))").alias(name))
 
 
-def _failing(name: str, sums: DataFrame, tolerance: int) -> DataFrame:
-    """The rows (subject, found, expected) whose two sums are further apart than ``tolerance``."""
+def _failing(name: Column, sums: DataFrame, tolerance: int) -> DataFrame:
+    """The rows, led by (subject, found, expected), whose sums differ by over ``tolerance``."""
     found, expected = F.zeroifnull("found"), F.zeroifnull("expected")
     return (
-        sums.toDF("subject", "found", "expected")
+        sums.toDF("subject", "found", "expected", *sums.columns[3:])
         .where(F.abs(found - expected) > tolerance)
         .select(
-            F.lit(name).alias("check_name"),
+            name.alias("check_name"),
             F.col("subject").cast("string"),
             found.cast("double").alias("found"),
             expected.cast("double").alias("expected"),
